@@ -1,0 +1,50 @@
+"""Tables exported as Parquet: ``<data_dir>/<table>.parquet``, each a file or a folder of files."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from forgelens.schema import ACTOR_LABEL, ARCHIVE_LINE, FETCHED_EVENT, STORED_EVENT
+
+
+def export_path(data_dir: str, table: str) -> str:
+    """Where a table lies in a data folder."""
+    return f"{data_dir}/{table}.parquet"
+
+
+def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table: the eight flat columns and ``load_date``."""
+    return _read(spark, data_dir, "archive_events", STORED_EVENT)
+
+
+def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the hourly archive files, as first downloaded."""
+    return _read(spark, data_dir, "archive_lines", ARCHIVE_LINE)
+
+
+def refetched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the archive days that were downloaded a second time."""
+    return _read(spark, data_dir, "refetched_lines", ARCHIVE_LINE)
+
+
+def fetched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily batches of nested events that a fetcher has decoded already."""
+    return _read(spark, data_dir, "fetched_events", FETCHED_EVENT)
+
+
+def actor_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manual verdicts on whether an account is a bot."""
+    return _read(spark, data_dir, "actor_labels", ACTOR_LABEL)
+
+
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of Parquet files as they land in a folder, however old a file's date is."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(str(folder))
+
+
+def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(export_path(data_dir, table))

@@ -1,0 +1,103 @@
+"""Live views of pushing: bursts that point to automation, and new repositories' first pushes."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forgelens.functions.events import has_repo
+from forgelens.functions.times import (
+    HOUR_SECONDS,
+    event_month,
+    seconds_between,
+    time_slot,
+)
+from forgelens.plans.metrics import pushes, repo_creations
+from forgelens.schema import INT, LONG, TIME, record
+from forgelens.streaming.runner import Batch, append_to, for_each_batch
+from forgelens.warehouse.catalog import Warehouse
+from forgelens.warehouse.table import Layout, Table
+
+BURST_PUSHES = 10
+BURST_WINDOW = "10 minutes"
+BURST_SLIDE = "5 minutes"
+
+PUSH_BURSTS = Layout(
+    name="live_push_bursts",
+    columns=record(
+        actor_id=LONG, window_start=TIME, push_count=LONG, commit_total=LONG, event_month=INT
+    ),
+    partition_by=("event_month",),
+    sort_by=("window_start", "actor_id"),
+    derived={"event_month": lambda: event_month("window_start")},
+)
+
+FIRST_HOUR_PUSHES = "live_first_hour_pushes"
+_JOIN_SLOT_SECONDS = 600
+
+
+def track_push_bursts(
+    warehouse: Warehouse, events: DataFrame, interval: str | None = None
+) -> DataFrame:
+    """Keep an alert for every account and sliding ten-minute window with ten pushes or more."""
+    alerts = Table(warehouse, PUSH_BURSTS).for_writing()
+    bursts = (
+        pushes(events)
+        .groupBy("actor_id", F.window("created_at", BURST_WINDOW, BURST_SLIDE))
+        .agg(F.count("*").alias("push_count"), F.sum("commit_amount").alias("commit_total"))
+        .where(F.col("push_count") >= BURST_PUSHES)
+        .withColumn("window_start", F.col("window.start"))
+        .drop("window")
+    )
+
+    def update(batch: Batch) -> None:
+        alerts.upsert(batch.scratch.save(batch.rows), ["actor_id", "window_start"])
+
+    for_each_batch(bursts, alerts, update, interval)
+    return alerts.rows()
+
+
+def first_hour_pushes(events: DataFrame) -> DataFrame:
+    """Every pair of a repository's creation and a push to it within the hour, bounds included.
+
+    The join key holds the push's ten-minute slot, and a creation is offered to the seven slots
+    its hour reaches. That spreads a busy repository's pushes over the state partitions, and a
+    creation meets only the pushes near it in time.
+    """
+    known = events.where(has_repo())
+    slot = time_slot("created_at", _JOIN_SLOT_SECONDS)
+    creations = repo_creations(known).select(
+        "repo_id",
+        F.explode(F.sequence(slot, slot + HOUR_SECONDS // _JOIN_SLOT_SECONDS)).alias("slot"),
+        F.col("id").alias("create_event_id"),
+        F.col("actor_id").alias("creator_id"),
+        F.col("created_at").alias("repo_created_at"),
+    )
+    later_pushes = pushes(known).select(
+        "repo_id",
+        slot.alias("slot"),
+        F.col("id").alias("push_event_id"),
+        F.col("actor_id").alias("pusher_id"),
+        "created_at",
+        "commit_amount",
+    )
+    seconds_after = seconds_between("repo_created_at", "created_at")
+    return (
+        creations.join(later_pushes, ["repo_id", "slot"])
+        .where(seconds_after.between(0, HOUR_SECONDS))
+        .select(
+            "repo_id",
+            "create_event_id",
+            "push_event_id",
+            "creator_id",
+            "pusher_id",
+            seconds_after.alias("seconds_after"),
+            "commit_amount",
+        )
+    )
+
+
+def track_first_hour_pushes(
+    warehouse: Warehouse, events: DataFrame, interval: str | None = None
+) -> DataFrame:
+    """Append each pair of ``first_hour_pushes`` once, whichever of its two events arrives first."""
+    folder = f"{warehouse.location}/{FIRST_HOUR_PUSHES}"
+    return append_to(first_hour_pushes(events), folder, interval)
