@@ -1,29 +1,58 @@
-"""Strict reading of JSON text through Spark's ``VARIANT`` type, which keeps each value's type.
+"""Strict reading of JSON text.
 
 Spark's parsers stop after the first complete value and ignore what follows, so two events run
-together on one line would pass for one. The text is therefore parsed as ``[<text>, <its hash>]``.
-The hash comes out as the second element only if the text was exactly one value.
+together on one line would pass for one. The text is therefore parsed as the middle of a list,
+between two seals that hold its checksum. They come out first and third only if the text was exactly
+one value.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from forgelens.schema import LONG, TEXT, record
+
+_SEAL = "forgelens_seal"
+
+# Spark's defaults accept more than JSON allows.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+
+
+def parse_declared(text: Column, schema: StructType) -> Column:
+    """Parse only the declared fields of text, for ``declared_object`` and ``fits_declaration``."""
+    envelope = record(values=ArrayType(record(*schema, **{_SEAL: LONG})), misfit=TEXT)
+    return F.from_json(_sealed(text), envelope, _STRICT)
+
+
+def declared_object(parsed: Column) -> Column:
+    """The declared fields. One that is absent or does not fit its type is null."""
+    return F.get(parsed["values"], 1)
+
+
+def fits_declaration(text: Column, parsed: Column) -> Column:
+    """Whether the text is one JSON object in which every declared field could be read."""
+    seals = [F.get(parsed["values"], at)[_SEAL] for at in (0, 2)]
+    return parsed["misfit"].isNull() & declared_object(parsed).isNotNull() & _intact(text, *seals)
 
 
 def parse_document(text: Column) -> Column:
-    """Parse text for the other functions of this module. Null if it is not JSON."""
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    """Parse text of any layout, for ``is_one_object`` and ``json_field``."""
+    return F.try_parse_json(_sealed(text))
 
 
 def is_one_object(text: Column, document: Column) -> Column:
-    """Whether the text behind a parsed document is one JSON object and nothing more."""
-    sealed = F.try_variant_get(document, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
-    return sealed & text.rlike(r"\A\s*\{")
+    """Whether the text is one JSON object and nothing more."""
+    seals = [F.try_variant_get(document, f"$.values[{at}].{_SEAL}", "bigint") for at in (0, 2)]
+    return _intact(text, *seals) & json_field(document, as_type="struct<>").isNotNull()
 
 
 def json_field(document: Column, path: str = "", as_type: str = "variant") -> Column:
     """The value at a dotted path, or the whole document; null if absent or not convertible."""
-    return F.try_variant_get(document, f"$[0].{path}" if path else "$[0]", as_type)
+    return F.try_variant_get(document, f"$.values[1].{path}".rstrip("."), as_type)
 
 
 def json_kind(value: Column) -> Column:
@@ -37,3 +66,14 @@ def json_kind(value: Column) -> Column:
         .when(scalar == "VOID", "null")
         .otherwise("number")
     )
+
+
+def _sealed(text: Column) -> Column:
+    checksum = F.crc32(text).cast("string")
+    before = [F.lit(f'{{"values":[{{"{_SEAL}":'), checksum, F.lit("},")]
+    after = [F.lit(f',{{"{_SEAL}":'), checksum, F.lit("}]}")]
+    return F.concat(*before, text, *after)
+
+
+def _intact(text: Column, before: Column, after: Column) -> Column:
+    return before.eqNullSafe(F.crc32(text)) & before.eqNullSafe(after)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.graph import communities, components, core, distance, influence, overlap
-from forgelens.sources.exports import stored_events
+from forgelens.sources.tables import stored_events
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:

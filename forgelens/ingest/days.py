@@ -52,6 +52,11 @@ class DayReport:
     events: int = 0
     problems: Mapping[str, int] = field(default_factory=dict)
 
+    @property
+    def went_well(self) -> bool:
+        """Whether the day needs no attention."""
+        return self.status in (Status.LOADED, Status.SKIPPED)
+
     def __str__(self) -> str:
         found = "".join(f", {count} {name}" for name, count in sorted(self.problems.items()))
         return f"{self.day} {self.status}: {self.events} events stored{found}"
@@ -150,6 +155,5 @@ def _judge(day: date, tally: Counter) -> DayReport:
 def _announce(reports: Iterable[DayReport]) -> list[DayReport]:
     in_order = sorted(reports, key=lambda report: report.day)
     for report in in_order:
-        went_well = report.status in (Status.LOADED, Status.SKIPPED)
-        log.log(logging.INFO if went_well else logging.WARNING, "%s", report)
+        log.log(logging.INFO if report.went_well else logging.WARNING, "%s", report)
     return in_order

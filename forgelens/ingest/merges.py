@@ -29,16 +29,11 @@ def merge_new_events(warehouse: Warehouse, lines: DataFrame) -> None:
 def upsert_events(warehouse: Warehouse, lines: DataFrame) -> None:
     """Store the last valid line of each id in place of all rows with that id, wherever they lie.
 
-    Stored events that the lines do not mention stay. Only partitions that gain or lose a row are
-    rewritten.
+    Stored events that the lines do not mention stay.
     """
     table = EventTable(warehouse).for_writing()
     with Scratch(warehouse.spark) as scratch:
-        offered = _one_event_per_id(warehouse, lines, scratch, last_wins=True)
-        incoming = table.conform(offered)
-        if scope := table.partitions_of(table.with_ids_of(offered).unionByName(incoming)):
-            kept = table.read(scope).join(offered, "id", "left_anti")
-            table.replace(kept.unionByName(incoming), scope)
+        table.replace_ids(_one_event_per_id(warehouse, lines, scratch, last_wins=True))
 
 
 def _one_event_per_id(

@@ -1,7 +1,7 @@
 """Set bad lines aside one by one, for the jobs that go on without them.
 
-They go unchanged, with place and reason, to the folder ``quarantine`` of the warehouse. It is also
-a table of that name, and holds a line once however often a job is repeated.
+They go unchanged, with place and reason, to the warehouse's folder ``quarantined_lines.parquet``.
+It is a table like any other, and holds a line once however often a job is repeated.
 """
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.table import Layout, Table
 
 QUARANTINE = Layout(
-    name="quarantine",
+    name="quarantined_lines",
     columns=record(*ARCHIVE_LINE, reason=TEXT, archive_date=DATE),
     partition_by=("archive_date",),
     sort_by=("file_name", "line_no"),

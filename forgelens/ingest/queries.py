@@ -9,7 +9,7 @@ from forgelens.functions.times import parse_event_time
 from forgelens.ingest import days, merges
 from forgelens.ingest.quarantine import Quarantine
 from forgelens.operators.normalize import Reason, bad_events, check_events, flatten, valid_events
-from forgelens.sources.exports import archive_lines, fetched_events, refetched_lines
+from forgelens.sources.tables import archive_lines, fetched_events, refetched_lines
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.events import EventTable
 from forgelens.warehouse.queries import warehouse_from

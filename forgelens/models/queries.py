@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.models import anomalies, bots, churn, forecast, recommendations, segments
-from forgelens.sources.exports import actor_labels, stored_events
+from forgelens.sources.tables import actor_labels, stored_events
 
 
 def bot_actor_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,21 @@
 
 Each developer has a *home*: the shared repository that is most particular to them. A repository's
 score is the share of the developers with that home who are active in it, smoothed towards its share
-among all developers. The model has no more rows than there are links, and the best repositories
-are found exactly without scoring every pair.
+among all developers. The model has no more rows than there are links.
+
+The best repositories are found exactly, yet without scoring every pair: an actor who knows n
+repositories finds their ten best new ones among the first n + 10 of their home's ranking.
 """
 
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.graph.links import ACTOR, REPO, activity_links, degrees, links_with_days
 from forgelens.models.fitting import Scored, age_at, cutoff_before_last_load, reported
 from forgelens.operators.joins import lookup_join
-from forgelens.operators.ranking import top_per_group
+from forgelens.operators.ranking import rank_all, top_per_group
 from forgelens.scratch import Scratch, materialize
 
 HORIZON_DAYS = 28
@@ -23,6 +24,9 @@ HORIZON_DAYS = 28
 # Overall popularity weighs as much as this many developers with the same home.
 _PRIOR_DEVELOPERS = 30
 
+# Rankings are handed to actors in pages of this many places. Most actors need only the first.
+_PAGE_PLACES = 32
+
 
 def recommend_repos(events: DataFrame, count: int = 10, cutoff: date | None = None) -> Scored:
     """For each actor seen up to the cutoff, the best repositories that are new to them.
@@ -34,20 +38,23 @@ def recommend_repos(events: DataFrame, count: int = 10, cutoff: date | None = No
     age = age_at(cutoff or cutoff_before_last_load(events, HORIZON_DAYS))
     with Scratch(events.sparkSession) as scratch:
         links = scratch.save(links_with_days(events.where(age >= 0)))
-        developers = links.select(ACTOR).distinct().count()
-        repos = scratch.save(
-            degrees(links, REPO, "audience").withColumn("popularity", F.col("audience") / developers)
-        )
-        rated = lookup_join(links, repos, [REPO])
-        homes = scratch.save(_homes(rated))
-        model = scratch.save(_peer_counts(rated, homes))
+        popularity = F.col("audience") / links.select(ACTOR).distinct().count()
+        repos = rank_all(degrees(links, REPO, "audience"), [], [F.desc("audience"), REPO], scratch)
+        repos = repos.withColumn("popularity", popularity)
+        rated = scratch.save(lookup_join(links, repos, [REPO]))
+        actors = scratch.save(_homes(rated, count))
+        known = lookup_join(rated, actors, [ACTOR])
+
+        order = [F.desc("score"), REPO]
+        rankings = rank_all(_scores(known, actors, repos), ["home"], order, scratch)
+        picks = materialize(_first_unknown(actors, rankings, known, count))
 
-        picks = materialize(_best_new_repos(homes, model, repos, links, count, scratch))
-        one_home = homes.withColumn("home", F.lit(0).cast("long"))
-        popular = _best_new_repos(one_home, model.limit(0), repos, links, count, scratch)
         later = activity_links(events.where(age < 0))
         return reported(
-            "recommender", picks, hits=_hits(picks, later), baseline_hits=_hits(popular, later)
+            "recommender",
+            picks,
+            hits=picks.join(later, [ACTOR, REPO]).select(ACTOR).distinct().count(),
+            baseline_hits=_hits_by_popularity(rated, repos, later, count),
         )
 
 
@@ -56,78 +63,87 @@ def _openness() -> Column:
     return 1 - 1 / F.col("audience")
 
 
-def _homes(rated: DataFrame) -> DataFrame:
-    """Many active days speak for a home; being private or being known to all speaks against."""
+def _page(place: str) -> Column:
+    return F.floor((F.col(place) - 1) / _PAGE_PLACES)
+
+
+def _with_pages_to_depth(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("page", F.explode(F.sequence(F.lit(0), _page("depth"))))
+
+
+def _homes(rated: DataFrame, count: int) -> DataFrame:
+    """Each actor's home, and the ``depth`` to which they may have to read its ranking.
+
+    Many active days speak for a home; being private or being known to all speaks against it.
+    """
     attachment = F.col("days") * -F.ln("popularity") * _openness()
-    return rated.groupBy(ACTOR).agg(F.max(F.struct(attachment, REPO))[REPO].alias("home"))
+    return rated.groupBy(ACTOR).agg(
+        F.max(F.struct(attachment, REPO))[REPO].alias("home"), (F.count("*") + count).alias("depth")
+    )
 
 
-def _peer_counts(rated: DataFrame, homes: DataFrame) -> DataFrame:
-    """How many developers of each home are active in each shared repository, by its openness."""
+def _scores(known: DataFrame, actors: DataFrame, repos: DataFrame) -> DataFrame:
+    """Each home's score for every repository that can rank within its developers' depth.
+
+    One that none of them is active in scores by popularity alone, so it can get there only if it
+    is within that depth of the most popular.
+    """
+    homes = actors.groupBy("home").agg(
+        F.count("*").alias("developers"), F.max("depth").alias("depth")
+    )
+    columns = ["home", "developers", REPO, "audience", "popularity"]
+    of_peers = lookup_join(known.where(F.col("audience") > 1).drop("depth"), homes, ["home"])
+    popular = lookup_join(
+        _with_pages_to_depth(homes), repos.withColumn("page", _page("place")), ["page"]
+    ).where(F.col("place") <= F.col("depth"))
+    smoothed = F.sum("peers") * _openness() + _PRIOR_DEVELOPERS * F.col("popularity")
     return (
-        lookup_join(rated.where(F.col("audience") > 1), homes, [ACTOR])
-        .groupBy("home", REPO, "popularity", "audience")
-        .agg((F.count("*") * _openness()).alias("peers"))
-        .drop("audience")
+        of_peers.select(*columns, F.lit(1).alias("peers"))
+        .unionByName(popular.select(*columns, F.lit(0).alias("peers")))
+        .groupBy(*columns)
+        .agg((smoothed / (F.col("developers") + _PRIOR_DEVELOPERS)).alias("score"))
+        .select("home", REPO, "score")
     )
 
 
-def _best_new_repos(
-    homes: DataFrame,
-    model: DataFrame,
-    repos: DataFrame,
-    links: DataFrame,
-    count: int,
-    scratch: Scratch,
+def _first_unknown(
+    actors: DataFrame, rankings: DataFrame, known: DataFrame, count: int
 ) -> DataFrame:
-    """Each actor's best unknown repositories, taken from the top of their home's ranking.
+    """The first repositories of each actor's ranking that the actor is not active in.
 
-    For the few actors who know most of that top already, a longer one is tried, until it is long
-    enough or holds every repository.
-    """
-    served, waiting, depth, all_repos = [], homes, 2 * count, repos.count()
-    sizes = homes.groupBy("home").agg(F.count("*").alias("developers"))
-    while True:
-        needed = sizes.join(waiting.select("home").distinct(), "home") if served else sizes
-        offers = lookup_join(waiting, _rankings(needed, model, repos, depth), ["home"])
-        unknown = offers.join(links, [ACTOR, REPO], "left_anti")
-        best = scratch.save(
-            top_per_group(unknown, [ACTOR], [F.desc("score"), REPO], count).withColumn(
-                "found", F.count("*").over(Window.partitionBy(ACTOR))
-            )
-        )
-        is_final = (F.col("found") == count) | F.lit(depth >= all_repos)
-        served.append(best.where(is_final).select(ACTOR, "place", REPO, "score"))
-        if depth >= all_repos:
-            break
-        content = best.where(F.col("place") == count)
-        waiting, left = scratch.save_and_count(waiting.join(content, ACTOR, "left_anti"))
-        if not left:
-            break
-        depth *= 40
-    return reduce(DataFrame.unionByName, served)
-
-
-def _rankings(sizes: DataFrame, model: DataFrame, repos: DataFrame, depth: int) -> DataFrame:
-    """The ``depth`` best repositories for each of some homes.
-
-    One that none of a home's developers is active in scores by its popularity alone, so it can be
-    among them only if it is among the ``depth`` most popular.
+    No list that is collected here is longer than a page.
     """
-    popular = repos.orderBy(F.desc("audience"), REPO).limit(depth)
-    shortlist = popular.agg(F.collect_list(F.struct(REPO, "popularity"))).scalar()
-    candidates = (
-        sizes.select("home", "developers", F.inline(shortlist), F.lit(0.0).alias("peers"))
-        .unionByName(lookup_join(model, sizes, ["home"]))
-        .groupBy("home", "developers", REPO, "popularity")
-        .agg(F.max("peers").alias("peers"))
+    paged = rankings.withColumn("page", _page("place"))
+    pages = paged.groupBy("home", "page").agg(
+        F.sort_array(F.collect_list(F.struct("place", REPO, "score"))).alias("entries")
     )
-    smoothed = F.col("peers") + _PRIOR_DEVELOPERS * F.col("popularity")
-    scored = candidates.select(
-        "home", REPO, (smoothed / (F.col("developers") + _PRIOR_DEVELOPERS)).alias("score")
+    known_on_page = (
+        lookup_join(known.select(ACTOR, "home", REPO), paged, ["home", REPO])
+        .groupBy(ACTOR, "page")
+        .agg(F.collect_list(REPO).alias("known"))
     )
-    return top_per_group(scored, ["home"], [F.desc("score"), REPO], depth).drop("place")
+    unknown = F.filter(
+        "entries", lambda entry: ~F.array_contains("known", entry[REPO]).eqNullSafe(True)
+    )
+    offers = (
+        lookup_join(_with_pages_to_depth(actors), pages, ["home", "page"])
+        .join(known_on_page, [ACTOR, "page"], "left")
+        .select(ACTOR, F.inline(F.slice(unknown, 1, count)))
+    )
+    return top_per_group(offers, [ACTOR], ["place"], count)
 
 
-def _hits(picks: DataFrame, later_links: DataFrame) -> int:
-    return picks.join(later_links, [ACTOR, REPO]).select(ACTOR).distinct().count()
+def _hits_by_popularity(rated: DataFrame, repos: DataFrame, later: DataFrame, count: int) -> int:
+    """The actors whose most popular new repository is among the first that they did not know."""
+    best_new = (
+        lookup_join(later.join(rated, [ACTOR, REPO], "left_anti"), repos, [REPO])
+        .groupBy(ACTOR)
+        .agg(F.min("place").alias("new_place"))
+    )
+    return (
+        lookup_join(rated, best_new, [ACTOR])
+        .groupBy(ACTOR, "new_place")
+        .agg(F.count_if(F.col("place") < F.col("new_place")).alias("known_above"))
+        .where(F.col("new_place") - F.col("known_above") <= count)
+        .count()
+    )

@@ -1,4 +1,7 @@
-"""Decode archive lines against the declared event schema, parsing each line once."""
+"""Decode archive lines against the declared event schema.
+
+A valid line is parsed once. Only a line that does not fit is parsed again, to tell why.
+"""
 
 from collections.abc import Iterator
 from functools import cache, reduce
@@ -6,62 +9,64 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
-from forgelens.functions.json_values import is_one_object, json_field, parse_document
+from forgelens.functions.json_values import (
+    declared_object,
+    fits_declaration,
+    is_one_object,
+    parse_declared,
+    parse_document,
+)
 from forgelens.operators.normalize import Reason, evaluate_once, flatten
-from forgelens.schema import ARCHIVED_EVENT, FLAT_COLUMNS, LONG, TEXT
+from forgelens.schema import ARCHIVED_EVENT, FLAT_COLUMNS, JSON_VALUE
+
+# A field's value that is an integer of 19 digits or more, and so may exceed 64 bits.
+_LONG_INTEGER = r"(?<=:)\s*-?[1-9]\d{18,}(?=\s*[,}])"
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """The checked frame (see ``operators.normalize``) of rows that hold JSON text in ``line``."""
-    parsed = lines.withColumn("document", parse_document(F.col("line")))
-    typed = parsed.withColumn(
-        "event", json_field(F.col("document"), as_type=ARCHIVED_EVENT.simpleString())
+    parsed = lines.withColumn("parsed", parse_declared(F.col("line"), ARCHIVED_EVENT))
+    event = declared_object(F.col("parsed"))
+    nested = parsed.select(
+        *(event[name].alias(name) for name in ARCHIVED_EVENT.names),
+        *lines.columns,
+        _text_reason().alias("text_reason"),
     )
-    nested = typed.select("event.*", *lines.columns, _text_reason().alias("text_reason"))
     # An integer too large to read is the last of the reasons; the text's other faults come first.
-    reason = F.coalesce(F.nullif("text_reason", F.lit(Reason.OUT_OF_RANGE)), "reason", "text_reason")
-    checked = flatten(nested).withColumn("reason", reason).drop("text_reason")
-    return evaluate_once(checked, [*FLAT_COLUMNS, "reason"])
+    urgent = F.nullif("text_reason", F.lit(Reason.OUT_OF_RANGE))
+    checked = flatten(nested).withColumn("reason", F.coalesce(urgent, "reason", "text_reason"))
+    return evaluate_once(checked.drop("text_reason"), [*FLAT_COLUMNS, "reason"])
 
 
 @cache
 def _text_reason() -> Column:
-    """What is wrong with a line that its typed fields no longer show."""
-    fields = dict(_declared_fields(ARCHIVED_EVENT))
-    mistyped = [_is_mistyped(path, declared) for path, declared in fields.items()]
-    too_large = [_is_too_large(path) for path, declared in fields.items() if declared == LONG]
+    """What is wrong with a line that its flat columns no longer show."""
+    line, parsed = F.col("line"), F.col("parsed")
+    not_text = [
+        ~F.schema_of_variant(value).isin("STRING", "VOID")
+        for value in _text_fields(declared_object(parsed), ARCHIVED_EVENT)
+    ]
+    fits = fits_declaration(line, parsed)
+    # If a line fits once its long integers are shortened, their size was all that was wrong.
+    shortened = F.regexp_replace(line, _LONG_INTEGER, "1")
+    fits_shortened = fits_declaration(shortened, parse_declared(shortened, ARCHIVED_EVENT))
     return (
-        F.when(~is_one_object(F.col("line"), F.col("document")), Reason.MALFORMED)
-        .when(reduce(or_, mistyped), Reason.WRONG_TYPE)
-        .when(reduce(or_, too_large), Reason.OUT_OF_RANGE)
+        F.when(_unless(fits, ~is_one_object(line, parse_document(line))), Reason.MALFORMED)
+        .when(reduce(or_, not_text) | _unless(fits, ~fits_shortened), Reason.WRONG_TYPE)
+        .when(~fits, Reason.OUT_OF_RANGE)
     )
 
 
-def _declared_fields(struct: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
-    for field in struct:
-        yield prefix + field.name, field.dataType
-        if isinstance(field.dataType, StructType):
-            yield from _declared_fields(field.dataType, f"{prefix}{field.name}.")
-
-
-def _found_type(path: str) -> Column:
-    """Spark's name for the type of a value: ``VOID`` for a JSON null, and null if it is absent."""
-    return F.schema_of_variant(json_field(F.col("document"), path))
-
+def _unless(settled: Column, costly: Column) -> Column:
+    """Unlike ``~settled & costly``, this keeps Spark from computing parts of ``costly`` up front."""
+    return F.when(settled, F.lit(False)).otherwise(costly)
 
-def _is_mistyped(path: str, declared: DataType) -> Column:
-    if declared == TEXT:
-        return ~_found_type(path).isin("VOID", "STRING")
-    if declared == LONG:
-        return ~_found_type(path).isin("VOID", "BIGINT") & ~_is_too_large(path)
-    # Only an object converts to a struct, and only an array to an array.
-    return F.isnull(f"event.{path}") & (_found_type(path) != "VOID")
 
-
-def _is_too_large(path: str) -> Column:
-    """An integer beyond 64 bits parses like a number with a fraction, so its text must tell."""
-    written = F.get_json_object("line", f"$.{path}")
-    unread = F.isnull(f"event.{path}") & ~_found_type(path).isin("VOID", "STRING")
-    return F.when(unread, written.rlike(r"\A-?\d+\z")).otherwise(False)
+def _text_fields(value: Column, declared: StructType) -> Iterator[Column]:
+    for field in declared:
+        if isinstance(field.dataType, StructType):
+            yield from _text_fields(value[field.name], field.dataType)
+        elif field.dataType == JSON_VALUE:
+            yield value[field.name]

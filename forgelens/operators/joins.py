@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,3 +23,12 @@ def lookup_join(
     route = F.xxhash64(*keys)
     routed = rows.withColumn(_ROUTE, route)
     return routed.join(lookup.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
+
+
+def shared_by_joins(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let a plan that uses an aggregate several times compute it once. The keys are never null.
+
+    Spark reuses a shuffle only between branches that read the same columns under the same filters,
+    and a join adds a not-null filter on its keys. Stating that filter for all keeps them equal.
+    """
+    return aggregate.where(reduce(and_, map(F.isnotnull, keys)))

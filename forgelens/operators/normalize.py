@@ -7,6 +7,7 @@ mean nothing.
 
 from collections.abc import Iterable
 from enum import StrEnum
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,24 +53,8 @@ def flatten(nested: DataFrame) -> DataFrame:
     An absent number becomes 0 and absent text ``''``, also where the parent struct is absent.
     """
     carried = [name for name in nested.columns if name not in ARCHIVED_EVENT.names]
-    flat = nested.select(
-        "id",
-        parse_event_time("created_at").alias("created_at"),
-        F.coalesce("type", F.lit("")).alias("type"),
-        F.coalesce("actor.id", F.lit(UNKNOWN_ID)).alias("actor_id"),
-        F.coalesce("repo.id", F.lit(UNKNOWN_ID)).alias("repo_id"),
-        F.coalesce("payload.ref_type", F.lit("")).alias("ref_type"),
-        F.coalesce("payload.push_id", F.lit(UNKNOWN_ID)).alias("push_id"),
-        F.coalesce(F.array_size("payload.commits"), F.lit(0)).alias("commit_amount"),
-        (F.isnull("id") | F.isnull("created_at")).alias("incomplete"),
-        *carried,
-    )
-    reason = (
-        F.when(F.col("incomplete"), Reason.MISSING_FIELD)
-        .when(F.isnull("created_at"), Reason.BAD_TIME)
-        .when(~is_in_range(), Reason.OUT_OF_RANGE)
-    )
-    return flat.select(*FLAT_COLUMNS, *carried, reason.alias("reason"))
+    timed = nested.select(*_flat_fields(), *carried).withColumn("created_at", _utc_time())
+    return timed.select(*FLAT_COLUMNS, *carried, _value_reason().alias("reason"))
 
 
 def evaluate_once(rows: DataFrame, costly: Iterable[str]) -> DataFrame:
@@ -82,3 +67,34 @@ def evaluate_once(rows: DataFrame, costly: Iterable[str]) -> DataFrame:
     costly = list(costly)
     others = [name for name in rows.columns if name not in costly]
     return rows.select(*others, F.inline(F.array(F.struct(*costly)))).select(*rows.columns)
+
+
+@cache
+def _flat_fields() -> tuple[Column, ...]:
+    def text(path: str) -> Column:
+        return F.col(path).cast("string")
+
+    return (
+        text("id").alias("id"),
+        text("created_at").alias("written_time"),
+        F.coalesce(text("type"), F.lit("")).alias("type"),
+        F.coalesce("actor.id", F.lit(UNKNOWN_ID)).alias("actor_id"),
+        F.coalesce("repo.id", F.lit(UNKNOWN_ID)).alias("repo_id"),
+        F.coalesce(text("payload.ref_type"), F.lit("")).alias("ref_type"),
+        F.coalesce("payload.push_id", F.lit(UNKNOWN_ID)).alias("push_id"),
+        F.coalesce(F.array_size("payload.commits"), F.lit(0)).alias("commit_amount"),
+    )
+
+
+@cache
+def _utc_time() -> Column:
+    return parse_event_time("written_time")
+
+
+@cache
+def _value_reason() -> Column:
+    return (
+        F.when(F.isnull("id") | F.isnull("written_time"), Reason.MISSING_FIELD)
+        .when(F.isnull("created_at"), Reason.BAD_TIME)
+        .when(~is_in_range(), Reason.OUT_OF_RANGE)
+    )

@@ -1,10 +1,13 @@
-"""The leading rows of each group, without gathering any group in one task."""
+"""Ranks within groups, without gathering any group in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelens.operators.joins import lookup_join
+from forgelens.scratch import Scratch
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
@@ -24,3 +27,23 @@ def first_per_group(
 ) -> DataFrame:
     """The first row of each group, unchanged."""
     return top_per_group(rows, keys, order, 1).drop("place")
+
+
+def rank_all(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scratch: Scratch
+) -> DataFrame:
+    """Number all the rows of each group from 1 in ``place``, however large the group is.
+
+    A distributed sort cuts the groups into slices that are numbered on their own. Only the sizes
+    of the slices then pass through a window, to tell where each begins.
+    """
+    sliced = scratch.save(
+        rows.orderBy(*keys, *order).withColumns(
+            {"slice": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+        )
+    )
+    size = F.count("*")
+    rows_before = F.sum(size).over(Window.partitionBy(*keys).orderBy("slice")) - size
+    shifts = sliced.groupBy(*keys, "slice").agg((rows_before - F.min("position")).alias("shift"))
+    place = F.col("position") + F.col("shift") + 1
+    return lookup_join(sliced, shifts, [*keys, "slice"]).select(*rows.columns, place.alias("place"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forgelens.functions.events import is_commit_push
 from forgelens.functions.times import event_day, week_start
 from forgelens.operators.calendars import days_spanned
-from forgelens.operators.joins import lookup_join
+from forgelens.operators.joins import lookup_join, shared_by_joins
 from forgelens.operators.ranking import top_per_group
 from forgelens.plans.metrics import (
     COMMITS_THRESHOLD,
@@ -62,10 +62,15 @@ def actor_activity_profile(events: DataFrame) -> DataFrame:
             F.count_if(F.col("daily_commits") == 0).alias("zero_commit_days"),
         )
     )
-    memberships = pushes(events).groupBy("repo_id", "actor_id").agg(F.count("*").alias("pushes"))
+    memberships = (
+        pushes(events)
+        .groupBy("repo_id", "actor_id")
+        .agg(F.count("*").alias("pushes"))
+        .transform(shared_by_joins, ["repo_id", "actor_id"])
+    )
     large = (
         memberships.groupBy("repo_id")
-        .agg(F.count("*").alias("members"))
+        .agg(F.count_if(F.col("pushes") > 0).alias("members"))
         .where(F.col("members") > MEMBERS_THRESHOLD)
     )
     repositories = (

@@ -111,26 +111,38 @@ def _additive_cells(dated: DataFrame) -> DataFrame:
 
 
 def _distinct_cells(dated: DataFrame) -> DataFrame:
-    """Distinct actors and repositories per cell.
+    """Distinct actors and repositories per cell, without a shuffled copy of the ids per level.
 
-    The days of a month on which an id occurs travel as the bits of one number, so the shuffles
-    carry a row per id and month rather than per id and day. Bit 0 stands for the whole period.
+    Events are reduced to a row per id, month and type, whose bits tell the days; bit 0 stands for
+    the whole month. A coarser cell then counts an id on the first such row that falls into it.
     """
-    ids = dated.select(
-        "month", "day", "type", F.posexplode(F.array("actor_id", "repo_id")).alias("kind", "entity")
-    )
-    entity = ["kind", "entity"]
-    levels = [[*entity, *level] for level in (["month", "type"], ["month"], ["type"], [])]
+    ids = F.posexplode(F.array("actor_id", "repo_id")).alias("kind", "entity")
+    days = F.col("days")
     presence = (
-        ids.groupBy(*entity, "month", "type")
+        dated.select("month", "day", "type", ids)
+        .groupBy("entity", "kind", "month", "type")
         .agg(F.bit_or(F.expr("shiftleft(1L, day) | 1")).alias("days"))
-        .groupingSets(levels, *entity, "month", "type")
-        .agg(F.bit_or("days").alias("days"))
     )
-    is_cell = F.isnotnull("month") | (F.col("day") == _WHOLE_PERIOD)
+    of_id = Window.partitionBy("entity", "kind").orderBy("month", "type")
+    in_month = Window.partitionBy("entity", "kind", "month").orderBy("type")
+    of_type = Window.partitionBy("entity", "kind", "type").orderBy("month")
+    earlier_days = F.bit_or(days).over(in_month.rowsBetween(Window.unboundedPreceding, -1))
+    firsts = (
+        presence.withColumn("first_ever", F.row_number().over(of_id) == 1)
+        .withColumn("new_days", days.bitwiseAND(F.bitwise_not(F.zeroifnull(earlier_days))))
+        .withColumn("first_of_type", F.row_number().over(of_type) == 1)
+    )
+    levels = """stack(4,
+        month, type, days,
+        month, NULL, new_days,
+        NULL,  type, BIGINT(first_of_type),
+        NULL,  NULL, BIGINT(first_ever)) AS (month, type, days)"""
+    last_day = F.floor(F.log2(days + 0.5)).cast("int")
     return (
-        presence.withColumn("day", F.explode(F.sequence(F.lit(_WHOLE_PERIOD), F.lit(31))))
-        .where(is_cell & (F.getbit("days", "day") == 1))
+        firsts.selectExpr("kind", levels)
+        .where(days != 0)
+        .withColumn("day", F.explode(F.sequence(F.lit(_WHOLE_PERIOD), last_day)))
+        .where(F.getbit(days, "day") == 1)
         .groupBy("month", "day", "type")
         .agg(
             F.count_if(F.col("kind") == 0).alias("actor_count"),

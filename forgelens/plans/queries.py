@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.functions.times import event_day, event_month
 from forgelens.plans import developers, estimates, metrics, overviews, repositories
-from forgelens.sources.exports import stored_events
+from forgelens.sources.tables import stored_events
 
 
 def push_events(spark: SparkSession, data_dir: str) -> DataFrame:

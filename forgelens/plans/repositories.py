@@ -22,7 +22,7 @@ from forgelens.functions.events import (
     pushed_commits,
 )
 from forgelens.functions.times import event_day, event_month, previous_month, seconds_between
-from forgelens.operators.joins import lookup_join
+from forgelens.operators.joins import lookup_join, shared_by_joins
 from forgelens.operators.ranking import top_per_group
 from forgelens.plans.metrics import MEMBERS_THRESHOLD, pushes, repo_creations
 
@@ -68,11 +68,11 @@ def top_repos_per_month(events: DataFrame, places: int = 20) -> DataFrame:
             F.count_distinct("actor_id").alias("member_count"),
             F.sum("commit_amount").alias("pushed_commits"),
         )
+        .withColumn("month_before", previous_month("event_month"))
+        .transform(shared_by_joins, ["event_month", "month_before", "repo_id"])
     )
     order = [-F.col("member_count"), -F.col("pushed_commits"), F.col("repo_id")]
-    leaders = top_per_group(months, ["event_month"], order, places).withColumn(
-        "month_before", previous_month("event_month")
-    )
+    leaders = top_per_group(months, ["event_month"], order, places)
 
     # The broadcast sides hold at most `places` rows for each month.
     keys = ["month_before", "repo_id"]
@@ -188,10 +188,12 @@ def star_fork_pull_funnel(events: DataFrame) -> DataFrame:
     """Per repository, how many actors starred it, then forked it, then worked on a pull request.
 
     Equal times count as in order. An actor reaches the last stage exactly if one of their forks
-    lies between their first star and their last pull request, so no events need to be sorted.
+    lies between their first star and their last pull request. The last fork mostly settles that;
+    the earlier ones are looked at only where it came too late.
     """
     keys = ["repo_id", "actor_id"]
     steps = events.where(has_actor() & has_repo() & is_type(STAR, FORK, PULL_REQUEST))
+    first_star, last_fork, last_pull = map(F.col, ("first_star", "last_fork", "last_pull"))
     fans = (
         steps.groupBy(*keys)
         .agg(
@@ -199,20 +201,23 @@ def star_fork_pull_funnel(events: DataFrame) -> DataFrame:
             F.max(_time_if(is_type(FORK))).alias("last_fork"),
             F.max(_time_if(is_type(PULL_REQUEST))).alias("last_pull"),
         )
-        .where(F.isnotnull("first_star"))
+        .where(first_star.isNotNull())
+    )
+    stages = fans.groupBy("repo_id").agg(
+        F.count("*").alias("starred"),
+        F.count_if(last_fork >= first_star).alias("forked"),
+        F.count_if(last_fork.between(first_star, last_pull)).alias("after_last_fork"),
     )
-    forked = F.col("last_fork") >= F.col("first_star")
-    pulled = (
-        lookup_join(steps.where(is_type(FORK)), fans.where(forked), keys)
-        .where(F.col("created_at").between(F.col("first_star"), F.col("last_pull")))
+    unsettled = fans.where((first_star <= last_pull) & (last_pull < last_fork))
+    settled = (
+        lookup_join(steps.where(is_type(FORK)), unsettled, keys)
+        .where(F.col("created_at").between(first_star, last_pull))
         .groupBy("repo_id")
-        .agg(F.count_distinct("actor_id").alias("pulled"))
+        .agg(F.count_distinct("actor_id").alias("after_earlier_fork"))
     )
-    return (
-        fans.groupBy("repo_id")
-        .agg(F.count("*").alias("starred"), F.count_if(forked).alias("forked"))
-        .join(pulled, "repo_id", "left")
-        .fillna(0, ["pulled"])
+    pulled = F.col("after_last_fork") + F.zeroifnull("after_earlier_fork")
+    return stages.join(settled, "repo_id", "left").select(
+        "repo_id", "starred", "forked", pulled.alias("pulled")
     )
 
 

@@ -19,10 +19,13 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def batch_event_count(lines: DataFrame) -> DataFrame:
     """A dry run of the import: each archive day's files, lines and events, and if it would load."""
-    files = (
-        check_lines(lines)
-        .groupBy("file_name")
-        .agg(F.count("*").alias("lines"), F.count("reason").alias("bad"))
+    return tally_days(check_lines(lines))
+
+
+def tally_days(checked: DataFrame) -> DataFrame:
+    """The counts of ``batch_event_count`` for lines that are checked already."""
+    files = checked.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.count("reason").alias("bad")
     )
     return files.groupBy(archive_day().alias("archive_date")).agg(
         F.count("*").alias("file_count"),
@@ -78,15 +81,17 @@ def raw_key_census(lines: DataFrame) -> DataFrame:
     objects = evaluate_once(parsed, ["document"]).where(is_one_object(F.col("line"), document))
     has_type = F.schema_of_variant(json_field(document, "type")) == "STRING"
     event_type = F.when(has_type, json_field(document, "type", "string")).otherwise("")
-    keys = F.flatten(F.array_compact(F.array(*map(_typed_keys, ("", *_NESTED_OBJECTS)))))
-    # Lines of one layout are counted together before their keys are taken apart.
-    layouts = objects.groupBy(event_type.alias("event_type"), keys.alias("keys")).agg(
+    # Lines of one layout have the same keys, so they are counted together and one is taken apart.
+    layout = F.schema_of_variant(json_field(document))
+    layouts = objects.groupBy(event_type.alias("event_type"), layout.alias("layout")).agg(
         F.count("*").alias("lines"),
         F.min(archive_day()).alias("first_day"),
         F.max(archive_day()).alias("last_day"),
+        F.any_value(document).alias("document"),
     )
+    keys = F.flatten(F.array_compact(F.array(*map(_typed_keys, ("", *_NESTED_OBJECTS)))))
     return (
-        layouts.select("*", F.inline(F.array_distinct("keys")))
+        layouts.select("*", F.inline(F.array_distinct(keys)))
         .groupBy("event_type", "key_path", "json_type")
         .agg(
             F.sum("lines").alias("line_count"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.quality import archive, duplicates, loads, refetch
-from forgelens.sources.exports import archive_lines, refetched_lines, stored_events
+from forgelens.sources.tables import archive_lines, refetched_lines, stored_events
 
 
 def batch_event_count(spark: SparkSession, data_dir: str) -> DataFrame:

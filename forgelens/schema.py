@@ -16,12 +16,14 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    VariantType,
 )
 
 BINARY = BinaryType()
 BOOLEAN = BooleanType()
 DATE = DateType()
 INT = IntegerType()
+JSON_VALUE = VariantType()
 LONG = LongType()
 TEXT = StringType()
 TIME = TimestampNTZType()
@@ -35,26 +37,27 @@ def record(*inherited: StructField, **fields: DataType) -> StructType:
     return StructType([*inherited, *(StructField(name, kind) for name, kind in fields.items())])
 
 
-def raw_event(commit: DataType) -> StructType:
-    """The fields that are read from a nested event, with commits of the given type."""
+def _nested_event(text: DataType) -> StructType:
+    """The fields that are read from a nested event. Commits are only counted, so they stay JSON."""
     return record(
-        id=TEXT,
-        created_at=TEXT,
-        type=TEXT,
+        id=text,
+        created_at=text,
+        type=text,
         actor=record(id=LONG),
         repo=record(id=LONG),
-        payload=record(ref_type=TEXT, push_id=LONG, commits=ArrayType(commit)),
+        payload=record(ref_type=text, push_id=LONG, commits=ArrayType(TEXT)),
     )
 
 
 # One line of an hourly archive file. `line_no` orders the lines of a file and may have gaps.
 ARCHIVE_LINE = record(file_name=TEXT, line_no=LONG, line=TEXT)
 
-# The JSON object on such a line. Commits are only counted, so none of their fields is read.
-ARCHIVED_EVENT = raw_event(commit=record())
+# The JSON object on such a line. Spark reads any value into a string field without complaint, so
+# text is read as a JSON value, whose type can still be checked.
+ARCHIVED_EVENT = _nested_event(text=JSON_VALUE)
 
-# An event that a fetcher has decoded already, with each commit left as JSON text.
-FETCHED_EVENT = record(*raw_event(commit=TEXT), archive_date=DATE)
+# An event that a fetcher has decoded already.
+FETCHED_EVENT = record(*_nested_event(text=TEXT), archive_date=DATE)
 
 FLAT_EVENT = record(
     id=TEXT,

@@ -1 +1 @@
-"""Readers for the hourly archive files and for tables exported as Parquet."""
+"""Readers for the hourly archive files and for the Parquet tables of a data folder."""

@@ -1,4 +1,7 @@
-"""Tables exported as Parquet: ``<data_dir>/<table>.parquet``, each a file or a folder of files."""
+"""The tables of a data folder: ``<data_dir>/<table>.parquet``, each a file or a folder of files.
+
+A warehouse keeps its tables that way too, so its location can be given as a data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -6,7 +9,7 @@ from pyspark.sql.types import StructType
 from forgelens.schema import ACTOR_LABEL, ARCHIVE_LINE, FETCHED_EVENT, STORED_EVENT
 
 
-def export_path(data_dir: str, table: str) -> str:
+def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
     return f"{data_dir}/{table}.parquet"
 
@@ -47,4 +50,4 @@ def stream_parquet(
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(export_path(data_dir, table))
+    return spark.read.schema(schema).parquet(table_path(data_dir, table)).select(*schema.names)

@@ -2,7 +2,7 @@
 
 from importlib import resources
 
-# Relations that a statement may read besides the exported tables: their definition and its input.
+# Relations that a statement may read besides the tables of a data folder: their definition and its input.
 _CHECKED_RELATIONS = {
     "checked_archive_lines": ("checked_lines", "archive_lines"),
     "checked_refetched_lines": ("checked_lines", "refetched_lines"),
@@ -23,7 +23,7 @@ def statement_names(package: str) -> list[str]:
 
 
 def standalone_sql(package: str, name: str) -> str:
-    """A statement for DuckDB that needs nothing but the exported tables."""
+    """A statement for DuckDB that needs nothing but the tables of a data folder."""
     statement = sql_text(package, name)
     definitions = [
         f"{relation} AS (WITH source AS (FROM {table}) "

@@ -67,7 +67,7 @@ def track_daily_commits(
 ) -> DataFrame:
     """From a feed of nested events, keep the developer-days with more than one pushed commit.
 
-    Bad events go, unchanged and with their reason, to the folder ``quarantined_events``.
+    Bad events go, unchanged and with their reason, to the folder ``quarantined_events.parquet``.
     """
     result = Table(warehouse, DAILY_COMMITS).for_writing()
     rejected = bad_events(check_events(nested_events.withColumn("event", F.struct("*"))))
@@ -76,6 +76,6 @@ def track_daily_commits(
     def update(batch: Batch) -> None:
         result.upsert(batch.scratch.save(batch.rows), ["events_date", "actor_id"])
 
-    with appending_to(rejected, f"{warehouse.location}/{EVENT_QUARANTINE}", interval):
+    with appending_to(rejected, warehouse.path_of(EVENT_QUARANTINE), interval):
         for_each_batch(totals, result, update, interval)
     return result.read().select(*totals.columns)

@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.events import has_repo
-from forgelens.functions.times import (
-    HOUR_SECONDS,
-    event_month,
-    seconds_between,
-    time_slot,
-)
+from forgelens.functions.times import HOUR_SECONDS, event_month, seconds_between, time_slot
 from forgelens.plans.metrics import pushes, repo_creations
 from forgelens.schema import INT, LONG, TIME, record
 from forgelens.streaming.runner import Batch, append_to, for_each_batch
@@ -99,5 +94,4 @@ def track_first_hour_pushes(
     warehouse: Warehouse, events: DataFrame, interval: str | None = None
 ) -> DataFrame:
     """Append each pair of ``first_hour_pushes`` once, whichever of its two events arrives first."""
-    folder = f"{warehouse.location}/{FIRST_HOUR_PUSHES}"
-    return append_to(first_hour_pushes(events), folder, interval)
+    return append_to(first_hour_pushes(events), warehouse.path_of(FIRST_HOUR_PUSHES), interval)

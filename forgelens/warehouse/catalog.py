@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forgelens.scratch import shared_folder
+from forgelens.sources.tables import table_path
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,10 @@ class Warehouse:
         _check_identifier(name)
         return f"{self.database}.{name}"
 
+    def path_of(self, name: str) -> str:
+        """The folder that holds a table's files."""
+        return table_path(self.location, name)
+
     def read(self, name: str) -> DataFrame:
         """A table or view of the database."""
         return self.spark.table(self.full_name(name))

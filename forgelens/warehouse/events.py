@@ -17,6 +17,7 @@ from forgelens.operators.joins import lookup_join
 from forgelens.operators.normalize import is_in_range
 from forgelens.operators.ranking import first_per_group
 from forgelens.schema import DATE, FLAT_COLUMNS, FLAT_EVENT, INT, STORED_EVENT, TIME, record
+from forgelens.scratch import Scratch
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.partitions import Partitions
 from forgelens.warehouse.table import Layout, Table
@@ -83,16 +84,25 @@ class EventTable(Table):
         nearby = self.read().where(F.col("id").between(least, greatest))
         return lookup_join(nearby, events.select("id"), ["id"], "left_semi")
 
-    def deduplicate(self) -> None:
-        """Keep one row per id: of its earliest load, the one with the greatest values.
+    def replace_ids(self, events: DataFrame, stored: DataFrame | None = None) -> None:
+        """Store each event, one per id, in place of all rows with its id, wherever they lie.
 
-        Only partitions that hold a repeated id are rewritten.
+        Only partitions that gain or lose a row are rewritten. Pass the outgoing rows as ``stored``
+        if they are at hand, which saves looking them up.
         """
+        incoming = self.conform(events)
+        outgoing = self.with_ids_of(events) if stored is None else stored
+        if scope := self.partitions_of(outgoing.unionByName(incoming)):
+            self.replace(self.read(scope).join(events, "id", "left_anti").unionByName(incoming), scope)
+
+    def deduplicate(self) -> None:
+        """Keep one row per id: of its earliest load, the one with the greatest values."""
         stored = self.read()
         repeated = stored.groupBy("id").count().where(F.col("count") > 1)
-        if scope := self.partitions_of(lookup_join(stored, repeated, ["id"], "left_semi")):
-            order = ["load_date", *(F.desc(name) for name in FLAT_COLUMNS if name != "id")]
-            self.replace(first_per_group(self.read(scope), ["id"], order), scope)
+        order = ["load_date", *(F.desc(name) for name in FLAT_COLUMNS if name != "id")]
+        with Scratch(self.spark) as scratch:
+            copies = scratch.save(lookup_join(stored, repeated, ["id"], "left_semi"))
+            self.replace_ids(scratch.save(first_per_group(copies, ["id"], order)), copies)
 
     def describe_months(self) -> DataFrame:
         """Each stored month's rows, ids, range of ids, loads and commits."""

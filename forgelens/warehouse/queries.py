@@ -6,15 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.plans.estimates import active_devs_by_period
-from forgelens.plans.metrics import (
-    LARGE_REPOS,
-    METRICS,
-    MULTI_COMMIT_DEVS,
-    ZERO_COMMIT_DEVS,
-    devs_per_day,
-)
+from forgelens.plans.metrics import LARGE_REPOS, MULTI_COMMIT_DEVS, ZERO_COMMIT_DEVS, devs_per_day
 from forgelens.schema import STORED_EVENT
-from forgelens.sources.exports import export_path, stored_events
+from forgelens.sources.tables import table_path, stored_events
 from forgelens.warehouse import summaries, views
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.events import EVENTS, EventTable
@@ -45,7 +39,7 @@ FROM repo_more_than_ten_members LEFT JOIN by_creators USING (repo_id)
 def warehouse_over(spark: SparkSession, data_dir: str) -> Warehouse:
     """A temporary warehouse that reads the folder's events where they lie."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.attach(EVENTS.name, export_path(data_dir, EVENTS.name), STORED_EVENT)
+    warehouse.attach(EVENTS.name, table_path(data_dir, EVENTS.name), STORED_EVENT)
     return warehouse
 
 
@@ -119,8 +113,7 @@ def creators_in_large_projects(
 ) -> DataFrame:
     """An analyst's SQL over the table and two views: what serial creators do in large projects."""
     warehouse = warehouse_over(spark, data_dir)
-    for metric in METRICS:
-        views.publish_view(warehouse, metric)
+    views.declare_missing_views(warehouse)
     return warehouse.sql(CREATORS_IN_LARGE_PROJECTS, {"event_type": event_type})
 
 

@@ -59,7 +59,7 @@ class Table:
         self.spark = warehouse.spark
         self.layout = layout
         self.name = warehouse.full_name(layout.name)
-        self._folder = Folder(self.spark, f"{warehouse.location}/{layout.name}")
+        self._folder = Folder(self.spark, warehouse.path_of(layout.name))
         self.location = self._folder.path
         self._journal = Journal(Folder(self.spark, self.control_path("journal")))
         if self.spark.catalog.tableExists(self.name):
@@ -112,7 +112,11 @@ class Table:
         """
         arranged = self.layout.arrange(self.conform(rows))
         self._journal.begin(Repair(undo or Partitions(self.layout.partition_by, frozenset())))
-        arranged.write.insertInto(self.name)
+        try:
+            arranged.write.insertInto(self.name)
+        except Exception:
+            self.for_writing()
+            raise
         self.spark.catalog.refreshTable(self.name)
         self._journal.finish()
 

@@ -29,6 +29,13 @@ def publish_metric_views(warehouse: Warehouse, awaited_day: date) -> None:
         publish_view(warehouse, metric)
 
 
+def declare_missing_views(warehouse: Warehouse) -> None:
+    """Declare the metric views that the catalog lacks, as an in-memory one does in each session."""
+    for metric in METRICS:
+        if not warehouse.spark.catalog.tableExists(warehouse.full_name(metric.name)):
+            publish_view(warehouse, metric)
+
+
 def published_metrics(warehouse: Warehouse) -> DataFrame:
     """The rows of all metric views: ``view_name``, ``period``, ``entity_id``, ``metric_value``."""
     views = [
