@@ -50,7 +50,7 @@ def fit_probability(
 
     Without examples of both labels nothing can be learned, and every row gets one half.
     """
-    if 0 in examples.agg(F.count_if(label), F.count_if(~label)).first():
+    if not all(examples.agg(F.count_if(label), F.count_if(~label)).first()):
         return F.lit(0.5)
     model = LogisticRegression(regParam=penalty, tol=1e-4).fit(_vectors(examples, features, label))
     return 1 / (1 + F.exp(-_linear(model, features)))
