@@ -26,7 +26,7 @@ from forgelens.scratch import Scratch
 from forgelens.session import build_session
 from forgelens.sources.archive import read_days, stream_lines
 from forgelens.sources.tables import stream_parquet
-from forgelens.streaming import commits, feeds, members, pushes, sessions
+from forgelens.streaming import bursts, commits, feeds, first_hour, members, sessions
 from forgelens.warehouse import queries as warehouse_queries
 from forgelens.warehouse import summaries, views
 from forgelens.warehouse.catalog import Warehouse
@@ -47,8 +47,8 @@ _LIVE_JOBS = {
     "daily-commits": (commits.track_daily_commits, FETCHED_EVENT),
     "repo-members": (members.track_repo_members, FLAT_EVENT),
     "sessions": (sessions.track_actor_sessions, FLAT_EVENT),
-    "push-bursts": (pushes.track_push_bursts, FLAT_EVENT),
-    "first-hour-pushes": (pushes.track_first_hour_pushes, FLAT_EVENT),
+    "push-bursts": (bursts.track_push_bursts, FLAT_EVENT),
+    "first-hour-pushes": (first_hour.track_first_hour_pushes, FLAT_EVENT),
     "distinct-events": (feeds.track_distinct_events, None),
     "hourly-activity": (feeds.track_hourly_activity, None),
 }

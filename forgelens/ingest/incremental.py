@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.ingest.quarantine import Quarantine
-from forgelens.sources.archive import archive_day, stream_lines
+from forgelens.sources.archive import archive_day, spread_lines, stream_lines
 from forgelens.streaming.runner import Batch, for_each_batch
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.events import EventTable
@@ -49,7 +49,7 @@ def import_new_files(
     reports: list[FileReport] = []
 
     def store(batch: Batch) -> None:
-        checked = quarantine.screen(batch.rows, batch.scratch)
+        checked = quarantine.screen(spread_lines(batch.rows), batch.scratch)
         files = _judge_files(checked)
         refused = [file.file_name for file in files if file.refused]
         accepted = checked.where(~F.col("file_name").isin(refused))

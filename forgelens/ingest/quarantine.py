@@ -12,7 +12,7 @@ from forgelens.operators.normalize import bad_events
 from forgelens.quality.archive import bad_lines
 from forgelens.schema import ARCHIVE_LINE, DATE, TEXT, record
 from forgelens.scratch import Scratch
-from forgelens.sources.archive import archive_day, counted_from_one, in_reading_order
+from forgelens.sources.archive import archive_day, with_line_numbers
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.table import Layout, Table
 
@@ -39,12 +39,14 @@ class Quarantine(Table):
     def screen(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
         """Store the bad lines, and return a saved, checked frame of all lines without their text.
 
-        Lines that come straight from their files need no ``line_no``; they are given one.
+        Lines from ``read_days`` or ``spread_lines`` get their ``line_no`` here, where finding it
+        needs no second pass over the text.
         """
-        numbered = "line_no" in lines.columns
-        checked = check_lines(lines if numbered else in_reading_order(lines))
         bad_text = F.when(F.isnotnull("reason"), F.col("line"))
-        saved, bad = scratch.save_and_count(checked.withColumn("line", bad_text), "reason")
+        checked = check_lines(lines).withColumn("line", bad_text)
+        saved, bad = scratch.save_and_count(checked, "reason")
+        if "line_no" not in saved.columns:
+            saved = with_line_numbers(saved)
         if bad:
-            self.insert_missing(bad_events(saved if numbered else counted_from_one(saved)))
+            self.insert_missing(bad_events(saved))
         return saved.drop("line")

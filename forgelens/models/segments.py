@@ -35,7 +35,7 @@ def developer_segments(events: DataFrame, segments: int = 6, seed: int = 1) -> D
     points = actors.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("actors"))
     if actors.isEmpty():
         return actors.withColumn("segment", F.lit(0))
-    kmeans = KMeans(k=segments, weightCol="actors", maxIter=100, tol=0.01, seed=seed)
+    kmeans = KMeans(k=segments, weightCol="actors", maxIter=100, tol=0.01, solver="row", seed=seed)
     model = kmeans.fit(points.withColumn("features", array_to_vector("point")))
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
     return actors.withColumn("segment", _nearest(point, centres))

@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from forgelens.session import job_settings
 from forgelens.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -51,11 +52,16 @@ class Scratch:
         """An unused path inside the folder."""
         return f"{self._folder.path}/{uuid.uuid4().hex}"
 
+    def write(self, rows: DataFrame) -> str:
+        """Compute the rows now and return the path of their Parquet files."""
+        path = self.new_path()
+        with job_settings(rows.sparkSession):
+            rows.write.parquet(path)
+        return path
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return a frame that reads the saved copy."""
-        path = self.new_path()
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(self.write(rows))
 
     def save_and_count(self, rows: DataFrame, column: str = "*") -> tuple[DataFrame, int]:
         """Like ``save``, and in the same pass count the rows, or those with a value in a column."""

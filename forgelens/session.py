@@ -1,29 +1,37 @@
-"""Spark session settings that suit the library's jobs."""
+"""Spark settings that suit the library's jobs. They affect speed only, never a result."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these. Adaptive execution splits the partitions of hot keys in joins and
-# writes, and sizes the files of every table.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
+_JOB_SETTINGS = {
+    # Join by hashing instead of sorting wherever one side's partitions measure this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Late events make a small write touch many partitions, which should not queue in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Streaming state never expires here, so it belongs on disk, and only its changes are uploaded.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark starts a task for every single partition folder that it lists.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session with the recommended settings, overridden by ``settings``."""
+    """Get or start a session, without a web page, and with any further ``settings``."""
     builder = SparkSession.builder.appName("forgelens")
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of the settings that the user has not chosen."""
+def job_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings for the length of a block, except those that the user has chosen."""
+    settings = {**_JOB_SETTINGS, _LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -21,6 +21,7 @@ from forgelens.sources.files import Folder
 
 _ANY_DAY = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _ANY_HOUR = "{[0-9],1[0-9],2[0-3]}"
+_SMALL_FILE_BYTES = 2**19
 _TEXT_LINE = record(line=TEXT)
 _READ_FAILURE = re.compile(rf"\[FAILED_READ_FILE.*?/({_ANY_DAY}-\d+\.json\.gz)")
 
@@ -57,12 +58,17 @@ def archive_span(spark: SparkSession, folder: str) -> tuple[date, date] | None:
 
 
 def read_days(spark: SparkSession, folder: str, days: Iterable[date]) -> DataFrame:
-    """The lines of whichever hourly files the days have, as ``file_name`` and ``line``.
+    """The lines of whichever hourly files the days have: ``file_name``, ``line`` and ``position``.
 
-    A day without any file is an error.
+    A day without any file is an error. The lines are spread (see ``spread_lines``) only if one
+    file is far more than a core's fair share; a long backfill has files enough for every core.
     """
-    paths = [f"{folder}/{_files_of(day)}" for day in days]
-    return _named_lines(spark.read.schema(_TEXT_LINE).text(paths))
+    patterns, archive = [_files_of(day) for day in days], Folder(spark, folder)
+    text = spark.read.schema(_TEXT_LINE).text([f"{folder}/{pattern}" for pattern in patterns])
+    sizes = [size for pattern in patterns for size in archive.sizes(pattern)]
+    fair_share = max(sum(sizes) / spark.sparkContext.defaultParallelism, _SMALL_FILE_BYTES)
+    is_lopsided = max(sizes, default=0) > 2 * fair_share
+    return (spread_lines if is_lopsided else _with_position)(_named_lines(text))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -74,22 +80,22 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _named_lines(reader.schema(_TEXT_LINE).text(str(folder)))
 
 
-def in_reading_order(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` to lines that come straight from their files.
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Give lines that come straight from their files a ``position``, and shuffle them evenly.
 
-    One task reads a gzip file from start to end, so its lines get consecutive numbers, though
-    from an arbitrary start.
+    A gzip file cannot be split, so one task reads all of it. Parsing costs several times as much
+    as reading, and this way it is shared by the whole cluster.
     """
-    return lines.withColumn("line_no", F.monotonically_increasing_id())
+    return _with_position(lines).repartition("position")
 
 
-def counted_from_one(lines: DataFrame) -> DataFrame:
-    """Shift the numbers of ``in_reading_order`` so that each file starts at line 1."""
-    starts = lines.groupBy("file_name").agg(F.min("line_no").alias("first_no"))
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Replace ``position`` by ``line_no``, which starts at 1 in every file."""
+    starts = lines.groupBy("file_name").agg(F.min("position").alias("start"))
     return (
-        lookup_join(lines, starts, ["file_name"])
-        .withColumn("line_no", F.col("line_no") - F.col("first_no") + 1)
-        .drop("first_no")
+        lookup_join(lines, starts, ["file_name"], "left")
+        .withColumn("line_no", F.col("position") - F.col("start") + 1)
+        .drop("position", "start")
     )
 
 
@@ -114,3 +120,8 @@ def _files_of(day: date | str) -> str:
 
 def _named_lines(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_name").alias("file_name"), "line")
+
+
+def _with_position(lines: DataFrame) -> DataFrame:
+    """One task reads a file from start to end, so its lines get consecutive numbers."""
+    return lines.withColumn("position", F.monotonically_increasing_id())

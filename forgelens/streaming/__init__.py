@@ -1,9 +1,9 @@
-"""Result tables that are kept current from a stream and equal the batch answer at every moment.
+"""Result tables that are kept current from a stream and equal the batch answer after every batch.
 
 Events arrive up to weeks late and all of them count, so no job has a watermark and none may forget
-anything. A job that is one aggregation or join keeps its state in Spark's state store. A job that
-needs a second step, such as an exact distinct count, keeps it in a partitioned table, which each
-batch reaches already reduced, so that a hot key never lands in one task.
+anything. A job that is a single aggregation keeps its state in Spark's state store. The others
+keep theirs in partitioned tables: the state store's joins and deduplication do not pre-aggregate,
+so a hot key would land in one task.
 
 Every job takes a streaming DataFrame and returns its result table. It handles what has arrived and
 ends, and the next call goes on from there; given an ``interval``, it keeps running instead.

@@ -7,6 +7,7 @@ from forgelens.functions.times import event_day, event_month, hour_start
 from forgelens.ingest.quarantine import Quarantine
 from forgelens.operators.normalize import valid_events
 from forgelens.schema import DATE, FLAT_COLUMNS, FLAT_EVENT, INT, LONG, TEXT, TIME, record
+from forgelens.sources.archive import spread_lines
 from forgelens.streaming.runner import Batch, for_each_batch
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.table import Layout, Table
@@ -21,7 +22,7 @@ EVENT_FEED = Layout(
 
 _HOURLY_SUMS = record(hour_start=TIME, type=TEXT, event_count=LONG, commit_total=LONG)
 
-# What each batch added for each actor. The batch's number keeps equal additions apart.
+# What each batch added for each actor.
 HOURLY_ADDITIONS = Layout(
     name="live_hourly_additions",
     columns=record(*_HOURLY_SUMS, actor_id=LONG, batch=LONG, events_date=DATE),
@@ -51,8 +52,7 @@ def track_distinct_events(
     quarantine = Quarantine(warehouse).for_writing()
 
     def update(batch: Batch) -> None:
-        events = valid_events(quarantine.screen(batch.rows, batch.scratch))
-        feed.insert_missing(events.select(*FLAT_COLUMNS).distinct())
+        feed.insert_missing(_events_of(batch, quarantine).select(*FLAT_COLUMNS).distinct())
 
     for_each_batch(lines, feed, update, interval)
     return feed.rows()
@@ -69,12 +69,11 @@ def track_hourly_activity(
 
     def update(batch: Batch) -> None:
         added = (
-            valid_events(quarantine.screen(batch.rows, batch.scratch))
+            _events_of(batch, quarantine)
             .groupBy(hour_start().alias("hour_start"), "type", "actor_id")
             .agg(F.count("*").alias("event_count"), F.sum("commit_amount").alias("commit_total"))
-            .withColumn("batch", F.lit(batch.number).cast(LONG))
         )
-        days = additions.insert_missing(added)
+        days = batch.add_to(additions, added)
         totals = (
             additions.read(days)
             .groupBy(*cell)
@@ -85,7 +84,11 @@ def track_hourly_activity(
                 F.max("batch").alias("batch"),
             )
         )
-        panel.upsert(batch.scratch.save(totals.where(F.col("batch") == batch.number)), cell)
+        panel.upsert(batch.scratch.save(totals.where(batch.added())), cell)
 
     for_each_batch(lines, panel, update, interval)
     return panel.rows()
+
+
+def _events_of(batch: Batch, quarantine: Quarantine) -> DataFrame:
+    return valid_events(quarantine.screen(spread_lines(batch.rows), batch.scratch))

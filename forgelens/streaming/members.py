@@ -60,7 +60,7 @@ def track_repo_members(
         first_pushes.append(news.withColumn("batch", F.lit(batch.number).cast(LONG)))
 
         known = first_pushes.read()
-        touched = known.where(F.col("batch") == batch.number).select("repo_id").distinct()
+        touched = known.where(batch.added()).select("repo_id").distinct()
         changed = batch.scratch.save(_large(lookup_join(known, touched, ["repo_id"], "left_semi")))
         large_repos.upsert(changed, ["repo_id"])
         notices.append(changed.join(notices.read(), "repo_id", "left_anti"))

@@ -4,23 +4,18 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forgelens.schema import LONG
 from forgelens.scratch import Scratch
-from forgelens.session import default_settings
+from forgelens.session import job_settings
+from forgelens.warehouse.partitions import Partitions
 from forgelens.warehouse.table import Table
 
-_LAST_BATCH = "last_batch"
-
-# State never expires here, so it belongs on disk, and a batch should upload only what it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_HANDLED = "handled_batch"
+_ATTEMPTED = "attempted_batch"
 
 
 @dataclass(frozen=True)
@@ -34,7 +29,24 @@ class Batch:
     @property
     def receipt(self) -> dict[str, int]:
         """Store this as a write's ``progress``, and a replay of the batch is passed over."""
-        return {_LAST_BATCH: self.number}
+        return {_HANDLED: self.number}
+
+    def add_to(self, table: Table, rows: DataFrame) -> Partitions:
+        """Append rows to a table with a ``batch`` column, and return their partitions.
+
+        On a replay they take the place of whatever the earlier attempt got to store.
+        """
+        rows = table.conform(rows.withColumn("batch", F.lit(self.number).cast(LONG)))
+        scope = table.partitions_of(rows)
+        if scope and table.progress().get(_ATTEMPTED) == self.number:
+            table.replace(table.read(scope).where(~self.added()).unionByName(rows), scope)
+        elif scope:
+            table.append(rows, progress={_ATTEMPTED: self.number})
+        return scope
+
+    def added(self) -> Column:
+        """Whether a stored row came with this batch."""
+        return F.col("batch") == self.number
 
 
 def for_each_batch(
@@ -50,7 +62,7 @@ def for_each_batch(
     """
 
     def handle_once(rows: DataFrame, number: int) -> None:
-        if number > target.progress().get(_LAST_BATCH, -1):
+        if number > target.progress().get(_HANDLED, -1):
             with Scratch(target.spark) as scratch:
                 handle(Batch(rows, number, scratch))
 
@@ -61,21 +73,17 @@ def for_each_batch(
 
 @contextmanager
 def appending_to(stream: DataFrame, folder: str, interval: str | None = None) -> Iterator[None]:
-    """Append a stream to a Parquet folder while the block runs, and wait for it at the end.
+    """Append a stream to a Parquet folder while the block runs, and catch up at its end.
 
     Spark's file sink logs the files of each batch, so a reader sees every row exactly once.
     """
     writer = stream.writeStream.format("parquet").option("path", folder)
     with _running(stream.sparkSession, writer, f"{folder}/_control/checkpoint", interval) as query:
         yield
-        query.awaitTermination()
-
-
-def append_to(stream: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
-    """Append a stream to a Parquet folder, and return all that the folder holds."""
-    with appending_to(stream, folder, interval):
-        reader = stream.sparkSession.read.schema(stream.schema)
-    return reader.parquet(folder)
+        if interval:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
 
 
 @contextmanager
@@ -83,7 +91,7 @@ def _running(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> Iterator[StreamingQuery]:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with default_settings(spark, _STATE_SETTINGS):
+    with job_settings(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         yield query

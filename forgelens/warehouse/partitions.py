@@ -7,6 +7,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.session import job_settings
+
 _SEPARATOR = "/"
 
 
@@ -28,7 +30,8 @@ class Partitions:
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         """The partitions that the rows fall into. This runs a job."""
-        found = rows.select(*columns).distinct().select(_key(columns)).collect()
+        with job_settings(rows.sparkSession):
+            found = rows.select(*columns).distinct().select(_key(columns)).collect()
         return cls(tuple(columns), frozenset(key for (key,) in found))
 
     def __len__(self) -> int:
@@ -45,5 +48,8 @@ class Partitions:
         return _key(self.columns).isin(sorted(self.keys))
 
 
+NO_PARTITIONS = Partitions((), frozenset())
+
+
 def _key(columns: Sequence[str]) -> Column:
     return F.concat_ws(_SEPARATOR, *(F.col(column).cast("string") for column in columns))

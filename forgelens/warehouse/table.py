@@ -9,16 +9,20 @@ from dataclasses import dataclass, field
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgelens.scratch import Scratch
+from forgelens.session import job_settings
 from forgelens.sources.files import Folder
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.journal import Journal, Repair
-from forgelens.warehouse.partitions import Partitions
+from forgelens.warehouse.partitions import NO_PARTITIONS, Partitions
 
 log = logging.getLogger(__name__)
 
+_SMALL_FILE_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True, kw_only=True)
 class Layout:
@@ -30,7 +34,7 @@ class Layout:
     name: str
     columns: StructType
     partition_by: tuple[str, ...]
-    sort_by: tuple[str, ...]
+    sort_by: tuple[str, ...] = ()
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -104,16 +108,23 @@ class Table:
         """The rows as every write takes them; see ``Layout.conform``."""
         return self.layout.conform(rows)
 
-    def append(self, rows: DataFrame, undo: Partitions | None = None) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        undo: Partitions = NO_PARTITIONS,
+        progress: Mapping[str, Any] | None = None,
+    ) -> None:
         """Add rows, none of which becomes visible unless all tasks succeed.
 
         ``undo`` names partitions that are empty so far. If the job is killed while it commits,
-        they are emptied again rather than left half filled.
+        they are emptied again rather than left half filled. ``progress`` is stored before any row,
+        so it tells that the append was attempted.
         """
         arranged = self.layout.arrange(self.conform(rows))
-        self._journal.begin(Repair(undo or Partitions(self.layout.partition_by, frozenset())))
+        self._journal.begin(Repair(undo), progress)
         try:
-            arranged.write.insertInto(self.name)
+            with job_settings(rows.sparkSession):
+                arranged.write.insertInto(self.name)
         except Exception:
             self.for_writing()
             raise
@@ -141,8 +152,7 @@ class Table:
         change. ``progress`` is stored if and only if the change is.
         """
         staging = Scratch(self.spark, self.control_path("staging"))
-        path = staging.new_path()
-        self.conform(rows).write.parquet(path)
+        path = staging.write(self.conform(rows))
         staged = self._read_staged(path)
         filled = self.partitions_of(staged)
         if strays := [partition for partition in filled if partition not in scope]:
@@ -170,6 +180,18 @@ class Table:
             kept = self.read(scope).join(outgoing, list(keys), "left_anti")
             self.replace(kept.unionByName(rows), scope, progress)
 
+    def compact(self, max_files: int = 8) -> Partitions:
+        """Rewrite the partitions that appends have left with many small files, and return them."""
+        files = self.read().where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+        crowded = (
+            files.groupBy(*self.layout.partition_by)
+            .agg(F.count_distinct("_metadata.file_name").alias("files"))
+            .where(F.col("files") > max_files)
+        )
+        if scope := self.partitions_of(crowded):
+            self.replace(self.read(scope), scope)
+        return scope
+
     def _declare(self) -> None:
         has_files = self._folder.first_name(f"{self.layout.partition_by[0]}=*")
         self._folder.create()
@@ -195,7 +217,8 @@ class Table:
         # the session, where the default would replace the whole table.
         if filled:
             writer = self.layout.arrange(rows).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.location, "overwrite", list(self.layout.partition_by))
+            with job_settings(self.spark):
+                writer.parquet(self.location, "overwrite", list(self.layout.partition_by))
             clauses = " ".join(map(_partition_clause, filled))
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
         # A dynamic overwrite leaves a partition that gets no rows as it was.

@@ -13,7 +13,7 @@ from forgelens.schema import FETCHED_EVENT, STORED_EVENT
 from forgelens.scratch import Scratch
 from forgelens.sources.archive import stream_lines
 from forgelens.sources.tables import stream_parquet
-from forgelens.streaming import commits, feeds, members, pushes, sessions
+from forgelens.streaming import bursts, commits, feeds, first_hour, members, sessions
 from forgelens.warehouse.table import Table
 from tests.support import (
     awkward_events,
@@ -143,8 +143,8 @@ def hourly_activity(events):
         (commits.track_daily_commits, "nested", daily_commits),
         (members.track_repo_members, "flat", large_repos),
         (sessions.track_actor_sessions, "flat", actor_sessions),
-        (pushes.track_push_bursts, "flat", push_bursts),
-        (pushes.track_first_hour_pushes, "flat", first_hour_pushes),
+        (bursts.track_push_bursts, "flat", push_bursts),
+        (first_hour.track_first_hour_pushes, "flat", first_hour_pushes),
         (feeds.track_distinct_events, "lines", distinct_events),
         (feeds.track_hourly_activity, "lines", hourly_activity),
     ],
@@ -157,9 +157,8 @@ def test_shuffled_batches_with_a_replay_and_a_restart(spark, warehouse, archive,
 
     job(warehouse, inbox.land(events[:300]))
     inbox.land(events[300:600])
-    if job is not pushes.track_first_hour_pushes:
-        with killed_at(Scratch, "__exit__"):
-            job(warehouse, inbox.stream())
+    with killed_at(Scratch, "__exit__"):
+        job(warehouse, inbox.stream())
     inbox.land([])
     result = job(restarted(warehouse), inbox.land(events[600:]))
     assert bag(result) == bag(by_hand(events)) != bag([])
@@ -207,7 +206,7 @@ def test_bad_input_is_set_aside_and_the_rest_goes_on(spark, warehouse, archive,
 def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, warehouse, archive):
     inbox = Inbox(spark, archive)
     arguments = warehouse, inbox.land([event()] * 10), "1 second"
-    runner = threading.Thread(target=pushes.track_push_bursts, args=arguments)
+    runner = threading.Thread(target=bursts.track_push_bursts, args=arguments)
     runner.start()
     while runner.is_alive() and not spark.streams.active:
         time.sleep(0.1)
@@ -216,4 +215,4 @@ def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, warehou
     assert runner.is_alive()
     query.stop()
     runner.join()
-    assert Table(warehouse, pushes.PUSH_BURSTS).rows().count() == 2
+    assert Table(warehouse, bursts.PUSH_BURSTS).rows().count() == 2
