@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelens.graph import queries as graph_queries
 from forgelens.ingest import days, incremental, merges
 from forgelens.ingest import queries as ingest_queries
-from forgelens.ingest.quarantine import Quarantine
+from forgelens.ingest.quarantine import QUARANTINE, Quarantine
 from forgelens.ingest.refresh import refresh_dashboard
 from forgelens.models import queries as model_queries
 from forgelens.plans import queries as plan_queries
@@ -30,7 +30,8 @@ from forgelens.streaming import bursts, commits, feeds, first_hour, members, ses
 from forgelens.warehouse import queries as warehouse_queries
 from forgelens.warehouse import summaries, views
 from forgelens.warehouse.catalog import Warehouse
-from forgelens.warehouse.events import EventTable
+from forgelens.warehouse.events import EVENTS, EventTable
+from forgelens.warehouse.table import Table
 
 _QUERY_MODULES = (
     plan_queries,
@@ -53,6 +54,21 @@ _LIVE_JOBS = {
     "hourly-activity": (feeds.track_hourly_activity, None),
 }
 
+_APPENDED_TABLES = {
+    layout.name: layout
+    for layout in (
+        EVENTS,
+        QUARANTINE,
+        commits.ZERO_COMMIT_STEPS,
+        feeds.EVENT_FEED,
+        feeds.HOURLY_ADDITIONS,
+        first_hour.CREATIONS_AND_PUSHES,
+        first_hour.FIRST_HOUR_PUSHES,
+        members.FIRST_PUSHES,
+        members.NOTICES,
+    )
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
@@ -131,6 +147,12 @@ def _deduplicate(warehouse: Warehouse, options: argparse.Namespace) -> None:
     EventTable(warehouse).for_writing().deduplicate()
 
 
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Merge the small files that appends have left in a table."""
+    table = Table(warehouse, _APPENDED_TABLES[options.table]).for_writing()
+    print(len(table.compact()), "partitions compacted")
+
+
 def _summarize(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge loaded days into the per-developer, per-day summary."""
     for day in summaries.merge_loads(warehouse, EventTable(warehouse).read(), options.days):
@@ -206,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
         "statement": {"help": "Spark SQL, with :name for a parameter"},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
         "job": {"choices": list(_LIVE_JOBS)},
+        "table": {"choices": list(_APPENDED_TABLES)},
         "--param": {"action": "append", "default": [], "type": _named_value, "help": "NAME=VALUE"},
         "--files-per-batch": {"type": int, "help": "by default, all that are new"},
         "--interval": {"help": "keep running, with a batch every so often, such as '5 minutes'"},
@@ -223,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
         "upsert": (_upsert, ["archive", "days"]),
         "validate": (_validate, ["archive", "days"]),
         "deduplicate": (_deduplicate, []),
+        "compact": (_compact, ["table"]),
         "summarize": (_summarize, ["days"]),
         "publish": (_publish, ["day"]),
         "refresh": (_refresh, ["archive", *result]),

@@ -56,10 +56,11 @@ def json_field(document: Column, path: str = "", as_type: str = "variant") -> Co
 
 
 def json_kind(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``."""
+    """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``; null if absent."""
     scalar = F.schema_of_variant(value)
     return (
-        F.when(F.try_variant_get(value, "$", "struct<>").isNotNull(), "object")
+        F.when(value.isNull(), None)
+        .when(F.try_variant_get(value, "$", "struct<>").isNotNull(), "object")
         .when(F.try_variant_get(value, "$", "array<struct<>>").isNotNull(), "array")
         .when(scalar == "STRING", "string")
         .when(scalar == "BOOLEAN", "boolean")

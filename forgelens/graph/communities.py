@@ -50,7 +50,8 @@ def _weighted_shared_links(links: DataFrame) -> DataFrame:
     Weight grows slowly with the days of pushing. It is whole-numbered so that sums, and with them
     ties, do not depend on the order of the rows. A node's strength is the weight of its links.
     """
-    weighted = links.select(ACTOR, REPO, F.round(4 * (1 + F.ln("days"))).cast("long").alias("weight"))
+    weight = F.round(4 * (1 + F.ln("days"))).cast("long")
+    weighted = links.select(ACTOR, REPO, weight.alias("weight"))
     repos = (
         weighted.groupBy(REPO)
         .agg(F.sum("weight").alias("repo_strength"), F.count("*").alias("members"))
@@ -83,7 +84,9 @@ def _best_labels(links: DataFrame, side: str, others: DataFrame, chance: float)
     )
 
 
-def _best_partners(links: DataFrame, actors: DataFrame, repos: DataFrame, chance: float) -> DataFrame:
+def _best_partners(
+    links: DataFrame, actors: DataFrame, repos: DataFrame, chance: float
+) -> DataFrame:
     """The communities that gain most by merging with a larger one, and that ``partner``."""
     ends = lookup_join(links, actors.select(ACTOR, F.col("label").alias("one")), [ACTOR])
     ends = lookup_join(ends, repos.select(REPO, F.col("label").alias("other")), [REPO])
@@ -110,7 +113,8 @@ def _best_partners(links: DataFrame, actors: DataFrame, repos: DataFrame, chance
     by_chance += chance * F.col("its_actors") * F.col("repos")
     lead = F.col("its_actors") + F.col("its_repos") - F.col("actors") - F.col("repos")
     is_larger = (lead > 0) | ((lead == 0) & (F.col("partner") > F.col("label")))
-    offer = F.struct((F.col("weight") - by_chance).alias("gain"), "partner", is_larger.alias("larger"))
+    gain = F.col("weight") - by_chance
+    offer = F.struct(gain.alias("gain"), "partner", is_larger.alias("larger"))
     return (
         sized.groupBy("label")
         .agg(F.max(offer).alias("best"))

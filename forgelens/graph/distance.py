@@ -23,30 +23,33 @@ def collaboration_distance(events: DataFrame) -> DataFrame:
         links = scratch.save(member_links(events))
         repos = degrees(links, REPO)
         origin = repos.orderBy(F.desc("degree"), REPO).limit(1)
-        frontier, found = scratch.save_and_count(
-            origin.select(REPO, F.lit(0).alias("hops"), F.lit(None).cast(LONG).alias(_VIA))
-        )
-        levels = [frontier]
-        while found:
-            frontier, found = scratch.save_and_count(_next_level(links, levels))
-            levels.append(frontier)
-        reached = reduce(DataFrame.unionByName, levels)
+        levels = [scratch.save(origin.select(REPO, F.lit(None).cast(LONG).alias(_VIA)))]
+        while True:
+            # Saved, a small set is known to be small, and is broadcast without moving the links.
+            members = scratch.save(_members_of(levels[-1], links))
+            level, found = scratch.save_and_count(_new_repos_of(members, links, levels[-2:]))
+            if not found:
+                break
+            levels.append(level)
+        numbered = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
+        reached = reduce(DataFrame.unionByName, numbered).select(REPO, "hops", _VIA)
         return materialize(repos.select(REPO).join(reached, REPO, "left"))
 
 
-def _next_level(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Step to the newest level's members, and from each of them, once, to their repositories."""
-    members = (
-        lookup_join(links, levels[-1], [REPO], "left_semi")
-        .groupBy(ACTOR)
-        .agg(F.min(REPO).alias(_VIA))
-    )
-    hops = len(levels)
-    offers = lookup_join(links, members, [ACTOR]).select(REPO, F.lit(hops).alias("hops"), _VIA)
-    # A neighbour that was reached before can only lie in the last two levels.
+def _members_of(level: DataFrame, links: DataFrame) -> DataFrame:
+    """Each member once, so that a bot's links are followed once and not once per repository."""
+    memberships = lookup_join(links, level, [REPO], "left_semi")
+    return memberships.groupBy(ACTOR).agg(F.min(REPO).alias(_VIA))
+
+
+def _new_repos_of(members: DataFrame, links: DataFrame, last_levels: list[DataFrame]) -> DataFrame:
+    """A repository of theirs that was reached before can only lie in the last two levels."""
+    offers = lookup_join(links, members, [ACTOR]).select(REPO, _VIA, F.lit(False).alias("seen"))
+    seen = (level.withColumn("seen", F.lit(True)) for level in last_levels)
     return (
-        reduce(DataFrame.unionByName, levels[-2:], offers)
+        reduce(DataFrame.unionByName, seen, offers)
         .groupBy(REPO)
-        .agg(F.min("hops").alias("hops"), F.min(_VIA).alias(_VIA))
-        .where(F.col("hops") == hops)
+        .agg(F.min(_VIA).alias(_VIA), F.bool_or("seen").alias("seen"))
+        .where(~F.col("seen"))
+        .drop("seen")
     )

@@ -11,7 +11,9 @@ from forgelens.scratch import Scratch, materialize
 _ITERATIONS_PER_PLAN = 5
 
 
-def repo_influence_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def repo_influence_rank(
+    events: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Each repository's number of actors and its score, with all scores starting at 1.
 
     A side's scores depend only on the other side's previous ones. So each iteration computes just

@@ -80,7 +80,8 @@ def overlapping_repos(
             .join(memberships, ["other_repo", ACTOR], "left_semi")
             .select(*pair, F.lit(1).alias("shared"))
         )
-        totals = candidates.unionByName(confirmed).groupBy(*pair).agg(F.sum("shared").alias("shared"))
+        evidence = candidates.unionByName(confirmed)
+        totals = evidence.groupBy(*pair).agg(F.sum("shared").alias("shared"))
         return materialize(_lesser_id_first(totals.where(F.col("shared") >= needed)))
 
 

@@ -23,19 +23,28 @@ from forgelens.functions.events import (
 )
 from forgelens.functions.times import event_day
 from forgelens.operators.joins import lookup_join
-from forgelens.scratch import materialize
+from forgelens.operators.ranking import rank_all
+from forgelens.scratch import Scratch, materialize
 
 _DAY = ["actor_id", "events_date"]
 
 # An account's habit is judged as if it had this many more, unremarkable days.
 _PRIOR_DAYS = 5
 
+# Rarity alone cannot tell a record from a hundredfold record. Among the values that are rarer than
+# this, surprise therefore also grows with size.
+_TAIL_SHARE = 0.001
 
-def unusual_actor_days(events: DataFrame, places: int = 100) -> DataFrame:
-    """The most unusual developer-days, numbered in ``place``; see ``score_actor_days``."""
-    order = [F.desc("anomaly_score"), *_DAY]
-    top = score_actor_days(events).orderBy(*order).limit(places)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+
+def unusual_actor_days(events: DataFrame, min_score: float = 2.5) -> DataFrame:
+    """The developer-days that stand out, the most unusual in ``place`` 1.
+
+    The default score admits values that about one day in 300 reaches; see ``score_actor_days``.
+    """
+    unusual = score_actor_days(events).where(F.col("anomaly_score") >= min_score)
+    with Scratch(events.sparkSession) as scratch:
+        ranked = rank_all(scratch.save(unusual), [], [F.desc("anomaly_score"), *_DAY], scratch)
+        return materialize(ranked.select("place", *unusual.columns))
 
 
 def score_actor_days(events: DataFrame) -> DataFrame:
@@ -74,10 +83,15 @@ def score_actor_days(events: DataFrame) -> DataFrame:
 def _tails(values: DataFrame) -> DataFrame:
     """The learned model: the surprise of each value that each measure takes."""
     measure = Window.partitionBy("reason")
-    reaching = F.sum("days").over(measure.orderBy(F.desc("value")))
-    surprise = F.log10(F.sum("days").over(measure) / reaching)
-    histogram = values.groupBy("reason", "value").agg(F.count("*").alias("days"))
-    return histogram.select("reason", "value", surprise.alias("surprise"))
+    share = F.sum("days").over(measure.orderBy(F.desc("value"))) / F.sum("days").over(measure)
+    tail_start = F.max(F.when(F.col("share") >= _TAIL_SHARE, F.col("value"))).over(measure)
+    overshoot = F.greatest((F.col("value") + 1) / (tail_start + 1), F.lit(1.0))
+    return (
+        values.groupBy("reason", "value")
+        .agg(F.count("*").alias("days"))
+        .withColumn("share", share)
+        .select("reason", "value", F.log10(overshoot / F.col("share")).alias("surprise"))
+    )
 
 
 def _of(measure: str, column: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forgelens.functions.events import CREATE, FORK, PULL_REQUEST, STAR, has_actor, is_push, is_type
 from forgelens.functions.times import event_day
 from forgelens.models.fitting import Scored, area_under_roc, fit_probability, reported
+from forgelens.plans.metrics import devs_less_than_one_commit_daily
 from forgelens.scratch import materialize
 
 # One labelled account in this many is held out, always the same ones.
@@ -37,6 +38,25 @@ def score_bots(events: DataFrame, verdicts: DataFrame) -> Scored:
     return reported("bot classifier", scored, test_auc=test_auc)
 
 
+def dashboard_without_bots(events: DataFrame, scores: DataFrame, cut: float = 0.5) -> DataFrame:
+    """Each day's developers without a commit, split into people, bots and the unknown actor.
+
+    ``scores`` are the rows of ``score_bots``. A manual verdict goes before the model's score.
+    """
+    is_bot = F.coalesce("label", F.col("bot_score") >= cut)
+    return (
+        devs_less_than_one_commit_daily(events)
+        .join(scores, "actor_id", "left")
+        .groupBy("events_date")
+        .agg(
+            F.count("*").alias("dev_number"),
+            F.count_if(~is_bot).alias("people"),
+            F.count_if(is_bot).alias("bots"),
+            F.count_if(is_bot.isNull()).alias("unknown"),
+        )
+    )
+
+
 def _agreed(verdicts: DataFrame) -> DataFrame:
     unanimous = F.bool_and("is_bot") == F.bool_or("is_bot")
     return verdicts.groupBy("actor_id").agg(F.when(unanimous, F.bool_or("is_bot")).alias("label"))

@@ -11,6 +11,12 @@ def bot_actor_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return bots.score_bots(stored_events(spark, data_dir), actor_labels(spark, data_dir)).rows
 
 
+def dashboard_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard series with people and bots counted apart."""
+    scores = bot_actor_classifier(spark, data_dir)
+    return bots.dashboard_without_bots(stored_events(spark, data_dir), scores)
+
+
 def actor_churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active developer's risk of falling silent, beside what happened."""
     return churn.predict_churn(stored_events(spark, data_dir)).rows
@@ -32,5 +38,5 @@ def repo_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_actor_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred developer-days that stand out most, and why."""
+    """The developer-days that stand out, ranked, each with its reason."""
     return anomalies.unusual_actor_days(stored_events(spark, data_dir))

@@ -60,7 +60,7 @@ def _text_reason() -> Column:
 
 
 def _unless(settled: Column, costly: Column) -> Column:
-    """Unlike ``~settled & costly``, this keeps Spark from computing parts of ``costly`` up front."""
+    """Unlike ``~settled & costly``, this lets Spark compute no part of ``costly`` up front."""
     return F.when(settled, F.lit(False)).otherwise(costly)
 
 

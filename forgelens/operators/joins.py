@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ROUTE = "key_hash"
+_ROUTE = "key_bit"
 
 
 def lookup_join(
@@ -17,10 +17,10 @@ def lookup_join(
 
     Adaptive execution broadcasts the lookup side if it measures small, and otherwise splits the
     partitions of hot keys over many tasks. But it splits nothing if a neighbouring aggregation on
-    the same keys shares the join's shuffle, which is the usual case here. Adding the keys' hash
-    to the join keys changes no match and gives the join shuffles of its own.
+    the same keys shares the join's shuffle, which is the usual case here. Adding one bit of the
+    keys' hash to the join keys changes no match and gives the join shuffles of its own.
     """
-    route = F.xxhash64(*keys)
+    route = F.hash(*keys) > 0
     routed = rows.withColumn(_ROUTE, route)
     return routed.join(lookup.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
 

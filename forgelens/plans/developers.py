@@ -195,3 +195,31 @@ def weekly_retention_cohorts(events: DataFrame) -> DataFrame:
         "committing_devs",
         (F.col("active_devs") / cohort_size).alias("retention"),
     )
+
+
+def weekly_developer_flow(events: DataFrame) -> DataFrame:
+    """Why the number of active developers moved, for every week from the first to the last.
+
+    An active developer is new, retained from the week before, or returned after a longer break.
+    Those of the week before who did not come again are lost.
+    """
+    by_week = Window.partitionBy("actor_id").orderBy("week_start")
+    gap = F.datediff("week_start", F.lag("week_start").over(by_week))
+    weeks = (
+        events.select("actor_id", week_start().alias("week_start"))
+        .distinct()
+        .withColumn("gap", gap)
+        .withColumn("weeks_on", F.explode(F.lit([0, 1])))
+    )
+    this_week = F.col("weeks_on") == 0
+    retained = F.count_if(this_week & (F.col("gap") == 7))
+    counted_in = F.date_add("week_start", 7 * F.col("weeks_on")).alias("week_start")
+    flows = weeks.groupBy(counted_in).agg(
+        F.count_if(this_week).alias("active_devs"),
+        F.count_if(this_week & F.isnull("gap")).alias("new_devs"),
+        retained.alias("retained_devs"),
+        F.count_if(this_week & (F.col("gap") > 7)).alias("returned_devs"),
+        (F.count_if(~this_week) - retained).alias("lost_devs"),
+    )
+    mondays = days_spanned(events, week_start(), "week_start").where(F.weekday("week_start") == 0)
+    return mondays.join(flows, "week_start", "left").fillna(0)

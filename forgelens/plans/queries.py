@@ -105,6 +105,11 @@ def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return developers.weekly_retention_cohorts(stored_events(spark, data_dir))
 
 
+def weekly_developer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's new, retained, returned and lost developers."""
+    return developers.weekly_developer_flow(stored_events(spark, data_dir))
+
+
 def repo_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per repository."""
     return repositories.repo_activity_profile(stored_events(spark, data_dir))

@@ -5,7 +5,8 @@ WITH dated AS (
     SELECT *,
            count(*) FILTER (type = 'CreateEvent' AND ref_type = 'repository')
                OVER (PARTITION BY event_month, actor_id) AS repos,
-           sum(if(type = 'PushEvent', commit_amount, 0)) OVER (PARTITION BY day, actor_id) AS pushed,
+           sum(if(type = 'PushEvent', commit_amount, 0))
+               OVER (PARTITION BY day, actor_id) AS pushed,
            sum(commit_amount) OVER (PARTITION BY day, actor_id) AS commits,
            count(DISTINCT actor_id) FILTER (type = 'PushEvent')
                OVER (PARTITION BY event_month, repo_id) AS members

@@ -1,6 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY))::DATE
-               AS events_date
+    SELECT unnest(generate_series(
+               min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY))::DATE AS events_date
     FROM archive_events
 ), windows AS (
     SELECT events_date, unnest([1, 7, 28]) AS window_days FROM calendar

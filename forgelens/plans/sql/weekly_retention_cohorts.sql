@@ -7,7 +7,8 @@ WITH placed AS (
 )
 SELECT cohort_week, ((week - cohort_week) // 7)::INTEGER AS weeks_later, cohort_size,
        count(DISTINCT actor_id) AS active_devs,
-       count(DISTINCT actor_id) FILTER (type = 'PushEvent' AND commit_amount > 0) AS committing_devs,
+       count(DISTINCT actor_id) FILTER (type = 'PushEvent' AND commit_amount > 0)
+           AS committing_devs,
        active_devs / cohort_size AS retention
 FROM placed JOIN cohorts USING (cohort_week)
 GROUP BY cohort_week, week, cohort_size

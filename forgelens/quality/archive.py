@@ -1,6 +1,6 @@
 """Checks on archive lines, before any of them is imported."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.json_values import is_one_object, json_field, json_kind, parse_document
@@ -77,37 +77,33 @@ def raw_key_census(lines: DataFrame) -> DataFrame:
     JSON object, valid or not.
     """
     document = F.col("document")
-    parsed = lines.withColumn("document", parse_document(F.col("line")))
+    parsed = lines.withColumns({"document": parse_document(F.col("line")), "day": archive_day()})
     objects = evaluate_once(parsed, ["document"]).where(is_one_object(F.col("line"), document))
     has_type = F.schema_of_variant(json_field(document, "type")) == "STRING"
     event_type = F.when(has_type, json_field(document, "type", "string")).otherwise("")
-    # Lines of one layout have the same keys, so they are counted together and one is taken apart.
-    layout = F.schema_of_variant(json_field(document))
-    layouts = objects.groupBy(event_type.alias("event_type"), layout.alias("layout")).agg(
-        F.count("*").alias("lines"),
-        F.min(archive_day()).alias("first_day"),
-        F.max(archive_day()).alias("last_day"),
-        F.any_value(document).alias("document"),
+    parents = [
+        F.struct(
+            F.lit(f"{name}." if name else "").alias("prefix"),
+            json_field(document, name, "map<string,variant>").alias("entries"),
+        )
+        for name in ("", *_NESTED_OBJECTS)
+    ]
+    keys = (
+        objects.withColumns({"event_type": event_type, "parents": F.array(*parents)})
+        .select("*", F.inline("parents"))
+        .select("*", F.explode("entries"))
+        .withColumn("key_path", F.concat("prefix", "key"))
+        .withColumn("json_type", json_kind(F.col("value")))
     )
-    keys = F.flatten(F.array_compact(F.array(*map(_typed_keys, ("", *_NESTED_OBJECTS)))))
+    # A top-level key may be spelled like a nested path, and the line must still count once.
+    namesake = F.try_element_at(F.col("parents")[0]["entries"], "key_path")
+    is_repeat = (F.col("prefix") != "") & json_kind(namesake).eqNullSafe(F.col("json_type"))
     return (
-        layouts.select("*", F.inline(F.array_distinct(keys)))
+        keys.where(~is_repeat)
         .groupBy("event_type", "key_path", "json_type")
         .agg(
-            F.sum("lines").alias("line_count"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
+            F.count("*").alias("line_count"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
         )
     )
-
-
-def _typed_keys(parent: str) -> Column:
-    """The path and JSON type of each key of one object of a line; null if it is no object."""
-    prefix = F.lit(f"{parent}." if parent else "")
-    return F.transform(
-        F.map_entries(json_field(F.col("document"), parent, "map<string,variant>")),
-        lambda entry: F.struct(
-            F.concat(prefix, entry["key"]).alias("key_path"),
-            json_kind(entry["value"]).alias("json_type"),
-        ),
-    )

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelens.functions.events import is_commit_push, is_push, is_repo_creation
+from forgelens.functions.events import has_repo, is_commit_push, is_push, is_repo_creation
 from forgelens.functions.times import event_day
+from forgelens.operators.joins import lookup_join
 from forgelens.plans.metrics import (
     COMMITS_THRESHOLD,
     MULTI_COMMIT_DEVS,
     MULTI_REPO_DEVS,
     REPOS_THRESHOLD,
+    repo_creations,
 )
 from forgelens.schema import FLAT_COLUMNS
+from forgelens.scratch import materialize
 
 
 def duplicate_load_audit(events: DataFrame) -> DataFrame:
@@ -61,3 +64,29 @@ def duplicate_impact_on_metrics(events: DataFrame) -> DataFrame:
         clean,
         (clean > threshold).alias("still_listed"),
     )
+
+
+def repo_creation_conflicts(events: DataFrame) -> DataFrame:
+    """Repositories that several different events create, or that have events before the first.
+
+    Such creations count towards their actors' repositories, and since their ids differ no
+    deduplication removes them. Earlier events point to a wrong clock or a reused repository id.
+    """
+    created = (
+        repo_creations(events.where(has_repo()))
+        .groupBy("repo_id")
+        .agg(
+            F.min("created_at").alias("first_created_at"),
+            F.count_distinct("id").alias("creation_events"),
+            F.count_distinct("actor_id").alias("creators"),
+        )
+    )
+    first_seen = events.groupBy("repo_id").agg(F.min("created_at").alias("first_seen"))
+    suspect = (F.col("creation_events") > 1) | (F.col("first_seen") < F.col("first_created_at"))
+    # Saved, the suspects have a known size, and if few are broadcast without moving the events.
+    suspects = materialize(created.join(first_seen, "repo_id").where(suspect))
+    return (
+        lookup_join(events, suspects, ["repo_id"])
+        .groupBy(*created.columns)
+        .agg(F.count_if(F.col("created_at") < F.col("first_created_at")).alias("earlier_events"))
+    )

@@ -56,6 +56,11 @@ def duplicate_impact_on_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     return duplicates.duplicate_impact_on_metrics(stored_events(spark, data_dir))
 
 
+def repo_creation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories that were created twice, or have events before their creation."""
+    return duplicates.repo_creation_conflicts(stored_events(spark, data_dir))
+
+
 def archive_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored days checked against a fresh download."""
     events, fresh = stored_events(spark, data_dir), refetched_lines(spark, data_dir)

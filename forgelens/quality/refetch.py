@@ -1,5 +1,6 @@
 """Compare a fresh download of some archive days with the first download and with the table."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,11 +30,13 @@ def archive_store_reconciliation(events: DataFrame, fresh_lines: DataFrame) -> D
         *FLAT_COLUMNS,
         F.when(F.isnull("reason"), "source").otherwise("bad").alias("side"),
     )
-    stored = _on_days_of(fresh_lines, events, "load_date").withColumn("side", F.lit("stored"))
+    downloaded = F.col("load_date").isin(_archive_days(fresh_lines))
+    stored = events.where(downloaded).withColumn("side", F.lit("stored"))
+    counts = [F.count_if(F.col("side") == side).alias(side) for side in ("bad", "source", "stored")]
     copies = (
         source.unionByName(stored.select(*source.columns))
         .groupBy("load_date", *FLAT_COLUMNS)
-        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("bad", "source", "stored")))
+        .agg(*counts)
     )
     return (
         copies.groupBy("load_date")
@@ -56,17 +59,19 @@ def refetch_changes(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     are compared, so key order, ignored keys and the notation of a time make no difference.
     """
 
-    def lines_of(side: str, lines: DataFrame, other: DataFrame) -> DataFrame:
-        dated = lines.withColumns({"archive_date": archive_day(), "side": F.lit(side)})
-        return _on_days_of(other, dated, "archive_date")
-
     def last_version(side: str) -> Column:
         position = F.when(F.col("side") == side, F.struct(archive_hour(), "line_no"))
         return F.max_by(F.struct(*_VALUE_COLUMNS), position).alias(side)
 
-    both = lines_of("old", old_lines, new_lines).unionByName(lines_of("new", new_lines, old_lines))
+    both = (
+        old_lines.withColumn("side", F.lit("old"))
+        .unionByName(new_lines.withColumn("side", F.lit("new")))
+        .where(archive_day().isin(_archive_days(old_lines) & _archive_days(new_lines)))
+    )
     versions = (
-        valid_events(check_lines(both)).groupBy("archive_date", "id").agg(*map(last_version, _SIDES))
+        valid_events(check_lines(both))
+        .groupBy(archive_day().alias("archive_date"), "id")
+        .agg(*map(last_version, _SIDES))
     )
     old, new = map(F.col, _SIDES)
     changed = [F.when(old[name] != new[name], name) for name in _VALUE_COLUMNS]
@@ -94,13 +99,14 @@ def metric_changes_after_reload(events: DataFrame, fresh_lines: DataFrame) -> Da
         .groupBy("events_date", "actor_id")
         .agg(_sums(pushed_commits()).alias("pushed"), _sums(F.col("commit_amount")).alias("any"))
     )
-    creators = metrics.repo_creations(marked).groupBy("actor_id").agg(_sums(F.lit(1)).alias("repos"))
+    counts = _sums(F.lit(1))
+    creators = metrics.repo_creations(marked).groupBy("actor_id").agg(counts.alias("repos"))
     repositories = (
         metrics.pushes(marked)
         .groupBy("repo_id", "actor_id")
         .agg(*(F.bool_or(side).alias(side) for side in _SIDES))
         .groupBy("repo_id")
-        .agg(_sums(F.lit(1)).alias("members"))
+        .agg(counts.alias("members"))
     )
     compared = [
         _listings(
@@ -138,10 +144,11 @@ def _sums(amount: Column) -> Column:
 
 def _listing(metric: metrics.Metric, sums: str) -> Column:
     """What a metric shows for a group before and after; null where it does not list the group."""
-    values = {side: F.col(sums)[side] for side in _SIDES}
+    old, new = (F.col(sums)[side] for side in _SIDES)
     return F.struct(
         *metric.common_key(),
-        *(F.when(metric.lists(value), value).alias(f"{side}_value") for side, value in values.items()),
+        F.when(metric.lists(old), old).alias("old_value"),
+        F.when(metric.lists(new), new).alias("new_value"),
     )
 
 
@@ -154,7 +161,6 @@ def _change_kind(old: Column, new: Column) -> Column:
     return kind.alias("change_kind")
 
 
-def _on_days_of(lines: DataFrame, rows: DataFrame, day_column: str) -> DataFrame:
-    """The rows whose day is an archive day of the lines. One row per day is broadcast."""
-    days = lines.select(archive_day().alias(day_column)).distinct()
-    return rows.join(F.broadcast(days), day_column, "left_semi")
+def _archive_days(lines: DataFrame) -> set[date]:
+    """As values rather than a join, the days keep Spark from reading any other day's files."""
+    return {day for (day,) in lines.select(archive_day()).distinct().collect()}

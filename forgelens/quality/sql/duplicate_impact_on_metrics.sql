@@ -1,7 +1,7 @@
 WITH numbered AS (
     SELECT *, row_number() OVER (
-               PARTITION BY id, created_at, type, actor_id, repo_id, ref_type, push_id, commit_amount
-           ) AS copy
+        PARTITION BY id, created_at, type, actor_id, repo_id, ref_type, push_id, commit_amount
+    ) AS copy
     FROM archive_events
 ), figures AS (
     SELECT 'devs_own_more_than_one_repo' AS view_name, 'all' AS period, actor_id,

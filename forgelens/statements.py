@@ -2,7 +2,7 @@
 
 from importlib import resources
 
-# Relations that a statement may read besides the tables of a data folder: their definition and its input.
+# What a statement may read besides the tables: each relation, its definition, and its input.
 _CHECKED_RELATIONS = {
     "checked_archive_lines": ("checked_lines", "archive_lines"),
     "checked_refetched_lines": ("checked_lines", "refetched_lines"),

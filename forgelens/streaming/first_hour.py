@@ -93,9 +93,10 @@ def _pairs(events: DataFrame) -> DataFrame:
         F.col("created_at").alias("repo_created_at"),
         F.col("batch").alias("creation_batch"),
     )
+    pushes = events.where(is_push()).withColumn("hour", hour)
     seconds_after = seconds_between("repo_created_at", "created_at")
     return (
-        lookup_join(events.where(is_push()).withColumn("hour", hour), creations, ["repo_id", "hour"])
+        lookup_join(pushes, creations, ["repo_id", "hour"])
         .where(seconds_after.between(0, HOUR_SECONDS))
         .select(
             "repo_id",

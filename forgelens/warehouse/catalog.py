@@ -55,7 +55,7 @@ class Warehouse:
         return self.spark.table(self.full_name(name))
 
     def attach(self, name: str, path: str, schema: StructType) -> None:
-        """Make unpartitioned Parquet files readable as a table, without copying them."""
+        """Make existing Parquet files readable as a table, without copying them."""
         self.create_database()
         self.spark.catalog.createTable(self.full_name(name), path, "parquet", schema)
 

@@ -67,8 +67,16 @@ class EventTable(Table):
         return {date.fromisoformat(part["load_date"]) for part in self._declared_partitions()}
 
     def append_days(self, events: DataFrame, days: Collection[date]) -> None:
-        """Append the events of some archive days. A new day is stored wholly or not at all."""
-        self.append(events, undo=Partitions.having("load_date", set(days) - self.loaded_days()))
+        """Add the events of some archive days, wholly or not at all.
+
+        A half-committed append can be undone only for a day that had no rows. If one has, the
+        days are rewritten with their old and new rows instead.
+        """
+        scope = Partitions.having("load_date", days)
+        if self.loaded_days().isdisjoint(days):
+            self.append(events, undo=scope)
+        else:
+            self.replace(self.read(scope).unionByName(self.conform(events)), scope)
 
     def replace_days(self, events: DataFrame, days: Collection[date]) -> None:
         """Make the events all that is stored for some archive days, in whichever months."""
@@ -93,7 +101,8 @@ class EventTable(Table):
         incoming = self.conform(events)
         outgoing = self.with_ids_of(events) if stored is None else stored
         if scope := self.partitions_of(outgoing.unionByName(incoming)):
-            self.replace(self.read(scope).join(events, "id", "left_anti").unionByName(incoming), scope)
+            kept = self.read(scope).join(events, "id", "left_anti")
+            self.replace(kept.unionByName(incoming), scope)
 
     def deduplicate(self) -> None:
         """Keep one row per id: of its earliest load, the one with the greatest values."""

@@ -45,8 +45,8 @@ class Journal:
         scope = Partitions(tuple(entry["columns"]), frozenset(entry["partitions"]))
         return Repair(scope, entry["staged"])
 
-    def begin(self, repair: Repair, progress: Mapping[str, Any] | None = None) -> None:
-        """Note a write that is about to start, and the progress that it stands for."""
+    def begin(self, repair: Repair, progress: Mapping[str, Any] | None = None) -> int:
+        """Note a write that is about to start, with its progress, and return its number."""
         newest = self._newest()
         if newest and newest.endswith(_BEGUN):
             raise RuntimeError(f"Another write is not finished: {self._folder.path}/{newest}")
@@ -58,6 +58,7 @@ class Journal:
         }
         number = int(newest.removesuffix(_FINISHED)) + 1 if newest else 1
         self._folder.write_text(f"{number:012d}{_BEGUN}", json.dumps(entry))
+        return number
 
     def finish(self) -> None:
         """Mark the begun write as finished."""

@@ -1,10 +1,10 @@
 """Sets of table partitions. Their size follows the calendar, not the number of rows."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forgelens.session import job_settings
@@ -29,10 +29,21 @@ class Partitions:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
-        """The partitions that the rows fall into. This runs a job."""
+        """The partitions that the rows fall into. This reads the rows."""
+        return cls.seen_by(_read_through, rows.select(*columns), columns)
+
+    @classmethod
+    def seen_by(
+        cls, action: Callable[[DataFrame], None], rows: DataFrame, columns: Sequence[str]
+    ) -> Self:
+        """Run an action, such as a write, on the rows and note their partitions in passing."""
+        seen = Observation()
+        keys = F.transform(
+            F.collect_set(F.struct(*columns)), lambda found: _key(found[name] for name in columns)
+        )
         with job_settings(rows.sparkSession):
-            found = rows.select(*columns).distinct().select(_key(columns)).collect()
-        return cls(tuple(columns), frozenset(key for (key,) in found))
+            action(rows.observe(seen, keys.alias("keys")))
+        return cls(tuple(columns), frozenset(seen.get["keys"]))
 
     def __len__(self) -> int:
         return len(self.keys)
@@ -45,11 +56,15 @@ class Partitions:
 
     def condition(self) -> Column:
         """A filter by which Spark reads the files of these partitions only."""
-        return _key(self.columns).isin(sorted(self.keys))
+        return _key(map(F.col, self.columns)).isin(sorted(self.keys))
 
 
 NO_PARTITIONS = Partitions((), frozenset())
 
 
-def _key(columns: Sequence[str]) -> Column:
-    return F.concat_ws(_SEPARATOR, *(F.col(column).cast("string") for column in columns))
+def _key(values: Iterable[Column]) -> Column:
+    return F.concat_ws(_SEPARATOR, *(value.cast("string") for value in values))
+
+
+def _read_through(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()

@@ -13,8 +13,8 @@ from forgelens.warehouse import summaries, views
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.events import EVENTS, EventTable
 
-# An analyst's statement. It sums per repository and actor before it joins, so that the events of a
-# busy account or project never meet in one task.
+# An analyst's statement. It sums per repository and actor before it joins, and the hint gives the
+# join a shuffle of its own, in which Spark can split the rows of a very busy account.
 CREATORS_IN_LARGE_PROJECTS = """
 WITH contributions AS (
     SELECT repo_id, actor_id, count(*) AS events, sum(commit_amount) AS commits
@@ -24,7 +24,8 @@ WITH contributions AS (
 ), by_creators AS (
     SELECT repo_id, sum(events) AS events, count(*) AS creators, sum(commits) AS commits
     FROM contributions
-    LEFT SEMI JOIN (SELECT /*+ REBALANCE */ actor_id FROM devs_own_more_than_one_repo) USING (actor_id)
+    LEFT SEMI JOIN (SELECT /*+ REBALANCE */ actor_id FROM devs_own_more_than_one_repo)
+        USING (actor_id)
     GROUP BY repo_id
 )
 SELECT repo_id,

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgelens.scratch import Scratch
-from forgelens.session import job_settings
 from forgelens.sources.files import Folder
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.journal import Journal, Repair
@@ -23,6 +22,10 @@ log = logging.getLogger(__name__)
 
 _SMALL_FILE_BYTES = 8 * 2**20
 
+# An append publishes every finished task's files that it finds under its attempt number, by default
+# always 0. With a number of its own, it cannot take along what a killed append left behind.
+_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 @dataclass(frozen=True, kw_only=True)
 class Layout:
@@ -50,11 +53,6 @@ class Layout:
         derived = {name: derive().alias(name) for name, derive in self.derived.items()}
         return rows.select(*(derived.get(name, name) for name in self.columns.names))
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Group rows into few, sorted files per partition; a large one is split over many tasks."""
-        balanced = rows.hint("rebalance", *self.partition_by)
-        return balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
-
 
 class Table:
     """A table of the warehouse. Making one declares it in the catalog unless it is there."""
@@ -77,8 +75,7 @@ class Table:
         if repair := self._journal.unfinished():
             log.warning("Repairing %d partitions of %s", len(repair.scope), self.name)
             self.spark.catalog.recoverPartitions(self.name)
-            staged = self._read_staged(repair.staged)
-            self._overwrite(repair.scope, staged, self.partitions_of(staged))
+            self._overwrite(repair)
             self._journal.finish()
         return self
 
@@ -120,15 +117,13 @@ class Table:
         they are emptied again rather than left half filled. ``progress`` is stored before any row,
         so it tells that the append was attempted.
         """
-        arranged = self.layout.arrange(self.conform(rows))
-        self._journal.begin(Repair(undo), progress)
+        rows = self.conform(rows)
+        attempt = self._journal.begin(Repair(undo), progress)
         try:
-            with job_settings(rows.sparkSession):
-                arranged.write.insertInto(self.name)
+            self._write(rows, "append", {_ATTEMPT: attempt})
         except Exception:
             self.for_writing()
             raise
-        self.spark.catalog.refreshTable(self.name)
         self._journal.finish()
 
     def insert_missing(self, rows: DataFrame) -> Partitions:
@@ -152,14 +147,17 @@ class Table:
         change. ``progress`` is stored if and only if the change is.
         """
         staging = Scratch(self.spark, self.control_path("staging"))
-        path = staging.write(self.conform(rows))
-        staged = self._read_staged(path)
-        filled = self.partitions_of(staged)
+        change = Repair(scope, staging.new_path())
+        filled = Partitions.seen_by(
+            lambda observed: observed.write.parquet(change.staged),
+            self.conform(rows),
+            self.layout.partition_by,
+        )
         if strays := [partition for partition in filled if partition not in scope]:
             staging.discard()
             raise ValueError(f"Rows lie outside the partitions to replace, as in {strays[0]}")
-        self._journal.begin(Repair(scope, path), progress)
-        self._overwrite(scope, staged, filled)
+        self._journal.begin(change, progress)
+        self._overwrite(change)
         self._journal.finish()
         staging.discard()
 
@@ -209,23 +207,34 @@ class Table:
         if location is None or Folder(self.spark, location).path != self.location:
             raise ValueError(f"{self.name} exists, but at {location} and not at {self.location}")
 
-    def _read_staged(self, path: str | None) -> DataFrame:
-        return self.spark.read.schema(self.layout.columns).parquet(*filter(None, [path]))
-
-    def _overwrite(self, scope: Partitions, rows: DataFrame, filled: Partitions) -> None:
-        # Only a write to a path takes the overwrite mode as an option. `insertInto` takes it from
-        # the session, where the default would replace the whole table.
-        if filled:
-            writer = self.layout.arrange(rows).write.option("partitionOverwriteMode", "dynamic")
-            with job_settings(self.spark):
-                writer.parquet(self.location, "overwrite", list(self.layout.partition_by))
-            clauses = " ".join(map(_partition_clause, filled))
+    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, Any]) -> Partitions:
+        """Write few, sorted files per partition, splitting a large one over many tasks.
+
+        The files are written by path and then declared. ``insertInto`` would do both, but it
+        ignores a writer's options, and without them an overwrite replaces the whole table.
+        """
+        partition_by = list(self.layout.partition_by)
+
+        def write(balanced: DataFrame) -> None:
+            in_order = balanced.sortWithinPartitions(*partition_by, *self.layout.sort_by)
+            in_order.write.options(**options).parquet(self.location, mode, partition_by)
+
+        written = Partitions.seen_by(write, rows.hint("rebalance", *partition_by), partition_by)
+        if written:
+            clauses = " ".join(map(_partition_clause, written))
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+            self.spark.catalog.refreshTable(self.name)
+        return written
+
+    def _overwrite(self, repair: Repair) -> None:
+        filled = NO_PARTITIONS
+        if repair.staged:
+            staged = self.spark.read.schema(self.layout.columns).parquet(repair.staged)
+            filled = self._write(staged, "overwrite", {"partitionOverwriteMode": "dynamic"})
         # A dynamic overwrite leaves a partition that gets no rows as it was.
         for partition in self._declared_partitions():
-            if partition in scope and partition not in filled:
+            if partition in repair.scope and partition not in filled:
                 self._clear(partition)
-        self.spark.catalog.refreshTable(self.name)
 
     def _declared_partitions(self) -> list[dict[str, str]]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()

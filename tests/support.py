@@ -38,7 +38,15 @@ class Event(NamedTuple):
 
 
 def event(
-    time="2024-01-31 12:00", kind="PushEvent", actor=1, repo=1, commits=0, *, id="1", ref="", load=None
+    time: str | datetime = "2024-01-31 12:00",
+    kind: str = "PushEvent",
+    actor: int = 1,
+    repo: int = 1,
+    commits: int = 0,
+    *,
+    id: str = "1",
+    ref: str = "",
+    load: str | None = None,
 ) -> Event:
     """A stored event, by default loaded on the day it happened."""
     time = datetime.fromisoformat(time) if isinstance(time, str) else time
@@ -55,16 +63,16 @@ def awkward_events(seed: int, count: int = 1_500) -> list[Event]:
     starts = [datetime(2023, 12, 28), datetime(2024, 2, 26), datetime(2024, 3, 8)]
     kinds = ["PushEvent"] * 6 + ["WatchEvent"] * 4 + ["CreateEvent", "ForkEvent"] * 2
     kinds += ["PullRequestEvent", "PullRequestEvent", "DeleteEvent", "", "pushevent", "PushEvent "]
+    seconds = [0, 5_400, 7_200, 9_000, 9_001, 10_800, 86_399]
+    top = 2**63 - 1
     events: list[Event] = []
     for _ in range(count):
-        time = rng.choice(starts) + timedelta(
-            days=rng.randrange(6), seconds=rng.choice([0, 5_400, 7_200, 9_000, 9_001, 10_800, 86_399])
-        )
+        time = rng.choice(starts) + timedelta(days=rng.randrange(6), seconds=rng.choice(seconds))
         made = Event(
             id=rng.choice(["", "é", "\U0001f600", "\uffee", ""]) + str(rng.randrange(count // 2)),
             created_at=time,
             type=rng.choice(kinds),
-            actor_id=rng.choice([7, rng.randrange(25), rng.randrange(25), 2**63 - 1 - rng.randrange(9)]),
+            actor_id=rng.choice([7, rng.randrange(25), rng.randrange(25), top - rng.randrange(9)]),
             repo_id=rng.choice([7, rng.randrange(4), rng.randrange(30), 2**40 + rng.randrange(30)]),
             ref_type=rng.choice(["", "repository", "repository", "branch", "Repository"]),
             push_id=rng.randrange(3),

@@ -61,7 +61,8 @@ def test_maintenance_commands(run, result_of, archive, tmp_path):
     write_parquet(fetched, [{**nested(event()), "archive_date": event().load_date}], FETCHED_EVENT)
     assert run("reload", archive, "2024-01-31") == run("append", fetched) == 0
     assert run("merge", archive, "2024-02-01") == run("upsert", archive, "2024-02-01") == 0
-    assert run("deduplicate") == run("summarize", "2024-01-31") == 0
+    assert run("deduplicate") == run("compact", "archive_events") == 0
+    assert run("summarize", "2024-01-31") == 0
     assert bag(result_of("sql", "SELECT id FROM archive_events")) == bag(["1", "2", "3"])
     assert result_of("refresh", archive).count() == 2
 

@@ -145,7 +145,8 @@ def test_absent_and_null_values_take_their_defaults(spark):
 
 def test_values_are_kept_exactly(spark):
     text = line(
-        f'"t\\u0079pe":" Push\\u00c9vent\\n","actor":{{"id":{2**63 - 1}}},"repo":{{"id":{2**53 + 1}}},'
+        '"t\\u0079pe":" Push\\u00c9vent\\n",'
+        f'"actor":{{"id":{2**63 - 1}}},"repo":{{"id":{2**53 + 1}}},'
         '"payload":{"ref_type":"null","push_id":3,"commits":[null,1,"\\ud800",[],{"id":"x"}]}',
         id='"\\ud83d\\ude00 {\\"id\\":2}"',
     )
@@ -242,7 +243,7 @@ def test_decoded_events_follow_the_same_rules(spark):
 def test_the_key_census_tells_json_types_and_odd_keys_apart(spark):
     lines = [
         '{"type":"A","actor":{"id":1,"deep":{"x":1}},"actor.id":2.5,"":null}',
-        '{"":null, "actor.id":1e3, "actor":{"deep":{},"id":18446744073709551621}, "type":"\\u0041"}',
+        '{"":null, "actor.id":1e3,"actor":{"deep":{},"id":18446744073709551621},"type":"\\u0041"}',
         '{"type":5,"repo":[{"id":1}],"payload":{"a b":"1","A b":true}}',
         '{"type":"A"} trailing',
     ]

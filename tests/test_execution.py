@@ -60,7 +60,7 @@ def test_an_aggregate_that_is_used_twice_is_computed_once(spark, data_dir, final
 
 
 def test_a_lookup_join_splits_a_hot_key_where_a_plain_join_cannot(spark, final_plan):
-    rows = spark.range(0, 90_000, numPartitions=8).withColumn("key", F.expr("if(id % 2 = 0, 0, id)"))
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     totals = rows.groupBy("key").agg(F.sum("id").alias("total"))
     small_cluster = {
         **NO_BROADCAST,

@@ -123,10 +123,10 @@ def test_influence(spark, links, iterations):
 
 
 def all_pairs(links, min_size):
-    members = {repo: actors for repo, actors in members_of(links).items() if len(actors) >= min_size}
-    for one, other in combinations(sorted(members), 2):
-        shared, either = members[one] & members[other], members[one] | members[other]
-        yield one, other, len(shared), len(members[one]), len(members[other]), len(shared) / len(either)
+    for (one, ours), (other, theirs) in combinations(sorted(members_of(links).items()), 2):
+        if min(len(ours), len(theirs)) >= min_size:
+            shared = len(ours & theirs)
+            yield one, other, shared, len(ours), len(theirs), shared / len(ours | theirs)
 
 
 @pytest.mark.parametrize("block_repos", [3, 1_000])
@@ -134,14 +134,16 @@ def test_pairs_with_shared_members(spark, monkeypatch, block_repos):
     monkeypatch.setattr(overlap, "_BLOCK_REPOS", block_repos)
     links = team_network()
     expected = [pair for pair in all_pairs(links, 11) if pair[2] >= 5]
-    assert bag(overlap.shared_member_repo_pairs(as_events(spark, links))) == bag(expected) != bag([])
+    found = overlap.shared_member_repo_pairs(as_events(spark, links))
+    assert bag(found) == bag(expected) != bag([])
 
 
 @pytest.mark.parametrize("min_jaccard", [0.3, 0.5, 1.0])
 def test_similar_repositories_are_all_found(spark, min_jaccard):
     links = team_network()
     expected = [(*pair[:3], pair[-1]) for pair in all_pairs(links, 5) if pair[-1] >= min_jaccard]
-    assert bag(overlap.similar_repos(as_events(spark, links), min_jaccard)) == bag(expected) != bag([])
+    found = overlap.similar_repos(as_events(spark, links), min_jaccard)
+    assert bag(found) == bag(expected) != bag([])
 
 
 def test_bots_in_every_repository_propose_no_pairs(spark):

@@ -27,7 +27,8 @@ from forgelens.warehouse.table import Table
 from forgelens.warehouse.views import DayNotLoaded
 from tests.support import bag, data_files, event, frame, killed_at, nested, restarted, write_hour
 
-JAN_31, FEB_1, FEB_2, FEB_3, FEB_4 = date(2024, 1, 31), *(date(2024, 2, day) for day in (1, 2, 3, 4))
+JAN_31 = date(2024, 1, 31)
+FEB_1, FEB_2, FEB_3, FEB_4 = (date(2024, 2, day) for day in (1, 2, 3, 4))
 MORNING = event("2024-01-31 00:10", id="1", commits=2)
 EVENING = event("2024-01-31 23:10", id="2", actor=2)
 LATE = event("2024-01-31 23:59", id="3", actor=2, commits=1, load="2024-02-01")

@@ -87,7 +87,8 @@ def test_views_show_later_appends_and_reloads(spark, loaded):
 
     table.append(frame(spark, [event("2024-01-31 13:00", actor=5, commits=1, load="2024-02-09")]))
     assert bag(views.dashboard_series(loaded)) == bag([(3, JAN_31), (2, FEB_1)])
-    table.replace_days(frame(spark, [event("2024-01-31 13:00", actor=8, load="2024-02-09")]), [late_day])
+    correction = event("2024-01-31 13:00", actor=8, load="2024-02-09")
+    table.replace_days(frame(spark, [correction]), [late_day])
     assert bag(views.dashboard_series(loaded)) == bag([(5, JAN_31), (2, FEB_1)])
 
 

@@ -1,6 +1,5 @@
 """The models beat their baselines on held-out data, and learn nothing from that data."""
 
-import math
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
@@ -9,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.models.anomalies import score_actor_days, unusual_actor_days
-from forgelens.models.bots import score_bots
+from forgelens.models.bots import dashboard_without_bots, score_bots
 from forgelens.models.churn import predict_churn
 from forgelens.models.forecast import forecast_pushes
 from forgelens.models.recommendations import recommend_repos
@@ -65,6 +64,15 @@ def test_only_agreeing_verdicts_make_a_label(spark):
     assert scored.quality == {"test_auc": None}
 
 
+def test_on_the_dashboard_a_verdict_goes_before_a_score(spark):
+    events = frame(spark, [event(actor=actor, commits=int(actor == 5)) for actor in range(6)])
+    scores = spark.createDataFrame(
+        [(1, False, 0.9), (2, None, 0.9), (3, None, 0.1), (4, None, 0.2), (5, True, 0.9)],
+        "actor_id long, label boolean, bot_score double",
+    )
+    assert bag(dashboard_without_bots(events, scores)) == bag([(date(2024, 1, 31), 5, 3, 1, 1)])
+
+
 def test_churn_scores_beat_idle_days_without_seeing_the_outcome(events, data_dir):
     cutoff = cutoff_of(events, 28)
     rows = predict_churn(events).rows.collect()
@@ -75,7 +83,8 @@ def test_churn_scores_beat_idle_days_without_seeing_the_outcome(events, data_dir
         [cutoff],
     )
     assert bag(row[:3] for row in rows) == bag(facts.fetchall())
-    assert exact_auc(rows, "churn_score", "churned") > exact_auc(rows, "idle_days", "churned") + 0.03
+    baseline = exact_auc(rows, "idle_days", "churned")
+    assert exact_auc(rows, "churn_score", "churned") > baseline + 0.03
 
     blind = predict_churn(up_to(events, cutoff), cutoff).rows.collect()
     assert column_by_id(blind, "churn_score") == pytest.approx(column_by_id(rows, "churn_score"))
@@ -95,7 +104,7 @@ def test_forecasts_beat_the_last_fortnight_without_seeing_the_outcome(events, da
     )
     assert bag(row[:3] for row in rows) == bag(facts.fetchall())
     recent, actual, predicted = np.log1p([row[1:] for row in rows]).T
-    error, naive_error = (math.sqrt(((guess - actual) ** 2).mean()) for guess in (predicted, recent))
+    error, naive_error = np.sqrt(((np.stack([predicted, recent]) - actual) ** 2).mean(axis=1))
     assert predicted.min() >= 0 and error <= 0.8 * naive_error
     assert forecast.quality == pytest.approx({"error": error, "recent_pushes_error": naive_error})
 
@@ -165,7 +174,7 @@ def test_planted_incidents_lead_the_unusual_days_and_a_daily_routine_does_not(sp
     start = datetime(2023, 11, 1)
     routine = [event(start + timedelta(days=day), "ForkEvent", 4) for day in range(100)] * 90
     planted = [row for rows in incidents.values() for row in rows] + routine
-    top = unusual_actor_days(events.unionByName(frame(spark, planted)), places=10).collect()
+    top = unusual_actor_days(events.unionByName(frame(spark, planted))).orderBy("place").take(10)
     assert [row.place for row in top] == list(range(1, 11))
     assert {row.actor_id: row.reason for row in top if row.actor_id < 5} == dict(
         enumerate(incidents, start=1)

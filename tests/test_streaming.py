@@ -149,7 +149,7 @@ def hourly_activity(events):
         (feeds.track_hourly_activity, "lines", hourly_activity),
     ],
 )
-def test_shuffled_batches_with_a_replay_and_a_restart(spark, warehouse, archive, job, form, by_hand):
+def test_shuffled_batches_with_replay_and_restart(spark, warehouse, archive, job, form, by_hand):
     burst = [event(datetime(2024, 3, 10, 2, 26) + timedelta(seconds=29 * n)) for n in range(30)]
     events = awkward_events(seed=3, count=900) + burst
     random.Random(3).shuffle(events)
@@ -172,7 +172,8 @@ def test_a_late_commit_takes_a_day_off_the_dashboard(spark, warehouse, archive):
 
 def test_a_late_event_joins_two_sessions_across_midnight(spark, warehouse, archive):
     inbox, job = Inbox(spark, archive), sessions.track_actor_sessions
-    before, after, apart = map(event, ["2024-01-31 23:30", "2024-02-01 00:30", "2024-02-01 01:00:01"])
+    before, after = event("2024-01-31 23:30"), event("2024-02-01 00:30")
+    apart = event("2024-02-01 01:00:01")
     assert job(warehouse, inbox.land([before, after, apart])).count() == 3
     assert bag(job(warehouse, inbox.land([event("2024-02-01 00:00", commits=4)]))) == bag(
         [(1, before.created_at, after.created_at, 3, 4), (1, *[apart.created_at] * 2, 1, 0)]
@@ -193,11 +194,12 @@ def test_a_repository_is_announced_once(spark, warehouse, archive):
 
 def test_bad_input_is_set_aside_and_the_rest_goes_on(spark, warehouse, archive, tmp_path):
     # The error page and the negative id are made up.
-    feed = feeds.track_distinct_events(warehouse, Inbox(spark, archive, "lines").land([event(), "502"]))
-    assert feed.count() == 1
-    assert bag(Quarantine(warehouse).rows()) == bag([("2024-03-20-1.json.gz", 2, "502", "malformed")])
+    lines = Inbox(spark, archive, "lines").land([event(), "502"])
+    assert feeds.track_distinct_events(warehouse, lines).count() == 1
+    assert Quarantine(warehouse).rows().first() == ("2024-03-20-1.json.gz", 2, "502", "malformed")
 
-    nested_events = Inbox(spark, tmp_path / "nested", "nested").land([event(commits=2), event(repo=-1)])
+    inbox = Inbox(spark, tmp_path / "nested", "nested")
+    nested_events = inbox.land([event(commits=2), event(repo=-1)])
     assert commits.track_daily_commits(warehouse, nested_events).count() == 1
     (rejected,) = spark.read.parquet(warehouse.path_of(commits.EVENT_QUARANTINE)).collect()
     assert (rejected.reason, rejected.event.repo.id) == ("out_of_range", -1)

@@ -1,5 +1,6 @@
 """Tables: their layout, their checks, and what is left when a writer is killed."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -101,6 +102,24 @@ def test_a_new_day_whose_commit_was_cut_short_is_taken_back(spark, warehouse, ta
     assert repaired.loaded_days() == EventTable(restarted(warehouse)).loaded_days() == {JAN_31, FEB_1}
 
 
+def test_task_output_that_a_killed_append_left_behind_is_never_published(spark, warehouse, table):
+    root = Path(warehouse.path_of("archive_events"))
+    for attempt in (0, 1):
+        left_behind = root / f"_temporary/{attempt}/task_202401010000_0001_m_000000"
+        shutil.copytree(root / "event_month=202401", left_behind / "event_month=202301")
+    table.read().count()
+    table.append(frame(spark, [LATE]))
+    assert bag(EventTable(restarted(warehouse)).rows()) == bag([*STORED, LATE])
+
+
+def test_compaction_merges_the_files_of_crowded_partitions_only(spark, warehouse, table):
+    for _ in range(2):
+        table.append(frame(spark, [LATE]))
+    assert list(table.compact(max_files=2)) == [{"event_month": "202401", "load_date": "2024-02-01"}]
+    assert len(data_files(warehouse, "archive_events")) == len(STORED)
+    assert bag(table.rows()) == bag([*STORED, LATE, LATE])
+
+
 @pytest.mark.parametrize("step", [(Table, "_overwrite"), (Table, "_clear"), (Journal, "finish")])
 def test_a_replacement_that_was_cut_short_is_completed(spark, warehouse, table, step):
     fresh = event("2024-02-01 10:00", id="12")
