@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.graph import queries as graph_queries
@@ -18,13 +19,15 @@ from forgelens.ingest import queries as ingest_queries
 from forgelens.ingest.quarantine import QUARANTINE, Quarantine
 from forgelens.ingest.refresh import refresh_dashboard
 from forgelens.models import queries as model_queries
+from forgelens.operators.calendars import days_from
 from forgelens.plans import queries as plan_queries
 from forgelens.quality import queries as quality_queries
-from forgelens.quality.archive import tally_days
+from forgelens.quality.archive import missing_archive_hours, raw_key_census, tally_days
+from forgelens.quality.refetch import archive_store_reconciliation, metric_changes_after_reload
 from forgelens.schema import FETCHED_EVENT, FLAT_EVENT
 from forgelens.scratch import Scratch
 from forgelens.session import build_session
-from forgelens.sources.archive import read_days, stream_lines
+from forgelens.sources.archive import days_with_files, read_days, stream_lines
 from forgelens.sources.tables import stream_parquet
 from forgelens.streaming import bursts, commits, feeds, first_hour, members, sessions
 from forgelens.warehouse import queries as warehouse_queries
@@ -54,6 +57,14 @@ _LIVE_JOBS = {
     "hourly-activity": (feeds.track_hourly_activity, None),
 }
 
+# Each check is given the stored events and the archive's lines.
+_ARCHIVE_CHECKS = {
+    "missing-hours": lambda events, lines: missing_archive_hours(lines),
+    "keys": lambda events, lines: raw_key_census(lines),
+    "reconcile": archive_store_reconciliation,
+    "reload-preview": metric_changes_after_reload,
+}
+
 _APPENDED_TABLES = {
     layout.name: layout
     for layout in (
@@ -78,7 +89,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     warehouse = Warehouse(spark or build_session(), options.warehouse, options.database)
     try:
         return options.command(warehouse, options) or 0
-    except (days.DayRefused, views.DayNotLoaded) as refusal:
+    except (days.DayRefused, views.DayNotLoaded, FileNotFoundError, AnalysisException) as refusal:
         print(refusal)
         return 1
 
@@ -142,6 +153,13 @@ def _validate(warehouse: Warehouse, options: argparse.Namespace) -> int:
         return int(not tally.where(~tally.would_load).isEmpty())
 
 
+def _inspect(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run a quality check on the archive files of a range of days."""
+    spark, wanted = warehouse.spark, days_from(options.day, options.last_day or options.day)
+    lines = read_days(spark, options.archive, days_with_files(spark, options.archive, wanted))
+    _deliver(_ARCHIVE_CHECKS[options.check](EventTable(warehouse).rows(), lines), options)
+
+
 def _deduplicate(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rewrite the event table with one row per id."""
     EventTable(warehouse).for_writing().deduplicate()
@@ -228,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
         "statement": {"help": "Spark SQL, with :name for a parameter"},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
         "job": {"choices": list(_LIVE_JOBS)},
+        "check": {"choices": list(_ARCHIVE_CHECKS)},
         "table": {"choices": list(_APPENDED_TABLES)},
         "--param": {"action": "append", "default": [], "type": _named_value, "help": "NAME=VALUE"},
         "--files-per-batch": {"type": int, "help": "by default, all that are new"},
@@ -245,6 +264,7 @@ def _parser() -> argparse.ArgumentParser:
         "merge": (_merge, ["archive", "days"]),
         "upsert": (_upsert, ["archive", "days"]),
         "validate": (_validate, ["archive", "days"]),
+        "inspect": (_inspect, ["check", "archive", "day", "last_day", *result]),
         "deduplicate": (_deduplicate, []),
         "compact": (_compact, ["table"]),
         "summarize": (_summarize, ["days"]),

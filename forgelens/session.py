@@ -1,7 +1,7 @@
 """Spark settings that suit the library's jobs. They affect speed only, never a result."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,10 +28,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
 
 
+def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The ``default_settings`` under which the library runs its own writes and streams."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {**_JOB_SETTINGS, _LISTING_TASKS: cores})
+
+
 @contextmanager
-def job_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings for the length of a block, except those that the user has chosen."""
-    settings = {**_JOB_SETTINGS, _LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the user has chosen."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -21,7 +21,7 @@ from forgelens.sources.files import Folder
 
 _ANY_DAY = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _ANY_HOUR = "{[0-9],1[0-9],2[0-3]}"
-_SMALL_FILE_BYTES = 2**19
+_SMALL_FILE_BYTES = 2**20
 _TEXT_LINE = record(line=TEXT)
 _READ_FAILURE = re.compile(rf"\[FAILED_READ_FILE.*?/({_ANY_DAY}-\d+\.json\.gz)")
 
@@ -63,11 +63,14 @@ def read_days(spark: SparkSession, folder: str, days: Iterable[date]) -> DataFra
     A day without any file is an error. The lines are spread (see ``spread_lines``) only if one
     file is far more than a core's fair share; a long backfill has files enough for every core.
     """
-    patterns, archive = [_files_of(day) for day in days], Folder(spark, folder)
-    text = spark.read.schema(_TEXT_LINE).text([f"{folder}/{pattern}" for pattern in patterns])
-    sizes = [size for pattern in patterns for size in archive.sizes(pattern)]
-    fair_share = max(sum(sizes) / spark.sparkContext.defaultParallelism, _SMALL_FILE_BYTES)
-    is_lopsided = max(sizes, default=0) > 2 * fair_share
+    archive, sizes = Folder(spark, folder), {}
+    for day in days:
+        if not (files := archive.sizes(_files_of(day))):
+            raise FileNotFoundError(f"{archive.path} has no hourly file of {day}.")
+        sizes |= files
+    text = spark.read.schema(_TEXT_LINE).text(list(sizes))
+    fair_share = sum(sizes.values()) / spark.sparkContext.defaultParallelism
+    is_lopsided = max(sizes.values(), default=0) > max(2 * fair_share, _SMALL_FILE_BYTES)
     return (spread_lines if is_lopsided else _with_position)(_named_lines(text))
 
 

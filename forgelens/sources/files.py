@@ -17,9 +17,10 @@ class Folder:
         """Make the folder and its parents unless they exist."""
         self.file_system.mkdirs(self.hadoop_path)
 
-    def sizes(self, pattern: str) -> list[int]:
-        """The sizes in bytes of the files that match a glob pattern."""
-        return [file.getLen() for file in self.file_system.globStatus(self._child(pattern)) or []]
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The path and the size in bytes of each file that matches a glob pattern."""
+        matches = self.file_system.globStatus(self._child(pattern)) or []
+        return {file.getPath().toString(): file.getLen() for file in matches}
 
     def first_name(self, pattern: str) -> str | None:
         """The least name that matches a glob pattern, if any does."""

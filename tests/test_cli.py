@@ -67,5 +67,16 @@ def test_maintenance_commands(run, result_of, archive, tmp_path):
     assert result_of("refresh", archive).count() == 2
 
 
+def test_checks_run_on_the_archive_files(run, result_of, archive):
+    assert run("merge", archive, "2024-02-02") == 1
+    days = [archive, "2024-01-31", "2024-02-02"]
+    assert bag(result_of("inspect", "missing-hours", *days).select("hours_missing")) == {(23,): 2}
+    assert result_of("inspect", "keys", *days).where("key_path = 'actor.id'").count() == 2
+    assert result_of("inspect", "reload-preview", *days).count() == 2
+    assert run("import-day", archive, "2024-01-31") == 0
+    reconciled = result_of("inspect", "reconcile", *days).orderBy("load_date")
+    assert [day.in_sync for day in reconciled.collect()] == [True, False]
+
+
 def test_a_live_job(result_of, archive):
     assert result_of("live", "distinct-events", archive).count() == 3

@@ -99,7 +99,8 @@ def test_a_new_day_whose_commit_was_cut_short_is_taken_back(spark, warehouse, ta
         table.append_days(frame(spark, [event("2024-02-02 10:00")]), [FEB_2])
     repaired = EventTable(restarted(warehouse)).for_writing()
     assert bag(repaired.rows()) == bag(STORED)
-    assert repaired.loaded_days() == EventTable(restarted(warehouse)).loaded_days() == {JAN_31, FEB_1}
+    assert repaired.loaded_days() == {JAN_31, FEB_1}
+    assert EventTable(restarted(warehouse)).loaded_days() == {JAN_31, FEB_1}
 
 
 def test_task_output_that_a_killed_append_left_behind_is_never_published(spark, warehouse, table):
@@ -115,7 +116,7 @@ def test_task_output_that_a_killed_append_left_behind_is_never_published(spark,
 def test_compaction_merges_the_files_of_crowded_partitions_only(spark, warehouse, table):
     for _ in range(2):
         table.append(frame(spark, [LATE]))
-    assert list(table.compact(max_files=2)) == [{"event_month": "202401", "load_date": "2024-02-01"}]
+    assert table.compact(max_files=2).keys == {"202401/2024-02-01"}
     assert len(data_files(warehouse, "archive_events")) == len(STORED)
     assert bag(table.rows()) == bag([*STORED, LATE, LATE])
 
