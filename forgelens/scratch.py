@@ -15,6 +15,7 @@ from forgelens.session import job_settings
 from forgelens.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,7 +57,7 @@ class Scratch:
         """Compute the rows now and return a frame that reads the saved copy."""
         path = self.new_path()
         with job_settings(rows.sparkSession):
-            rows.write.parquet(path)
+            rows.write.option(_SUCCESS_MARKER, False).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def save_and_count(self, rows: DataFrame, column: str = "*") -> tuple[DataFrame, int]:

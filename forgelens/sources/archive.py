@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from forgelens.operators.joins import lookup_join
 from forgelens.schema import TEXT, record
 from forgelens.sources.files import Folder
+from forgelens.sources.tables import landing_files
 
 _ANY_DAY = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _ANY_HOUR = "{[0-9],1[0-9],2[0-3]}"
@@ -76,11 +77,8 @@ def read_days(spark: SparkSession, folder: str, days: Iterable[date]) -> DataFra
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of hourly files as they land in the folder. Each file must appear whole."""
-    # By default Spark ignores a file dated a week before the newest, as a late copy may well be.
-    reader = spark.readStream.options(pathGlobFilter=_files_of(_ANY_DAY), maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named_lines(reader.schema(_TEXT_LINE).text(str(folder)))
+    reader = landing_files(spark, _TEXT_LINE, files_per_batch)
+    return _named_lines(reader.text(str(folder), pathGlobFilter=_files_of(_ANY_DAY)))
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:

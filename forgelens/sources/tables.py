@@ -4,10 +4,19 @@ A warehouse keeps its tables that way too, so its location can be given as a dat
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from forgelens.schema import ACTOR_LABEL, ARCHIVE_LINE, FETCHED_EVENT, STORED_EVENT
 
+TABLES = {
+    "archive_events": STORED_EVENT,
+    "archive_lines": ARCHIVE_LINE,
+    "refetched_lines": ARCHIVE_LINE,
+    "fetched_events": FETCHED_EVENT,
+    "actor_labels": ACTOR_LABEL,
+}
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
@@ -16,38 +25,55 @@ def table_path(data_dir: str, table: str) -> str:
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table: the eight flat columns and ``load_date``."""
-    return _read(spark, data_dir, "archive_events", STORED_EVENT)
+    return _read(spark, data_dir, "archive_events")
 
 
 def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the hourly archive files, as first downloaded."""
-    return _read(spark, data_dir, "archive_lines", ARCHIVE_LINE)
+    return _over_all_cores(_read(spark, data_dir, "archive_lines"))
 
 
 def refetched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the archive days that were downloaded a second time."""
-    return _read(spark, data_dir, "refetched_lines", ARCHIVE_LINE)
+    return _over_all_cores(_read(spark, data_dir, "refetched_lines"))
 
 
 def fetched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily batches of nested events that a fetcher has decoded already."""
-    return _read(spark, data_dir, "fetched_events", FETCHED_EVENT)
+    return _read(spark, data_dir, "fetched_events")
 
 
 def actor_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manual verdicts on whether an account is a bot."""
-    return _read(spark, data_dir, "actor_labels", ACTOR_LABEL)
+    return _read(spark, data_dir, "actor_labels")
 
 
 def stream_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of Parquet files as they land in a folder, however old a file's date is."""
+    """The rows of Parquet files as they land in a folder."""
+    return landing_files(spark, schema, files_per_batch).parquet(str(folder))
+
+
+def landing_files(
+    spark: SparkSession, schema: StructType, files_per_batch: int | None
+) -> DataStreamReader:
+    """A stream reader that takes every new file.
+
+    By default Spark ignores a file dated a week before the newest, as a late copy may well be.
+    """
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
+def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    schema = TABLES[table]
     return spark.read.schema(schema).parquet(table_path(data_dir, table)).select(*schema.names)
+
+
+def _over_all_cores(lines: DataFrame) -> DataFrame:
+    """JSON compresses so well that a scan, which is split by bytes, can leave most cores idle."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if 2 * lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores, "file_name", "line_no")
+    return lines

@@ -62,9 +62,13 @@ def track_first_hour_pushes(
     matched = Table(warehouse, FIRST_HOUR_PUSHES).for_writing()
 
     def update(batch: Batch) -> None:
-        days = batch.add_to(seen, batch.rows)
-        pairs = _pairs(seen.read(_with_adjoining(days)))
-        batch.add_to(matched, batch.scratch.save(pairs.where(batch.added())))
+        new = batch.scratch.save(batch.rows)
+        days = batch.add_to(seen, new)
+        earlier = seen.read(_with_adjoining(days)).where(~batch.added()).select(*new.columns)
+        pairs = _pairs(creations=new, pushes=earlier.unionByName(new)).unionByName(
+            _pairs(creations=earlier, pushes=new)
+        )
+        batch.add_to(matched, batch.scratch.save(pairs))
 
     needed = events.where(has_repo() & (is_push() | is_repo_creation())).select(*_EVENT.names)
     for_each_batch(needed, matched, update, interval)
@@ -79,21 +83,20 @@ def _with_adjoining(days: Partitions) -> Partitions:
     )
 
 
-def _pairs(events: DataFrame) -> DataFrame:
-    """The pairs, each with the ``batch`` that completed it.
+def _pairs(creations: DataFrame, pushes: DataFrame) -> DataFrame:
+    """Match the creations among some events with the pushes among others.
 
     A creation meets only the pushes of its own clock hour and the next.
     """
     hour = time_slot("created_at", HOUR_SECONDS)
-    creations = events.where(~is_push()).select(
+    creations = creations.where(~is_push()).select(
         "repo_id",
         F.explode(F.array(hour, hour + 1)).alias("hour"),
         F.col("id").alias("create_event_id"),
         F.col("actor_id").alias("creator_id"),
         F.col("created_at").alias("repo_created_at"),
-        F.col("batch").alias("creation_batch"),
     )
-    pushes = events.where(is_push()).withColumn("hour", hour)
+    pushes = pushes.where(is_push()).withColumn("hour", hour)
     seconds_after = seconds_between("repo_created_at", "created_at")
     return (
         lookup_join(pushes, creations, ["repo_id", "hour"])
@@ -106,7 +109,6 @@ def _pairs(events: DataFrame) -> DataFrame:
             F.col("actor_id").alias("pusher_id"),
             seconds_after.alias("seconds_after"),
             "commit_amount",
-            F.greatest("batch", "creation_batch").alias("batch"),
             event_month().alias("event_month"),
         )
     )

@@ -1,6 +1,7 @@
 """The warehouse's operations, run on a data folder in a temporary warehouse of their own."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from forgelens.plans.estimates import active_devs_by_period
 from forgelens.plans.metrics import LARGE_REPOS, MULTI_COMMIT_DEVS, ZERO_COMMIT_DEVS, devs_per_day
 from forgelens.schema import STORED_EVENT
-from forgelens.sources.tables import table_path, stored_events
+from forgelens.sources.tables import TABLES, stored_events, table_path
 from forgelens.warehouse import summaries, views
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.events import EVENTS, EventTable
@@ -51,6 +52,17 @@ def warehouse_from(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def create_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a database in which SQL finds all the folder's tables, and count each one's rows."""
+    warehouse = Warehouse.temporary(spark)
+    counts = []
+    for name, schema in TABLES.items():
+        warehouse.attach(name, table_path(data_dir, name), schema)
+        row_count = F.count("*").alias("row_count")
+        counts.append(warehouse.read(name).select(F.lit(name).alias("table_name"), row_count))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def create_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare a new database and event table over existing files, and count each partition."""
     written = warehouse_from(spark, data_dir)

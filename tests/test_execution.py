@@ -8,18 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.cli import named_queries
+from forgelens.ingest.quarantine import Quarantine
 from forgelens.operators.decode import check_lines
 from forgelens.operators.joins import lookup_join
 from forgelens.operators.normalize import valid_events
 from forgelens.operators.ranking import rank_all
 from forgelens.quality.loads import load_coverage
 from forgelens.scratch import Scratch
+from forgelens.sources.archive import read_days
 from forgelens.sources.tables import archive_lines
 from forgelens.warehouse.events import EventTable
-from tests.support import bag, event, frame, settings
+from tests.support import bag, event, frame, settings, write_hour
 
 QUERIES = named_queries()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
@@ -45,6 +48,19 @@ def test_filters_on_decoded_lines_do_not_parse_them_again(spark, data_dir, final
     assert filters and not any("from_json" in condition for condition in filters)
 
 
+def test_an_oversized_file_is_parsed_by_many_tasks_and_keeps_its_line_numbers(
+    spark, warehouse, archive, monkeypatch
+):
+    monkeypatch.setattr("forgelens.sources.archive._SMALL_FILE_BYTES", 0)
+    write_hour(archive, "2024-01-31-0", event())
+    write_hour(archive, "2024-01-31-1", *[event()] * 900, "a made-up bad line", *[event()] * 99)
+    with settings(spark, UNMERGED), Scratch(spark) as scratch:
+        lines = read_days(spark, archive, [date(2024, 1, 31)])
+        assert lines.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
+        Quarantine(warehouse).screen(lines, scratch)
+    assert Quarantine(warehouse).rows().first()[:2] == ("2024-01-31-1.json.gz", 901)
+
+
 def test_a_leaderboard_is_cut_before_its_shuffle(spark, data_dir, final_plan):
     plan = final_plan(QUERIES["top_committers_per_day"](spark, data_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
@@ -85,8 +101,7 @@ def test_a_group_that_spans_many_partitions_is_ranked_through(spark):
         for key in range(4)
         for place, value in enumerate(sorted((v for k, v in rows if k == key), reverse=True), 1)
     ]
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, unmerged), Scratch(spark) as scratch:
+    with settings(spark, UNMERGED), Scratch(spark) as scratch:
         given = spark.createDataFrame(rows, "key int, value int")
         assert bag(rank_all(given, ["key"], [F.desc("value")], scratch)) == bag(expected)
 

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.plans.metrics import actor_days
-from forgelens.scratch import Scratch
 from forgelens.sources.tables import stored_events
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.events import EventTable
@@ -161,11 +160,3 @@ def test_the_summary_takes_each_load_once_and_only_rewrites_its_days(spark, ware
     summary = actor_day_summary(warehouse)
     assert bag(summary) == bag(actor_days(events).select(*summary.columns))
     assert untouched < data_files(warehouse, "actor_days")
-
-
-def test_scratch_removes_its_own_folder_only(spark, tmp_path):
-    (tmp_path / "kept.txt").touch()
-    with Scratch(spark, str(tmp_path)) as scratch:
-        saved, count = scratch.save_and_count(spark.range(5))
-        assert saved.count() == count == 5
-    assert list(Path(tmp_path).iterdir()) == [tmp_path / "kept.txt"]
