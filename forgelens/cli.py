@@ -27,7 +27,7 @@ from forgelens.quality.refetch import archive_store_reconciliation, metric_chang
 from forgelens.schema import FETCHED_EVENT, FLAT_EVENT
 from forgelens.scratch import Scratch
 from forgelens.session import build_session
-from forgelens.sources.archive import days_with_files, read_days, stream_lines
+from forgelens.sources.archive import list_files, read_days, read_files, stream_lines
 from forgelens.sources.tables import stream_parquet
 from forgelens.streaming import bursts, commits, feeds, first_hour, members, sessions
 from forgelens.warehouse import queries as warehouse_queries
@@ -89,7 +89,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     warehouse = Warehouse(spark or build_session(), options.warehouse, options.database)
     try:
         return options.command(warehouse, options) or 0
-    except (days.DayRefused, views.DayNotLoaded, FileNotFoundError, AnalysisException) as refusal:
+    except (days.DayRefused, views.DayNotLoaded, OSError, AnalysisException) as refusal:
         print(refusal)
         return 1
 
@@ -156,7 +156,7 @@ def _validate(warehouse: Warehouse, options: argparse.Namespace) -> int:
 def _inspect(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a quality check on the archive files of a range of days."""
     spark, wanted = warehouse.spark, days_from(options.day, options.last_day or options.day)
-    lines = read_days(spark, options.archive, days_with_files(spark, options.archive, wanted))
+    lines = read_files(spark, list_files(spark, options.archive, wanted))
     _deliver(_ARCHIVE_CHECKS[options.check](EventTable(warehouse).rows(), lines), options)
 
 

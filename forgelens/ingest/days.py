@@ -22,9 +22,9 @@ from forgelens.scratch import Scratch
 from forgelens.sources.archive import (
     UnreadableFile,
     archive_day,
-    days_with_files,
+    list_files,
     naming_unreadable_file,
-    read_days,
+    read_files,
 )
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.events import EventTable
@@ -119,17 +119,18 @@ def append_batches(warehouse: Warehouse, fetched: DataFrame) -> list[DayReport]:
 def _load_files(
     warehouse: Warehouse, archive: str, days: Collection[date], store: _Store
 ) -> list[DayReport]:
-    to_read = days_with_files(warehouse.spark, archive, sorted(days))
-    reports = [DayReport(day, Status.NO_FILES) for day in set(days) - set(to_read)]
+    files = list_files(warehouse.spark, archive, days)
+    to_read = {file.day for file in files}
+    reports = [DayReport(day, Status.NO_FILES) for day in set(days) - to_read]
     while to_read:
-        lines = read_days(warehouse.spark, archive, to_read)
+        lines = read_files(warehouse.spark, [file for file in files if file.day in to_read])
         checked = check_lines(lines).withColumn("load_date", archive_day())
         try:
             with naming_unreadable_file():
                 return reports + _store_good_days(checked, to_read, store)
-        except UnreadableFile as file:
-            to_read.remove(file.day)
-            reports.append(DayReport(file.day, Status.FAILED, problems={str(file): 1}))
+        except UnreadableFile as error:
+            to_read.remove(error.day)
+            reports.append(DayReport(error.day, Status.FAILED, problems={str(error): 1}))
     return reports
 
 

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.ingest.quarantine import Quarantine
-from forgelens.sources.archive import archive_day, spread_lines, stream_lines
+from forgelens.sources.archive import (
+    archive_day,
+    naming_unreadable_file,
+    spread_lines,
+    stream_lines,
+)
 from forgelens.streaming.runner import Batch, for_each_batch
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.events import EventTable
@@ -43,6 +48,9 @@ def import_new_files(
     number. So a replayed batch stores nothing twice, and a day stays a few sorted files instead
     of one per run. The bad lines of refused files are kept in the quarantine; once such a file
     is mended, ``reload_days`` brings it in.
+
+    A file that cannot even be unpacked ends the run with ``UnreadableFile``. Its batch is taken up
+    again by the first run after the file is replaced.
     """
     table = EventTable(warehouse).for_writing()
     quarantine = Quarantine(warehouse).for_writing()
@@ -60,7 +68,8 @@ def import_new_files(
         for file in files:
             log.log(logging.WARNING if file.refused else logging.INFO, "%s", file)
 
-    for_each_batch(stream_lines(warehouse.spark, archive, files_per_batch), table, store)
+    with naming_unreadable_file():
+        for_each_batch(stream_lines(warehouse.spark, archive, files_per_batch), table, store)
     return reports
 
 

@@ -1,14 +1,22 @@
-"""Set bad lines aside one by one, for the jobs that go on without them.
+"""Set bad input aside piece by piece, for the jobs that go on without it.
 
-They go unchanged, with place and reason, to the warehouse's folder ``quarantined_lines.parquet``.
+Lines go unchanged, with place and reason, to the warehouse's folder ``quarantined_lines.parquet``.
 It is a table like any other, and holds a line once however often a job is repeated.
 """
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forgelens.operators.decode import check_lines
-from forgelens.operators.normalize import bad_events
+from forgelens.operators.normalize import (
+    Reason,
+    bad_events,
+    check_events,
+    rejected_events,
+    valid_events,
+)
 from forgelens.quality.archive import bad_lines
 from forgelens.schema import ARCHIVE_LINE, DATE, TEXT, record
 from forgelens.scratch import Scratch
@@ -16,6 +24,8 @@ from forgelens.sources.archive import archive_day, with_line_numbers
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.table import Layout, Table
 
+log = logging.getLogger(__name__)
+
 QUARANTINE = Layout(
     name="quarantined_lines",
     columns=record(*ARCHIVE_LINE, reason=TEXT, archive_date=DATE),
@@ -50,3 +60,13 @@ class Quarantine(Table):
         if bad:
             self.insert_missing(bad_events(saved))
         return saved.drop("line")
+
+
+def flatten_or_set_aside(nested: DataFrame, folder: str) -> DataFrame:
+    """The flat rows of decoded events. The bad ones are written to a new folder, and logged."""
+    found = Observation()
+    counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in Reason]
+    rejected_events(nested).observe(found, *counts).write.parquet(folder)
+    if problems := [f"{count} {reason}" for reason, count in found.get.items() if count]:
+        log.warning("Events set aside in %s: %s", folder, ", ".join(problems))
+    return valid_events(check_events(nested))

@@ -1,29 +1,22 @@
 """Flattening and importing, run on a data folder. Writes go to a temporary warehouse."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import parse_event_time
 from forgelens.ingest import days, merges
-from forgelens.ingest.quarantine import Quarantine
-from forgelens.operators.normalize import Reason, bad_events, check_events, flatten, valid_events
+from forgelens.ingest.quarantine import Quarantine, flatten_or_set_aside
+from forgelens.operators.normalize import Reason, flatten
 from forgelens.sources.tables import archive_lines, fetched_events, refetched_lines
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.events import EventTable
 from forgelens.warehouse.queries import warehouse_from
 
-log = logging.getLogger(__name__)
-
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid fetched events, flattened. The bad ones are logged by batch and reason."""
-    checked = check_events(fetched_events(spark, data_dir))
-    left_out = bad_events(checked).groupBy("archive_date", "reason").count()
-    for archive_date, reason, count in sorted(left_out.collect()):
-        log.warning("%s: %d events left out as %s", archive_date, count, reason)
-    return valid_events(checked)
+    """The valid fetched events, flattened. The bad ones are set aside, and the log tells where."""
+    rejects = Warehouse.temporary(spark).path_of("rejected_events")
+    return flatten_or_set_aside(fetched_events(spark, data_dir), rejects)
 
 
 def events_missing_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:

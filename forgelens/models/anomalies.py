@@ -69,13 +69,11 @@ def score_actor_days(events: DataFrame) -> DataFrame:
         .groupBy("actor_id", event_day().alias("events_date"))
         .agg(*(value.alias(name) for name, value in measures.items()))
     )
-    values = days.unpivot(_DAY, names, "reason", "value")
-    surprises = lookup_join(values.where(F.col("value") > 0), _tails(values), ["reason", "value"])
-    by_day = surprises.groupBy(*_DAY).agg(
-        *(_of(name, "value").alias(name) for name in names),
-        *(_of(name, "surprise").alias(f"{name}_surprise") for name in names),
-    )
-    return by_day.withColumn("worst", _worst(names)).select(
+    tails = materialize(_tails(days.unpivot([], names, "reason", "value")))
+    for name in names:
+        surprises = tails.where(F.col("reason") == name).select("value", "surprise")
+        days = lookup_join(days, surprises.toDF(name, f"{name}_surprise"), [name], "left")
+    return days.withColumn("worst", _worst(names)).select(
         *_DAY, "worst.anomaly_score", "worst.reason", *names
     )
 
@@ -94,10 +92,6 @@ def _tails(values: DataFrame) -> DataFrame:
     )
 
 
-def _of(measure: str, column: str) -> Column:
-    return F.max(F.when(F.col("reason") == measure, F.col(column)).otherwise(0))
-
-
 def _worst(names: Sequence[str]) -> Column:
     account = (
         Window.partitionBy("actor_id")

@@ -41,6 +41,11 @@ def bad_events(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).drop(*FLAT_COLUMNS)
 
 
+def rejected_events(nested: DataFrame) -> DataFrame:
+    """The bad ones of nested events, each kept as it came in ``event``, with its ``reason``."""
+    return bad_events(check_events(nested.withColumn("event", F.struct("*"))))
+
+
 def is_in_range() -> Column:
     """Whether the numbers of a flat event fit the event table."""
     least_id = F.least("actor_id", "repo_id", "push_id")

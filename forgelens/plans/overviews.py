@@ -137,6 +137,7 @@ def _distinct_cells(dated: DataFrame) -> DataFrame:
         month, NULL, new_days,
         NULL,  type, BIGINT(first_of_type),
         NULL,  NULL, BIGINT(first_ever)) AS (month, type, days)"""
+    # The highest bit that is set. The half keeps the logarithm clear of whole numbers.
     last_day = F.floor(F.log2(days + 0.5)).cast("int")
     return (
         firsts.selectExpr("kind", levels)

@@ -6,9 +6,10 @@ string where a string is declared.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -27,6 +28,14 @@ _TEXT_LINE = record(line=TEXT)
 _READ_FAILURE = re.compile(rf"\[FAILED_READ_FILE.*?/({_ANY_DAY}-\d+\.json\.gz)")
 
 
+class HourlyFile(NamedTuple):
+    """One file of the archive, with its size in bytes."""
+
+    day: date
+    path: str
+    size: int
+
+
 class UnreadableFile(OSError):
     """An hourly file could not be read to its end, as happens when a download breaks off."""
 
@@ -45,10 +54,11 @@ def archive_hour(file_name: str = "file_name") -> Column:
     return F.substring_index(F.substring(file_name, 12, 2), ".", 1).cast("int")
 
 
-def days_with_files(spark: SparkSession, folder: str, days: Iterable[date]) -> list[date]:
-    """Those of the days for which the archive holds at least one hourly file."""
-    archive = Folder(spark, folder)
-    return [day for day in days if archive.first_name(_files_of(day))]
+def list_files(spark: SparkSession, folder: str, days: Iterable[date]) -> list[HourlyFile]:
+    """Whichever hourly files the days have, found in a single listing of the folder."""
+    archive, any_of_them = Folder(spark, folder), "{" + ",".join(map(str, days)) + "}"
+    sizes = archive.sizes(_files_of(any_of_them))
+    return [HourlyFile(_day_of(name), f"{archive.path}/{name}", sizes[name]) for name in sizes]
 
 
 def archive_span(spark: SparkSession, folder: str) -> tuple[date, date] | None:
@@ -58,21 +68,25 @@ def archive_span(spark: SparkSession, folder: str) -> tuple[date, date] | None:
     return (_day_of(first), _day_of(last)) if first else None
 
 
-def read_days(spark: SparkSession, folder: str, days: Iterable[date]) -> DataFrame:
-    """The lines of whichever hourly files the days have: ``file_name``, ``line`` and ``position``.
+def read_files(spark: SparkSession, files: Collection[HourlyFile]) -> DataFrame:
+    """The lines of hourly files, as ``file_name``, ``line`` and ``position``.
 
-    A day without any file is an error. The lines are spread (see ``spread_lines``) only if one
-    file is far more than a core's fair share; a long backfill has files enough for every core.
+    They are spread (see ``spread_lines``) only if one file is far more than a core's fair share;
+    a long backfill has files enough for every core.
     """
-    archive, sizes = Folder(spark, folder), {}
-    for day in days:
-        if not (files := archive.sizes(_files_of(day))):
-            raise FileNotFoundError(f"{archive.path} has no hourly file of {day}.")
-        sizes |= files
-    text = spark.read.schema(_TEXT_LINE).text(list(sizes))
-    fair_share = sum(sizes.values()) / spark.sparkContext.defaultParallelism
-    is_lopsided = max(sizes.values(), default=0) > max(2 * fair_share, _SMALL_FILE_BYTES)
-    return (spread_lines if is_lopsided else _with_position)(_named_lines(text))
+    lines = _named_lines(spark.read.schema(_TEXT_LINE).text([file.path for file in files]))
+    fair_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
+    if any(file.size > max(2 * fair_share, _SMALL_FILE_BYTES) for file in files):
+        return spread_lines(lines)
+    return _with_position(lines)
+
+
+def read_days(spark: SparkSession, folder: str, days: Collection[date]) -> DataFrame:
+    """The lines of all the files of some days. A day without any file is an error."""
+    files = list_files(spark, folder, days)
+    if absent := set(days) - {file.day for file in files}:
+        raise FileNotFoundError(f"{folder} has no hourly file of {min(absent)}.")
+    return read_files(spark, files)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

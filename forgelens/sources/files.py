@@ -18,9 +18,9 @@ class Folder:
         self.file_system.mkdirs(self.hadoop_path)
 
     def sizes(self, pattern: str) -> dict[str, int]:
-        """The path and the size in bytes of each file that matches a glob pattern."""
+        """The name and the size in bytes of each file that matches a glob pattern."""
         matches = self.file_system.globStatus(self._child(pattern)) or []
-        return {file.getPath().toString(): file.getLen() for file in matches}
+        return {file.getPath().getName(): file.getLen() for file in matches}
 
     def first_name(self, pattern: str) -> str | None:
         """The least name that matches a glob pattern, if any does."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import event_month
-from forgelens.operators.normalize import bad_events, check_events, valid_events
+from forgelens.operators.normalize import check_events, rejected_events, valid_events
 from forgelens.plans.metrics import commits_per_actor_day, multi_commit_days
 from forgelens.schema import DATE, INT, LONG, record
 from forgelens.streaming.runner import Batch, appending_to, for_each_batch
@@ -70,7 +70,7 @@ def track_daily_commits(
     Bad events go, unchanged and with their reason, to the folder ``quarantined_events.parquet``.
     """
     result = Table(warehouse, DAILY_COMMITS).for_writing()
-    rejected = bad_events(check_events(nested_events.withColumn("event", F.struct("*"))))
+    rejected = rejected_events(nested_events)
     totals = multi_commit_days(valid_events(check_events(nested_events)))
 
     def update(batch: Batch) -> None:

@@ -16,11 +16,11 @@ from forgelens.ingest.days import (
 )
 from forgelens.ingest.incremental import FileReport, import_new_files
 from forgelens.ingest.merges import merge_new_events, upsert_events
-from forgelens.ingest.quarantine import Quarantine
+from forgelens.ingest.quarantine import Quarantine, flatten_or_set_aside
 from forgelens.ingest.refresh import refresh_dashboard
 from forgelens.schema import FETCHED_EVENT
 from forgelens.scratch import Scratch
-from forgelens.sources.archive import read_days
+from forgelens.sources.archive import UnreadableFile, read_days
 from forgelens.warehouse.events import EventTable
 from forgelens.warehouse.journal import Journal
 from forgelens.warehouse.table import Table
@@ -142,6 +142,17 @@ def test_each_new_file_is_imported_once_or_refused_alone(warehouse, two_days):
     )
 
 
+def test_a_cut_off_file_holds_its_batch_back_until_it_is_replaced(warehouse, two_days):
+    file = two_days / "2024-02-01-0.json.gz"
+    whole = file.read_bytes()
+    file.write_bytes(whole[:-20])
+    with pytest.raises(UnreadableFile, match=file.name):
+        import_new_files(warehouse, two_days)
+    file.write_bytes(whole)
+    import_new_files(warehouse, two_days)
+    assert stored(warehouse) == bag([MORNING, EVENING, EVENING, LATE, FEBRUARY])
+
+
 @pytest.mark.parametrize("step", [(Journal, "begin"), (Table, "_overwrite"), (Scratch, "__exit__")])
 def test_a_replayed_batch_of_files_is_stored_once(warehouse, two_days, step):
     with killed_at(*step):
@@ -190,3 +201,20 @@ def test_the_refresh_imports_new_days_and_serves_the_series(warehouse, archive):
     again = refresh_dashboard(restarted(warehouse), archive)
     assert again.days == []
     assert bag(refresh.series) == bag(again.series) == bag([(1, FEB_1), (1, FEB_3)])
+
+
+def test_a_refresh_whose_days_all_fail_publishes_nothing(spark, warehouse, two_days):
+    import_day(warehouse, two_days, JAN_31)
+    write_hour(two_days, "2024-02-01-2", NO_ID)
+    assert bag(refresh_dashboard(warehouse, two_days).series) == bag([(1, JAN_31)])
+    assert len(spark.catalog.listTables(warehouse.database)) == 1
+
+
+def test_flattening_keeps_the_events_that_it_leaves_out(spark, tmp_path, caplog):
+    events = [MORNING, FEBRUARY._replace(actor_id=-1)]
+    fetched = [{**nested(event), "archive_date": event.load_date} for event in events]
+    folder = str(tmp_path / "rejected")
+    assert bag(flatten_or_set_aside(frame(spark, fetched, FETCHED_EVENT), folder)) == bag([MORNING])
+    (rejected,) = spark.read.parquet(folder).collect()
+    assert (rejected.event.actor.id, rejected.reason) == (-1, "out_of_range")
+    assert "1 out_of_range" in caplog.text
