@@ -1,4 +1,4 @@
-"""The metrics and reports, as lazy DataFrame plans over the event table.
+"""The metrics and reports, as DataFrame plans over the event table.
 
 ``sql`` states each exact result in plain SQL. The four metric statements define the published
 views; the tests compare every plan with its statement.

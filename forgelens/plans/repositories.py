@@ -24,7 +24,8 @@ from forgelens.functions.events import (
 from forgelens.functions.times import event_day, event_month, previous_month, seconds_between
 from forgelens.operators.joins import lookup_join, shared_by_joins
 from forgelens.operators.ranking import top_per_group
-from forgelens.plans.metrics import MEMBERS_THRESHOLD, pushes, repo_creations
+from forgelens.plans.metrics import MEMBERS_THRESHOLD, pushes
+from forgelens.scratch import materialize
 
 
 def repo_activity_profile(events: DataFrame) -> DataFrame:
@@ -41,12 +42,11 @@ def repo_activity_profile(events: DataFrame) -> DataFrame:
         F.count_if(is_type(CREATE) & on_branch).alias("created"),
         F.count_if(is_type(DELETE) & on_branch).alias("deleted"),
     )
-    founding = F.when(F.isnotnull("founded_at"), F.struct("founded_at", "actor_id"))
     return per_actor.groupBy("repo_id").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("events").alias("event_count"),
-        F.min(founding)["actor_id"].alias("creator_id"),
+        _earliest("founded_at")["actor_id"].alias("creator_id"),
         F.count_if("is_member").alias("member_count"),
         F.sum("commits").alias("pushed_commits"),
         F.count_if("has_starred").alias("star_count"),
@@ -158,29 +158,37 @@ def repo_commit_concentration(events: DataFrame) -> DataFrame:
 def creation_to_first_push(events: DataFrame) -> DataFrame:
     """For each created repository, the first push at or after its creation and the wait for it.
 
-    Of simultaneous events the one with the least actor id counts.
+    Of simultaneous events the one with the least actor id counts. One aggregation settles nearly
+    every repository. Only for those with a push stamped before their creation are the pushes read
+    again, and being few they are joined without shuffling the events.
     """
-    known = events.where(has_repo())
-    earliest = F.min(F.struct("created_at", "actor_id"))
-    creations = (
-        repo_creations(known)
-        .groupBy("repo_id")
+    known = events.where(has_repo() & (is_push() | is_repo_creation()))
+    creation, push = F.col("creation"), F.col("push")
+    firsts = materialize(
+        known.groupBy("repo_id", "actor_id")
         .agg(
-            earliest["created_at"].alias("repo_created_at"),
-            earliest["actor_id"].alias("creator_id"),
+            F.min(_time_if(~is_push())).alias("creation"), F.min(_time_if(is_push())).alias("push")
         )
+        .groupBy("repo_id")
+        .agg(_earliest("creation").alias("creation"), _earliest("push").alias("push"))
+        .where(creation.isNotNull())
     )
-    first_pushes = (
-        lookup_join(pushes(known), creations, ["repo_id"])
-        .where(F.col("created_at") >= F.col("repo_created_at"))
+    too_early = push["time"] < creation["time"]
+    unsettled = materialize(firsts.where(too_early).select("repo_id", creation))
+    later_pushes = (
+        lookup_join(pushes(known), unsettled, ["repo_id"])
+        .where(F.col("created_at") >= creation["time"])
         .groupBy("repo_id")
-        .agg(
-            earliest["created_at"].alias("first_push_at"),
-            earliest["actor_id"].alias("first_pusher_id"),
-        )
+        .agg(_earliest("created_at").alias("later_push"))
     )
-    return creations.join(first_pushes, "repo_id", "left").withColumn(
-        "wait_seconds", seconds_between("repo_created_at", "first_push_at")
+    first_push = F.when(too_early, F.col("later_push")).otherwise(push)
+    return firsts.join(later_pushes, "repo_id", "left").select(
+        "repo_id",
+        creation["time"].alias("repo_created_at"),
+        creation["actor_id"].alias("creator_id"),
+        first_push["time"].alias("first_push_at"),
+        first_push["actor_id"].alias("first_pusher_id"),
+        seconds_between(creation["time"], first_push["time"]).alias("wait_seconds"),
     )
 
 
@@ -242,3 +250,8 @@ def trending_repos(events: DataFrame, min_stars: int = 5, min_lift: float = 3) -
 
 def _time_if(condition: Column) -> Column:
     return F.when(condition, F.col("created_at"))
+
+
+def _earliest(time: str) -> Column:
+    """The least ``time`` of a group and its ``actor_id``, the least on a tie; null without any."""
+    return F.min(F.when(F.isnotnull(time), F.struct(F.col(time).alias("time"), "actor_id")))

@@ -12,6 +12,7 @@ from forgelens.warehouse.catalog import Warehouse
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, since no result may depend on the zone."""
     settings = {
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
