@@ -14,6 +14,9 @@ from forgelens.scratch import materialize
 # One labelled account in this many is held out, always the same ones.
 _TEST_FOLD = 5
 
+# An account's habits are judged as if it had this many more events, all of them average.
+_PRIOR_EVENTS = 10
+
 
 def score_bots(events: DataFrame, verdicts: DataFrame) -> Scored:
     """Learn from manual verdicts, and give each known actor a ``bot_score`` from 0 to 1.
@@ -21,8 +24,6 @@ def score_bots(events: DataFrame, verdicts: DataFrame) -> Scored:
     An actor has a ``label`` if all their decided verdicts agree. Only the ``train`` split is
     fitted on, and the quality is measured on the ``test`` split.
     """
-    behaviour = _behaviour(events)
-    features = [F.col(name) for name in behaviour.columns if name != "actor_id"]
     label, split = F.col("label"), F.col("split_name")
     split_name = (
         F.when(label.isNull(), "unlabelled")
@@ -30,9 +31,11 @@ def score_bots(events: DataFrame, verdicts: DataFrame) -> Scored:
         .otherwise("train")
     )
     actors = materialize(
-        behaviour.join(_agreed(verdicts), "actor_id", "left").withColumn("split_name", split_name)
+        _behaviour(events)
+        .join(_agreed(verdicts), "actor_id", "left")
+        .withColumn("split_name", split_name)
     )
-    score = fit_probability(actors.where(split == "train"), features, label)
+    score = fit_probability(actors.where(split == "train"), _features(actors), label)
     scored = actors.select("actor_id", label, split, score.alias("bot_score"))
     test_auc = area_under_roc(scored.where(split == "test"), F.col("bot_score"), label)
     return reported("bot classifier", scored, test_auc=test_auc)
@@ -62,6 +65,20 @@ def _agreed(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("actor_id").agg(F.when(unanimous, F.bool_or("is_bot")).alias("label"))
 
 
+def _features(actors: DataFrame) -> list[Column]:
+    """Amounts on a log scale, and habits drawn towards the mean where few events stand behind them.
+
+    One event on a Sunday is not a habit of working only at weekends.
+    """
+    amounts, habits = (
+        [F.col(group)[name] for name in actors.schema[group].dataType.names]
+        for group in ("amounts", "habits")
+    )
+    usual = actors.agg(*(F.zeroifnull(F.avg(habit)) for habit in habits)).first()
+    trust = F.col("amounts.events") / (F.col("amounts.events") + _PRIOR_EVENTS)
+    return [*map(F.ln, amounts), *(trust * (habit - mean) for habit, mean in zip(habits, usual))]
+
+
 def _behaviour(events: DataFrame) -> DataFrame:
     """How much each actor does, what, and when.
 
@@ -92,14 +109,16 @@ def _behaviour(events: DataFrame) -> DataFrame:
     total = F.sum("events")
     # Near 0 if all events fall at one time of day, near 1 if they are spread around the clock.
     clock_spread = 1 - F.hypot(F.sum("sine"), F.sum("cosine")) / total
-    return days.groupBy("actor_id").agg(
-        F.ln(total).alias("log_events"),
-        F.ln(F.count("*")).alias("log_days"),
-        F.log1p(F.datediff(F.max("day"), F.min("day"))).alias("log_span"),
-        F.ln(F.bit_count(F.bit_or("hours"))).alias("log_hours_of_day"),
-        F.ln(F.sum(F.bit_count("hours"))).alias("log_active_hours"),
+    amounts = F.struct(
+        total.alias("events"),
+        F.count("*").alias("days"),
+        (F.datediff(F.max("day"), F.min("day")) + 1).alias("span"),
+        F.bit_count(F.bit_or("hours")).alias("hours_of_day"),
+        F.sum(F.bit_count("hours")).alias("active_hours"),
+    )
+    habits = F.struct(
         clock_spread.alias("clock_spread"),
-        (F.count_if("several_repos") / F.count("*")).alias("several_repos_share"),
-        (F.sum("commit_size") / total).alias("commit_size"),
-        *((F.sum(name) / total).alias(f"{name}_share") for name in kinds),
+        (F.count_if("several_repos") / F.count("*")).alias("several_repos"),
+        *((F.sum(name) / total).alias(name) for name in ("commit_size", *kinds)),
     )
+    return days.groupBy("actor_id").agg(amounts.alias("amounts"), habits.alias("habits"))

@@ -30,7 +30,7 @@ def predict_churn(events: DataFrame, cutoff: date | None = None) -> Scored:
     cutoff = cutoff or cutoff_before_last_load(events, HORIZON_DAYS)
     snapshots = materialize(_snapshots(events, cutoff))
     churned, is_current = F.col("churned"), F.col("shift") == 0
-    score = fit_probability(snapshots.where(~is_current), _features(), churned, penalty=0.003)
+    score = fit_probability(snapshots.where(~is_current), _features(), churned)
     scored = snapshots.where(is_current).select(
         "actor_id", "idle_days", churned, score.alias("churn_score")
     )

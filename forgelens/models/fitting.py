@@ -43,16 +43,14 @@ def age_at(cutoff: date | None) -> Column:
     return F.datediff(F.lit(cutoff), event_day())
 
 
-def fit_probability(
-    examples: DataFrame, features: list[Column], label: Column, penalty: float = 0.01
-) -> Column:
+def fit_probability(examples: DataFrame, features: list[Column], label: Column) -> Column:
     """Fit a logistic regression, and return its probability as an expression over the features.
 
     Without examples of both labels nothing can be learned, and every row gets one half.
     """
     if not all(examples.agg(F.count_if(label), F.count_if(~label)).first()):
         return F.lit(0.5)
-    model = LogisticRegression(regParam=penalty, tol=1e-4).fit(_vectors(examples, features, label))
+    model = LogisticRegression(regParam=3e-3, tol=1e-4).fit(_vectors(examples, features, label))
     return 1 / (1 + F.exp(-_linear(model, features)))
 
 
