@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 _ROUTE = "key_bit"
 
+# Rows of a few ids and times each, which makes a broadcast table of some 100 MB at most.
+_BROADCAST_ROWS = 1_000_000
+
+# Any key beyond the 500 most frequent holds less than a 500th of the rows.
+_HOT_KEYS = 500
+_SALTS = 1_000
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -25,6 +32,26 @@ def lookup_join(
     return routed.join(lookup.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
+def join_events(
+    events: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join events that are not aggregated yet to a narrow side that is saved or cheap to read.
+
+    Copies of one event compress to almost nothing, so adaptive execution, which goes by bytes,
+    would not see them pile up. Instead the lookup side is counted, and broadcast if it is small.
+    If not, a sketch finds the most frequent keys, and their events are salted by where they lie.
+    """
+    if lookup.count() <= _BROADCAST_ROWS:
+        return events.join(F.broadcast(lookup), list(keys), how)
+    key = F.xxhash64(*keys)
+    (frequent,) = events.agg(F.call_function("approx_top_k", key, F.lit(_HOT_KEYS))).first()
+    is_hot = key.isin([item for item, count in frequent if count >= _SALTS])
+    salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
+    salted = events.withColumn("salt", salt)
+    return salted.join(lookup.withColumn("salt", every_salt), [*keys, "salt"], how).drop("salt")
+
+
 def shared_by_joins(aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let a plan that uses an aggregate several times compute it once. The keys are never null.
 

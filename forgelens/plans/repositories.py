@@ -22,7 +22,7 @@ from forgelens.functions.events import (
     pushed_commits,
 )
 from forgelens.functions.times import event_day, event_month, previous_month, seconds_between
-from forgelens.operators.joins import lookup_join, shared_by_joins
+from forgelens.operators.joins import join_events, lookup_join, shared_by_joins
 from forgelens.operators.ranking import top_per_group
 from forgelens.plans.metrics import MEMBERS_THRESHOLD, pushes
 from forgelens.scratch import materialize
@@ -174,9 +174,9 @@ def creation_to_first_push(events: DataFrame) -> DataFrame:
         .where(creation.isNotNull())
     )
     too_early = push["time"] < creation["time"]
-    unsettled = materialize(firsts.where(too_early).select("repo_id", creation))
+    unsettled = firsts.where(too_early).select("repo_id", creation)
     later_pushes = (
-        lookup_join(pushes(known), unsettled, ["repo_id"])
+        join_events(pushes(known), unsettled, ["repo_id"])
         .where(F.col("created_at") >= creation["time"])
         .groupBy("repo_id")
         .agg(_earliest("created_at").alias("later_push"))
@@ -217,8 +217,9 @@ def star_fork_pull_funnel(events: DataFrame) -> DataFrame:
         F.count_if(last_fork.between(first_star, last_pull)).alias("after_last_fork"),
     )
     unsettled = fans.where((first_star <= last_pull) & (last_pull < last_fork))
+    forks = steps.where(is_type(FORK)).select(*keys, "created_at").distinct()
     settled = (
-        lookup_join(steps.where(is_type(FORK)), unsettled, keys)
+        lookup_join(forks, unsettled, keys)
         .where(F.col("created_at").between(first_star, last_pull))
         .groupBy("repo_id")
         .agg(F.count_distinct("actor_id").alias("after_earlier_fork"))

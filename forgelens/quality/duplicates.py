@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.events import has_repo, is_commit_push, is_push, is_repo_creation
 from forgelens.functions.times import event_day
-from forgelens.operators.joins import lookup_join
+from forgelens.operators.joins import join_events
 from forgelens.plans.metrics import (
     COMMITS_THRESHOLD,
     MULTI_COMMIT_DEVS,
@@ -83,10 +83,9 @@ def repo_creation_conflicts(events: DataFrame) -> DataFrame:
     )
     first_seen = events.groupBy("repo_id").agg(F.min("created_at").alias("first_seen"))
     suspect = (F.col("creation_events") > 1) | (F.col("first_seen") < F.col("first_created_at"))
-    # Saved, the suspects have a known size, and if few are broadcast without moving the events.
     suspects = materialize(created.join(first_seen, "repo_id").where(suspect))
     return (
-        lookup_join(events, suspects, ["repo_id"])
+        join_events(events, suspects, ["repo_id"])
         .groupBy(*created.columns)
         .agg(F.count_if(F.col("created_at") < F.col("first_created_at")).alias("earlier_events"))
     )

@@ -18,7 +18,7 @@ from forgelens.functions.times import (
     seconds_between,
     time_slot,
 )
-from forgelens.operators.joins import lookup_join
+from forgelens.operators.joins import join_events
 from forgelens.schema import DATE, INT, LONG, TEXT, TIME, record
 from forgelens.streaming.runner import Batch, for_each_batch
 from forgelens.warehouse.catalog import Warehouse
@@ -99,7 +99,7 @@ def _pairs(creations: DataFrame, pushes: DataFrame) -> DataFrame:
     pushes = pushes.where(is_push()).withColumn("hour", hour)
     seconds_after = seconds_between("repo_created_at", "created_at")
     return (
-        lookup_join(pushes, creations, ["repo_id", "hour"])
+        join_events(pushes, creations, ["repo_id", "hour"])
         .where(seconds_after.between(0, HOUR_SECONDS))
         .select(
             "repo_id",

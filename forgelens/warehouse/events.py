@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import event_month
-from forgelens.operators.joins import lookup_join
+from forgelens.operators.joins import join_events
 from forgelens.operators.normalize import is_in_range
 from forgelens.operators.ranking import first_per_group
 from forgelens.schema import DATE, FLAT_COLUMNS, FLAT_EVENT, INT, STORED_EVENT, TIME, record
@@ -90,7 +90,7 @@ class EventTable(Table):
         """
         least, greatest = events.agg(F.min("id"), F.max("id")).first()
         nearby = self.read().where(F.col("id").between(least, greatest))
-        return lookup_join(nearby, events.select("id"), ["id"], "left_semi")
+        return join_events(nearby, events.select("id"), ["id"], "left_semi")
 
     def replace_ids(self, events: DataFrame, stored: DataFrame | None = None) -> None:
         """Store each event, one per id, in place of all rows with its id, wherever they lie.
@@ -101,17 +101,18 @@ class EventTable(Table):
         incoming = self.conform(events)
         outgoing = self.with_ids_of(events) if stored is None else stored
         if scope := self.partitions_of(outgoing.unionByName(incoming)):
-            kept = self.read(scope).join(events, "id", "left_anti")
+            kept = join_events(self.read(scope), events.select("id"), ["id"], "left_anti")
             self.replace(kept.unionByName(incoming), scope)
 
     def deduplicate(self) -> None:
         """Keep one row per id: of its earliest load, the one with the greatest values."""
         stored = self.read()
-        repeated = stored.groupBy("id").count().where(F.col("count") > 1)
+        repeated = stored.groupBy("id").count().where(F.col("count") > 1).select("id")
         order = ["load_date", *(F.desc(name) for name in FLAT_COLUMNS if name != "id")]
         with Scratch(self.spark) as scratch:
-            copies = scratch.save(lookup_join(stored, repeated, ["id"], "left_semi"))
-            self.replace_ids(scratch.save(first_per_group(copies, ["id"], order)), copies)
+            copies = join_events(stored, scratch.save(repeated), ["id"], "left_semi")
+            versions = scratch.save(copies.distinct())
+            self.replace_ids(scratch.save(first_per_group(versions, ["id"], order)), versions)
 
     def describe_months(self) -> DataFrame:
         """Each stored month's rows, ids, range of ids, loads and commits."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forgelens.cli import named_queries
 from forgelens.ingest.quarantine import Quarantine
 from forgelens.operators.decode import check_lines
-from forgelens.operators.joins import lookup_join
+from forgelens.operators.joins import join_events, lookup_join
 from forgelens.operators.normalize import valid_events
 from forgelens.operators.ranking import rank_all
 from forgelens.quality.loads import load_coverage
@@ -93,6 +93,20 @@ def test_a_lookup_join_splits_a_hot_key_where_a_plain_join_cannot(spark, final_p
         assert bag(routed) == bag(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_copies_of_an_event_are_salted_when_the_other_side_is_too_large_to_broadcast(
+    spark, monkeypatch, how
+):
+    events = spark.range(0, 6_000, numPartitions=30).selectExpr("if(id % 3 = 0, id, id % 3) AS key")
+    lookup = spark.range(0, 6_000, 2).selectExpr("id AS key", "-id AS value")
+    monkeypatch.setattr("forgelens.operators.joins._BROADCAST_ROWS", 100)
+    with settings(spark, {**NO_BROADCAST, **UNMERGED}):
+        joined = join_events(events, lookup, ["key"], how)
+        assert bag(joined) == bag(events.join(lookup, "key", how))
+        placed = joined.withColumn("task", F.spark_partition_id()).where("key IN (1, 2)")
+        assert len({row.task for row in placed.collect()}) > 4
+
+
 def test_a_group_that_spans_many_partitions_is_ranked_through(spark):
     values = random.Random(8).sample(range(10**6), 3_000)
     rows = [(max(value % 9 - 5, 0), value) for value in values]
