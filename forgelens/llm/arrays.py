@@ -60,6 +60,11 @@ def byte_strings(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def python_strings(strings: pa.Array) -> list[bytes]:
+    """The same as ``to_pylist``, several times as fast."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def flat_values(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of Arrow lists. A null list is empty."""
     lengths = rows.value_lengths().fill_null(0).to_numpy()

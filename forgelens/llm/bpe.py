@@ -2,6 +2,7 @@
 
 import base64
 import heapq
+from array import array
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.llm import arrays
-from forgelens.llm.columns import from_texts, with_fields
+from forgelens.llm.columns import from_texts, utf8, with_fields
 from forgelens.llm.pretokenize import PieceFinder
 
 Ranks = Mapping[bytes, int]
@@ -62,6 +63,11 @@ def decode(token_ids: Column | str, ranks: Ranks) -> Column:
     return decoded(token_ids)
 
 
+def decodes_to_text(ranks: Ranks, text: str = "text") -> Column:
+    """For ``encode``'s result, whether decoding the ids gives back the text that was encoded."""
+    return decode("token_ids", ranks) == utf8(F.make_valid_utf8(text))
+
+
 def decode_span(start: Column, end: Column, ranks: Ranks) -> Column:
     """Decode only those tokens of ``encode``'s result that begin in a range of the text's bytes."""
     before = F.size(F.filter("offsets", lambda offset: offset < start))
@@ -69,13 +75,13 @@ def decode_span(start: Column, end: Column, ranks: Ranks) -> Column:
     return decode(F.slice("token_ids", before + 1, within), ranks)
 
 
-def merge_pairs(piece: bytes, ranks: Ranks) -> tuple[int, ...]:
+def merge_pairs(piece: bytes, ranks: Ranks) -> list[int]:
     """The ids of one piece: join the neighbours of least rank, leftmost first, until none has one.
 
     A heap holds the possible joins, so a piece of a million bytes is no trouble.
     """
     if piece in ranks:
-        return (ranks[piece],)
+        return [ranks[piece]]
     size, rank_of = len(piece), ranks.get
     # The parts, by the byte at which each begins. An absorbed part ends at 0.
     ends, previous = list(range(1, size + 1)), list(range(-1, size))
@@ -91,7 +97,7 @@ def merge_pairs(piece: bytes, ranks: Ranks) -> tuple[int, ...]:
             heapq.heappush(joins, (rank, previous[start], start, end))
         if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
             heapq.heappush(joins, (rank, start, end, ends[end]))
-    return tuple(ranks[piece[start:end]] for start, end in enumerate(ends) if end)
+    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
 class _Encoder:
@@ -101,17 +107,17 @@ class _Encoder:
         self._ranks = ranks
         self._token_lengths = pc.binary_length(_tokens_by_id(ranks)).fill_null(0).to_numpy()
         self._finder = PieceFinder()
-        self._cache: dict[bytes, tuple[int, ...]] = {}
+        self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = arrays.flat_bytes(texts)
         piece_offsets = np.append(self._finder.piece_starts(data, text_offsets), len(data))
         pieces = arrays.byte_strings(data, piece_offsets).dictionary_encode()
-        cached = self._cache.get
-        merged = [cached(piece) or self._merge(piece) for piece in pieces.dictionary.to_pylist()]
-        ids = pa.array(merged, pa.list_(pa.int32())).take(pieces.indices).flatten()
+        cached, distinct = self._cache.get, arrays.python_strings(pieces.dictionary)
+        merged = pa.array([cached(piece) or self._merge(piece) for piece in distinct], pa.binary())
+        ids = arrays.flat_bytes(merged.take(pieces.indices))[0].view(np.int32)
 
-        starts = arrays.offsets_of(self._token_lengths[ids.to_numpy()])
+        starts = arrays.offsets_of(self._token_lengths[ids])
         first_tokens = np.searchsorted(starts, text_offsets)
         starts = starts[:-1] - np.repeat(text_offsets[:-1], np.diff(first_tokens))
         return arrays.structs(
@@ -119,8 +125,9 @@ class _Encoder:
             offsets=arrays.lists(starts.astype(np.int32), first_tokens),
         )
 
-    def _merge(self, piece: bytes) -> tuple[int, ...]:
-        ids = merge_pairs(piece, self._ranks)
+    def _merge(self, piece: bytes) -> bytes:
+        """The piece's ids, packed as 32-bit integers."""
+        ids = array("i", merge_pairs(piece, self._ranks)).tobytes()
         if len(self._cache) >= _CACHED_PIECES:
             self._cache.clear()
         if len(piece) <= _LONGEST_CACHED_PIECE:

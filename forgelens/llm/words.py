@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from forgelens.llm.arrays import byte_strings, flat_bytes, offsets_of, row_numbers
+from forgelens.llm.arrays import byte_strings, flat_bytes, offsets_of, python_strings, row_numbers
 
 # The two ways to split: at ASCII white space, or at any ASCII character but letters and digits.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -51,17 +51,18 @@ class Words:
 
     def ids(self, vocabulary: Mapping[bytes, int]) -> np.ndarray:
         """Each word's number in a vocabulary, or -1."""
-        found = map(vocabulary.get, self.distinct.to_pylist(), repeat(-1))
+        found = map(vocabulary.get, python_strings(self.distinct), repeat(-1))
         return np.fromiter(found, np.int32, len(self.distinct))[self.codes]
 
     def vocabulary(self) -> dict[bytes, int]:
         """The code of each word."""
-        return {word: code for code, word in enumerate(self.distinct.to_pylist())}
+        return {word: code for code, word in enumerate(python_strings(self.distinct))}
 
     def distinct_hashes(self) -> np.ndarray:
         """What Spark's ``xxhash64`` gives for each distinct word."""
-        hashes = map(xxhash.xxh64_intdigest, self.distinct.to_pylist(), repeat(_SPARK_HASH_SEED))
-        return np.fromiter(hashes, np.uint64, len(self.distinct)).view(np.int64)
+        words = python_strings(self.distinct)
+        hashes = map(xxhash.xxh64_intdigest, words, repeat(_SPARK_HASH_SEED))
+        return np.fromiter(hashes, np.uint64, len(words)).view(np.int64)
 
 
 def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
