@@ -62,6 +62,12 @@ def find_contamination(
     return found.withColumn("n_hit", hit)
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+    """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return find_contamination(rows, benchmark, **options).where(F.col("n_hit") == 0).select("row.*")
+
+
 def winnow(
     tokens: np.ndarray, texts: np.ndarray, window: int, gram: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -108,8 +108,11 @@ class _Scanner:
         return pa.array(findings, _FINDINGS)
 
     def _long_occurrences(self, state: int) -> list[tuple[int, int, int]]:
-        found = self._automaton.occurrences(state).items()
-        return [(*place, length) for place, length in found if length >= self._least_match[place[0]]]
+        return [
+            (number, end, length)
+            for (number, end), length in self._automaton.occurrences(state).items()
+            if length >= self._least_match[number]
+        ]
 
     def _maximal_matches(self, words: Words) -> dict[int, dict[int, list[_Chain]]]:
         """By text and wording, the long matches that cannot be extended on either side."""

@@ -119,7 +119,7 @@ def _shrinkage(weights: np.ndarray, examples: int) -> np.ndarray:
 
 
 def _estimate_prior(ranker: QualityModel, unseen_good: np.ndarray, corpus: DataFrame) -> float:
-    """Above a rank that no bad document reaches, the corpus's share is the prior times the good's."""
+    """Above all bad documents, the share of the corpus is the prior times that of the good."""
     good_logits = ranker.logits(unseen_good)
     edges = np.quantile(good_logits, _BIN_QUANTILES, method="lower")
     logit = F.arrow_udf(lambda rows: pa.array(ranker.logits(_matrix(rows))), "double")
