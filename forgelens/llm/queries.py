@@ -1,10 +1,13 @@
-"""The corpus operators applied to the tables of a data folder, each as ``name(spark, data_dir)``."""
+"""The corpus operators on the tables of a data folder, each as ``name(spark, data_dir)``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm import bpe, recipe, warc
 from forgelens.llm.decontamination import find_contamination
+from forgelens.llm.fitting import in_fold
+from forgelens.llm.jaccard import jaccard_components
+from forgelens.llm.language_model import fit_language_model, score_documents
 from forgelens.llm.licenses import scan_licenses
 from forgelens.llm.neighbours import nearest_neighbours
 from forgelens.llm.recipe import read_table
@@ -65,6 +68,11 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.archived_pages(warc.read_warc(spark, folder))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group and links, at a similarity of 0.75 on shingles of five words."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in ten-word windows of the benchmark, and of which items."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -85,6 +93,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("distance", "score")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, by a model that has not seen a seventh of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def _verdicts(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
