@@ -21,7 +21,7 @@ from forgelens.llm.text_statistics import STATISTICS, text_statistics
 from forgelens.scratch import Scratch
 
 # A statistic's effect may bend at these distances from its trusted mean, in standard deviations.
-_BENDS = (1.0, 2.0, 3.0)
+_BENDS = (2, 3, 4, 5, 6)
 _LEAST_SPREAD = 0.02
 _WEIGHTS = 1 + 2 * len(_BENDS) * STATISTICS
 

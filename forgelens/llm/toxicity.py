@@ -37,14 +37,14 @@ IDENTITY_TERMS = (
     "elderly teenage young old",
 )
 
-_STEM_BYTES = 6
+_STEM_BYTES = (4, 5, 6)
 _SENTENCE_ENDS = np.frombuffer(b".!?\n", np.uint8)
 
-# A telling term is in toxic texts so many times as often, at a G statistic of p < 0.001.
-_LEAST_LIFT, _LEAST_EVIDENCE = 3.0, 10.83
+# A telling term is in toxic texts so many times as often, at a G statistic of p < 0.01.
+_LEAST_LIFT, _LEAST_EVIDENCE = 3.0, 6.63
 
 _STEPS, _RATE = 300, 0.2
-_LASSO, _RIDGE = 0.5, 0.1
+_LASSO, _RIDGE = 0.1, 0.02
 
 
 class _Hits(NamedTuple):
@@ -68,20 +68,25 @@ class Lexicon:
         words = Words(texts, NOT_ALPHANUMERIC)
         lexicon = pa.array(self.terms, pa.large_binary())
         numbers = [pc.index_in(terms, lexicon).fill_null(-1) for terms in self.terms_of(words)]
-        numbers = np.column_stack(numbers)[words.codes]
-        places, _ = np.nonzero(numbers >= 0)
+        numbers = np.column_stack(numbers)
+        places = np.flatnonzero((numbers >= 0).any(axis=1)[words.codes])
+        numbers = numbers[words.codes[places]]
+        places = places[np.nonzero(numbers >= 0)[0]]
         owners = np.searchsorted(words.offsets, places, "right") - 1
         sentence_ends = np.flatnonzero(np.isin(arrays.flat_bytes(texts)[0], _SENTENCE_ENDS))
         sentences = np.searchsorted(sentence_ends, words.starts[places])
         return _Hits(owners, places - words.offsets[owners], sentences, numbers[numbers >= 0])
 
-    def terms_of(self, words: Words) -> tuple[pa.Array, pa.Array]:
-        """Each distinct word, and its stem. Short words and identity terms have none."""
+    def terms_of(self, words: Words) -> list[pa.Array]:
+        """Each distinct word, then its stems as far as it is long enough. Identities have none."""
         identities = pa.array(self.terms[: sum(self.identity_groups)], pa.large_binary())
-        long = pc.greater_equal(pc.binary_length(words.distinct), _STEM_BYTES)
-        has_stem = pc.and_not(long, pc.is_in(words.distinct, identities))
-        stems = pc.binary_replace_slice(words.distinct, _STEM_BYTES, 2**31 - 1, "*")
-        return words.distinct, pc.if_else(has_stem, stems, None)
+        is_identity = pc.is_in(words.distinct, identities)
+        lengths = pc.if_else(is_identity, 0, pc.binary_length(words.distinct))
+        terms = [words.distinct]
+        for size in _STEM_BYTES:
+            stems = pc.binary_replace_slice(words.distinct, size, 2**31 - 1, "*")
+            terms.append(pc.if_else(pc.greater_equal(lengths, size), stems, None))
+        return terms
 
 
 @dataclass(frozen=True)
@@ -169,7 +174,7 @@ def _telling_terms(labelled: DataFrame, identities: Lexicon, limit: int) -> list
 def _document_frequencies(docs: pa.RecordBatch, identities: Lexicon) -> pa.RecordBatch:
     words = Words(docs["text"], NOT_ALPHANUMERIC)
     terms = pa.concat_arrays(identities.terms_of(words)).dictionary_encode()
-    codes = terms.indices.fill_null(-1).to_numpy().reshape(2, -1)[:, words.codes]
+    codes = terms.indices.fill_null(-1).to_numpy().reshape(1 + len(_STEM_BYTES), -1)[:, words.codes]
     pairs = np.sort((words.texts() << 32 | codes)[codes >= 0])
     owners, codes = np.divmod(pairs[arrays.changes(pairs)], 1 << 32)
     is_toxic = docs["toxic"].to_numpy(zero_copy_only=False)[owners]
