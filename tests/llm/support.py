@@ -36,6 +36,13 @@ def prose(rng: random.Random, words: int, syllables: str = "ka lo mi nu re sa ti
     return " ".join(sentences)
 
 
+def junk(rng: random.Random, words: int) -> str:
+    """Shouting, a menu, symbols, or one word over and over."""
+    parts = prose(rng, words).split()
+    shouted, stuck = "!! ".join(parts).upper(), f"{parts[0]} " * words
+    return rng.choice([shouted, " | ".join(parts), "### ".join(parts), stuck])
+
+
 def spaced_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
