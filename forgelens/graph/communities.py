@@ -17,12 +17,12 @@ from forgelens.scratch import Scratch, materialize
 _STRENGTH = {ACTOR: "actor_strength", REPO: "repo_strength"}
 
 
-def developer_communities(events: DataFrame, merges: int = 2, resolution: float = 1.0) -> DataFrame:
+def developer_communities(events: DataFrame, resolution: float = 1.0) -> DataFrame:
     """One row per pushing developer, with their community, which its least actor id names.
 
     ``inside_share`` is the part of the developer's work on shared repositories that stays within
-    the community. A developer who shares no repository is alone, and has none. More ``merges`` or
-    a lower ``resolution`` give fewer and larger communities.
+    the community. A developer who shares no repository is alone, and has none. Communities merge
+    until no merge gains; a lower ``resolution`` gives fewer and larger ones.
     """
     with Scratch(events.sparkSession) as scratch:
         all_links = scratch.save(links_with_days(pushes(events)))
@@ -33,10 +33,12 @@ def developer_communities(events: DataFrame, merges: int = 2, resolution: float
         alone = links.select(REPO, F.col(REPO).alias("label"), "repo_strength").distinct()
         actors = scratch.save(_best_labels(links, ACTOR, alone, chance))
         repos = scratch.save(_best_labels(links, REPO, actors, chance))
-        for _ in range(merges):
-            moves = _moves(scratch.save(_best_partners(links, actors, repos, chance)))
+        while True:
+            wishes, gainful = scratch.save_and_count(_best_partners(links, actors, repos, chance))
+            if not gainful:
+                break
             repos = scratch.save(
-                lookup_join(repos, moves, ["label"], "left").select(
+                lookup_join(repos, _moves(wishes), ["label"], "left").select(
                     REPO, F.coalesce("partner", "label").alias("label"), "repo_strength"
                 )
             )

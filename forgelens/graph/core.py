@@ -6,34 +6,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.graph.links import ACTOR, OTHER_SIDE, REPO, degrees, member_links
-from forgelens.operators.joins import lookup_join
+from forgelens.operators.joins import join_counted, lookup_join
 from forgelens.scratch import Scratch, materialize
 
+_KINDS = {"actor": ACTOR, "repo": REPO}
+
 
 def collaboration_core(
     events: DataFrame, repos_per_actor: int = 2, actors_per_repo: int = 3
 ) -> DataFrame:
     """The largest set in which every actor and every repository keeps that many links.
 
-    The sides are peeled in turn until one loses nothing. A row is a node of the core, with its
-    number of links inside the core and overall.
+    The sides are peeled in turn until no node has too few. A peel only lowers the counts
+    of the removed nodes' neighbours; the links are rewritten once half of them are dead. A row is a
+    node of the core, with its number of links inside the core and overall.
     """
     needed = {ACTOR: repos_per_actor, REPO: actors_per_repo}
+    is_weak = {side: F.col("core_links") < count for side, count in needed.items()}
+    nodes, weak_count, live_links = {}, {}, {}
+
+    def store(side: str, counts: DataFrame) -> None:
+        nodes[side], (weak_count[side], live_links[side]) = scratch.save_and_measure(
+            counts, F.count_if(is_weak[side]), F.zeroifnull(F.sum("core_links"))
+        )
+
     with Scratch(events.sparkSession) as scratch:
-        links = scratch.save(member_links(events))
-        core, side, size_before = links, REPO, None
-        while True:
-            weak = degrees(core, side).where(F.col("degree") < needed[side])
-            core, size = scratch.save_and_count(lookup_join(core, weak, [side], "left_anti"))
-            if size in (0, size_before):
-                break
-            side, size_before = OTHER_SIDE[side], size
-
-        nodes = [
-            degrees(core, side, "core_links")
-            .join(degrees(links, side, "all_links"), side)
-            .select(F.lit(kind), side, "core_links", "all_links")
-            .toDF("node_kind", "node_id", "core_links", "all_links")
-            for kind, side in (("actor", ACTOR), ("repo", REPO))
-        ]
-        return materialize(reduce(DataFrame.unionByName, nodes))
+        links, link_count = scratch.save_and_count(member_links(events))
+        for side in needed:
+            counts = degrees(links, side, "core_links")
+            store(side, counts.withColumn("all_links", F.col("core_links")))
+
+        while any(weak_count.values()):
+            side = max(weak_count, key=weak_count.get)
+            other, weak = OTHER_SIDE[side], nodes[side].where(is_weak[side])
+            cut = join_counted(links, weak, weak_count[side], [side], "left_semi")
+            nodes[side], weak_count[side] = nodes[side].where(~is_weak[side]), 0
+            lowered = nodes[other].join(degrees(cut, other, "lost"), other, "left")
+            left = F.col("core_links") - F.zeroifnull("lost")
+            store(other, lowered.withColumn("core_links", left).drop("lost"))
+            if 2 * live_links[other] < link_count:
+                for end, alive in nodes.items():
+                    links = lookup_join(links, alive, [end], "left_semi")
+                links, link_count = scratch.save_and_count(links)
+
+        kinds = [nodes[side].select(F.lit(kind), "*") for kind, side in _KINDS.items()]
+        core = reduce(DataFrame.union, kinds)
+        return materialize(core.toDF("node_kind", "node_id", "core_links", "all_links"))

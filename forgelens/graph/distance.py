@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.graph.links import ACTOR, REPO, degrees, member_links
-from forgelens.operators.joins import lookup_join
+from forgelens.operators.joins import join_counted, lookup_join
 from forgelens.schema import LONG
 from forgelens.scratch import Scratch, materialize
 
@@ -17,39 +17,41 @@ def collaboration_distance(events: DataFrame) -> DataFrame:
     """A breadth-first search from the repository with most members, ties to the least id.
 
     ``via_repo_id`` is the least repository one step nearer. Both it and ``hops`` are null for a
-    repository that cannot be reached.
+    repository that cannot be reached. The links that were followed are dropped whenever they make
+    up half of all, so the hops along a thin branch cost next to nothing.
     """
     with Scratch(events.sparkSession) as scratch:
-        links = scratch.save(member_links(events))
+        links, link_count = scratch.save_and_count(member_links(events))
         repos = degrees(links, REPO)
         origin = repos.orderBy(F.desc("degree"), REPO).limit(1)
-        levels = [scratch.save(origin.select(REPO, F.lit(None).cast(LONG).alias(_VIA)))]
-        while True:
-            # Saved, a small set is known to be small, and is broadcast without moving the links.
-            members = scratch.save(_members_of(levels[-1], links))
-            level, found = scratch.save_and_count(_new_repos_of(members, links, levels[-2:]))
-            if not found:
-                break
+        origin = origin.select(REPO, F.lit(0).alias("hops"), F.lit(None).cast(LONG).alias(_VIA))
+        levels, found, followed = [scratch.save(origin)], 1, 0
+        while found:
+            members, (member_count, used) = scratch.save_and_measure(
+                _members_of(levels[-1], found, links), F.count("*"), F.zeroifnull(F.sum("links"))
+            )
+            followed += used
+            if 2 * followed > link_count:
+                unused = lookup_join(links, scratch.together(levels), [REPO], "left_anti")
+                (links, link_count), followed = scratch.save_and_count(unused), 0
+            offers = join_counted(links, members, member_count, [ACTOR])
+            level, found = scratch.save_and_count(_next_level(offers, levels))
             levels.append(level)
-        numbered = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
-        reached = reduce(DataFrame.unionByName, numbered).select(REPO, "hops", _VIA)
-        return materialize(repos.select(REPO).join(reached, REPO, "left"))
+        return materialize(repos.select(REPO).join(scratch.together(levels), REPO, "left"))
 
 
-def _members_of(level: DataFrame, links: DataFrame) -> DataFrame:
+def _members_of(level: DataFrame, size: int, links: DataFrame) -> DataFrame:
     """Each member once, so that a bot's links are followed once and not once per repository."""
-    memberships = lookup_join(links, level, [REPO], "left_semi")
-    return memberships.groupBy(ACTOR).agg(F.min(REPO).alias(_VIA))
+    memberships = join_counted(links, level, size, [REPO], "left_semi")
+    return memberships.groupBy(ACTOR).agg(F.min(REPO).alias(_VIA), F.count("*").alias("links"))
 
 
-def _new_repos_of(members: DataFrame, links: DataFrame, last_levels: list[DataFrame]) -> DataFrame:
-    """A repository of theirs that was reached before can only lie in the last two levels."""
-    offers = lookup_join(links, members, [ACTOR]).select(REPO, _VIA, F.lit(False).alias("seen"))
-    seen = (level.withColumn("seen", F.lit(True)) for level in last_levels)
+def _next_level(offers: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """An offered repository that was reached before can only lie in the last two levels."""
+    offers = offers.select(REPO, F.lit(len(levels)).alias("hops"), _VIA)
     return (
-        reduce(DataFrame.unionByName, seen, offers)
+        reduce(DataFrame.unionByName, levels[-2:], offers)
         .groupBy(REPO)
-        .agg(F.min(_VIA).alias(_VIA), F.bool_or("seen").alias("seen"))
-        .where(~F.col("seen"))
-        .drop("seen")
+        .agg(F.min("hops").alias("hops"), F.min(_VIA).alias(_VIA))
+        .where(F.col("hops") == len(levels))
     )

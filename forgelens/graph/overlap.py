@@ -6,12 +6,10 @@ make a pair on their own. They are left out when candidates are formed and only
 afterwards, so a bot that is in every repository proposes no pair at all.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelens.graph.links import ACTOR, REPO, activity_links, degrees, member_links
+from forgelens.graph.links import ACTOR, REPO, degrees, member_links
 from forgelens.operators.joins import lookup_join
 from forgelens.plans.metrics import MEMBERS_THRESHOLD
 from forgelens.scratch import Scratch, materialize
@@ -19,59 +17,21 @@ from forgelens.scratch import Scratch, materialize
 # An actor's repositories are paired in blocks of about this many, each block pair in its own task.
 _BLOCK_REPOS = 1_000
 
-# Keeps rounding error from raising a whole-numbered bound to the next number.
-_TOLERANCE = 1e-9
-
 
 def shared_member_repo_pairs(events: DataFrame, min_shared: int = 5) -> DataFrame:
     """The pairs of repositories, each of more than ten members, with five or more in common."""
-    pairs = overlapping_repos(
-        member_links(events),
-        min_size=MEMBERS_THRESHOLD + 1,
-        needed_by_repo=lambda size: F.lit(min_shared),
-        needed_by_pair=lambda size, other_size: F.lit(min_shared),
-    )
-    return pairs.toDF("repo_a", "repo_b", "shared_members", "members_a", "members_b", "jaccard")
-
-
-def similar_repos(events: DataFrame, min_jaccard: float = 0.5, min_audience: int = 5) -> DataFrame:
-    """The pairs of repositories whose participants, of any kind, are largely the same."""
-
-    def needed_by_pair(size: Column, other_size: Column) -> Column:
-        return F.ceil((size + other_size) * min_jaccard / (1 + min_jaccard) - _TOLERANCE)
-
-    def needed_by_repo(size: Column) -> Column:
-        smallest_partner = F.greatest(F.ceil(size * min_jaccard - _TOLERANCE), F.lit(min_audience))
-        return needed_by_pair(size, smallest_partner)
-
-    pairs = overlapping_repos(activity_links(events), min_audience, needed_by_repo, needed_by_pair)
-    return pairs.select("repo_a", "repo_b", F.col("shared").alias("shared_actors"), "jaccard")
-
-
-def overlapping_repos(
-    links: DataFrame,
-    min_size: int,
-    needed_by_repo: Callable[[Column], Column],
-    needed_by_pair: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Every pair of repositories of ``min_size`` actors or more that shares enough of them.
-
-    ``needed_by_pair`` gives the number of shared actors that two sizes call for, and
-    ``needed_by_repo`` the least of these over all the partners that one size can have.
-    """
-    with Scratch(links.sparkSession) as scratch:
-        ranked = scratch.save(_with_size_and_reach(scratch.save(links), min_size))
-        split = scratch.save(lookup_join(ranked, _cutoffs(ranked, needed_by_repo), [REPO]))
+    with Scratch(events.sparkSession) as scratch:
+        links = scratch.save(member_links(events))
+        ranked = scratch.save(with_size_and_reach(links, MEMBERS_THRESHOLD + 1))
+        split = scratch.save(lookup_join(ranked, _cutoffs(ranked, min_shared), [REPO]))
         is_held_back = F.col("reach") > F.col("cutoff")
 
         pair = [REPO, "other_repo", "size", "other_size"]
-        needed = needed_by_pair(F.col("size"), F.col("other_size"))
         candidates = scratch.save(
             _paired_by_actor(split.where(~is_held_back))
-            .where(F.least("size", "other_size") >= needed)
             .groupBy(*pair, "held_back")
             .agg(F.count("*").alias("shared"))
-            .where(F.col("shared") + F.col("held_back") >= needed)
+            .where(F.col("shared") + F.col("held_back") >= min_shared)
             .drop("held_back")
         )
         memberships = split.select(F.col(REPO).alias("other_repo"), ACTOR)
@@ -82,33 +42,52 @@ def overlapping_repos(
         )
         evidence = candidates.unionByName(confirmed)
         totals = evidence.groupBy(*pair).agg(F.sum("shared").alias("shared"))
-        return materialize(_lesser_id_first(totals.where(F.col("shared") >= needed)))
+        return materialize(_lesser_id_first(totals.where(F.col("shared") >= min_shared)))
 
 
-def _with_size_and_reach(links: DataFrame, min_size: int) -> DataFrame:
+def with_size_and_reach(links: DataFrame, min_size: int) -> DataFrame:
     """The links that can be shared, with the repository's ``size`` and the actor's ``reach``."""
     sizes = degrees(links, REPO, "size").where(F.col("size") >= min_size)
     sized = lookup_join(links, sizes, [REPO])
     return lookup_join(sized, degrees(sized, ACTOR, "reach").where(F.col("reach") > 1), [ACTOR])
 
 
-def _cutoffs(ranked: DataFrame, needed_by_repo: Callable[[Column], Column]) -> DataFrame:
-    """Per repository, the reach above which actors are held back, and how many those are.
+def reach_histogram(ranked: DataFrame) -> DataFrame:
+    """Per repository and reach, its ``actors`` of that reach, and ``so_far`` those of no less.
 
-    It comes from a histogram of reaches, so no repository's actors are sorted. A repository with
-    too few actors for any pair gets no row.
+    This orders a repository's actors without sorting them.
     """
     widest_first = Window.partitionBy(REPO).orderBy(F.desc("reach"))
-    return (
-        ranked.groupBy(REPO, "size", "reach")
-        .agg(F.count("*").alias("actors"))
-        .withColumn("so_far", F.sum("actors").over(widest_first))
-        .where(F.col("so_far") >= needed_by_repo(F.col("size")))
-        .groupBy(REPO)
-        .agg(
-            F.max("reach").alias("cutoff"),
-            F.min(F.col("so_far") - F.col("actors")).alias("held_back"),
-        )
+    counts = ranked.groupBy(REPO, "size", "reach").agg(F.count("*").alias("actors"))
+    return counts.withColumn("so_far", F.sum("actors").over(widest_first))
+
+
+def join_in_blocks(repos: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """Join ``repo_id`` rows to ``other_repo`` rows, sharing a crowded key's pairs among tasks."""
+
+    def blocks_of(rows: DataFrame, name: str) -> DataFrame:
+        blocks = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _BLOCK_REPOS).alias(name))
+        return blocks.where(F.col(name) > 1)
+
+    def dealt(rows: DataFrame, repo: str, own: str, other: str) -> DataFrame:
+        counted = lookup_join(rows, crowded, keys, "left").fillna(1, [own, other])
+        placed = counted.withColumn(own, F.pmod(F.xxhash64(repo), F.col(own)))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    crowded = blocks_of(repos, "block").join(blocks_of(others, "other_block"), keys, "full")
+    return dealt(repos, REPO, "block", "other_block").join(
+        dealt(others, "other_repo", "other_block", "block"), [*keys, "block", "other_block"]
+    )
+
+
+def _cutoffs(ranked: DataFrame, min_shared: int) -> DataFrame:
+    """Per repository, the reach above which actors are held back, and how many those are.
+
+    A repository with too few actors for any pair gets no row.
+    """
+    enough = reach_histogram(ranked).where(F.col("so_far") >= min_shared)
+    return enough.groupBy(REPO).agg(
+        F.max("reach").alias("cutoff"), F.min(F.col("so_far") - F.col("actors")).alias("held_back")
     )
 
 
@@ -118,26 +97,13 @@ def _paired_by_actor(links: DataFrame) -> DataFrame:
     Every shared actor up to that lower cutoff gives a row, so only the first repository's
     held-back actors remain to be looked up.
     """
-    crowded = degrees(links, ACTOR).where(F.col("degree") > _BLOCK_REPOS)
-    blocks = F.coalesce(F.ceil(F.col("degree") / _BLOCK_REPOS), F.lit(1))
-    spread = (
-        lookup_join(links, crowded, [ACTOR], "left")
-        .withColumn("block", F.pmod(F.xxhash64(REPO), blocks))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    )
-    others = spread.select(
-        ACTOR,
-        F.col("other_block").alias("block"),
-        F.col("block").alias("other_block"),
-        F.col(REPO).alias("other_repo"),
-        F.col("size").alias("other_size"),
-        F.col("cutoff").alias("other_cutoff"),
-    )
+    others = links.select(ACTOR, REPO, "size", "cutoff")
+    others = others.toDF(ACTOR, "other_repo", "other_size", "other_cutoff")
     cutoff, other_cutoff = F.col("cutoff"), F.col("other_cutoff")
     in_order = (cutoff < other_cutoff) | (
         (cutoff == other_cutoff) & (F.col(REPO) < F.col("other_repo"))
     )
-    return spread.join(others, [ACTOR, "block", "other_block"]).where(in_order)
+    return join_in_blocks(links, others, [ACTOR]).where(in_order)
 
 
 def _lesser_id_first(pairs: DataFrame) -> DataFrame:
@@ -150,8 +116,8 @@ def _lesser_id_first(pairs: DataFrame) -> DataFrame:
     return pairs.select(
         first["repo"].alias("repo_a"),
         second["repo"].alias("repo_b"),
-        shared,
-        first["size"].alias("size_a"),
-        second["size"].alias("size_b"),
+        shared.alias("shared_members"),
+        first["size"].alias("members_a"),
+        second["size"].alias("members_b"),
         (shared / (F.col("size") + F.col("other_size") - shared)).alias("jaccard"),
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelens.graph import communities, components, core, distance, influence, overlap
+from forgelens.graph import communities, components, core, distance, influence, overlap, similarity
 from forgelens.sources.tables import stored_events
 
 
@@ -38,4 +38,4 @@ def shared_member_repo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of repositories with largely the same participants."""
-    return overlap.similar_repos(stored_events(spark, data_dir))
+    return similarity.similar_repos(stored_events(spark, data_dir))

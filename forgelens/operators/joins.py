@@ -32,6 +32,15 @@ def lookup_join(
     return routed.join(lookup.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
+def join_counted(
+    rows: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup_join`` to a narrow side of a known number of rows, broadcast if they are few."""
+    if lookup_rows <= _BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup, keys, how)
+
+
 def join_events(
     events: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

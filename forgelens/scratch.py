@@ -6,9 +6,11 @@ real size, so that it broadcasts one only when it is small.
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import Self
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.session import job_settings
@@ -62,9 +64,20 @@ class Scratch:
 
     def save_and_count(self, rows: DataFrame, column: str = "*") -> tuple[DataFrame, int]:
         """Like ``save``, and in the same pass count the rows, or those with a value in a column."""
+        saved, (count,) = self.save_and_measure(rows, F.count(column))
+        return saved, count
+
+    def save_and_measure(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+        """Like ``save``, and in the same pass compute some aggregates over all the rows."""
         written = Observation()
-        saved = self.save(rows.observe(written, F.count(column).alias("rows")))
-        return saved, written.get["rows"]
+        named = [aggregate.alias(str(number)) for number, aggregate in enumerate(aggregates)]
+        saved = self.save(rows.observe(written, *named))
+        return saved, [written.get[str(number)] for number in range(len(named))]
+
+    def together(self, saved: Sequence[DataFrame]) -> DataFrame:
+        """Saved frames of one schema as a single scan, where a union would have a branch each."""
+        files = [file for rows in saved for file in rows.inputFiles()]
+        return self._spark.read.schema(saved[0].schema).parquet(*map(unquote, files))
 
     def discard(self) -> None:
         """Remove the folder. Frames returned by ``save`` cannot be read afterwards."""

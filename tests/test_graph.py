@@ -6,12 +6,13 @@ from itertools import combinations, product
 
 import pytest
 
-from forgelens.graph import overlap
+from forgelens.graph import overlap, similarity
 from forgelens.graph.communities import developer_communities
 from forgelens.graph.components import collaboration_components
 from forgelens.graph.core import collaboration_core
 from forgelens.graph.distance import collaboration_distance
 from forgelens.graph.influence import repo_influence_rank
+from forgelens.scratch import Scratch
 from tests.support import bag, event, frame
 
 
@@ -142,7 +143,7 @@ def test_pairs_with_shared_members(spark, monkeypatch, block_repos):
 def test_similar_repositories_are_all_found(spark, min_jaccard):
     links = team_network()
     expected = [(*pair[:3], pair[-1]) for pair in all_pairs(links, 5) if pair[-1] >= min_jaccard]
-    found = overlap.similar_repos(as_events(spark, links), min_jaccard)
+    found = similarity.similar_repos(as_events(spark, links), min_jaccard)
     assert bag(found) == bag(expected) != bag([])
 
 
@@ -151,7 +152,35 @@ def test_bots_in_every_repository_propose_no_pairs(spark):
     events = spark.range(1, 60_001).selectExpr(
         "id AS repo_id", "explode(array(1, 2, 3, 10 + id DIV 2, 100000 + id)) AS actor_id"
     )
-    assert overlap.similar_repos(events).count() == 29_999
+    assert similarity.similar_repos(events).count() == 29_999
+
+
+def test_bots_that_are_most_of_every_audience_propose_only_pairs_that_can_be_similar(spark):
+    """Two repositories are twins, and one is so small that the bots make it like every other."""
+    own = "transform(sequence(1, if(id = 60000, 1, 3)), n -> 10 * greatest(id, 2) + n)"
+    links = spark.range(1, 60_001).selectExpr(
+        "id AS repo_id", f"explode(concat(array(1, 2, 3, 4), {own})) AS actor_id"
+    )
+    with Scratch(spark) as scratch:
+        ranked = overlap.with_size_and_reach(links, 5)
+        assert similarity.candidate_pairs(ranked, 0.5, scratch).count() == 4 * 59_999 + 3
+    found = similarity.similar_repos(links).groupBy("jaccard").count()
+    assert bag(found) == bag([(0.5, 59_999), (1.0, 1)])
+
+
+def test_a_chain_is_walked_and_peeled_to_its_end(spark):
+    chain = {(step, step + side) for step in range(1, 12) for side in (0, 1)}
+    links = chain | set(product((50, 51), (1, 99)))
+    expected = [(repo, *way) for repo, way in search(members_of(links), 1).items()]
+    assert bag(collaboration_distance(as_events(spark, links))) == bag(expected)
+    core = collaboration_core(as_events(spark, links), actors_per_repo=2).drop("node_kind")
+    assert bag(core) == bag([(50, 2, 2), (51, 2, 2), (1, 2, 3), (99, 2, 2)])
+
+
+def test_communities_merge_for_as_long_as_that_gains(spark):
+    ring = {(step, (step + side) % 40 + 1) for step in range(1, 41) for side in (0, 1)}
+    communities = developer_communities(as_events(spark, ring), resolution=1e-3)
+    assert bag(communities.select("community_id", "community_devs")) == {(1, 40): 40}
 
 
 def test_communities_recover_teams_that_a_bot_and_a_popular_project_connect(spark):
@@ -177,4 +206,4 @@ def test_communities_recover_teams_that_a_bot_and_a_popular_project_connect(spar
 def test_no_links_give_no_communities_and_no_pairs(spark):
     events = as_events(spark, set())
     assert developer_communities(events).isEmpty()
-    assert overlap.similar_repos(events).isEmpty()
+    assert similarity.similar_repos(events).isEmpty()
