@@ -8,15 +8,13 @@ from datetime import date, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import event_day
 
 log = logging.getLogger(__name__)
 
-_ROC_STEPS = 10_000
-
 
 @dataclass(frozen=True)
 class Scored:
@@ -70,12 +68,23 @@ def fit_value(
 def area_under_roc(rows: DataFrame, score: Column, label: Column) -> float | None:
     """The chance that a positive row scores above a negative one, ties counting half.
 
-    Scores lie between 0 and 1 and are compared to four decimals, which bounds what is collected.
+    A distributed sort cuts the distinct scores into slices. Each counts the wins within it, and
+    only one row per slice is collected.
     """
-    steps = rows.groupBy(F.round(score * _ROC_STEPS)).agg(F.count_if(label), F.count_if(~label))
+    steps = rows.groupBy(score.alias("score")).agg(
+        F.count_if(label).alias("positives"), F.count_if(~label).alias("negatives")
+    )
+    so_far = F.sum("negatives").over(Window.partitionBy("slice").orderBy("score"))
+    slices = (
+        steps.repartitionByRange("score")
+        .withColumn("slice", F.spark_partition_id())
+        .withColumn("wins", F.col("positives") * (so_far - F.col("negatives") / 2))
+        .groupBy("slice")
+        .sum("wins", "positives", "negatives")
+    )
     wins = all_positives = lower_negatives = 0
-    for _, positives, negatives in sorted(steps.collect()):
-        wins += positives * (lower_negatives + negatives / 2)
+    for _, own_wins, positives, negatives in sorted(slices.collect()):
+        wins += own_wins + positives * lower_negatives
         all_positives += positives
         lower_negatives += negatives
     return wins / (all_positives * lower_negatives) if all_positives and lower_negatives else None

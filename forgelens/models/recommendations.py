@@ -26,6 +26,7 @@ _PRIOR_DEVELOPERS = 30
 
 # Rankings are handed to actors in pages of this many places. Most actors need only the first.
 _PAGE_PLACES = 32
+_COMMON_PAGES = 256
 
 
 def recommend_repos(events: DataFrame, count: int = 10, cutoff: date | None = None) -> Scored:
@@ -58,6 +59,19 @@ def recommend_repos(events: DataFrame, count: int = 10, cutoff: date | None = No
         )
 
 
+def most_popular(homes: DataFrame, repos: DataFrame) -> DataFrame:
+    """Give each home the repositories whose ``place`` is within its ``depth``.
+
+    Nearly every home needs the first pages, so those are broadcast. The few homes that read further
+    are joined by page.
+    """
+    wanted, paged = _with_pages_to_depth(homes), repos.withColumn("page", _page("place"))
+    is_common = F.col("page") < _COMMON_PAGES
+    common = wanted.join(F.broadcast(paged.where(is_common)), "page")
+    deeper = lookup_join(wanted.where(~is_common), paged.where(~is_common), ["page"])
+    return common.unionByName(deeper).where(F.col("place") <= F.col("depth"))
+
+
 def _openness() -> Column:
     """0 for a repository that only one actor was ever seen in, and near 1 for a large one."""
     return 1 - 1 / F.col("audience")
@@ -93,9 +107,7 @@ def _scores(known: DataFrame, actors: DataFrame, repos: DataFrame) -> DataFrame:
     )
     columns = ["home", "developers", REPO, "audience", "popularity"]
     of_peers = lookup_join(known.where(F.col("audience") > 1).drop("depth"), homes, ["home"])
-    popular = lookup_join(
-        _with_pages_to_depth(homes), repos.withColumn("page", _page("place")), ["page"]
-    ).where(F.col("place") <= F.col("depth"))
+    popular = most_popular(homes, repos)
     smoothed = F.sum("peers") * _openness() + _PRIOR_DEVELOPERS * F.col("popularity")
     return (
         of_peers.select(*columns, F.lit(1).alias("peers"))

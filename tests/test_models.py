@@ -7,15 +7,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forgelens.models import queries
 from forgelens.models.anomalies import score_actor_days, unusual_actor_days
 from forgelens.models.bots import dashboard_without_bots, score_bots
 from forgelens.models.churn import predict_churn
+from forgelens.models.fitting import area_under_roc
 from forgelens.models.forecast import forecast_pushes
 from forgelens.models.recommendations import recommend_repos
 from forgelens.models.segments import developer_segments
 from forgelens.schema import ACTOR_LABEL
 from forgelens.sources.tables import actor_labels, stored_events
-from tests.support import bag, duck, event, frame
+from forgelens.statements import sql_text
+from tests.support import bag, duck, event, frame, settings
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +76,21 @@ def test_on_the_dashboard_a_verdict_goes_before_a_score(spark):
     assert bag(dashboard_without_bots(events, scores)) == bag([(date(2024, 1, 31), 5, 3, 1, 1)])
 
 
+def test_the_dashboard_without_bots_splits_the_whole_series(spark, data_dir):
+    rows = queries.dashboard_without_bots(spark, data_dir).collect()
+    series = duck(data_dir).sql(sql_text("forgelens.warehouse", "zero_commit_devs_per_day"))
+    assert bag((row.dev_number, row.events_date) for row in rows) == bag(series.fetchall())
+    assert all(row.people + row.bots + row.unknown == row.dev_number for row in rows)
+    assert 0 < sum(row.bots for row in rows) < sum(row.people for row in rows)
+
+
+def test_the_area_under_the_curve_is_exact_on_tiny_and_tied_scores(spark):
+    scored = spark.range(600).selectExpr("id % 97 * 1e-9 AS score", "id % 97 > id % 83 AS label")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        area = area_under_roc(scored, F.col("score"), F.col("label"))
+    assert area == pytest.approx(exact_auc(scored.collect(), "score", "label"), rel=1e-12)
+
+
 def test_churn_scores_beat_idle_days_without_seeing_the_outcome(events, data_dir):
     cutoff = cutoff_of(events, 28)
     rows = predict_churn(events).rows.collect()
