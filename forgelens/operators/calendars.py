@@ -1,10 +1,14 @@
 """Gapless runs of days, for reports that must show the days on which nothing happened."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A gap is filled so many steps at a time, which keeps a stray date from making one huge array.
+_STRIDE = 1_000
+
 
 def days_from(first_day: date, last_day: date) -> list[date]:
     """Every day of a range, both ends included."""
@@ -13,18 +17,22 @@ def days_from(first_day: date, last_day: date) -> list[date]:
     return [first_day + timedelta(days=step) for step in range((last_day - first_day).days + 1)]
 
 
-def days_spanned(
-    rows: DataFrame,
-    day: Column,
-    name: str,
-    first_day: date | None = None,
-    last_day: date | None = None,
+def without_gaps(
+    counts: DataFrame, key: str, step: int = 1, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """One row, in column ``name``, for each day from the least to the greatest ``day`` of the rows.
+    """Add rows of zeros between those of each group, so that a day or a number rises in steps.
 
-    ``first_day`` and ``last_day`` fix an end instead.
+    The window sees one row per step of the calendar at most, whatever the events behind them.
     """
-    ends = rows.agg(F.min(day).alias("least"), F.max(day).alias("greatest"))
-    first = F.lit(first_day) if first_day else F.col("least")
-    last = F.lit(last_day) if last_day else F.col("greatest")
-    return ends.where(first <= last).select(F.explode(F.sequence(first, last)).alias(name))
+    at, following = F.col(key), F.lead(key).over(Window.partitionBy(*groups).orderBy(key))
+    last = F.coalesce((following - at).cast("int"), F.lit(1)) - 1
+    stride = _STRIDE * step
+    in_stride = F.sequence("stride", F.least(F.col("stride") + stride - 1, "last"), F.lit(step))
+    filled = (
+        counts.withColumn("last", last)
+        .withColumn("stride", F.explode(F.sequence(F.lit(0), "last", F.lit(stride))))
+        .withColumn("ahead", F.explode(in_stride))
+    )
+    figures = [name for name in counts.columns if name not in (key, *groups)]
+    zeroed = {name: F.when(F.col("ahead") == 0, F.col(name)).otherwise(0) for name in figures}
+    return filled.withColumns({key: at + F.col("ahead"), **zeroed}).select(*counts.columns)

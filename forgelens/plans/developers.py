@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.events import is_commit_push
 from forgelens.functions.times import event_day, week_start
-from forgelens.operators.calendars import days_spanned
+from forgelens.operators.calendars import without_gaps
 from forgelens.operators.joins import lookup_join, shared_by_joins
 from forgelens.operators.ranking import top_per_group
 from forgelens.plans.metrics import (
@@ -170,8 +170,11 @@ def rolling_active_devs(events: DataFrame, window_days: Sequence[int] = (1, 7, 2
         .groupBy(window_end.alias("events_date"), "window_days")
         .agg(active.alias("active_devs"), (active - committing).alias("zero_commit_devs"))
     )
-    windows = days_spanned(events, event_day(), "events_date").withColumn("window_days", lengths)
-    return windows.join(counted, ["events_date", "window_days"], "left").fillna(0)
+    # The last day with events is counted in windows that end up to their length after it.
+    last_end = F.max("events_date").over(Window.partitionBy("window_days"))
+    windows = counted.withColumn("last_day", F.date_add(last_end, 1 - F.col("window_days")))
+    windows = windows.where(F.col("events_date") <= F.col("last_day")).drop("last_day")
+    return without_gaps(windows, "events_date", groups=["window_days"])
 
 
 def weekly_retention_cohorts(events: DataFrame) -> DataFrame:
@@ -221,5 +224,6 @@ def weekly_developer_flow(events: DataFrame) -> DataFrame:
         F.count_if(this_week & (F.col("gap") > 7)).alias("returned_devs"),
         (F.count_if(~this_week) - retained).alias("lost_devs"),
     )
-    mondays = days_spanned(events, week_start(), "week_start").where(F.weekday("week_start") == 0)
-    return mondays.join(flows, "week_start", "left").fillna(0)
+    # The last row holds only those who would be lost in the week after the events end.
+    flows = flows.withColumn("following", F.lead("week_start").over(Window.orderBy("week_start")))
+    return without_gaps(flows.dropna().drop("following"), "week_start", step=7)

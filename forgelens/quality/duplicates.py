@@ -22,12 +22,13 @@ def duplicate_load_audit(events: DataFrame) -> DataFrame:
 
     A ``min_copies`` of 2 or more is the mark of a day that was loaded again whole.
     """
-    values = F.struct(*(name for name in FLAT_COLUMNS if name != "id"))
-    ids = (
-        events.groupBy("id", "load_date")
-        .agg(F.count("*").alias("copies"), (F.min(values) != F.max(values)).alias("conflicting"))
-        .withColumn("first_load", F.min("load_date").over(Window.partitionBy("id")))
-    )
+    key = ["id", "load_date"]
+    copies = events.groupBy(*key).agg(F.count("*").alias("copies"))
+    repeated = materialize(copies.where(F.col("copies") > 1).select(*key))
+    versions = join_events(events, repeated, key, "left_semi").select(*FLAT_COLUMNS, "load_date")
+    conflicts = versions.distinct().groupBy(*key).agg((F.count("*") > 1).alias("conflicting"))
+    first_load = F.min("load_date").over(Window.partitionBy("id"))
+    ids = copies.join(conflicts, key, "left").withColumn("first_load", first_load)
     return ids.groupBy("load_date").agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_ids"),

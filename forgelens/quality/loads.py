@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.events import has_actor, has_repo
 from forgelens.functions.times import HOUR_SECONDS, event_day, slot_start, time_slot
-from forgelens.operators.calendars import days_spanned
+from forgelens.operators.calendars import without_gaps
 from forgelens.schema import UNKNOWN_ID
 
 _WEEK_HOURS = 7 * 24
@@ -25,13 +25,11 @@ def load_coverage(
         events = events.where(load_date >= first_day)
     if last_day:
         events = events.where(load_date <= last_day)
-    loads = events.groupBy(load_date).agg(F.count("*").alias("row_count"))
-    return (
-        days_spanned(events, load_date, "load_date", first_day, last_day)
-        .join(loads, "load_date", "left")
-        .fillna(0, ["row_count"])
-        .withColumn("ready", F.col("row_count") > 0)
-    )
+    ends = F.lit([day for day in (first_day, last_day) if day]).cast("array<date>")
+    rows = events.select(load_date, F.lit(1).alias("rows"))
+    rows = rows.union(events.sparkSession.range(0, 1, 1, 1).select(F.explode(ends), F.lit(0)))
+    loads = rows.groupBy(load_date).agg(F.sum("rows").alias("row_count"))
+    return without_gaps(loads, "load_date").withColumn("ready", F.col("row_count") > 0)
 
 
 def late_event_report(events: DataFrame) -> DataFrame:
@@ -89,21 +87,12 @@ def hourly_volume_anomalies(events: DataFrame, low: float = 0.5, high: float = 1
     """
     hour = time_slot("created_at", HOUR_SECONDS)
     counts = events.groupBy(hour.alias("hour")).agg(F.count("*").alias("event_count"))
-    calendar = (
-        events.agg(
-            time_slot(F.min("created_at"), HOUR_SECONDS).alias("first"),
-            time_slot(F.max("created_at"), HOUR_SECONDS).alias("last"),
-        )
-        .withColumn("week", F.explode(F.sequence("first", "last", F.lit(_WEEK_HOURS))))
-        .withColumn("week_end", F.least(F.col("week") + _WEEK_HOURS - 1, "last"))
-        .select(F.posexplode(F.sequence("week", "week_end")).alias("hour_of_week", "hour"))
-    )
+    same_hour = Window.partitionBy(F.pmod("hour", F.lit(_WEEK_HOURS)))
     count, usual = F.col("event_count"), F.col("usual_count")
     direction = F.when(count < low * usual, "low").when(count > high * usual, "high")
     return (
-        calendar.join(counts, "hour", "left")
-        .fillna(0, ["event_count"])
-        .withColumn("usual_count", F.median(count).over(Window.partitionBy("hour_of_week")))
+        without_gaps(counts, "hour")
+        .withColumn("usual_count", F.median(count).over(same_hour))
         .withColumn("direction", direction)
         .where((usual > 0) & F.isnotnull("direction"))
         .select(slot_start("hour", HOUR_SECONDS).alias("hour_start"), count, usual, "direction")
