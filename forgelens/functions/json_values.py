@@ -6,26 +6,56 @@ between two seals that hold its checksum. They come out first and third only if
 one value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from forgelens.schema import LONG, TEXT, record
+from forgelens.schema import JSON_VALUE, TEXT, record
 
 _SEAL = "forgelens_seal"
 
-# Spark's defaults accept more than JSON allows.
+# Spark skips what is not declared at any depth, but handles a JSON value by recursion. Well beyond
+# these depths, building one, or copying or printing it, overflows the stack and ends the executor.
+MAX_VALUE_DEPTH, _COPIED_DEPTH = 1_500, 500
+_NO_LIMIT = 2**31 - 1
+
+# Spark's defaults accept more than JSON allows, and refuse large values that it does allow.
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNumLen": str(_NO_LIMIT),
+    "maxStringLen": str(_NO_LIMIT),
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# No option lifts the limit of 50,000 UTF-16 units on a key, so longer keys are cut before parsing.
+# The pattern takes every string in turn, and captures all but the excess of a key.
+MAX_KEY_LENGTH = 25_000
+_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
+_STRING = rf'("{_CHARACTER}{{0,{MAX_KEY_LENGTH}}}+)(?:{_CHARACTER}*+("\s*+:)|({_CHARACTER}*+"?))'
+
 
 def parse_declared(text: Column, schema: StructType) -> Column:
-    """Parse only the declared fields of text, for ``declared_object`` and ``fits_declaration``."""
-    envelope = record(values=ArrayType(record(*schema, **{_SEAL: LONG})), misfit=TEXT)
-    return F.from_json(_sealed(text), envelope, _STRICT)
+    """Parse only the declared fields of text, for ``declared_object`` and ``fits_declaration``.
+
+    Deep text is parsed at a second try, once its JSON values, read as strings, have proved shallow.
+    """
+
+    def parse(fields: StructType, depth: int = _NO_LIMIT) -> Column:
+        return _parse(text, record(*fields, **{_SEAL: TEXT}), depth)
+
+    def or_second_try(first_try: Column) -> Column:
+        # If the values cannot even be read as strings, the misfit adds all the text's brackets.
+        values = parse(as_strings).cast("string")
+        are_shallow = F.regexp_count(values, F.lit(r"[\[{]")) < _COPIED_DEPTH
+        fits = first_try["misfit"].isNull()
+        return F.when(fits, first_try).when(are_shallow, parse(schema)).otherwise(first_try)
+
+    if as_strings := _json_values_as_strings(schema):
+        return F.transform(F.array(parse(schema, _COPIED_DEPTH)), or_second_try)[0]
+    return parse(schema)
 
 
 def declared_object(parsed: Column) -> Column:
@@ -39,29 +69,32 @@ def fits_declaration(text: Column, parsed: Column) -> Column:
     return parsed["misfit"].isNull() & declared_object(parsed).isNotNull() & _intact(text, *seals)
 
 
-def parse_document(text: Column) -> Column:
-    """Parse text of any layout, for ``is_one_object`` and ``json_field``."""
-    return F.try_parse_json(_sealed(text))
-
+def parse_entries(text: Column, parents: Sequence[str] = ()) -> Column:
+    """Parse an object of any layout as a map of JSON values, or else the ``parents`` inside it.
 
-def is_one_object(text: Column, document: Column) -> Column:
-    """Whether the text is one JSON object and nothing more."""
-    seals = [F.try_variant_get(document, f"$.values[{at}].{_SEAL}", "bigint") for at in (0, 2)]
-    return _intact(text, *seals) & json_field(document, as_type="struct<>").isNotNull()
+    ``declared_object`` gives the result. Text deeper than ``MAX_VALUE_DEPTH`` is not read.
+    """
+    entries = MapType(TEXT, JSON_VALUE)
+    value = record(**dict.fromkeys(parents, entries)) if parents else entries
+    return _parse(text, value, MAX_VALUE_DEPTH + 2)
 
 
-def json_field(document: Column, path: str = "", as_type: str = "variant") -> Column:
-    """The value at a dotted path, or the whole document; null if absent or not convertible."""
-    return F.try_variant_get(document, f"$.values[1].{path}".rstrip("."), as_type)
+def is_one_object(text: Column, entries: Column) -> Column:
+    """Whether text that ``parse_entries`` has read as a whole is one object and nothing more."""
+    seals = [F.get(entries["values"], at)[_SEAL].try_cast("long").cast("string") for at in (0, 2)]
+    return entries["misfit"].isNull() & declared_object(entries).isNotNull() & _intact(text, *seals)
 
 
 def json_kind(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``; null if absent."""
-    scalar = F.schema_of_variant(value)
+    is_object = F.try_variant_get(value, "$", "struct<>").isNotNull()
+    is_array = F.try_variant_get(value, "$", "array<struct<>>").isNotNull()
+    # Spelling out the schema of a nested value would take far more stack than building it did.
+    scalar = F.schema_of_variant(F.when(~is_object & ~is_array, value))
     return (
         F.when(value.isNull(), None)
-        .when(F.try_variant_get(value, "$", "struct<>").isNotNull(), "object")
-        .when(F.try_variant_get(value, "$", "array<struct<>>").isNotNull(), "array")
+        .when(is_object, "object")
+        .when(is_array, "array")
         .when(scalar == "STRING", "string")
         .when(scalar == "BOOLEAN", "boolean")
         .when(scalar == "VOID", "null")
@@ -69,12 +102,29 @@ def json_kind(value: Column) -> Column:
     )
 
 
+def _parse(text: Column, value: DataType, depth: int) -> Column:
+    options = {**_STRICT, "maxNestingDepth": str(depth)}
+    return F.from_json(_sealed(text), record(values=ArrayType(value), misfit=TEXT), options)
+
+
+def _json_values_as_strings(schema: StructType) -> StructType:
+    fields = {}
+    for field in schema:
+        if field.dataType == JSON_VALUE:
+            fields[field.name] = TEXT
+        elif isinstance(field.dataType, StructType):
+            fields[field.name] = _json_values_as_strings(field.dataType)
+    return record(**fields)
+
+
 def _sealed(text: Column) -> Column:
     checksum = F.crc32(text).cast("string")
     before = [F.lit(f'{{"values":[{{"{_SEAL}":'), checksum, F.lit("},")]
     after = [F.lit(f',{{"{_SEAL}":'), checksum, F.lit("}]}")]
-    return F.concat(*before, text, *after)
+    is_short = F.octet_length(text) <= 2 * MAX_KEY_LENGTH
+    readable = F.when(is_short, text).otherwise(F.regexp_replace(text, _STRING, "$1$2$3"))
+    return F.concat(*before, readable, *after)
 
 
 def _intact(text: Column, before: Column, after: Column) -> Column:
-    return before.eqNullSafe(F.crc32(text)) & before.eqNullSafe(after)
+    return before.eqNullSafe(F.crc32(text).cast("string")) & before.eqNullSafe(after)

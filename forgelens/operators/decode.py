@@ -14,9 +14,8 @@ from pyspark.sql.types import StructType
 from forgelens.functions.json_values import (
     declared_object,
     fits_declaration,
-    is_one_object,
+    json_kind,
     parse_declared,
-    parse_document,
 )
 from forgelens.operators.normalize import Reason, evaluate_once, flatten
 from forgelens.schema import ARCHIVED_EVENT, FLAT_COLUMNS, JSON_VALUE
@@ -45,15 +44,16 @@ def _text_reason() -> Column:
     """What is wrong with a line that its flat columns no longer show."""
     line, parsed = F.col("line"), F.col("parsed")
     not_text = [
-        ~F.schema_of_variant(value).isin("STRING", "VOID")
+        ~json_kind(value).isin("string", "null")
         for value in _text_fields(declared_object(parsed), ARCHIVED_EVENT)
     ]
     fits = fits_declaration(line, parsed)
     # If a line fits once its long integers are shortened, their size was all that was wrong.
     shortened = F.regexp_replace(line, _LONG_INTEGER, "1")
     fits_shortened = fits_declaration(shortened, parse_declared(shortened, ARCHIVED_EVENT))
+    is_object = fits_declaration(line, parse_declared(line, StructType()))
     return (
-        F.when(_unless(fits, ~is_one_object(line, parse_document(line))), Reason.MALFORMED)
+        F.when(_unless(fits, ~is_object), Reason.MALFORMED)
         .when(reduce(or_, not_text) | _unless(fits, ~fits_shortened), Reason.WRONG_TYPE)
         .when(~fits, Reason.OUT_OF_RANGE)
     )

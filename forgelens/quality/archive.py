@@ -1,13 +1,17 @@
 """Checks on archive lines, before any of them is imported."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+from datetime import date
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forgelens.functions.json_values import is_one_object, json_field, json_kind, parse_document
+from forgelens.functions.json_values import declared_object, is_one_object, json_kind, parse_entries
 from forgelens.functions.times import HOUR_SECONDS, slot_start
 from forgelens.operators.decode import check_lines
 from forgelens.operators.normalize import bad_events, evaluate_once
-from forgelens.sources.archive import archive_day, archive_hour
+from forgelens.sources.archive import HourlyFile, archive_day, archive_hour
 
 _NESTED_OBJECTS = ("actor", "repo", "payload")
 
@@ -58,15 +62,21 @@ def missing_archive_hours(lines: DataFrame) -> DataFrame:
     )
     before = F.when(F.col("is_first"), F.struct(midnight.alias("start"), hour.alias("end")))
     after = F.struct((hour + 1).alias("start"), F.col("next_hour").alias("end"))
-    return (
-        neighbours.select(F.inline(F.array(before, after)))
-        .where(F.col("start") < F.col("end"))
-        .select(
-            slot_start("start", HOUR_SECONDS).alias("first_hour"),
-            slot_start(F.col("end") - 1, HOUR_SECONDS).alias("last_hour"),
-            (F.col("end") - F.col("start")).alias("hours_missing"),
-        )
-    )
+    return _as_gaps(neighbours.select(F.inline(F.array(before, after))))
+
+
+def hours_without_files(
+    spark: SparkSession, files: Iterable[HourlyFile], first_day: date, last_day: date
+) -> DataFrame:
+    """The same for a given range of days, told from a listing. A file of zero bytes is missing."""
+
+    def hour_number(day: date, hour: int) -> int:
+        return (day - date(1970, 1, 1)).days * 24 + hour
+
+    present = sorted(hour_number(file.day, file.hour) for file in files if file.size)
+    fenced = [hour_number(first_day, -1), *present, hour_number(last_day, 24)]
+    stretches = [(before + 1, after) for before, after in pairwise(fenced)]
+    return _as_gaps(spark.createDataFrame(stretches, "start long, end long"))
 
 
 def raw_key_census(lines: DataFrame) -> DataFrame:
@@ -74,19 +84,21 @@ def raw_key_census(lines: DataFrame) -> DataFrame:
 
     The archive has no schema, so this is how a new, lost or retyped key gets noticed. It covers
     the top level and the inside of ``actor``, ``repo`` and ``payload``, in every line that is a
-    JSON object, valid or not.
+    JSON object, valid or not. Spark sets two limits, which ``functions.json_values`` names: on a
+    line's depth, and on the length to which a key is shown.
     """
-    document = F.col("document")
-    parsed = lines.withColumns({"document": parse_document(F.col("line")), "day": archive_day()})
-    objects = evaluate_once(parsed, ["document"]).where(is_one_object(F.col("line"), document))
-    has_type = F.schema_of_variant(json_field(document, "type")) == "STRING"
-    event_type = F.when(has_type, json_field(document, "type", "string")).otherwise("")
+    line = F.col("line")
+    parsed = lines.withColumns(
+        {"top": parse_entries(line), "inner": parse_entries(line, _NESTED_OBJECTS)}
+    )
+    objects = evaluate_once(parsed, ["top", "inner"]).where(is_one_object(line, F.col("top")))
+    top, inner = declared_object(F.col("top")), declared_object(F.col("inner"))
+    has_type = json_kind(top["type"]) == "string"
+    event_type = F.when(has_type, top["type"].cast("string")).otherwise("")
+    levels = {"": top, **{f"{name}.": inner[name] for name in _NESTED_OBJECTS}}
     parents = [
-        F.struct(
-            F.lit(f"{name}." if name else "").alias("prefix"),
-            json_field(document, name, "map<string,variant>").alias("entries"),
-        )
-        for name in ("", *_NESTED_OBJECTS)
+        F.struct(F.lit(prefix).alias("prefix"), entries.alias("entries"))
+        for prefix, entries in levels.items()
     ]
     keys = (
         objects.withColumns({"event_type": event_type, "parents": F.array(*parents)})
@@ -103,7 +115,15 @@ def raw_key_census(lines: DataFrame) -> DataFrame:
         .groupBy("event_type", "key_path", "json_type")
         .agg(
             F.count("*").alias("line_count"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
+            F.min(archive_day()).alias("first_day"),
+            F.max(archive_day()).alias("last_day"),
         )
     )
+
+
+def _as_gaps(stretches: DataFrame) -> DataFrame:
+    return stretches.where(F.col("start") < F.col("end")).select(
+        slot_start("start", HOUR_SECONDS).alias("first_hour"),
+        slot_start(F.col("end") - 1, HOUR_SECONDS).alias("last_hour"),
+        (F.col("end") - F.col("start")).alias("hours_missing"),
+    )

@@ -3,6 +3,9 @@
 Files are read as lines of text and parsed by ``operators.decode``. Spark's JSON reader is too
 lenient for an import that must refuse bad input: it skips empty lines, and turns a number into a
 string where a string is declared.
+
+A byte-order mark at the start of a file tells its encoding and belongs to no line. One that is part
+of a line, in a file or in a table of lines, makes the line malformed.
 """
 
 import re
@@ -15,9 +18,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from forgelens.operators.joins import lookup_join
-from forgelens.schema import TEXT, record
+from forgelens.schema import BINARY, LONG, TEXT, record
 from forgelens.sources.files import Folder
 from forgelens.sources.tables import landing_files
 
@@ -25,6 +29,7 @@ _ANY_DAY = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 _ANY_HOUR = "{[0-9],1[0-9],2[0-3]}"
 _SMALL_FILE_BYTES = 2**20
 _TEXT_LINE = record(line=TEXT)
+_BINARY_FILE = record(path=TEXT, modificationTime=TimestampType(), length=LONG, content=BINARY)
 _READ_FAILURE = re.compile(rf"\[FAILED_READ_FILE.*?/({_ANY_DAY}-\d+\.json\.gz)")
 
 
@@ -35,13 +40,28 @@ class HourlyFile(NamedTuple):
     path: str
     size: int
 
+    @property
+    def name(self) -> str:
+        """The name without the folder."""
+        return self.path.rpartition("/")[2]
+
+    @property
+    def hour(self) -> int:
+        """The hour in the name."""
+        return int(self.name[11:].partition(".")[0])
+
 
 class UnreadableFile(OSError):
     """An hourly file could not be read to its end, as happens when a download breaks off."""
 
     def __init__(self, file_name: str):
         super().__init__(f"unreadable file {file_name}")
-        self.day = _day_of(file_name)
+        self.file_name, self.day = file_name, day_of(file_name)
+
+
+def day_of(file_name: str) -> date:
+    """The archive day of an hourly file."""
+    return date.fromisoformat(file_name[:10])
 
 
 def archive_day(file_name: str = "file_name") -> Column:
@@ -58,14 +78,14 @@ def list_files(spark: SparkSession, folder: str, days: Iterable[date]) -> list[H
     """Whichever hourly files the days have, found in a single listing of the folder."""
     archive, any_of_them = Folder(spark, folder), "{" + ",".join(map(str, days)) + "}"
     sizes = archive.sizes(_files_of(any_of_them))
-    return [HourlyFile(_day_of(name), f"{archive.path}/{name}", sizes[name]) for name in sizes]
+    return [HourlyFile(day_of(name), f"{archive.path}/{name}", sizes[name]) for name in sizes]
 
 
 def archive_span(spark: SparkSession, folder: str) -> tuple[date, date] | None:
     """The first and the last day that the archive has a file for, unless it is empty."""
     archive, pattern = Folder(spark, folder), _files_of(_ANY_DAY)
     first, last = archive.first_name(pattern), archive.last_name(pattern)
-    return (_day_of(first), _day_of(last)) if first else None
+    return (day_of(first), day_of(last)) if first else None
 
 
 def read_files(spark: SparkSession, files: Collection[HourlyFile]) -> DataFrame:
@@ -73,7 +93,11 @@ def read_files(spark: SparkSession, files: Collection[HourlyFile]) -> DataFrame:
 
     They are spread (see ``spread_lines``) only if one file is far more than a core's fair share;
     a long backfill has files enough for every core.
+
+    A file of zero bytes is no gzip file, though Spark would read it as an hour without events.
     """
+    if empty := [file.name for file in files if not file.size]:
+        raise UnreadableFile(min(empty))
     lines = _named_lines(spark.read.schema(_TEXT_LINE).text([file.path for file in files]))
     fair_share = sum(file.size for file in files) / spark.sparkContext.defaultParallelism
     if any(file.size > max(2 * fair_share, _SMALL_FILE_BYTES) for file in files):
@@ -95,6 +119,15 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _named_lines(reader.text(str(folder), pathGlobFilter=_files_of(_ANY_DAY)))
 
 
+def stream_file_names(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The ``file_name`` of each hourly file as it lands, for a job that opens the files itself."""
+    reader = landing_files(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
+    files = reader.load(str(folder), pathGlobFilter=_files_of(_ANY_DAY))
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"))
+
+
 def spread_lines(lines: DataFrame) -> DataFrame:
     """Give lines that come straight from their files a ``position``, and shuffle them evenly.
 
@@ -106,11 +139,12 @@ def spread_lines(lines: DataFrame) -> DataFrame:
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Replace ``position`` by ``line_no``, which starts at 1 in every file."""
-    starts = lines.groupBy("file_name").agg(F.min("position").alias("start"))
+    lines = lines.withColumn("file", F.col("position.file"))
+    starts = lines.groupBy("file").agg(F.min("position.number").alias("start"))
     return (
-        lookup_join(lines, starts, ["file_name"], "left")
-        .withColumn("line_no", F.col("position") - F.col("start") + 1)
-        .drop("position", "start")
+        lookup_join(lines, starts, ["file"], "left")
+        .withColumn("line_no", F.col("position.number") - F.col("start") + 1)
+        .drop("position", "file", "start")
     )
 
 
@@ -125,18 +159,17 @@ def naming_unreadable_file() -> Iterator[None]:
         raise
 
 
-def _day_of(file_name: str) -> date:
-    return date.fromisoformat(file_name[:10])
-
-
 def _files_of(day: date | str) -> str:
     return f"{day}-{_ANY_HOUR}.json.gz"
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_name").alias("file_name"), "line")
+    """``file`` tells apart the files that have one name in several folders."""
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    return text.select(F.col("_metadata.file_name").alias("file_name"), "line", file)
 
 
 def _with_position(lines: DataFrame) -> DataFrame:
     """One task reads a file from start to end, so its lines get consecutive numbers."""
-    return lines.withColumn("position", F.monotonically_increasing_id())
+    position = F.struct("file", F.monotonically_increasing_id().alias("number"))
+    return lines.withColumn("position", position).drop("file")

@@ -13,15 +13,20 @@ class Folder:
         self.hadoop_path = self.file_system.makeQualified(given)
         self.path: str = self.hadoop_path.toString()
 
-    def create(self) -> None:
-        """Make the folder and its parents unless they exist."""
-        self.file_system.mkdirs(self.hadoop_path)
+    def create(self, subfolder: str = ".") -> None:
+        """Make the folder, or one inside it, and its parents unless they exist."""
+        self.file_system.mkdirs(self._child(subfolder))
 
     def sizes(self, pattern: str) -> dict[str, int]:
         """The name and the size in bytes of each file that matches a glob pattern."""
         matches = self.file_system.globStatus(self._child(pattern)) or []
         return {file.getPath().getName(): file.getLen() for file in matches}
 
+    def modification_times(self, pattern: str) -> dict[str, float]:
+        """The name and the Unix time of the last change of each file that matches a pattern."""
+        matches = self.file_system.globStatus(self._child(pattern)) or []
+        return {file.getPath().getName(): file.getModificationTime() / 1_000 for file in matches}
+
     def first_name(self, pattern: str) -> str | None:
         """The least name that matches a glob pattern, if any does."""
         return self._match(pattern, 0)
@@ -48,6 +53,14 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def touch(self, name: str) -> None:
+        """Write an empty file, whose name or time is all that matters."""
+        self.file_system.create(self._child(name), True).close()
+
+    def remove_file(self, name: str) -> None:
+        """Take back a file that the caller has just written."""
+        self.file_system.delete(self._child(name), False)
+
     def rename(self, name: str, new_name: str) -> None:
         """Rename a file within the folder."""
         if not self.file_system.rename(self._child(name), self._child(new_name)):

@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from forgelens.functions.json_values import MAX_VALUE_DEPTH
 from forgelens.operators.decode import check_lines
 from forgelens.operators.normalize import check_events
 from forgelens.quality.archive import raw_key_census
@@ -25,6 +26,10 @@ def with_commits(count: int) -> str:
     return line(f'"payload":{{"commits":{json.dumps([0] * count)}}}')
 
 
+def nested_lists(depth: int) -> str:
+    return "[" * depth + "]" * depth
+
+
 def decode(spark, lines: list[str]) -> list:
     """For each line its reason, or else its flat row."""
     numbered = [("2024-03-10-2.json.gz", number, text) for number, text in enumerate(lines)]
@@ -264,3 +269,32 @@ def test_the_key_census_tells_json_types_and_odd_keys_apart(spark):
             ("", "payload.A b", "boolean", *once),
         ]
     )
+
+
+def test_large_values_and_any_ignored_key_leave_a_line_valid_and_in_the_census(spark):
+    deep, long_key = nested_lists(MAX_VALUE_DEPTH - 1), 'k\\"' * 30_000
+    lines = [
+        line(f'"deep":{deep}'),
+        line(f'"number":{"9" * 1_200}'),
+        line(f'"text":"{long_key}","{long_key}" :1'),
+        line(f'"payload":{{"commits":["{"c" * 21_000_000}"]}}'),
+        line('"forgelens_seal":"x"'),
+    ]
+    broken = [line(f'"{long_key}\\q":1'), line(f'"{long_key}":1,"actor":5'), f'{{"{long_key}']
+    decoded = decode(spark, lines + broken)
+    assert [row[:2] for row in decoded[:5]] == [("1", UTC_TIME)] * 5
+    assert decoded[5:] == ["malformed", "wrong_type", "malformed"]
+
+    numbered = [("2024-03-10-2.json.gz", number, text) for number, text in enumerate(lines)]
+    census = raw_key_census(frame(spark, numbered, ARCHIVE_LINE)).collect()
+    found = {row.key_path[:15]: (row.json_type, row.line_count) for row in census}
+    assert found["id"] == ("string", 5)
+    assert found["deep"] == found["payload.commits"] == ("array", 1)
+    assert found["number"] == found[('k"' * 8)[:15]] == ("number", 1)
+
+
+def test_no_depth_makes_an_ignored_value_bad_or_overflows_the_stack(spark):
+    values = [nested_lists(depth) for depth in (495, 2_000, 100_000)]
+    values.append('{"a":' * 495 + "1" + "}" * 495)
+    decoded = decode(spark, [line(f'"{key}":{value}') for key in ("x", "type") for value in values])
+    assert decoded == [("1", UTC_TIME, "", 0, 0, "", 0, 0)] * 4 + ["wrong_type"] * 4
