@@ -1,7 +1,8 @@
 """Imports that take an archive day as one batch: a single bad event refuses the whole day.
 
-All the days of a call are parsed together and once. Their flat rows, a small fraction of the text,
-are saved, judged per day, and written in one job.
+Days are taken in groups. A group's days are parsed together; their flat rows, a small fraction of
+the text, are saved, judged per day, and written in one job. So a stop or an unreadable file costs
+the work on one group at most. Every day's outcome is recorded (see ``ingest.runs``).
 """
 
 import logging
@@ -10,16 +11,20 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from enum import StrEnum
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgelens.ingest.hours import noting_files
+from forgelens.ingest.runs import ImportRuns, RunState
 from forgelens.operators.calendars import days_from
 from forgelens.operators.decode import check_lines
 from forgelens.operators.normalize import check_events
 from forgelens.schema import STORED_EVENT
 from forgelens.scratch import Scratch
 from forgelens.sources.archive import (
+    HourlyFile,
     UnreadableFile,
     archive_day,
     list_files,
@@ -77,7 +82,7 @@ def import_day(warehouse: Warehouse, archive: str, day: date) -> DayReport:
     stored twice; ``import_range`` and ``reload_days`` are the ways that never do that.
     """
     table = EventTable(warehouse).for_writing()
-    (report,) = _announce(_load_files(warehouse, archive, [day], table.append_days))
+    (report,) = _announce(_load_files(table, archive, [day]))
     if report.status is not Status.LOADED:
         raise DayRefused(report)
     return report
@@ -94,7 +99,7 @@ def import_range(
     table = EventTable(warehouse).for_writing()
     days, loaded = set(days_from(first_day, last_day or first_day)), table.loaded_days()
     skipped = [DayReport(day, Status.SKIPPED) for day in days & loaded]
-    return _announce(skipped + _load_files(warehouse, archive, days - loaded, table.append_days))
+    return _announce(skipped + _load_files(table, archive, days - loaded))
 
 
 def reload_days(warehouse: Warehouse, archive: str, days: Iterable[date]) -> list[DayReport]:
@@ -103,7 +108,7 @@ def reload_days(warehouse: Warehouse, archive: str, days: Iterable[date]) -> lis
     A day that fails or has no files keeps its rows, and no other day's files are touched.
     """
     table = EventTable(warehouse).for_writing()
-    return _announce(_load_files(warehouse, archive, set(days), table.replace_days))
+    return _announce(_load_files(table, archive, set(days), replace=True))
 
 
 def append_batches(warehouse: Warehouse, fetched: DataFrame) -> list[DayReport]:
@@ -113,19 +118,55 @@ def append_batches(warehouse: Warehouse, fetched: DataFrame) -> list[DayReport]:
     """
     table = EventTable(warehouse).for_writing()
     checked = check_events(fetched).withColumnRenamed("archive_date", "load_date")
-    return _announce(_store_good_days(checked, [], table.append_days))
+    days = [day for (day,) in fetched.select("archive_date").distinct().collect()]
+    load = partial(_store_good_days, checked, days, table.append_days)
+    return _announce(_recorded(table, days, load))
 
 
 def _load_files(
-    warehouse: Warehouse, archive: str, days: Collection[date], store: _Store
+    table: EventTable, archive: str, days: Collection[date], replace: bool = False
 ) -> list[DayReport]:
-    files = list_files(warehouse.spark, archive, days)
+    days, files, reports = sorted(days), list_files(table.spark, archive, days), []
+    size = _group_days(table.spark)
+    for start in range(0, len(days), size):
+        group = days[start : start + size]
+        own_files = [file for file in files if file.day in group]
+        reports += _recorded(table, group, partial(_load_group, table, group, own_files, replace))
+    return reports
+
+
+def _group_days(spark: SparkSession) -> int:
+    """Sixteen days, or enough to give every core two hourly files."""
+    return max(16, spark.sparkContext.defaultParallelism // 12)
+
+
+def _recorded(
+    table: EventTable, days: Collection[date], load: Callable[[], list[DayReport]]
+) -> list[DayReport]:
+    record = ImportRuns(table)
+    runs = record.begin(days)
+    reports = load()
+    for report in reports:
+        record.end(runs[report.day], RunState.SUCCESS if report.went_well else RunState.FAILED)
+    return reports
+
+
+def _load_group(
+    table: EventTable, days: Collection[date], files: list[HourlyFile], replace: bool
+) -> list[DayReport]:
+    def store(events: DataFrame, good_days: Collection[date]) -> None:
+        stored = [file for file in files if file.day in good_days]
+        if replace:
+            table.replace_days(events, good_days, noting_files(table, stored, good_days))
+        else:
+            table.append_days(events, good_days, noting_files(table, stored))
+
     to_read = {file.day for file in files}
     reports = [DayReport(day, Status.NO_FILES) for day in set(days) - to_read]
     while to_read:
-        lines = read_files(warehouse.spark, [file for file in files if file.day in to_read])
-        checked = check_lines(lines).withColumn("load_date", archive_day())
         try:
+            lines = read_files(table.spark, [file for file in files if file.day in to_read])
+            checked = check_lines(lines).withColumn("load_date", archive_day())
             with naming_unreadable_file():
                 return reports + _store_good_days(checked, to_read, store)
         except UnreadableFile as error:

@@ -1,17 +1,23 @@
 """Keep the event table current as hourly files land, importing each file exactly once."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.ingest.hours import not_imported, noting_files
 from forgelens.ingest.quarantine import Quarantine
+from forgelens.scratch import Scratch
 from forgelens.sources.archive import (
+    HourlyFile,
+    UnreadableFile,
     archive_day,
+    day_of,
+    list_files,
     naming_unreadable_file,
-    spread_lines,
-    stream_lines,
+    read_files,
+    stream_file_names,
 )
 from forgelens.streaming.runner import Batch, for_each_batch
 from forgelens.warehouse.catalog import Warehouse
@@ -19,21 +25,26 @@ from forgelens.warehouse.events import EventTable
 
 log = logging.getLogger(__name__)
 
+_UNREADABLE = "unreadable_files"
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, order=True)
 class FileReport:
     """An hourly file's number of lines and of bad lines. One bad line refuses the whole file."""
 
     file_name: str
-    lines: int
-    bad_lines: int
+    lines: int = 0
+    bad_lines: int = 0
+    unreadable: bool = False
 
     @property
     def refused(self) -> bool:
         """Whether nothing of the file was stored."""
-        return self.bad_lines > 0
+        return self.unreadable or self.bad_lines > 0
 
     def __str__(self) -> str:
+        if self.unreadable:
+            return f"{self.file_name} cannot be unpacked; the next run tries it again"
         if self.refused:
             return f"{self.file_name} refused: {self.bad_lines} of {self.lines} lines are bad"
         return f"{self.file_name} loaded: {self.lines} events stored"
@@ -44,35 +55,65 @@ def import_new_files(
 ) -> list[FileReport]:
     """Import the files that no earlier run has seen, report on each, and end.
 
-    A batch is merged with what its days hold already, in one change that also notes the batch's
-    number. So a replayed batch stores nothing twice, and a day stays a few sorted files instead
-    of one per run. The bad lines of refused files are kept in the quarantine; once such a file
-    is mended, ``reload_days`` brings it in.
-
-    A file that cannot even be unpacked ends the run with ``UnreadableFile``. Its batch is taken up
-    again by the first run after the file is replaced.
+    A batch is one append, which rewrites nothing and also notes the batch's files. Files that any
+    import has noted are passed over, so neither a replay nor a reload makes one count twice. The
+    bad lines of refused files are kept in the quarantine; once such a file is mended,
+    ``reload_days`` brings it in. A file that cannot even be unpacked holds up no other, and is
+    tried again by every run.
     """
-    table = EventTable(warehouse).for_writing()
+    spark, table = warehouse.spark, EventTable(warehouse).for_writing()
     quarantine = Quarantine(warehouse).for_writing()
-    reports: list[FileReport] = []
-
-    def store(batch: Batch) -> None:
-        checked = quarantine.screen(spread_lines(batch.rows), batch.scratch)
-        files = _judge_files(checked)
-        refused = [file.file_name for file in files if file.refused]
-        accepted = checked.where(~F.col("file_name").isin(refused))
-        incoming = table.conform(accepted.withColumn("load_date", archive_day()))
-        if scope := table.partitions_of(incoming):
-            table.replace(table.read(scope).unionByName(incoming), scope, batch.receipt)
-        reports.extend(files)
-        for file in files:
-            log.log(logging.WARNING if file.refused else logging.INFO, "%s", file)
-
-    with naming_unreadable_file():
-        for_each_batch(stream_lines(warehouse.spark, archive, files_per_batch), table, store)
+    reports: set[FileReport] = set()
+
+    def take(names: Collection[str]) -> None:
+        # A stream shows no file of zero bytes, so those are picked up beside their day's others.
+        listed = list_files(spark, archive, set(map(day_of, names))) if names else []
+        files = [file for file in listed if file.name in names or not file.size]
+        reports.update(_import_files(table, quarantine, not_imported(table, files)))
+
+    def take_batch(batch: Batch) -> None:
+        take({name for (name,) in batch.rows.collect()})
+
+    take(table.progress().get(_UNREADABLE, []))
+    for_each_batch(stream_file_names(spark, archive, files_per_batch), table, take_batch)
+    return sorted(reports)
+
+
+def _import_files(
+    table: EventTable, quarantine: Quarantine, files: list[HourlyFile]
+) -> list[FileReport]:
+    reports = []
+    while files:
+        try:
+            with naming_unreadable_file():
+                reports += _store_good_files(table, quarantine, files)
+            break
+        except UnreadableFile as error:
+            files = [file for file in files if file.name != error.file_name]
+            reports.append(FileReport(error.file_name, unreadable=True))
+            waiting = table.progress().get(_UNREADABLE, [])
+            if error.file_name not in waiting:
+                table.note({_UNREADABLE: [*waiting, error.file_name]})
+    for report in reports:
+        log.log(logging.WARNING if report.refused else logging.INFO, "%s", report)
     return reports
 
 
-def _judge_files(checked: DataFrame) -> list[FileReport]:
-    counts = checked.groupBy("file_name").agg(F.count("*"), F.count("reason"))
-    return [FileReport(*file) for file in sorted(counts.collect())]
+def _store_good_files(
+    table: EventTable, quarantine: Quarantine, files: list[HourlyFile]
+) -> list[FileReport]:
+    with Scratch(table.spark) as scratch:
+        checked = quarantine.screen(read_files(table.spark, files), scratch)
+        counts = checked.groupBy("file_name").agg(F.count("*"), F.count("reason")).collect()
+        reports = {file.name: FileReport(file.name) for file in files}
+        reports |= {row.file_name: FileReport(*row) for row in counts}
+
+        accepted = [file for file in files if not reports[file.name].refused]
+        events = checked.where(F.col("file_name").isin([file.name for file in accepted]))
+        waiting = [name for name in table.progress().get(_UNREADABLE, []) if name not in reports]
+        table.append_days(
+            events.withColumn("load_date", archive_day()),
+            {file.day for file in accepted},
+            {**noting_files(table, accepted), _UNREADABLE: waiting},
+        )
+    return list(reports.values())

@@ -5,6 +5,7 @@ It is a table like any other, and holds a line once however often a job is repea
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -36,10 +37,14 @@ QUARANTINE = Layout(
 
 
 class Quarantine(Table):
-    """The bad lines found so far."""
+    """The bad lines found so far by the imports, or by the live job that fills ``target``.
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, QUARANTINE)
+    A live job runs beside the others, so it has a table of its own, ``<target>_quarantine``.
+    """
+
+    def __init__(self, warehouse: Warehouse, target: Layout | None = None):
+        name = f"{target.name}_quarantine" if target else QUARANTINE.name
+        super().__init__(warehouse, replace(QUARANTINE, name=name))
 
     def take_bad_lines(self, lines: DataFrame) -> None:
         """Check numbered lines and store the bad ones."""

@@ -15,7 +15,7 @@ from forgelens.warehouse.partitions import Partitions
 from forgelens.warehouse.table import Table
 
 _HANDLED = "handled_batch"
-_ATTEMPTED = "attempted_batch"
+_ADDED = "added_batch"
 
 
 @dataclass(frozen=True)
@@ -34,14 +34,12 @@ class Batch:
     def add_to(self, table: Table, rows: DataFrame) -> Partitions:
         """Append rows to a table with a ``batch`` column, and return their partitions.
 
-        On a replay they take the place of whatever the earlier attempt got to store.
+        A replay adds nothing if the earlier attempt got to store them.
         """
         rows = table.conform(rows.withColumn("batch", F.lit(self.number).cast(LONG)))
         scope = table.partitions_of(rows)
-        if scope and table.progress().get(_ATTEMPTED) == self.number:
-            table.replace(table.read(scope).where(~self.added()).unionByName(rows), scope)
-        elif scope:
-            table.append(rows, progress={_ATTEMPTED: self.number})
+        if scope and table.progress().get(_ADDED) != self.number:
+            table.append(rows, undo=scope, progress={_ADDED: self.number})
         return scope
 
     def added(self) -> Column:

@@ -4,9 +4,11 @@ import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgelens.scratch import shared_folder
@@ -67,17 +69,26 @@ class Warehouse:
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL in which the database's tables and views go by their bare names.
 
-        ``parameters`` fill ``:name`` markers. Spark binds them as values, never as SQL text.
+        ``parameters`` fill ``:name`` markers. Spark binds them as values, never as SQL text. A
+        time without a zone is in UTC, like those of the tables.
         """
+        values = {name: _as_bound(value) for name, value in (parameters or {}).items()}
         catalog = self.spark.catalog
         previous = catalog.currentDatabase()
         catalog.setCurrentDatabase(self.database)
         try:
-            return self.spark.sql(statement, args=dict(parameters or {}))
+            return self.spark.sql(statement, args=values)
         finally:
             catalog.setCurrentDatabase(previous)
 
 
+def _as_bound(value: Any) -> Any:
+    if not isinstance(value, datetime):
+        return value
+    in_utc = value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
+    return F.expr(f"TIMESTAMP_NTZ '{in_utc.isoformat()}'")
+
+
 def _check_identifier(name: str) -> None:
     if not re.fullmatch(r"[a-z_][a-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a name of lower-case letters, digits and underscores.")

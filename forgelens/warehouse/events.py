@@ -4,10 +4,11 @@ Within a month, every archive day has a folder of its own. A day's files may hol
 days and months, so only that lets one load be replaced without touching another.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
 from functools import reduce
 from operator import and_
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,21 +67,17 @@ class EventTable(Table):
         """The archive days that have rows, told from the partitions without reading any."""
         return {date.fromisoformat(part["load_date"]) for part in self._declared_partitions()}
 
-    def append_days(self, events: DataFrame, days: Collection[date]) -> None:
-        """Add the events of some archive days, wholly or not at all.
+    def append_days(
+        self, events: DataFrame, days: Collection[date], progress: Mapping[str, Any] | None = None
+    ) -> None:
+        """Add the events of some archive days, wholly or not at all. Nothing is rewritten."""
+        self.append(events, Partitions.having("load_date", days), progress)
 
-        A half-committed append can be undone only for a day that had no rows. If one has, the
-        days are rewritten with their old and new rows instead.
-        """
-        scope = Partitions.having("load_date", days)
-        if self.loaded_days().isdisjoint(days):
-            self.append(events, undo=scope)
-        else:
-            self.replace(self.read(scope).unionByName(self.conform(events)), scope)
-
-    def replace_days(self, events: DataFrame, days: Collection[date]) -> None:
+    def replace_days(
+        self, events: DataFrame, days: Collection[date], progress: Mapping[str, Any] | None = None
+    ) -> None:
         """Make the events all that is stored for some archive days, in whichever months."""
-        self.replace(events, Partitions.having("load_date", days))
+        self.replace(events, Partitions.having("load_date", days), progress)
 
     def with_ids_of(self, events: DataFrame) -> DataFrame:
         """The stored rows whose id one of the events has.

@@ -3,70 +3,157 @@
 Spark commits a Parquet write one folder at a time, so a job that is killed just then leaves some
 partitions changed and others not. Before such a write, a job notes what the partitions must hold
 if it never finishes. The next writer finds the note and sees to that first.
+
+The note also keeps writers apart. A running write gives signs of life, and no other write or repair
+starts until it has ended or has been silent for ``LEASE_SECONDS``.
 """
 
 import json
-from collections.abc import Mapping
+import threading
+import time
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from forgelens.sources.files import Folder
 from forgelens.warehouse.partitions import Partitions
 
-_BEGUN = ".begun"
-_FINISHED = ".finished"
+LEASE_SECONDS = 120
+
+_BEGUN, _FINISHED, _STOPPED = ".begun", ".finished", ".stopped"
+_SIGN_OF_LIFE = "alive"
+
+
+class TableBusy(RuntimeError):
+    """Another job is writing to the table, or has changed it since this one read it."""
 
 
 @dataclass(frozen=True)
 class Repair:
-    """Set ``scope`` to the rows in the folder ``staged``, or empty it if there is no folder."""
+    """What ``scope`` must hold if a write is cut short.
+
+    That is the rows in the folder ``staged``, which completes the write. Without such a folder it
+    is the rows of the ``earlier_writes``, which takes the write back.
+    """
 
     scope: Partitions
     staged: str | None = None
+    earlier_writes: Sequence[str] = ()
 
 
 class Journal:
-    """Numbered JSON files, of which only the newest is ever read."""
+    """Numbered JSON files, of which only the newest is ever read. Older ones lie in ``past``."""
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._last_seen: int | None = None
 
     def progress(self) -> dict[str, Any]:
-        """What the writers have noted about how far they got."""
-        newest = self._newest()
-        return self._read(newest)["progress"] if newest else {}
+        """What the writers have noted about how far they got, but for writes to be taken back."""
+        return self._progress(self._newest())
 
     def unfinished(self) -> Repair | None:
-        """The repair for a write that was begun and not finished."""
+        """The repair for a write that was begun and not finished, and may still be running."""
+        return self._repair(self._newest())
+
+    def take_over(self) -> Repair | None:
+        """Like ``unfinished``, for a writer. It may go on writing as long as nobody else does."""
         newest = self._newest()
-        if not newest or newest.endswith(_FINISHED):
-            return None
-        entry = self._read(newest)
-        scope = Partitions(tuple(entry["columns"]), frozenset(entry["partitions"]))
-        return Repair(scope, entry["staged"])
+        if newest and newest.endswith(_BEGUN):
+            if self._fresh(f"{{{newest},{_SIGN_OF_LIFE}}}"):
+                raise TableBusy(f"Another write is running: {self._folder.path}/{newest}")
+            newest = self._mark(_number(newest), _STOPPED)
+        self._last_seen = _number(newest)
+        return self._repair(newest)
+
+    @contextmanager
+    def writing(self, repair: Repair, progress: Mapping[str, Any] | None = None) -> Iterator[int]:
+        """Hold the table for the write in the block, whose number this gives."""
+        number, ended = self.begin(repair, progress), threading.Event()
+        threading.Thread(target=self._show_life, args=[ended], daemon=True).start()
+        try:
+            yield number
+            self.finish(number)
+        except BaseException:
+            self._mark(number, _STOPPED)
+            raise
+        finally:
+            ended.set()
 
     def begin(self, repair: Repair, progress: Mapping[str, Any] | None = None) -> int:
-        """Note a write that is about to start, with its progress, and return its number."""
+        """Note a write that is about to start, with its progress, and return its number.
+
+        A writer first shows a claim and then looks for rivals, so of two at least one backs off.
+        """
         newest = self._newest()
-        if newest and newest.endswith(_BEGUN):
-            raise RuntimeError(f"Another write is not finished: {self._folder.path}/{newest}")
+        if self._last_seen is None:
+            in_turn = not newest or newest.endswith(_FINISHED)
+        else:
+            in_turn = _number(newest) == self._last_seen
         entry = {
             "columns": repair.scope.columns,
             "partitions": sorted(repair.scope.keys),
             "staged": repair.staged,
-            "progress": {**self.progress(), **(progress or {})},
+            "earlier_writes": repair.earlier_writes,
+            "progress": self._progress(newest),
+            "new_progress": progress or {},
         }
-        number = int(newest.removesuffix(_FINISHED)) + 1 if newest else 1
-        self._folder.write_text(f"{number:012d}{_BEGUN}", json.dumps(entry))
+        claim = f"claim-{uuid.uuid4().hex}"
+        self._folder.write_text(claim, json.dumps(entry))
+        if not in_turn or self._fresh("claim-*") - {claim} or self._newest() != newest:
+            self._folder.remove_file(claim)
+            raise TableBusy(f"Another job has begun a write meanwhile: see {self._folder.path}")
+
+        number = _number(newest) + 1
+        self._folder.rename(claim, f"{number:012d}{_BEGUN}")
+        if self._last_seen is not None:
+            self._last_seen = number
+        if newest:
+            self._folder.create("past")
+            self._folder.rename(newest, f"past/{newest}")
         return number
 
-    def finish(self) -> None:
-        """Mark the begun write as finished."""
-        newest = self._newest()
-        self._folder.rename(newest, newest.removesuffix(_BEGUN) + _FINISHED)
+    def finish(self, number: int) -> None:
+        """Mark a write as finished. This fails if another writer has taken it for dead."""
+        self._mark(number, _FINISHED)
+
+    def _mark(self, number: int, state: str) -> str:
+        begun, marked = f"{number:012d}{_BEGUN}", f"{number:012d}{state}"
+        if not self._folder.first_name(begun):
+            raise TableBusy(f"Another job has taken over write {number}: see {self._folder.path}")
+        self._folder.rename(begun, marked)
+        return marked
+
+    def _show_life(self, ended: threading.Event) -> None:
+        while not ended.wait(LEASE_SECONDS / 6):
+            self._folder.touch(_SIGN_OF_LIFE)
+
+    def _fresh(self, pattern: str) -> set[str]:
+        times = self._folder.modification_times(pattern)
+        return {name for name in times if time.time() - times[name] < LEASE_SECONDS}
+
+    def _progress(self, name: str | None) -> dict[str, Any]:
+        if not name:
+            return {}
+        entry = self._read(name)
+        stands = name.endswith(_FINISHED) or entry["staged"]
+        return entry["progress"] | (entry.get("new_progress", {}) if stands else {})
+
+    def _repair(self, name: str | None) -> Repair | None:
+        if not name or name.endswith(_FINISHED):
+            return None
+        entry = self._read(name)
+        scope = Partitions(tuple(entry["columns"]), frozenset(entry["partitions"]))
+        return Repair(scope, entry["staged"], entry.get("earlier_writes", ()))
 
     def _newest(self) -> str | None:
         return self._folder.last_name("[0-9]*")
 
     def _read(self, name: str) -> dict[str, Any]:
         return json.loads(self._folder.read_text(name))
+
+
+def _number(name: str | None) -> int:
+    return int(name.partition(".")[0]) if name else 0

@@ -27,6 +27,12 @@ class Partitions:
         """The partitions with one of the values in a column."""
         return cls((column,), frozenset(map(str, values)))
 
+    @classmethod
+    def listing(cls, columns: Sequence[str], partitions: Iterable[Mapping[str, str]]) -> Self:
+        """Just these partitions, each given by its values as text."""
+        keys = (_SEPARATOR.join(values[column] for column in columns) for values in partitions)
+        return cls(tuple(columns), frozenset(keys))
+
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         """The partitions that the rows fall into. This reads the rows."""
@@ -54,9 +60,13 @@ class Partitions:
     def __contains__(self, partition: Mapping[str, str]) -> bool:
         return _SEPARATOR.join(partition[column] for column in self.columns) in self.keys
 
+    def key(self) -> Column:
+        """The key of a row's partition."""
+        return _key(map(F.col, self.columns))
+
     def condition(self) -> Column:
         """A filter by which Spark reads the files of these partitions only."""
-        return _key(map(F.col, self.columns)).isin(sorted(self.keys))
+        return self.key().isin(sorted(self.keys))
 
 
 NO_PARTITIONS = Partitions((), frozenset())

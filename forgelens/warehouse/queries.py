@@ -1,5 +1,8 @@
 """The warehouse's operations, run on a data folder in a temporary warehouse of their own."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -8,11 +11,13 @@ from pyspark.sql import functions as F
 
 from forgelens.plans.estimates import active_devs_by_period
 from forgelens.plans.metrics import LARGE_REPOS, MULTI_COMMIT_DEVS, ZERO_COMMIT_DEVS, devs_per_day
-from forgelens.schema import STORED_EVENT
+from forgelens.session import default_settings
 from forgelens.sources.tables import TABLES, stored_events, table_path
 from forgelens.warehouse import summaries, views
 from forgelens.warehouse.catalog import Warehouse
+from forgelens.warehouse.compaction import compact
 from forgelens.warehouse.events import EVENTS, EventTable
+from forgelens.warehouse.saved_views import open_for_sql, save_view
 
 # An analyst's statement. It sums per repository and actor before it joins, and the hint gives the
 # join a shuffle of its own, in which Spark can split the rows of a very busy account.
@@ -37,12 +42,33 @@ SELECT repo_id,
 FROM repo_more_than_ten_members LEFT JOIN by_creators USING (repo_id)
 """
 
+# An analyst's own view, with a gap for its filter, and a question that reads it.
+REPO_LAST_ACTIVITY = """
+SELECT repo_id, count(*) AS event_count, to_date(max(created_at)) AS last_day
+FROM archive_events WHERE {} GROUP BY repo_id
+"""
+IDLE_REPOS = """
+SELECT *, datediff(:as_of, last_day) AS idle_days
+FROM repo_last_activity WHERE last_day <= :as_of - :min_idle
+"""
+
+
+@contextmanager
+def warehouse_over(
+    spark: SparkSession, data_dir: str, tables: Iterable[str] = (EVENTS.name,)
+) -> Iterator[Warehouse]:
+    """A new database that reads the folder's tables where they lie, and is dropped after the block.
 
-def warehouse_over(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A temporary warehouse that reads the folder's events where they lie."""
+    Frames made in the block find their files without the catalog, so they stay readable.
+    """
     warehouse = Warehouse.temporary(spark)
-    warehouse.attach(EVENTS.name, table_path(data_dir, EVENTS.name), STORED_EVENT)
-    return warehouse
+    try:
+        with default_settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+            for name in tables:
+                warehouse.attach(name, table_path(data_dir, name), TABLES[name])
+            yield warehouse
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {warehouse.database} CASCADE")
 
 
 def warehouse_from(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -54,13 +80,9 @@ def warehouse_from(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def create_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a database in which SQL finds all the folder's tables, and count each one's rows."""
-    warehouse = Warehouse.temporary(spark)
-    counts = []
-    for name, schema in TABLES.items():
-        warehouse.attach(name, table_path(data_dir, name), schema)
-        row_count = F.count("*").alias("row_count")
-        counts.append(warehouse.read(name).select(F.lit(name).alias("table_name"), row_count))
-    return reduce(DataFrame.unionByName, counts)
+    with warehouse_over(spark, data_dir, TABLES) as warehouse:
+        counts = [warehouse.read(name).select(F.lit(name), F.count("*")) for name in TABLES]
+    return reduce(DataFrame.union, counts).toDF("table_name", "row_count")
 
 
 def create_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,42 +114,68 @@ def deduplicate_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.listing()
 
 
+def compact_event_table(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
+    """The event table after it is filled by several appends and its small files are merged."""
+    table, events = EventTable(Warehouse.temporary(spark)), stored_events(spark, data_dir)
+    for turn in range(appends):
+        table.append(events.where(F.pmod(F.xxhash64("id"), F.lit(appends)) == turn))
+    compact(table)
+    return table.listing()
+
+
 def create_or_replace_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a single metric, the large repositories, and read it through its view."""
-    warehouse = warehouse_over(spark, data_dir)
-    views.publish_view(warehouse, LARGE_REPOS)
-    return warehouse.read(LARGE_REPOS.name)
+    with warehouse_over(spark, data_dir) as warehouse:
+        views.publish_view(warehouse, LARGE_REPOS)
+        return warehouse.read(LARGE_REPOS.name)
 
 
 def publish_metric_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the metrics for the newest load, and read all their rows through the views."""
-    warehouse = warehouse_over(spark, data_dir)
-    (newest_load,) = warehouse.read(EVENTS.name).agg(F.max("load_date")).first()
-    views.publish_metric_views(warehouse, newest_load)
-    return views.published_metrics(warehouse)
+    with warehouse_over(spark, data_dir) as warehouse:
+        (newest_load,) = warehouse.read(EVENTS.name).agg(F.max("load_date")).first()
+        views.publish_metric_views(warehouse, newest_load)
+        return views.published_metrics(warehouse)
 
 
 def zero_commit_devs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard series, answered from the published view."""
-    warehouse = warehouse_over(spark, data_dir)
-    views.publish_view(warehouse, ZERO_COMMIT_DEVS)
-    return views.dashboard_series(warehouse)
+    with warehouse_over(spark, data_dir) as warehouse:
+        views.publish_view(warehouse, ZERO_COMMIT_DEVS)
+        return views.dashboard_series(warehouse)
 
 
 def multi_commit_devs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's counterpart: developers with several commits per day, from their view."""
-    warehouse = warehouse_over(spark, data_dir)
-    views.publish_view(warehouse, MULTI_COMMIT_DEVS)
-    return devs_per_day(warehouse.read(MULTI_COMMIT_DEVS.name))
+    with warehouse_over(spark, data_dir) as warehouse:
+        views.publish_view(warehouse, MULTI_COMMIT_DEVS)
+        return devs_per_day(warehouse.read(MULTI_COMMIT_DEVS.name))
 
 
 def creators_in_large_projects(
     spark: SparkSession, data_dir: str, event_type: str = "PushEvent"
 ) -> DataFrame:
     """An analyst's SQL over the table and two views: what serial creators do in large projects."""
-    warehouse = warehouse_over(spark, data_dir)
-    views.declare_missing_views(warehouse)
-    return warehouse.sql(CREATORS_IN_LARGE_PROJECTS, {"event_type": event_type})
+    with warehouse_over(spark, data_dir) as warehouse:
+        views.declare_missing_views(warehouse)
+        return warehouse.sql(CREATORS_IN_LARGE_PROJECTS, {"event_type": event_type})
+
+
+def idle_repos_by_saved_view(spark: SparkSession, data_dir: str, min_idle: int = 28) -> DataFrame:
+    """The repositories that nobody pushes to any more, from a view saved in an earlier session.
+
+    The view is saved and narrowed to pushes before the newest load arrives.
+    """
+    warehouse, events = Warehouse.temporary(spark), stored_events(spark, data_dir)
+    newest_load = events.agg(F.max("load_date")).first()[0] or date.today()
+    table = EventTable(open_for_sql(warehouse))
+    table.append(events.where(F.col("load_date") < newest_load))
+    for condition in ("true", "type = 'PushEvent'"):
+        save_view(warehouse, "repo_last_activity", REPO_LAST_ACTIVITY.format(condition))
+    table.append(events.where(F.col("load_date") == newest_load))
+
+    reopened = open_for_sql(replace(warehouse, database=f"{warehouse.database}_reopened"))
+    return reopened.sql(IDLE_REPOS, {"as_of": newest_load, "min_idle": min_idle})
 
 
 def actor_day_rollup_refresh(spark: SparkSession, data_dir: str, daily_loads: int = 3) -> DataFrame:

@@ -1,7 +1,8 @@
 """Stored summaries that answer questions about developers without rereading the events."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from forgelens.plans.metrics import actor_days
 from forgelens.schema import BINARY, DATE, INT, LONG, record
 from forgelens.scratch import Scratch
 from forgelens.warehouse.catalog import Warehouse
+from forgelens.warehouse.events import EventTable
 from forgelens.warehouse.partitions import Partitions
 from forgelens.warehouse.table import Layout, Table
 
 _SUMS = ("event_count", "daily_commits", "pushed_commits", "repos_created")
-_MERGED_LOADS = "merged_loads"
+_MERGED_LOADS, _FILES = "load_fingerprints", "load_files"
 
 ACTOR_DAYS = Layout(
     name="actor_days",
@@ -36,28 +38,60 @@ DAILY_SKETCHES = Layout(
 )
 
 
+class _Load(NamedTuple):
+    """A fingerprint of what a load adds to the summary, and how many days late its events are."""
+
+    fingerprint: str
+    days_late: list[int]
+
+
+def update_summary(warehouse: Warehouse, load_dates: Iterable[date] = ()) -> list[date]:
+    """Merge some loads of the event table, and follow every change to those merged before.
+
+    A reload, an upsert or a deduplication gives a load new files, so only such loads are reread.
+    """
+    table, summary = EventTable(warehouse).for_writing(), Table(warehouse, ACTOR_DAYS).for_writing()
+    files = dict(table.files().groupBy("load_date").agg(F.bit_xor(F.xxhash64("path"))).collect())
+    noted = summary.progress()
+    merged, seen_files = noted.get(_MERGED_LOADS, {}), noted.get(_FILES, {})
+    changed = [load for load in merged if files.get(load, 0) != seen_files.get(load)]
+    taken = merge_loads(warehouse, table.read(), [*load_dates, *map(date.fromisoformat, changed)])
+    summary.for_writing().note({_FILES: files})
+    return taken
+
+
 def merge_loads(warehouse: Warehouse, events: DataFrame, load_dates: Iterable[date]) -> list[date]:
-    """Add some loads of the events to the per-developer, per-day summary; return those it took.
+    """Bring some loads of the events into the per-developer, per-day summary; return those it took.
 
-    Only the days that the loads have events of are rewritten. The list of merged loads is stored
-    with that same change, so a load that is offered again, also after a stop, is passed over. One
-    that has no events yet is not counted as merged.
+    A new load is added to the days that it has events of. For one that has changed since it was
+    merged, those days are summed afresh. The loads' fingerprints are stored with that same change,
+    so an unchanged load is passed over, also after a stop. So is one that has no events yet.
     """
     summary = Table(warehouse, ACTOR_DAYS).for_writing()
-    merged = set(summary.progress().get(_MERGED_LOADS, []))
-    offered = events.where(F.col("load_date").isin([d for d in load_dates if str(d) not in merged]))
-    reach = offered.select("load_date", event_day().alias("day")).distinct()
-    loads, days = reach.agg(F.collect_set("load_date"), F.collect_set("day")).first()
-    if loads:
-        scope = Partitions.having("events_date", days)
-        totals = (
-            summary.read(scope)
-            .unionByName(summary.conform(actor_days(offered)))
-            .groupBy("events_date", "actor_id")
-            .agg(*(F.sum(name).alias(name) for name in _SUMS))
-        )
-        summary.replace(totals, scope, {_MERGED_LOADS: sorted(merged.union(map(str, loads)))})
-    return sorted(loads)
+    noted = summary.progress().get(_MERGED_LOADS, {})
+    merged = {date.fromisoformat(load): _Load(*values) for load, values in noted.items()}
+    load_dates = set(load_dates)
+    offered = _describe(events.where(F.col("load_date").isin(load_dates)))
+    taken = {load for load in load_dates if offered.get(load) != merged.get(load)}
+    if not taken:
+        return []
+
+    new, changed = taken - merged.keys(), taken & merged.keys()
+    stale_days = _days_of(changed, merged) | _days_of(changed, offered)
+    grown_days = _days_of(new, offered) - stale_days
+    merged = {load: merged[load] for load in merged.keys() - taken} | offered
+    reaching = [load for load in merged if _days_of({load}, merged) & stale_days]
+    is_stale = F.col("load_date").isin(reaching) & event_day().isin(stale_days)
+    to_sum = events.where(F.col("load_date").isin(new) | is_stale)
+    totals = (
+        summary.read(Partitions.having("events_date", grown_days))
+        .unionByName(summary.conform(actor_days(to_sum)))
+        .groupBy("events_date", "actor_id")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+    )
+    progress = {_MERGED_LOADS: {str(load): values for load, values in merged.items()}}
+    summary.replace(totals, Partitions.having("events_date", grown_days | stale_days), progress)
+    return sorted(taken)
 
 
 def actor_day_summary(warehouse: Warehouse) -> DataFrame:
@@ -74,3 +108,17 @@ def store_daily_sketches(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     with Scratch(warehouse.spark) as scratch:
         sketches.upsert(scratch.save(daily_actor_sketches(events)), ["events_date"])
     return sketches.rows()
+
+
+def _describe(events: DataFrame) -> dict[date, _Load]:
+    row = F.xxhash64(event_day(), "actor_id", "type", "ref_type", "commit_amount")
+    loads = events.groupBy("load_date").agg(
+        F.sum(row.cast("decimal(20)")).cast("string"),
+        F.sort_array(F.collect_set(F.datediff("load_date", event_day()))),
+    )
+    return {load: _Load(*values) for load, *values in loads.collect()}
+
+
+def _days_of(loads: set[date], described: dict[date, _Load]) -> set[date]:
+    known = loads & described.keys()
+    return {load - timedelta(days=late) for load in known for late in described[load].days_late}

@@ -1,10 +1,13 @@
 """Partitioned, sorted Parquet tables, with the few kinds of write that the jobs need.
 
-Every write is an ordinary Spark append or partition overwrite. A table has one writer at a time.
+Every write is an ordinary Spark append or partition overwrite. A table has one writer at a time:
+a second one gets ``TableBusy`` and changes nothing.
 """
 
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from typing import Any, Self
 
@@ -15,12 +18,15 @@ from pyspark.sql.types import StructType
 from forgelens.scratch import Scratch
 from forgelens.sources.files import Folder
 from forgelens.warehouse.catalog import Warehouse
-from forgelens.warehouse.journal import Journal, Repair
+from forgelens.warehouse.journal import Journal, Repair, TableBusy
 from forgelens.warehouse.partitions import NO_PARTITIONS, Partitions
 
 log = logging.getLogger(__name__)
 
-_SMALL_FILE_BYTES = 8 * 2**20
+Arrange = Callable[[DataFrame], DataFrame]
+
+# Spark names all files of one write after the same random id.
+_WRITE_ID = r"part-\d+-([0-9a-f-]{36})"
 
 # An append publishes every finished task's files that it finds under its attempt number, by default
 # always 0. With a number of its own, it cannot take along what a killed append left behind.
@@ -71,14 +77,31 @@ class Table:
             self._declare()
 
     def for_writing(self) -> Self:
-        """Put right what a stopped writer left half done. A job calls this before it reads."""
-        if repair := self._journal.unfinished():
-            log.warning("Repairing %d partitions of %s", len(repair.scope), self.name)
-            self.spark.catalog.recoverPartitions(self.name)
-            self._overwrite(repair)
-            self._journal.finish()
+        """Put right what a stopped writer left half done. A job calls this before it reads.
+
+        From then on its writes are refused if another job's has come between.
+        """
+        if not (repair := self._journal.take_over()):
+            return self
+        log.warning("Repairing %d partitions of %s", len(repair.scope), self.name)
+        self.spark.catalog.recoverPartitions(self.name)
+        if repair.earlier_writes:
+            name = F.col("_metadata.file_name")
+            write = F.when(name.rlike(_WRITE_ID), F.regexp_extract(name, _WRITE_ID, 1))
+            is_earlier = write.otherwise(name).isin(list(repair.earlier_writes))
+            self.replace(self.read(repair.scope).where(is_earlier), repair.scope)
+        else:
+            with self._journal.writing(repair):
+                self._overwrite(repair)
+        if repair.staged:
+            log.warning("The stopped job's copy is no longer needed: %s", repair.staged)
         return self
 
+    def unsettled(self) -> Partitions:
+        """The partitions that a running or stopped write has in hand."""
+        repair = self._journal.unfinished()
+        return repair.scope if repair else NO_PARTITIONS
+
     def control_path(self, name: str) -> str:
         """A place for bookkeeping that must live and move with the table's files."""
         return f"{self.location}/_control/{name}"
@@ -87,6 +110,24 @@ class Table:
         """The notes that writes have stored through their ``progress`` argument."""
         return self._journal.progress()
 
+    def note(self, progress: Mapping[str, Any]) -> None:
+        """Store such notes without changing a row."""
+        self._journal.finish(self._journal.begin(Repair(NO_PARTITIONS), progress))
+
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` and partition columns of each data file. None is opened."""
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        values = [
+            F.regexp_extract("path", f".*/{name}=([^/]+)/", 1).alias(name)
+            for name in self.layout.partition_by
+        ]
+        return listed.load(self.location).select("path", "length", *values)
+
+    def partitions_where(self, wanted: Callable[[dict[str, str]], bool]) -> Partitions:
+        """The stored partitions whose values, as text, pass a test."""
+        chosen = filter(wanted, self._declared_partitions())
+        return Partitions.listing(self.layout.partition_by, chosen)
+
     def read(self, scope: Partitions | None = None) -> DataFrame:
         """The stored rows with all their columns, of the whole table or of some partitions."""
         stored = self.spark.table(self.name)
@@ -113,18 +154,15 @@ class Table:
     ) -> None:
         """Add rows, none of which becomes visible unless all tasks succeed.
 
-        ``undo`` names partitions that are empty so far. If the job is killed while it commits,
-        they are emptied again rather than left half filled. ``progress`` is stored before any row,
-        so it tells that the append was attempted.
+        ``undo`` names the partitions that get rows. If the job is killed while it commits, those
+        are set back to what they held, and ``progress`` is not stored.
         """
         rows = self.conform(rows)
-        attempt = self._journal.begin(Repair(undo), progress)
-        try:
+        repair = Repair(undo, earlier_writes=self._writes_in(undo))
+        with ExitStack() as if_failed, self._journal.writing(repair, progress) as attempt:
+            if_failed.callback(self.for_writing)
             self._write(rows, "append", {_ATTEMPT: attempt})
-        except Exception:
-            self.for_writing()
-            raise
-        self._journal.finish()
+            if_failed.pop_all()
 
     def insert_missing(self, rows: DataFrame) -> Partitions:
         """Add those of the rows that are not stored yet, and return the partitions of them all.
@@ -138,27 +176,33 @@ class Table:
         return scope
 
     def replace(
-        self, rows: DataFrame, scope: Partitions, progress: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        scope: Partitions,
+        progress: Mapping[str, Any] | None = None,
+        arrange: Arrange | None = None,
     ) -> None:
         """Make the rows the whole content of some partitions, and touch no other.
 
         The rows may be computed from the table itself. They are staged in full first: a failure
         until then changes nothing, and after one from then on the next writer completes the
-        change. ``progress`` is stored if and only if the change is.
+        change. ``progress`` is stored if and only if the change is. ``arrange`` deals the rows
+        to tasks, each of which writes one file per partition.
         """
         staging = Scratch(self.spark, self.control_path("staging"))
         change = Repair(scope, staging.new_path())
-        filled = Partitions.seen_by(
-            lambda observed: observed.write.parquet(change.staged),
-            self.conform(rows),
-            self.layout.partition_by,
-        )
-        if strays := [partition for partition in filled if partition not in scope]:
+        try:
+            self._stage(rows, change)
+        except Exception:
             staging.discard()
-            raise ValueError(f"Rows lie outside the partitions to replace, as in {strays[0]}")
-        self._journal.begin(change, progress)
-        self._overwrite(change)
-        self._journal.finish()
+            raise
+        with ExitStack() as write:
+            try:
+                write.enter_context(self._journal.writing(change, progress))
+            except TableBusy:
+                staging.discard()
+                raise
+            self._overwrite(change, arrange)
         staging.discard()
 
     def upsert(
@@ -178,17 +222,25 @@ class Table:
             kept = self.read(scope).join(outgoing, list(keys), "left_anti")
             self.replace(kept.unionByName(rows), scope, progress)
 
-    def compact(self, max_files: int = 8) -> Partitions:
-        """Rewrite the partitions that appends have left with many small files, and return them."""
-        files = self.read().where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
-        crowded = (
-            files.groupBy(*self.layout.partition_by)
-            .agg(F.count_distinct("_metadata.file_name").alias("files"))
-            .where(F.col("files") > max_files)
+    def _stage(self, rows: DataFrame, change: Repair) -> None:
+        filled = Partitions.seen_by(
+            lambda observed: observed.write.parquet(change.staged),
+            self.conform(rows),
+            self.layout.partition_by,
         )
-        if scope := self.partitions_of(crowded):
-            self.replace(self.read(scope), scope)
-        return scope
+        if strays := [partition for partition in filled if partition not in change.scope]:
+            raise ValueError(f"Rows lie outside the partitions to replace, as in {strays[0]}")
+
+    def _writes_in(self, scope: Partitions) -> list[str]:
+        """The ids of at least the writes with files in the scope. A file without one is named."""
+        if not scope:
+            return []
+        values = {name: {partition[name] for partition in scope} for name in scope.columns}
+        folders = "/".join(
+            name + "={" + ",".join(values.get(name, "*")) + "}" for name in self.layout.partition_by
+        )
+        ids = {name: re.search(_WRITE_ID, name) for name in self._folder.sizes(f"{folders}/*")}
+        return sorted({found[1] if found else name for name, found in ids.items()})
 
     def _declare(self) -> None:
         has_files = self._folder.first_name(f"{self.layout.partition_by[0]}=*")
@@ -207,7 +259,9 @@ class Table:
         if location is None or Folder(self.spark, location).path != self.location:
             raise ValueError(f"{self.name} exists, but at {location} and not at {self.location}")
 
-    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, Any]) -> Partitions:
+    def _write(
+        self, rows: DataFrame, mode: str, options: Mapping[str, Any], arrange: Arrange | None = None
+    ) -> Partitions:
         """Write few, sorted files per partition, splitting a large one over many tasks.
 
         The files are written by path and then declared. ``insertInto`` would do both, but it
@@ -219,18 +273,20 @@ class Table:
             in_order = balanced.sortWithinPartitions(*partition_by, *self.layout.sort_by)
             in_order.write.options(**options).parquet(self.location, mode, partition_by)
 
-        written = Partitions.seen_by(write, rows.hint("rebalance", *partition_by), partition_by)
+        balanced = arrange(rows) if arrange else rows.hint("rebalance", *partition_by)
+        written = Partitions.seen_by(write, balanced, partition_by)
         if written:
             clauses = " ".join(map(_partition_clause, written))
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
             self.spark.catalog.refreshTable(self.name)
         return written
 
-    def _overwrite(self, repair: Repair) -> None:
+    def _overwrite(self, repair: Repair, arrange: Arrange | None = None) -> None:
         filled = NO_PARTITIONS
         if repair.staged:
             staged = self.spark.read.schema(self.layout.columns).parquet(repair.staged)
-            filled = self._write(staged, "overwrite", {"partitionOverwriteMode": "dynamic"})
+            options = {"partitionOverwriteMode": "dynamic"}
+            filled = self._write(staged, "overwrite", options, arrange)
         # A dynamic overwrite leaves a partition that gets no rows as it was.
         for partition in self._declared_partitions():
             if partition in repair.scope and partition not in filled:

@@ -25,6 +25,11 @@ def publish_metric_views(warehouse: Warehouse, awaited_day: date) -> None:
     """Publish every metric, provided that the awaited archive day has been imported."""
     if warehouse.read(EVENTS.name).where(F.col("load_date") == awaited_day).isEmpty():
         raise DayNotLoaded(f"No events are loaded for {awaited_day}; nothing was published.")
+    publish_views(warehouse)
+
+
+def publish_views(warehouse: Warehouse) -> None:
+    """Create or replace every metric's view."""
     for metric in METRICS:
         publish_view(warehouse, metric)
 
@@ -37,11 +42,14 @@ def declare_missing_views(warehouse: Warehouse) -> None:
 
 
 def published_metrics(warehouse: Warehouse) -> DataFrame:
-    """The rows of all metric views: ``view_name``, ``period``, ``entity_id``, ``metric_value``."""
+    """The rows of all metric views: ``view_name``, ``period``, ``entity_id``, ``metric_value``.
+
+    A view's rows are distinct already. Saying so costs no shuffle, and lets Spark drop its sort.
+    """
     views = [
-        warehouse.read(metric.name).select(
-            *metric.common_key(), F.col(metric.value).alias("metric_value")
-        )
+        warehouse.read(metric.name)
+        .distinct()
+        .select(*metric.common_key(), F.col(metric.value).alias("metric_value"))
         for metric in METRICS
     ]
     return reduce(DataFrame.unionByName, views)

@@ -157,6 +157,19 @@ def data_files(warehouse: Warehouse, table: str) -> set[Path]:
     return set(Path(warehouse.path_of(table)).glob("*=*/**/*.parquet"))
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Damage files for the length of a block, in which they must be neither read nor replaced."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)
+
+
 class Killed(Exception):
     """Stands for the application dying at a chosen point."""
 

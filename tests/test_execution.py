@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forgelens.cli import named_queries
 from forgelens.ingest.quarantine import Quarantine
+from forgelens.models.recommendations import most_popular
 from forgelens.operators.decode import check_lines
 from forgelens.operators.joins import join_events, lookup_join
 from forgelens.operators.normalize import valid_events
@@ -68,13 +69,36 @@ def test_a_leaderboard_is_cut_before_its_shuffle(spark, data_dir, final_plan):
 
 @pytest.mark.parametrize(
     ("name", "scans"),
-    [("top_repos_per_month", 1), ("actor_activity_profile", 2), ("star_fork_pull_funnel", 2)],
+    [
+        ("top_repos_per_month", 1),
+        ("actor_activity_profile", 2),
+        ("star_fork_pull_funnel", 2),
+        ("load_coverage", 1),
+        ("hourly_volume_anomalies", 1),
+        ("rolling_active_devs", 1),
+        ("weekly_developer_flow", 1),
+    ],
 )
 def test_an_aggregate_that_is_used_twice_is_computed_once(spark, data_dir, final_plan, name, scans):
     with settings(spark, NO_BROADCAST):
         assert final_plan(QUERIES[name](spark, data_dir)).count("FileScan") == scans
 
 
+def test_the_stacked_metrics_are_not_sorted_but_the_commit_list_is(spark, data_dir, final_plan):
+    plan = final_plan(QUERIES["publish_metric_views"](spark, data_dir))
+    assert "Sort" not in plan and plan.count("Exchange") == 5
+    rows = QUERIES["sorted_pushed_commits"](spark, data_dir).collect()
+    assert rows == sorted(rows, key=lambda row: (row.actor_id, row.daily_commits, row.events_date))
+
+
+def test_popular_repositories_are_handed_out_by_many_tasks(spark):
+    homes = spark.range(0, 8_000, numPartitions=8).selectExpr("if(id = 0, 9000, 12) AS depth")
+    with settings(spark, {**NO_BROADCAST, **UNMERGED}):
+        handed = most_popular(homes, spark.range(1, 20_000).toDF("place"))
+        by_task = [count for _, count in handed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 9_000 + 7_999 * 12 and max(by_task) < sum(by_task) / 4
+
+
 def test_a_lookup_join_splits_a_hot_key_where_a_plain_join_cannot(spark, final_plan):
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     totals = rows.groupBy("key").agg(F.sum("id").alias("total"))

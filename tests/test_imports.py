@@ -18,14 +18,25 @@ from forgelens.ingest.incremental import FileReport, import_new_files
 from forgelens.ingest.merges import merge_new_events, upsert_events
 from forgelens.ingest.quarantine import Quarantine, flatten_or_set_aside
 from forgelens.ingest.refresh import refresh_dashboard
+from forgelens.ingest.runs import import_status, publish_after_import
 from forgelens.schema import FETCHED_EVENT
 from forgelens.scratch import Scratch
-from forgelens.sources.archive import UnreadableFile, read_days
+from forgelens.sources.archive import read_days
 from forgelens.warehouse.events import EventTable
 from forgelens.warehouse.journal import Journal
 from forgelens.warehouse.table import Table
 from forgelens.warehouse.views import DayNotLoaded
-from tests.support import bag, data_files, event, frame, killed_at, nested, restarted, write_hour
+from tests.support import (
+    bag,
+    data_files,
+    event,
+    frame,
+    killed_at,
+    nested,
+    restarted,
+    unreadable,
+    write_hour,
+)
 
 JAN_31 = date(2024, 1, 31)
 FEB_1, FEB_2, FEB_3, FEB_4 = (date(2024, 2, day) for day in (1, 2, 3, 4))
@@ -113,6 +124,40 @@ def test_a_failed_reload_keeps_the_old_rows(warehouse, two_days):
     assert stored(warehouse) == bag([MORNING, EVENING, EVENING, LATE, FEBRUARY])
 
 
+def test_a_download_of_zero_bytes_fails_a_reload(warehouse, two_days):
+    import_day(warehouse, two_days, JAN_31)
+    (two_days / "2024-01-31-23.json.gz").write_bytes(b"")
+    (report,) = reload_days(warehouse, two_days, [JAN_31])
+    assert report.problems == {"unreadable file 2024-01-31-23.json.gz": 1}
+    assert stored(warehouse) == bag([MORNING, EVENING, EVENING])
+
+
+def test_a_long_range_keeps_its_finished_groups_and_publishes_only_those(
+    spark, warehouse, two_days, monkeypatch
+):
+    monkeypatch.setattr("forgelens.ingest.days._group_days", lambda spark: 1)
+    with killed_at(Journal, "finish", call=2):
+        import_range(warehouse, two_days, JAN_31, FEB_2)
+    for rows_suffice in (False, True):
+        with pytest.raises(DayNotLoaded, match="not finished"):
+            publish_after_import(warehouse, FEB_1, rows_suffice)
+    assert EventTable(warehouse).for_writing().loaded_days() == {JAN_31}
+    with pytest.raises(DayNotLoaded, match="unfinished"):
+        publish_after_import(warehouse, FEB_1)
+    assert len(spark.catalog.listTables(warehouse.database)) == 1
+    publish_after_import(warehouse, JAN_31)
+    assert len(spark.catalog.listTables(warehouse.database)) == 5
+
+
+def test_stored_rows_do_not_make_up_for_a_failed_import(warehouse, two_days):
+    import_day(warehouse, two_days, FEB_1)
+    write_hour(two_days, "2024-02-01-2", NO_ID)
+    reload_days(warehouse, two_days, [FEB_1])
+    with pytest.raises(DayNotLoaded, match="failed"):
+        publish_after_import(restarted(warehouse), FEB_1)
+    assert bag(import_status(warehouse)) == bag([(FEB_1, 2, 1, "failed", 2, False)])
+
+
 def test_decoded_batches_are_appended_or_refused_whole(spark, warehouse):
     events = [MORNING, MORNING, FEBRUARY, FEBRUARY._replace(actor_id=-1)]
     fetched = [{**nested(event), "archive_date": event.load_date} for event in events]
@@ -142,18 +187,32 @@ def test_each_new_file_is_imported_once_or_refused_alone(warehouse, two_days):
     )
 
 
-def test_a_cut_off_file_holds_its_batch_back_until_it_is_replaced(warehouse, two_days):
-    file = two_days / "2024-02-01-0.json.gz"
+@pytest.mark.parametrize("kept_bytes", [0, -20])
+def test_a_cut_off_file_holds_up_no_other_and_is_taken_once_whole(warehouse, two_days, kept_bytes):
+    file = two_days / "2024-01-31-0.json.gz"
     whole = file.read_bytes()
-    file.write_bytes(whole[:-20])
-    with pytest.raises(UnreadableFile, match=file.name):
-        import_new_files(warehouse, two_days)
+    file.write_bytes(whole[:kept_bytes])
+    assert import_new_files(warehouse, two_days)[0] == FileReport(file.name, unreadable=True)
+    assert stored(warehouse) == bag([EVENING, EVENING, LATE, FEBRUARY])
     file.write_bytes(whole)
-    import_new_files(warehouse, two_days)
+    assert import_new_files(warehouse, two_days) == [FileReport(file.name, lines=1)]
+    assert import_new_files(warehouse, two_days) == []
     assert stored(warehouse) == bag([MORNING, EVENING, EVENING, LATE, FEBRUARY])
 
 
-@pytest.mark.parametrize("step", [(Journal, "begin"), (Table, "_overwrite"), (Scratch, "__exit__")])
+def test_a_new_hour_rewrites_no_other_and_a_reloaded_one_is_not_taken_again(warehouse, archive):
+    hours = [event(f"2024-01-31 0{hour}:00", id=str(hour)) for hour in range(3)]
+    write_hour(archive, "2024-01-31-0", hours[0])
+    import_new_files(warehouse, archive)
+    write_hour(archive, "2024-01-31-1", hours[1])
+    reload_days(warehouse, archive, [JAN_31])
+    write_hour(archive, "2024-01-31-2", hours[2])
+    with unreadable(data_files(warehouse, "archive_events")):
+        assert import_new_files(warehouse, archive) == [FileReport("2024-01-31-2.json.gz", 1)]
+    assert stored(warehouse) == bag(hours)
+
+
+@pytest.mark.parametrize("step", [(Journal, "begin"), (Journal, "finish"), (Scratch, "__exit__")])
 def test_a_replayed_batch_of_files_is_stored_once(warehouse, two_days, step):
     with killed_at(*step):
         import_new_files(warehouse, two_days)
@@ -199,7 +258,7 @@ def test_the_refresh_imports_new_days_and_serves_the_series(warehouse, archive):
     refresh = refresh_dashboard(restarted(warehouse), archive)
     assert [day.status for day in refresh.days] == [Status.LOADED, Status.FAILED, Status.LOADED]
     again = refresh_dashboard(restarted(warehouse), archive)
-    assert again.days == []
+    assert (again.days, again.missed) == ([], [FEB_2])
     assert bag(refresh.series) == bag(again.series) == bag([(1, FEB_1), (1, FEB_3)])
 
 

@@ -1,22 +1,37 @@
 """Tables: their layout, their checks, and what is left when a writer is killed."""
 
 import shutil
+import time
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from forgelens.plans.metrics import actor_days
+from forgelens.sources.files import Folder
 from forgelens.sources.tables import stored_events
 from forgelens.warehouse.catalog import Warehouse
+from forgelens.warehouse.compaction import compact
 from forgelens.warehouse.events import EventTable
-from forgelens.warehouse.journal import Journal
-from forgelens.warehouse.summaries import actor_day_summary, merge_loads
+from forgelens.warehouse.journal import Journal, Repair, TableBusy
+from forgelens.warehouse.partitions import Partitions
+from forgelens.warehouse.queries import publish_metric_views
+from forgelens.warehouse.summaries import actor_day_summary, merge_loads, update_summary
 from forgelens.warehouse.table import Table
-from tests.support import awkward_events, bag, data_files, event, frame, killed_at, restarted
+from tests.support import (
+    awkward_events,
+    bag,
+    data_files,
+    event,
+    frame,
+    killed_at,
+    restarted,
+    unreadable,
+)
 
 JAN_31, FEB_1, FEB_2 = date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 2)
 ON_TIME = event("2024-01-31 23:59:59", id="9")
@@ -115,11 +130,73 @@ def test_task_output_that_a_killed_append_left_behind_is_never_published(spark,
 def test_compaction_merges_the_files_of_crowded_partitions_only(spark, warehouse, table):
     for _ in range(2):
         table.append(frame(spark, [LATE]))
-    assert table.compact(max_files=2).keys == {"202401/2024-02-01"}
+    assert compact(table).keys == {"202401/2024-02-01"}
     assert len(data_files(warehouse, "archive_events")) == len(STORED)
     assert bag(table.rows()) == bag([*STORED, LATE, LATE])
 
 
+def test_a_large_partition_is_compacted_to_files_of_about_the_target_size(spark, warehouse):
+    table = EventTable(warehouse)
+    events = [event(id=str(number * 7_919 % 10_007)) for number in range(9_000)]
+    for turn in range(9):
+        table.append(frame(spark, events[turn::9]))
+    assert compact(table, target_bytes=20_000)
+    files = data_files(warehouse, "archive_events")
+    assert len(files) > 1 and all(10_000 < file.stat().st_size < 22_000 for file in files)
+    ids = [pq.ParquetFile(file).read()["id"].to_pylist() for file in files]
+    assert all(own == sorted(own) for own in ids) and bag(table.rows()) == bag(events)
+    assert not compact(table, target_bytes=20_000)
+    assert not list(Path(warehouse.path_of("archive_events")).glob("_control/staging/*"))
+
+
+def test_a_second_writer_is_refused_while_the_first_gives_signs_of_life(
+    spark, warehouse, table, monkeypatch
+):
+    fresh, finish = event("2024-02-02 10:00"), Journal.finish
+
+    def interrupted(journal, number):
+        time.sleep(3)
+        rival = EventTable(restarted(warehouse))
+        for intrude in (rival.for_writing, lambda: rival.replace_days(frame(spark, []), [FEB_2])):
+            with pytest.raises(TableBusy):
+                intrude()
+        finish(journal, number)
+
+    monkeypatch.setattr("forgelens.warehouse.journal.LEASE_SECONDS", 2)
+    with mock.patch.object(Journal, "finish", interrupted):
+        table.append_days(frame(spark, [fresh]), [FEB_2])
+    EventTable(warehouse).for_writing().append(frame(spark, [LATE]))
+    assert bag(table.rows()) == bag([*STORED, fresh, LATE])
+    assert not list(Path(warehouse.path_of("archive_events")).glob("_control/staging/*"))
+
+
+def test_a_writer_is_refused_if_the_table_has_changed_since_it_read(spark, warehouse, table):
+    slow = EventTable(restarted(warehouse)).for_writing()
+    table.append(frame(spark, [LATE]))
+    with pytest.raises(TableBusy):
+        slow.replace_days(frame(spark, [FEBRUARY]), [FEB_1])
+    assert bag(table.for_writing().rows()) == bag([*STORED, LATE])
+
+
+def test_a_silent_writer_is_taken_for_dead_and_cannot_finish(warehouse, table, monkeypatch):
+    journal = Journal(Folder(warehouse.spark, table.control_path("journal")))
+    number = journal.begin(Repair(Partitions.having("load_date", [FEB_2])))
+    monkeypatch.setattr("forgelens.warehouse.journal.LEASE_SECONDS", 0)
+    table.for_writing()
+    with pytest.raises(TableBusy):
+        journal.finish(number)
+    assert not table.unsettled() and bag(table.for_writing().rows()) == bag(STORED)
+
+
+def test_an_append_to_a_loaded_day_rewrites_nothing_and_can_be_taken_back(spark, warehouse, table):
+    with unreadable(data_files(warehouse, "archive_events")):
+        table.append_days(frame(spark, [LATE]), [FEB_1], {"step": 1})
+    with killed_at(Journal, "finish"):
+        table.append_days(frame(spark, [LATE, event("2024-02-02")]), [FEB_1, FEB_2], {"step": 2})
+    repaired = EventTable(restarted(warehouse)).for_writing()
+    assert bag(repaired.rows()) == bag([*STORED, LATE]) and repaired.progress() == {"step": 1}
+
+
 @pytest.mark.parametrize("step", [(Table, "_overwrite"), (Table, "_clear"), (Journal, "finish")])
 def test_a_replacement_that_was_cut_short_is_completed(spark, warehouse, table, step):
     fresh = event("2024-02-01 10:00", id="12")
@@ -160,3 +237,28 @@ def test_the_summary_takes_each_load_once_and_only_rewrites_its_days(spark, ware
     summary = actor_day_summary(warehouse)
     assert bag(summary) == bag(actor_days(events).select(*summary.columns))
     assert untouched < data_files(warehouse, "actor_days")
+
+
+def test_the_summary_follows_a_reload_an_upsert_and_a_deduplication(spark, warehouse, table):
+    old = event("2023-12-01 10:00", id="0")
+    table.append(frame(spark, [old, ON_TIME]))
+    update_summary(warehouse, [old.load_date, JAN_31, FEB_1])
+    changes = [
+        lambda: table.replace_days(frame(spark, [FEBRUARY._replace(commit_amount=7)]), [FEB_1]),
+        table.deduplicate,
+        lambda: table.replace_ids(frame(spark, [FEBRUARY._replace(id=ON_TIME.id, actor_id=3)])),
+    ]
+    for change in changes:
+        change()
+        files = data_files(warehouse, "archive_events") | data_files(warehouse, "actor_days")
+        with unreadable(file for file in files if "2023-12-01" in str(file)):
+            assert update_summary(warehouse)
+        summary = actor_day_summary(warehouse)
+        assert bag(summary) == bag(actor_days(table.rows()).select(*summary.columns))
+    assert update_summary(warehouse) == []
+
+
+def test_reading_through_views_leaves_no_database_behind(spark, warehouse, table):
+    before = spark.sql("SHOW DATABASES").count()
+    assert publish_metric_views(spark, warehouse.location).count() == 2
+    assert spark.sql("SHOW DATABASES").count() == before
