@@ -1,24 +1,34 @@
 """Live alerts on bursts of pushes, which point to automation that distorts the commit metrics."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.times import event_month
+from forgelens.functions.times import event_month, slot_start, time_slot
 from forgelens.plans.metrics import pushes
-from forgelens.schema import INT, LONG, TIME, record
+from forgelens.schema import DATE, INT, LONG, TIME, record
 from forgelens.streaming.runner import Batch, for_each_batch
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.table import Layout, Table
 
 BURST_PUSHES = 10
-BURST_WINDOW = "10 minutes"
-BURST_SLIDE = "5 minutes"
+
+# A window begins with every slot and lasts for two.
+SLOT_SECONDS = 300
+
+_SUMS = record(push_count=LONG, commit_total=LONG)
+
+# What each batch added to each actor's slots.
+PUSH_SLOTS = Layout(
+    name="live_push_slots",
+    columns=record(*_SUMS, actor_id=LONG, slot=LONG, batch=LONG, events_date=DATE),
+    partition_by=("events_date",),
+    sort_by=("slot",),
+    derived={"events_date": lambda: _day_of(F.col("slot"))},
+)
 
 PUSH_BURSTS = Layout(
     name="live_push_bursts",
-    columns=record(
-        actor_id=LONG, window_start=TIME, push_count=LONG, commit_total=LONG, event_month=INT
-    ),
+    columns=record(*record(actor_id=LONG, window_start=TIME), *_SUMS, event_month=INT),
     partition_by=("event_month",),
     sort_by=("window_start", "actor_id"),
     derived={"event_month": lambda: event_month("window_start")},
@@ -28,19 +38,40 @@ PUSH_BURSTS = Layout(
 def track_push_bursts(
     warehouse: Warehouse, events: DataFrame, interval: str | None = None
 ) -> DataFrame:
-    """Keep an alert for every account and sliding ten-minute window with ten pushes or more."""
+    """Keep an alert for every account and sliding ten-minute window with ten pushes or more.
+
+    A batch appends its five-minute counts, and sums the windows that it touches from their days.
+    """
+    slots = Table(warehouse, PUSH_SLOTS).for_writing()
     alerts = Table(warehouse, PUSH_BURSTS).for_writing()
-    bursts = (
-        pushes(events)
-        .groupBy("actor_id", F.window("created_at", BURST_WINDOW, BURST_SLIDE))
-        .agg(F.count("*").alias("push_count"), F.sum("commit_amount").alias("commit_total"))
-        .where(F.col("push_count") >= BURST_PUSHES)
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
-    )
 
     def update(batch: Batch) -> None:
-        alerts.upsert(batch.scratch.save(batch.rows), ["actor_id", "window_start"])
+        counts = batch.scratch.save(
+            batch.rows.groupBy("actor_id", time_slot("created_at", SLOT_SECONDS).alias("slot")).agg(
+                F.count("*").alias("push_count"), F.sum("commit_amount").alias("commit_total")
+            )
+        )
+        batch.add_to(slots, counts)
+        beside = F.explode(F.array(_day_of(F.col("slot") - 1), _day_of(F.col("slot") + 1)))
+        nearby = slots.read(slots.partitions_of(counts.select(beside.alias("events_date"))))
+        bursts = (
+            _in_windows(nearby)
+            .join(_in_windows(counts), ["actor_id", "window"], "left_semi")
+            .groupBy("actor_id", "window")
+            .agg(*(F.sum(name).alias(name) for name in _SUMS.names))
+            .where(F.col("push_count") >= BURST_PUSHES)
+            .withColumn("window_start", slot_start("window", SLOT_SECONDS))
+        )
+        alerts.upsert(batch.scratch.save(bursts), ["actor_id", "window_start"])
 
-    for_each_batch(bursts, alerts, update, interval)
+    needed = pushes(events).select("actor_id", "created_at", "commit_amount")
+    for_each_batch(needed, alerts, update, interval)
     return alerts.rows()
+
+
+def _day_of(slot: Column) -> Column:
+    return slot_start(slot, SLOT_SECONDS).cast(DATE)
+
+
+def _in_windows(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("window", F.explode(F.array(F.col("slot") - 1, "slot")))

@@ -1,4 +1,4 @@
-"""Live tables fed straight from the hourly archive files. Bad lines go to the quarantine."""
+"""Live tables fed straight from the hourly archive files. Each has a quarantine for bad lines."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ def track_distinct_events(
     touches. The feed is its own memory: there is no second copy of it in a state store.
     """
     feed = Table(warehouse, EVENT_FEED).for_writing()
-    quarantine = Quarantine(warehouse).for_writing()
+    quarantine = Quarantine(warehouse, EVENT_FEED).for_writing()
 
     def update(batch: Batch) -> None:
         feed.insert_missing(_events_of(batch, quarantine).select(*FLAT_COLUMNS).distinct())
@@ -64,7 +64,7 @@ def track_hourly_activity(
     """Keep events, commits and exact active developers per event type and hour of the events."""
     additions = Table(warehouse, HOURLY_ADDITIONS).for_writing()
     panel = Table(warehouse, HOURLY_ACTIVITY).for_writing()
-    quarantine = Quarantine(warehouse).for_writing()
+    quarantine = Quarantine(warehouse, HOURLY_ACTIVITY).for_writing()
     cell = ["hour_start", "type"]
 
     def update(batch: Batch) -> None:

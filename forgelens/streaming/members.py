@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from forgelens.functions.times import event_month
-from forgelens.operators.joins import lookup_join
+from forgelens.operators.joins import join_events
 from forgelens.operators.ranking import top_per_group
 from forgelens.plans.metrics import MEMBERS_THRESHOLD, pushes
 from forgelens.schema import INT, LONG, TIME, record
@@ -12,29 +13,33 @@ from forgelens.streaming.runner import Batch, for_each_batch
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.table import Layout, Table
 
-_REPO_BUCKETS = 8
+_REPO_BUCKETS = 32
 _MEMBER = ["repo_id", "actor_id"]
+_DECISIVE = MEMBERS_THRESHOLD + 1
+_BY_REPO = {"bucket": lambda: F.pmod(F.hash("repo_id"), F.lit(_REPO_BUCKETS))}
+_FIGURES = record(repo_id=LONG, count_distinct_actors=LONG, passed_ten_at=TIME)
+_MEMBER_LIST = ArrayType(record(joined_at=TIME, actor_id=LONG))
 
 # A member has one row, and a further one for each late push that proved to be their earliest.
 FIRST_PUSHES = Layout(
     name="live_first_pushes",
-    columns=record(repo_id=LONG, actor_id=LONG, joined_at=TIME, batch=LONG, event_month=INT),
-    partition_by=("event_month",),
+    columns=record(repo_id=LONG, actor_id=LONG, joined_at=TIME, batch=LONG, bucket=INT),
+    partition_by=("bucket",),
     sort_by=("repo_id", "actor_id"),
-    derived={"event_month": lambda: event_month("joined_at")},
+    derived=_BY_REPO,
 )
 
 LARGE_REPOS = Layout(
     name="live_large_repos",
-    columns=record(repo_id=LONG, count_distinct_actors=LONG, passed_ten_at=TIME, bucket=INT),
+    columns=record(*_FIGURES, earliest=_MEMBER_LIST, bucket=INT),
     partition_by=("bucket",),
     sort_by=("repo_id",),
-    derived={"bucket": lambda: F.pmod(F.hash("repo_id"), F.lit(_REPO_BUCKETS))},
+    derived=_BY_REPO,
 )
 
 NOTICES = Layout(
     name="live_large_repo_notices",
-    columns=record(repo_id=LONG, count_distinct_actors=LONG, passed_ten_at=TIME, event_month=INT),
+    columns=record(*_FIGURES, event_month=INT),
     partition_by=("event_month",),
     sort_by=("repo_id",),
     derived={"event_month": lambda: event_month("passed_ten_at")},
@@ -48,39 +53,75 @@ def track_repo_members(
 
     ``live_large_repo_notices`` gets one row per repository, with its figures at the moment it
     passed ten. Members are rows of a table rather than a set per repository, which one task would
-    have to hold. Every write adds only what is missing or sets totals, so a replay is harmless.
+    have to hold. A large repository keeps only its count and its eleven earliest members, and is
+    updated from a batch's news. The buckets of the batch's repositories are read once.
     """
     first_pushes = Table(warehouse, FIRST_PUSHES).for_writing()
     large_repos = Table(warehouse, LARGE_REPOS).for_writing()
     notices = Table(warehouse, NOTICES).for_writing()
 
     def update(batch: Batch) -> None:
-        seen = batch.rows.groupBy(*_MEMBER).agg(F.min("created_at").alias("joined_at"))
-        news = _earlier_than_known(batch.scratch.save(seen), first_pushes.read())
-        first_pushes.append(news.withColumn("batch", F.lit(batch.number).cast(LONG)))
-
-        known = first_pushes.read()
-        touched = known.where(batch.added()).select("repo_id").distinct()
-        changed = batch.scratch.save(_large(lookup_join(known, touched, ["repo_id"], "left_semi")))
-        large_repos.upsert(changed, ["repo_id"])
-        notices.append(changed.join(notices.read(), "repo_id", "left_anti"))
+        save = batch.scratch.save
+        seen = save(batch.rows.groupBy(*_MEMBER).agg(F.min("created_at").alias("joined_at")))
+        buckets = first_pushes.partitions_of(seen.withColumn("bucket", _BY_REPO["bucket"]()))
+        large, earlier = large_repos.read(buckets), first_pushes.read(buckets).where(~batch.added())
+        known = save(_relevant(earlier, seen, large, batch))
+        news = save(_earlier_than_known(seen, known))
+        changed = save(_recounted(news, known.where(~F.col("is_large")), large))
+
+        batch.add_to(first_pushes, news)
+        notices.insert_missing(changed.join(large, "repo_id", "left_anti"))
+        large_repos.upsert(changed, ["repo_id"], progress=batch.receipt)
 
     for_each_batch(pushes(events).select(*_MEMBER, "created_at"), large_repos, update, interval)
-    return large_repos.rows()
+    return large_repos.read().select(*_FIGURES.names)
+
+
+def _relevant(known: DataFrame, seen: DataFrame, large: DataFrame, batch: Batch) -> DataFrame:
+    """All members of the batch's small repositories, and of its large ones those that it has."""
+    marked = large.select("repo_id", F.lit(True).alias("is_large"))
+    touched = seen.select("repo_id").distinct().join(marked, "repo_id", "left").fillna(False)
+    return (
+        join_events(known, batch.scratch.save(touched), ["repo_id"])
+        .join(seen.withColumnRenamed("joined_at", "seen_at"), _MEMBER, "left")
+        .where(~F.col("is_large") | F.isnotnull("seen_at"))
+        .groupBy(*_MEMBER, "is_large")
+        .agg(F.min("joined_at").alias("joined_at"))
+    )
 
 
 def _earlier_than_known(seen: DataFrame, known: DataFrame) -> DataFrame:
-    covered = [*(seen[key] == known[key] for key in _MEMBER), known.joined_at <= seen.joined_at]
-    return seen.join(known, covered, "left_anti")
-
-
-def _large(first_pushes: DataFrame) -> DataFrame:
-    members = first_pushes.groupBy(*_MEMBER).agg(F.min("joined_at").alias("joined_at"))
-    decisive = MEMBERS_THRESHOLD + 1
-    passed = (
-        top_per_group(members, ["repo_id"], ["joined_at"], decisive)
-        .where(F.col("place") == decisive)
-        .select("repo_id", F.col("joined_at").alias("passed_ten_at"))
+    """New members, who count as one ``added``, and known ones who prove to have joined earlier."""
+    both = seen.join(known.select(*_MEMBER, F.col("joined_at").alias("known_at")), _MEMBER, "left")
+    news = both.where(F.isnull("known_at") | (F.col("joined_at") < F.col("known_at")))
+    return news.select(*_MEMBER, "joined_at", F.isnull("known_at").cast(LONG).alias("added"))
+
+
+def _recounted(news: DataFrame, small: DataFrame, large: DataFrame) -> DataFrame:
+    """The new rows of those repositories with news that have over ten members."""
+    repos = news.select("repo_id").distinct()
+    large = large.join(repos, "repo_id", "left_semi")
+    small = small.join(repos, "repo_id", "left_semi").select(*_MEMBER, "joined_at", F.lit(1))
+    listed = news.union(small)
+    counts = (
+        listed.select("repo_id", "added")
+        .union(large.select("repo_id", "count_distinct_actors"))
+        .groupBy("repo_id")
+        .agg(F.sum("added").alias("count_distinct_actors"))
+    )
+    members = (
+        listed.drop("added")
+        .unionByName(large.select("repo_id", F.inline("earliest")))
+        .groupBy(*_MEMBER)
+        .agg(F.min("joined_at").alias("joined_at"))
+    )
+    return (
+        top_per_group(members, ["repo_id"], ["joined_at", "actor_id"], _DECISIVE)
+        .groupBy("repo_id")
+        .agg(
+            F.max("joined_at").alias("passed_ten_at"),
+            F.collect_list(F.struct("joined_at", "actor_id")).alias("earliest"),
+        )
+        .where(F.size("earliest") == _DECISIVE)
+        .join(counts, "repo_id")
     )
-    counts = members.groupBy("repo_id").agg(F.count("joined_at").alias("count_distinct_actors"))
-    return counts.join(passed, "repo_id")

@@ -1,13 +1,13 @@
 """Developers' working sessions, kept live. A late event may extend a session or join two."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.events import has_actor
 from forgelens.functions.times import event_day, seconds_between, time_slot
-from forgelens.schema import DATE, LONG, TIME, record
+from forgelens.schema import DATE, INT, LONG, TIME, record
 from forgelens.streaming.runner import Batch, for_each_batch
 from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.table import Layout, Table
@@ -15,6 +15,7 @@ from forgelens.warehouse.table import Layout, Table
 # A pause of exactly this length still continues a session.
 MAX_PAUSE_SECONDS = 1_800
 
+# A partition's sessions began no more than `days_back` days before they ended; mostly that is 1.
 SESSIONS = Layout(
     name="live_actor_sessions",
     columns=record(
@@ -24,10 +25,14 @@ SESSIONS = Layout(
         event_count=LONG,
         commit_total=LONG,
         end_date=DATE,
+        days_back=INT,
     ),
-    partition_by=("end_date",),
+    partition_by=("end_date", "days_back"),
     sort_by=("actor_id", "session_start"),
-    derived={"end_date": lambda: event_day("session_end")},
+    derived={
+        "end_date": lambda: event_day("session_end"),
+        "days_back": lambda: F.greatest(F.datediff("session_end", "session_start"), F.lit(1)),
+    },
 )
 
 
@@ -77,11 +82,17 @@ def _fragments(events: DataFrame) -> DataFrame:
 
 
 def _within_reach(sessions: Table, fragments: DataFrame) -> DataFrame:
-    """The stored sessions of the fragments' actors that end late enough to meet a fragment."""
-    earliest = F.min("session_start") - F.lit(timedelta(seconds=MAX_PAUSE_SECONDS))
-    (first_day,) = fragments.agg(event_day(earliest)).first()
-    recent = sessions.read().where(F.col("end_date") >= first_day).drop("end_date")
-    return recent.join(fragments.select("actor_id").distinct(), "actor_id", "left_semi")
+    """The stored sessions of the fragments' actors that run on a day which a fragment reaches."""
+    pause = F.lit(timedelta(seconds=MAX_PAUSE_SECONDS))
+    ends = map(event_day, (F.col("session_start") - pause, F.col("session_end") + pause))
+    days = [day for (day,) in fragments.select(F.explode(F.array(*ends))).distinct().collect()]
+
+    def is_reached(partition: dict[str, str]) -> bool:
+        end_date, days_back = date.fromisoformat(partition["end_date"]), int(partition["days_back"])
+        return any(0 <= (end_date - day).days <= days_back for day in days)
+
+    nearby = sessions.read(sessions.partitions_where(is_reached)).drop(*SESSIONS.derived)
+    return nearby.join(fragments.select("actor_id").distinct(), "actor_id", "left_semi")
 
 
 def _in_changed_sessions(pieces: DataFrame) -> DataFrame:

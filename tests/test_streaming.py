@@ -4,6 +4,7 @@ import random
 import threading
 import time
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -14,15 +15,18 @@ from forgelens.scratch import Scratch
 from forgelens.sources.archive import stream_lines
 from forgelens.sources.tables import stream_parquet
 from forgelens.streaming import bursts, commits, feeds, first_hour, members, sessions
+from forgelens.warehouse.journal import Journal
 from forgelens.warehouse.table import Table
 from tests.support import (
     awkward_events,
     bag,
+    data_files,
     event,
     killed_at,
     nested,
     restarted,
     settings,
+    unreadable,
     write_hour,
     write_parquet,
 )
@@ -196,7 +200,8 @@ def test_bad_input_is_set_aside_and_the_rest_goes_on(spark, warehouse, archive,
     # The error page and the negative id are made up.
     lines = Inbox(spark, archive, "lines").land([event(), "502"])
     assert feeds.track_distinct_events(warehouse, lines).count() == 1
-    assert Quarantine(warehouse).rows().first() == ("2024-03-20-1.json.gz", 2, "502", "malformed")
+    set_aside = Quarantine(warehouse, feeds.EVENT_FEED).rows()
+    assert set_aside.first() == ("2024-03-20-1.json.gz", 2, "502", "malformed")
 
     inbox = Inbox(spark, tmp_path / "nested", "nested")
     nested_events = inbox.land([event(commits=2), event(repo=-1)])
@@ -205,6 +210,56 @@ def test_bad_input_is_set_aside_and_the_rest_goes_on(spark, warehouse, archive,
     assert (rejected.reason, rejected.event.repo.id) == ("out_of_range", -1)
 
 
+def test_feeds_run_side_by_side_on_two_folders_with_equal_file_names(spark, warehouse, tmp_path):
+    folders = [tmp_path / "first", tmp_path / "second"]
+    for folder in folders:
+        folder.mkdir()
+        write_hour(folder, "2024-01-31-0", event(), f"a made-up bad line in the {folder.name}")
+    lines = stream_lines(spark, folders[0]).union(stream_lines(spark, folders[1]))
+    warehouse.create_database()
+    jobs = [feeds.track_distinct_events, feeds.track_hourly_activity]
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(lambda job: job(warehouse, lines).count(), jobs)) == [1, 1]
+    for target in (feeds.EVENT_FEED, feeds.HOURLY_ACTIVITY):
+        assert bag(Quarantine(warehouse, target).rows().select("line_no")) == {(2,): 2}
+
+
+@pytest.mark.parametrize(
+    ("job", "state", "by_hand"),
+    [
+        (members.track_repo_members, [members.FIRST_PUSHES, members.LARGE_REPOS], large_repos),
+        (bursts.track_push_bursts, [bursts.PUSH_SLOTS, bursts.PUSH_BURSTS], push_bursts),
+        (sessions.track_actor_sessions, [sessions.SESSIONS], actor_sessions),
+    ],
+)
+def test_a_late_batch_leaves_other_partitions_alone(spark, warehouse, archive, job, state, by_hand):
+    def crowd(time, repo):
+        return [event(time, actor=actor, repo=repo) for actor in range(1, 13)] * 10
+
+    inbox, first, late = Inbox(spark, archive), crowd("2024-03-05", 1), crowd("2023-11-05", 2)
+    job(warehouse, inbox.land(first))
+    with unreadable(file for layout in state for file in data_files(warehouse, layout.name)):
+        result = job(warehouse, inbox.land(late))
+    assert bag(result) == bag(by_hand(first + late))
+
+
+def test_a_late_event_finds_a_session_that_ends_days_later(spark, warehouse, archive):
+    inbox, job = Inbox(spark, archive), sessions.track_actor_sessions
+    events = [event(datetime(2024, 2, 1) + timedelta(minutes=30 * step)) for step in range(200)]
+    job(warehouse, inbox.land(events[1:]))
+    assert bag(job(warehouse, inbox.land(events[:1]))) == bag(actor_sessions(events))
+
+
+@pytest.mark.parametrize("write", [1, 2, 3])
+def test_members_count_once_whichever_write_is_cut_short(spark, warehouse, archive, write):
+    inbox, job = Inbox(spark, archive), members.track_repo_members
+    team = [event(datetime(2024, 2, day), actor=day) for day in range(1, 13)]
+    with killed_at(Journal, "finish", call=write):
+        job(warehouse, inbox.land(team))
+    assert bag(job(restarted(warehouse), inbox.stream())) == bag(large_repos(team))
+    assert bag(Table(restarted(warehouse), members.NOTICES).rows()) == bag(large_repos(team))
+
+
 def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, warehouse, archive):
     inbox = Inbox(spark, archive)
     arguments = warehouse, inbox.land([event()] * 10), "1 second"
