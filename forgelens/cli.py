@@ -7,7 +7,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -18,11 +19,12 @@ from forgelens.ingest import days, incremental, merges
 from forgelens.ingest import queries as ingest_queries
 from forgelens.ingest.quarantine import QUARANTINE, Quarantine
 from forgelens.ingest.refresh import refresh_dashboard
+from forgelens.ingest.runs import publish_after_import
 from forgelens.models import queries as model_queries
 from forgelens.operators.calendars import days_from
 from forgelens.plans import queries as plan_queries
 from forgelens.quality import queries as quality_queries
-from forgelens.quality.archive import missing_archive_hours, raw_key_census, tally_days
+from forgelens.quality.archive import hours_without_files, raw_key_census, tally_days
 from forgelens.quality.refetch import archive_store_reconciliation, metric_changes_after_reload
 from forgelens.schema import FETCHED_EVENT, FLAT_EVENT
 from forgelens.scratch import Scratch
@@ -33,7 +35,10 @@ from forgelens.streaming import bursts, commits, feeds, first_hour, members, ses
 from forgelens.warehouse import queries as warehouse_queries
 from forgelens.warehouse import summaries, views
 from forgelens.warehouse.catalog import Warehouse
+from forgelens.warehouse.compaction import TARGET_BYTES, compact
 from forgelens.warehouse.events import EVENTS, EventTable
+from forgelens.warehouse.journal import TableBusy
+from forgelens.warehouse.saved_views import open_for_sql, save_view
 from forgelens.warehouse.table import Table
 
 _QUERY_MODULES = (
@@ -59,17 +64,27 @@ _LIVE_JOBS = {
 
 # Each check is given the stored events and the archive's lines.
 _ARCHIVE_CHECKS = {
-    "missing-hours": lambda events, lines: missing_archive_hours(lines),
     "keys": lambda events, lines: raw_key_census(lines),
     "reconcile": archive_store_reconciliation,
     "reload-preview": metric_changes_after_reload,
 }
 
+_PARAMETER_TYPES = {
+    "string": str,
+    "int": int,
+    "double": float,
+    "decimal": Decimal,
+    "boolean": lambda text: {"true": True, "false": False}[text.lower()],
+    "date": date.fromisoformat,
+    "timestamp": datetime.fromisoformat,
+}
+
 _APPENDED_TABLES = {
     layout.name: layout
     for layout in (
         EVENTS,
         QUARANTINE,
+        bursts.PUSH_SLOTS,
         commits.ZERO_COMMIT_STEPS,
         feeds.EVENT_FEED,
         feeds.HOURLY_ADDITIONS,
@@ -89,7 +104,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     warehouse = Warehouse(spark or build_session(), options.warehouse, options.database)
     try:
         return options.command(warehouse, options) or 0
-    except (days.DayRefused, views.DayNotLoaded, OSError, AnalysisException) as refusal:
+    except (days.DayRefused, views.DayNotLoaded, TableBusy, OSError, AnalysisException) as refusal:
         print(refusal)
         return 1
 
@@ -156,8 +171,11 @@ def _validate(warehouse: Warehouse, options: argparse.Namespace) -> int:
 def _inspect(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a quality check on the archive files of a range of days."""
     spark, wanted = warehouse.spark, days_from(options.day, options.last_day or options.day)
-    lines = read_files(spark, list_files(spark, options.archive, wanted))
-    _deliver(_ARCHIVE_CHECKS[options.check](EventTable(warehouse).rows(), lines), options)
+    files = list_files(spark, options.archive, wanted)
+    if check := _ARCHIVE_CHECKS.get(options.check):
+        _deliver(check(EventTable(warehouse).rows(), read_files(spark, files)), options)
+    else:
+        _deliver(hours_without_files(spark, files, wanted[0], wanted[-1]), options)
 
 
 def _deduplicate(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -168,33 +186,37 @@ def _deduplicate(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge the small files that appends have left in a table."""
     table = Table(warehouse, _APPENDED_TABLES[options.table]).for_writing()
-    print(len(table.compact()), "partitions compacted")
+    print(len(compact(table, options.target_mb << 20)), "partitions compacted")
 
 
 def _summarize(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Merge loaded days into the per-developer, per-day summary."""
-    for day in summaries.merge_loads(warehouse, EventTable(warehouse).read(), options.days):
+    """Merge loaded days, and changes to earlier ones, into the developer-day summary."""
+    for day in summaries.update_summary(warehouse, options.days):
         print(day, "merged")
 
 
 def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Publish the metric views, provided that the day is loaded."""
-    EventTable(warehouse)
-    views.publish_metric_views(warehouse, options.day)
+    """Publish the metric views, provided that the day's latest import succeeded."""
+    publish_after_import(warehouse, options.day, options.rows_suffice)
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Import new days, publish the views, and give the dashboard series."""
     refresh = refresh_dashboard(warehouse, options.archive)
     _deliver(refresh.series.orderBy("events_date", ascending=False), options)
-    return _print_days(refresh.days)
+    for day in refresh.missed:
+        print(f"{day} has files but was never loaded; bring it in with import-range")
+    return _print_days(refresh.days) | bool(refresh.missed)
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run SQL over the event table and the metric views."""
-    EventTable(warehouse)
-    views.declare_missing_views(warehouse)
-    _deliver(warehouse.sql(options.statement, dict(options.param)), options)
+    """Run SQL over the event table, the metric views and the saved views."""
+    _deliver(open_for_sql(warehouse).sql(options.statement, dict(options.param)), options)
+
+
+def _save_view(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Create or replace a view that later sessions find too."""
+    save_view(open_for_sql(warehouse), options.view, options.statement)
 
 
 def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -228,11 +250,15 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
         rows.show(options.show, truncate=False)
 
 
-def _named_value(text: str) -> tuple[str, str]:
-    name, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
-    return name, value
+def _named_value(text: str) -> tuple[str, object]:
+    declared, equals, value = text.partition("=")
+    name, _, kind = declared.partition(":")
+    try:
+        if equals:
+            return name, _PARAMETER_TYPES[kind or "string"](value)
+    except (KeyError, ValueError, ArithmeticError) as error:
+        raise argparse.ArgumentTypeError(f"{value!r} is no value of type {kind!r}") from error
+    raise argparse.ArgumentTypeError(f"{text!r} is not NAME[:TYPE]=VALUE")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -246,9 +272,17 @@ def _parser() -> argparse.ArgumentParser:
         "statement": {"help": "Spark SQL, with :name for a parameter"},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "%(choices)s"},
         "job": {"choices": list(_LIVE_JOBS)},
-        "check": {"choices": list(_ARCHIVE_CHECKS)},
+        "check": {"choices": ["missing-hours", *_ARCHIVE_CHECKS]},
         "table": {"choices": list(_APPENDED_TABLES)},
-        "--param": {"action": "append", "default": [], "type": _named_value, "help": "NAME=VALUE"},
+        "view": {"help": "lower-case letters, digits and underscores"},
+        "--param": {
+            "action": "append",
+            "default": [],
+            "type": _named_value,
+            "help": f"NAME[:TYPE]=VALUE, with a type of {', '.join(_PARAMETER_TYPES)}",
+        },
+        "--rows-suffice": {"action": "store_true", "help": "for days that import-new has filled"},
+        "--target-mb": {"type": int, "default": TARGET_BYTES >> 20, "help": "default: %(default)s"},
         "--files-per-batch": {"type": int, "help": "by default, all that are new"},
         "--interval": {"help": "keep running, with a batch every so often, such as '5 minutes'"},
         "--output": {"help": "write the whole result to this new Parquet folder"},
@@ -266,11 +300,12 @@ def _parser() -> argparse.ArgumentParser:
         "validate": (_validate, ["archive", "days"]),
         "inspect": (_inspect, ["check", "archive", "day", "last_day", *result]),
         "deduplicate": (_deduplicate, []),
-        "compact": (_compact, ["table"]),
+        "compact": (_compact, ["table", "--target-mb"]),
         "summarize": (_summarize, ["days"]),
-        "publish": (_publish, ["day"]),
+        "publish": (_publish, ["day", "--rows-suffice"]),
         "refresh": (_refresh, ["archive", *result]),
         "sql": (_sql, ["statement", "--param", *result]),
+        "save-view": (_save_view, ["view", "statement"]),
         "query": (_query, ["name", *result]),
         "live": (_live, ["job", "sources", "--files-per-batch", "--interval", *result]),
     }

@@ -1,6 +1,7 @@
 """The command line, each command in a catalog of its own as when it is run from a shell."""
 
 import uuid
+from datetime import date, datetime
 
 import pytest
 
@@ -56,6 +57,18 @@ def test_sql_and_named_queries_read_what_was_imported(run, result_of, archive):
     assert result_of("query", "publish_metric_views").count() == 2
 
 
+def test_saved_views_outlast_the_session_and_parameters_keep_their_types(run, result_of, archive):
+    assert run("save-view", "pushers", "SELECT nothing FROM archive_events") == 1
+    assert run("save-view", "pushers", "SELECT actor_id FROM archive_events") == 0
+    assert run("save-view", "a_count", "SELECT count(*) AS n FROM pushers") == 0
+    narrowed = "SELECT actor_id FROM archive_events WHERE type = 'PushEvent'"
+    assert run("save-view", "pushers", narrowed) == run("import-day", archive, "2024-01-31") == 0
+    values = ["more:int=2", "day:date=2024-01-31", "at:timestamp=2024-03-10T02:30", "text=007"]
+    statement = "SELECT n + :more AS n, :day + 1 AS day, :at AS at, :text AS text FROM a_count"
+    (row,) = result_of("sql", statement, *(f"--param={value}" for value in values)).collect()
+    assert row == (3, date(2024, 2, 1), datetime(2024, 3, 10, 2, 30), "007")
+
+
 def test_maintenance_commands(run, result_of, archive, tmp_path):
     fetched = tmp_path / "fetched.parquet"
     write_parquet(fetched, [{**nested(event()), "archive_date": event().load_date}], FETCHED_EVENT)
@@ -70,7 +83,8 @@ def test_maintenance_commands(run, result_of, archive, tmp_path):
 def test_checks_run_on_the_archive_files(run, result_of, archive):
     assert run("merge", archive, "2024-02-02") == 1
     days = [archive, "2024-01-31", "2024-02-02"]
-    assert bag(result_of("inspect", "missing-hours", *days).select("hours_missing")) == {(23,): 2}
+    gaps = result_of("inspect", "missing-hours", archive, "2024-01-30", "2024-02-02")
+    assert [gap.hours_missing for gap in gaps.orderBy("first_hour").collect()] == [24, 23, 47]
     assert result_of("inspect", "keys", *days).where("key_path = 'actor.id'").count() == 2
     assert result_of("inspect", "reload-preview", *days).count() == 2
     assert run("import-day", archive, "2024-01-31") == 0
