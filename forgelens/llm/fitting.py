@@ -3,18 +3,27 @@
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.scratch import Scratch
+
 
 def in_fold(remainder: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves that remainder. A null id never does."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
 
-def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """All rows if there are ``limit`` at most; else about so many, chosen by ``doc_id`` alone."""
-    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(rows.count(), 1))) < limit)
+def bounded_sample(rows: DataFrame, limit: int, *columns: Column | str) -> pa.Table:
+    """Collect columns of all rows if there are ``limit`` at most, and else of about so many.
+
+    Rows are chosen, and ordered, by ``doc_id``. Even if ids repeat, twice the limit is not passed.
+    """
+    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(rows.count(), 1))) < limit)
+    with Scratch(rows.sparkSession) as scratch:
+        computed = scratch.save(chosen.select("doc_id", *columns))
+        return computed.limit(2 * limit).toArrow().sort_by("doc_id")
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

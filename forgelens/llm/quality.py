@@ -140,6 +140,5 @@ def _matrix(statistics: pa.Array) -> np.ndarray:
 
 def _collected(rows: DataFrame, limit: int) -> np.ndarray:
     """A sample's statistics, sorted so that the fit does not depend on the order of the rows."""
-    sample = bounded_sample(rows, limit).select("statistics").limit(2 * limit)
-    matrix = _matrix(sample.toArrow()["statistics"].combine_chunks())
+    matrix = _matrix(bounded_sample(rows, limit, "statistics")["statistics"].combine_chunks())
     return matrix[np.lexsort(matrix.T)]

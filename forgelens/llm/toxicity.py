@@ -135,7 +135,7 @@ def fit_toxicity(
         labelled = texts.join(broadcast_if_few(verdicts), "doc_id")
         telling = _telling_terms(labelled, identities, lexicon_size)
         lexicon = Lexicon(identities.terms + telling, identities.identity_groups)
-        hits, toxic = _collect_hits(bounded_sample(labelled, sample_rows), lexicon)
+        hits, toxic = _collect_hits(labelled, lexicon, sample_rows)
     weights = _fit_weights(hits, toxic, lexicon, pairing, passage_words)
     return ToxicityModel(lexicon, weights[:-1], min(0.0, float(weights[-1])), passage_words)
 
@@ -187,8 +187,8 @@ def _document_frequencies(docs: pa.RecordBatch, identities: Lexicon) -> pa.Recor
     )
 
 
-def _collect_hits(sample: DataFrame, lexicon: Lexicon) -> tuple[_Hits, np.ndarray]:
-    """The sample's hits and labels. No text leaves the executors."""
+def _collect_hits(labelled: DataFrame, lexicon: Lexicon, limit: int) -> tuple[_Hits, np.ndarray]:
+    """A sample's hits and labels. No text leaves the executors."""
 
     def find(texts: pa.Array) -> pa.Array:
         hits = lexicon.hits(texts)
@@ -196,7 +196,7 @@ def _collect_hits(sample: DataFrame, lexicon: Lexicon) -> tuple[_Hits, np.ndarra
         return arrays.lists(found, np.searchsorted(hits.text, np.arange(len(texts) + 1)))
 
     found = from_texts(find, "text", "array<struct<word: long, sentence: long, term: int>>")
-    table = sample.select("doc_id", "toxic", found.alias("hits")).toArrow().sort_by("doc_id")
+    table = bounded_sample(labelled, limit, "toxic", found.alias("hits"))
     hits = table["hits"].combine_chunks()
     fields = [hits.value_parent_indices(), *hits.flatten().flatten()]
     return _Hits(*(field.to_numpy() for field in fields)), table["toxic"].to_numpy()
