@@ -20,7 +20,7 @@ def compact(table: Table, target_bytes: int = TARGET_BYTES) -> Partitions:
     one may take a second pass; after that, running it again rewrites nothing.
     """
     rewritten = Partitions(table.layout.partition_by, frozenset())
-    while sizes := _crowded(table, rewritten, target_bytes):
+    while sizes := _crowded(table, target_bytes):
         scope = Partitions(rewritten.columns, frozenset(sizes))
         shares = {key: size / target_bytes for key, size in sizes.items()}
         table.replace(table.read(scope), scope, arrange=partial(_one_task_per_file, scope, shares))
@@ -28,8 +28,10 @@ def compact(table: Table, target_bytes: int = TARGET_BYTES) -> Partitions:
     return rewritten
 
 
-def _crowded(table: Table, partitions: Partitions, target_bytes: int) -> dict[str, int]:
-    sizes = table.files().groupBy(partitions.key()).agg(F.sum("length"), F.count("*")).collect()
+def _crowded(table: Table, target_bytes: int) -> dict[str, int]:
+    stored = table.partitions_where(lambda partition: True)
+    listed = table.files().where(stored.condition())
+    sizes = listed.groupBy(stored.key()).agg(F.sum("length"), F.count("*")).collect()
     return {key: size for key, size, files in sizes if files > math.ceil(size / target_bytes)}
 
 

@@ -46,14 +46,19 @@ class Repair:
 class Journal:
     """Numbered JSON files, of which only the newest is ever read. Older ones lie in ``past``."""
 
-    def __init__(self, folder: Folder):
-        self._folder = folder
+    def __init__(self, folder: Folder, writer: str):
+        self._folder, self._writer = folder, writer
         self._last_seen: int | None = None
 
     def progress(self) -> dict[str, Any]:
         """What the writers have noted about how far they got, but for writes to be taken back."""
         return self._progress(self._newest())
 
+    def written_elsewhere(self) -> bool:
+        """Whether the last write was another writer's."""
+        newest = self._newest()
+        return bool(newest) and self._read(newest).get("writer") != self._writer
+
     def unfinished(self) -> Repair | None:
         """The repair for a write that was begun and not finished, and may still be running."""
         return self._repair(self._newest())
@@ -77,6 +82,7 @@ class Journal:
             yield number
             self.finish(number)
         except BaseException:
+            self._last_seen = None
             self._mark(number, _STOPPED)
             raise
         finally:
@@ -93,6 +99,7 @@ class Journal:
         else:
             in_turn = _number(newest) == self._last_seen
         entry = {
+            "writer": self._writer,
             "columns": repair.scope.columns,
             "partitions": sorted(repair.scope.keys),
             "staged": repair.staged,

@@ -61,7 +61,7 @@ class Layout:
 
 
 class Table:
-    """A table of the warehouse. Making one declares it in the catalog unless it is there."""
+    """A table of the warehouse. Making one declares it in the catalog, or updates it there."""
 
     def __init__(self, warehouse: Warehouse, layout: Layout):
         self.spark = warehouse.spark
@@ -69,9 +69,12 @@ class Table:
         self.name = warehouse.full_name(layout.name)
         self._folder = Folder(self.spark, warehouse.path_of(layout.name))
         self.location = self._folder.path
-        self._journal = Journal(Folder(self.spark, self.control_path("journal")))
+        writer = f"{self.spark.sparkContext.applicationId}/{self.name}"
+        self._journal = Journal(Folder(self.spark, self.control_path("journal")), writer)
         if self.spark.catalog.tableExists(self.name):
             self._check_location()
+            if self._journal.written_elsewhere():
+                self.spark.catalog.recoverPartitions(self.name)
         else:
             warehouse.create_database()
             self._declare()

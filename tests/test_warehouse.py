@@ -178,8 +178,15 @@ def test_a_writer_is_refused_if_the_table_has_changed_since_it_read(spark, wareh
     assert bag(table.for_writing().rows()) == bag([*STORED, LATE])
 
 
+def test_a_session_sees_what_another_has_written_since(spark, warehouse, table):
+    assert bag(table.rows()) == bag(STORED)
+    added = [LATE, event("2024-02-02 10:00")]
+    EventTable(restarted(warehouse)).append(frame(spark, added))
+    assert bag(EventTable(warehouse).rows()) == bag([*STORED, *added])
+
+
 def test_a_silent_writer_is_taken_for_dead_and_cannot_finish(warehouse, table, monkeypatch):
-    journal = Journal(Folder(warehouse.spark, table.control_path("journal")))
+    journal = Journal(Folder(warehouse.spark, table.control_path("journal")), "elsewhere")
     number = journal.begin(Repair(Partitions.having("load_date", [FEB_2])))
     monkeypatch.setattr("forgelens.warehouse.journal.LEASE_SECONDS", 0)
     table.for_writing()
