@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm import bpe, recipe
+from forgelens.llm.columns import utf8
 from forgelens.llm.decontamination import drop_contaminated
 from forgelens.llm.jaccard import drop_near_duplicates
 from forgelens.scratch import Scratch, materialize
@@ -38,9 +39,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id, n_tokens, token_ids``. Fails if the ids decode to another text."""
-    ranks = recipe.default_ranks()
-    encoded = bpe.encode(docs.select("doc_id", "text"), ranks)
-    n_tokens = F.when(bpe.decodes_to_text(ranks), F.size("token_ids").cast("long"))
+    encoded = bpe.encode(docs.select("doc_id", "text"), recipe.default_ranks(), round_trip=True)
+    is_lossless = F.col("decoded") == utf8(F.make_valid_utf8("text"))
+    n_tokens = F.when(is_lossless, F.size("token_ids").cast("long"))
     checked = n_tokens.otherwise(F.raise_error("Token ids do not decode to their document's text."))
     return encoded.select("doc_id", checked.alias("n_tokens"), "token_ids")
 

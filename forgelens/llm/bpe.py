@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.llm import arrays
-from forgelens.llm.columns import from_texts, utf8, with_fields
+from forgelens.llm.columns import from_texts, with_fields
 from forgelens.llm.pretokenize import PieceFinder
 
 Ranks = Mapping[bytes, int]
@@ -32,16 +32,23 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return ranks
 
 
-def encode(docs: DataFrame, ranks: Ranks, text: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: Ranks, text: str = "text", round_trip: bool = False
+) -> DataFrame:
     """Add each whole text's ``token_ids``, and the byte ``offsets`` at which those tokens begin.
 
     Special tokens are ordinary text. A null or empty text has no tokens, and invalid UTF-8 is
     encoded as U+FFFD. Every row is encoded on its own, repeated ones too, and nothing is shuffled.
     Other columns are kept, unless they have the name of a new one.
+
+    A ``round_trip`` also adds the bytes ``decoded`` from the ids. That takes one Python process per
+    task, where a following ``decode`` would start a second.
     """
-    encoder = _Encoder(ranks)
-    result_type = "token_ids array<int>, offsets array<int>"
-    return with_fields(docs, from_texts(encoder.encode, F.make_valid_utf8(text), result_type))
+    encoder, result_type = _Encoder(ranks), "token_ids array<int>, offsets array<int>"
+    compute = encoder.encode
+    if round_trip:
+        compute, result_type = encoder.round_trip, f"{result_type}, decoded binary"
+    return with_fields(docs, from_texts(compute, F.make_valid_utf8(text), result_type))
 
 
 def decode(token_ids: Column | str, ranks: Ranks) -> Column:
@@ -53,21 +60,11 @@ def decode(token_ids: Column | str, ranks: Ranks) -> Column:
         for batch in batches:
             sizes = batch.value_lengths().fill_null(0).to_numpy()
             for chunk in arrays.bounded_slices(sizes, _DECODED_TOKENS):
-                chosen = tokens.take(batch[chunk].flatten())
-                if chosen.null_count:
-                    raise ValueError("A token id is null or not in the vocabulary.")
-                data, starts = arrays.flat_bytes(chosen)
-                texts = arrays.byte_strings(data, starts[arrays.offsets_of(sizes[chunk])])
-                yield texts.cast(pa.binary())
+                yield _joined(batch[chunk], tokens)
 
     return decoded(token_ids)
 
 
-def decodes_to_text(ranks: Ranks, text: str = "text") -> Column:
-    """For ``encode``'s result, whether decoding the ids gives back the text that was encoded."""
-    return decode("token_ids", ranks) == utf8(F.make_valid_utf8(text))
-
-
 def decode_span(start: Column, end: Column, ranks: Ranks) -> Column:
     """Decode only those tokens of ``encode``'s result that begin in a range of the text's bytes."""
     before = F.size(F.filter("offsets", lambda offset: offset < start))
@@ -105,7 +102,8 @@ class _Encoder:
 
     def __init__(self, ranks: Ranks):
         self._ranks = ranks
-        self._token_lengths = pc.binary_length(_tokens_by_id(ranks)).fill_null(0).to_numpy()
+        self._tokens = _tokens_by_id(ranks)
+        self._token_lengths = pc.binary_length(self._tokens).fill_null(0).to_numpy()
         self._finder = PieceFinder()
         self._cache: dict[bytes, bytes] = {}
 
@@ -125,6 +123,10 @@ class _Encoder:
             offsets=arrays.lists(starts.astype(np.int32), first_tokens),
         )
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids, offsets = self.encode(texts).flatten()
+        return arrays.structs(token_ids=ids, offsets=offsets, decoded=_joined(ids, self._tokens))
+
     def _merge(self, piece: bytes) -> bytes:
         """The piece's ids, packed as 32-bit integers."""
         ids = array("i", merge_pairs(piece, self._ranks)).tobytes()
@@ -135,6 +137,14 @@ class _Encoder:
         return ids
 
 
+def _joined(id_lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    chosen = tokens.take(id_lists.flatten())
+    if chosen.null_count:
+        raise ValueError("A token id is null or not in the vocabulary.")
+    data, starts = arrays.flat_bytes(chosen)
+    return arrays.byte_strings(data, starts[arrays.flat_values(id_lists)[1]]).cast(pa.binary())
+
+
 def _tokens_by_id(ranks: Ranks) -> pa.Array:
     tokens = {rank: token for token, rank in ranks.items()}
     return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm.arrays import bounded_slices
@@ -13,6 +13,18 @@ from forgelens.llm.arrays import bounded_slices
 CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 16
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python 4 MiB at a time instead of 64, unless the user has chosen a size.
+
+    A task holds each batch several times over, outside the heap. The setting is left in place,
+    since the columns that need it are computed whenever their caller likes.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
+
 
 def utf8(text: Column | str) -> Column:
     """The bytes of a text, with null as the empty text."""
@@ -38,6 +50,7 @@ def from_texts(
             for chunk in text_chunks(texts, chunk_bytes):
                 yield compute(texts[chunk])
 
+    use_small_batches(SparkSession.active())
     return per_text(utf8(text))
 
 

@@ -16,14 +16,14 @@ from forgelens.scratch import Scratch
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its token count, and digests of the ids and the bytes."""
-    ranks = recipe.default_ranks()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode(docs, recipe.default_ranks(), round_trip=True)
     written_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(written_ids, 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

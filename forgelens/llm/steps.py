@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgelens.llm.columns import use_small_batches
 from forgelens.scratch import Scratch
 from forgelens.session import default_settings
 
@@ -19,6 +20,7 @@ _SALTS = 1_024
 @contextmanager
 def saved_steps(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch space for a job that saves each step, and so needs no finished step's shuffle."""
+    use_small_batches(spark)
     with default_settings(spark, _DROP_SHUFFLE_FILES), Scratch(spark) as scratch:
         yield scratch
 

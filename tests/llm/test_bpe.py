@@ -76,8 +76,8 @@ def test_offsets_decode_a_part_of_the_text(spark, ranks):
 
 def test_invalid_utf8_becomes_the_replacement_character(spark, ranks, expected_ids):
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
-    encoded = bpe.encode(broken, ranks).select("token_ids", bpe.decodes_to_text(ranks))
-    assert tuple(encoded.coalesce(1).first()) == (expected_ids("a�b"), True)
+    encoded = bpe.encode(broken, ranks, round_trip=True).select("token_ids", "decoded")
+    assert tuple(encoded.coalesce(1).first()) == (expected_ids("a\ufffdb"), "a\ufffdb".encode())
 
 
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark, ranks):
