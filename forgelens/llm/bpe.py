@@ -39,7 +39,7 @@ def encode(
 
     Special tokens are ordinary text. A null or empty text has no tokens, and invalid UTF-8 is
     encoded as U+FFFD. Every row is encoded on its own, repeated ones too, and nothing is shuffled.
-    Other columns are kept, unless they have the name of a new one.
+    An empty table stays empty. Other columns are kept, unless they have the name of a new one.
 
     A ``round_trip`` also adds the bytes ``decoded`` from the ids. That takes one Python process per
     task, where a following ``decode`` would start a second.

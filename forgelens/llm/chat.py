@@ -28,10 +28,12 @@ def link_replies(messages: DataFrame) -> DataFrame:
     the outermost level that has a link; ties go to the later one. A message without a link starts a
     thread. Each message is followed by its answers, in the order of their turns.
 
-    Every row gives one row, which also has the parent's turn as ``reply_to``, its ``depth`` from 0,
-    its ``position`` from 0, and the numbers of passages ``n_quoted`` and ``n_linked``. A null text
-    is empty, null turns come last, and rows with a null ``conv_id`` are one conversation. Rows that
-    tie on the turn are ordered by a hash of role and text. Other columns are ignored.
+    The new columns are the parent's turn as ``reply_to``, the ``depth`` and ``position`` from 0,
+    and the numbers of passages ``n_quoted`` and ``n_linked``.
+
+    Every row gives one row with its whole own text, repeated ones too, and an empty table none. A
+    null text is empty, null turns come last, and rows with a null ``conv_id`` are one conversation.
+    Rows that tie on the turn are ordered by a hash of role and text. Other columns are ignored.
     """
     with saved_steps(messages.sparkSession) as scratch:
         parsed = scratch.save(_numbered_lines(messages))

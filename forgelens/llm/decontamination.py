@@ -46,7 +46,8 @@ def find_contamination(
 
     A null or empty text, on either side, has no words and matches nothing. Items that share an id
     are listed once, and an item without an id gives spans but is not listed. Every document row is
-    returned, repeated ones too. Other columns are kept, unless they have the name of a new one.
+    returned, repeated ones too; under an empty benchmark all are clean. Other columns are kept,
+    unless they have the name of a new one.
     """
     if not 1 <= gram <= window:
         raise ValueError("The k-gram length must lie between 1 and the window.")

@@ -53,7 +53,8 @@ def scan_licenses(
     overlapping spans, the one that covers most words stays, then the one of the first template.
 
     A null or empty text has no words and no findings. Every row is scanned on its own, repeated
-    ones too. Other columns are kept, unless they have the name of a new one.
+    ones too, and an empty table stays empty. Other columns are kept, unless they have the name of a
+    new one.
     """
     scanner = _Scanner(phrases, templates, min_match, max_gap, min_coverage)
     result_type = from_arrow_type(_FINDINGS).simpleString()

@@ -124,7 +124,7 @@ def fit_toxicity(
 
     A null text is an empty one. Null ids and labels teach nothing, and an id with several labels is
     toxic if any says so. Repeated document rows each count. Without a toxic or without a clean
-    example, every text gets one score of 0.5 or less. Other columns are ignored.
+    example, as in empty tables, all texts get one score of 0.5 or less. Other columns are ignored.
     """
     groups = [group.lower().encode().split() for group in identity_terms]
     identities = Lexicon([term for group in groups for term in group], list(map(len, groups)))

@@ -82,9 +82,9 @@ def write_warc(
     response, and the others revisit it and keep only their HTTP head. Each task trains a dictionary
     on its first records, and starts a new archive after ``archive_bytes``.
 
-    Null html is an empty payload, and a null url becomes ``about:blank``. Rows that repeat an id
-    each get a record under that id. A row without an id is a response named by its digest, which
-    nothing revisits. An empty table leaves no record. Other columns are ignored.
+    Payloads are never cut. Null html is an empty one, and a null url becomes ``about:blank``. Rows
+    that repeat an id each get a record under that id. A row without an id is a response named by
+    its digest, which nothing revisits. An empty table leaves no record. Other columns are ignored.
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     url, payload = utf8("url").alias("url"), utf8("html").alias("payload")
