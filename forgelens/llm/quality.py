@@ -7,7 +7,10 @@ noise (Kiryo, Niu, du Plessis and Sugiyama, 2017). The share is found by best-bi
 Wu, Smola, Balakrishnan and Lipton, 2021).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,7 @@ _WEIGHTS = 1 + 2 * len(_BENDS) * STATISTICS
 
 # The shares of trusted documents that the bins of the prior's estimate leave below them.
 _BIN_QUANTILES = np.array([0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7])
-_STEPS, _RATE = 200, 0.1
+_STEPS, _RATE, _CORPUS_PASSES = 200, 0.1, 3
 
 
 @dataclass(frozen=True)
@@ -52,8 +55,11 @@ class QualityModel:
     def inputs(self, statistics: np.ndarray) -> np.ndarray:
         """A constant, and for each statistic and direction a ramp from every bend to the next."""
         distances = (statistics - self.mean) / self.spread
-        ramps = [(side * distances - bend).clip(0, 1) for side in (1, -1) for bend in _BENDS]
-        return np.column_stack([np.ones(len(statistics)), *ramps])
+        inputs = np.ones((len(statistics), _WEIGHTS))
+        for place, (side, bend) in enumerate(product((1, -1), _BENDS)):
+            start = 1 + place * STATISTICS
+            inputs[:, start : start + STATISTICS] = (side * distances - bend).clip(0, 1)
+        return inputs
 
 
 def fit_quality(
@@ -61,12 +67,14 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from unlabelled ``doc_id, text`` and the ``doc_id`` of those known to be good.
 
-    The weights are fitted on about ``sample_rows`` trusted and as many unlabelled documents at
-    most. The ``prior``, the share of good documents, is estimated over all of them unless given.
+    The ``prior``, the share of good documents, is estimated over all documents unless given. Steps
+    are taken on about ``sample_rows`` trusted and as many unlabelled documents at most. Between
+    runs of steps, the unlabelled risk and its gradient are measured over the whole corpus, and the
+    sample's are corrected by the difference.
 
     A null text is an empty one. Rows that repeat both id and text count once, and so does an id
     that is trusted twice; a row without an id is never trusted. With fewer than two trusted
-    documents nothing can be learned, and every text scores 0.5. Other columns are ignored.
+    documents, as in an empty table, every text scores 0.5. Other columns are ignored.
     """
     measured = from_texts(_statistics_lists, "text", "array<double>").alias("statistics")
     with Scratch(docs.sparkSession) as scratch:
@@ -82,24 +90,54 @@ def fit_quality(
         if prior is None:
             ranker = replace(model, weights=_tell_apart(good[::2], mixed))
             prior = _estimate_prior(ranker, positives[1::2], corpus)
-    return replace(model, weights=minimise_risk(good, mixed, prior), prior=prior)
+        model = replace(model, weights=minimise_risk(good, mixed, prior), prior=prior)
+        for _ in range(_CORPUS_PASSES):
+            error = _corpus_loss(model, corpus) - _loss_as_bad(mixed, model.weights)
+            # Rounding keeps the order in which Spark adds from showing in the weights.
+            gradient = partial(_risk_gradient, good, mixed, prior, error.round(10))
+            model = replace(model, weights=descend(gradient, model.weights, _STEPS // 5, _RATE / 5))
+    return model
 
 
 def minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
-    """The weights that minimise the non-negative risk under the sigmoid loss.
+    """The weights that minimise the non-negative risk of some inputs under the sigmoid loss."""
+    gradient = partial(_risk_gradient, good, mixed, prior, 0.0)
+    return descend(gradient, np.zeros(good.shape[1]), _STEPS, _RATE)
 
-    While the estimated loss on bad documents is negative, a step goes to raise it instead.
-    """
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        on_good, on_mixed = sigmoid(good @ weights), sigmoid(mixed @ weights)
-        good_slope = (on_good * (1 - on_good)) @ good / len(good)
-        bad_slope = (on_mixed * (1 - on_mixed)) @ mixed / len(mixed) - prior * good_slope
-        if on_mixed.mean() < prior * on_good.mean():
-            return -bad_slope
-        return bad_slope - prior * good_slope + _shrinkage(weights, len(good))
-
-    return descend(gradient, np.zeros(good.shape[1]), _STEPS, _RATE)
+def _risk_gradient(
+    good: np.ndarray,
+    mixed: np.ndarray,
+    prior: float,
+    sampling_error: np.ndarray | float,
+    weights: np.ndarray,
+) -> np.ndarray:
+    """While the estimated loss on bad documents is negative, a step goes to raise it instead."""
+    on_good = prior * _loss_as_bad(good, weights)
+    on_bad = _loss_as_bad(mixed, weights) + sampling_error - on_good
+    if on_bad[0] < 0:
+        return -on_bad[1:]
+    return on_bad[1:] - on_good[1:] + _shrinkage(weights, len(good))
+
+
+def _loss_as_bad(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mean loss if the documents are bad, then its gradient. If good, it is one minus that."""
+    scores = sigmoid(inputs @ weights)
+    return np.append(scores.sum(), (scores * (1 - scores)) @ inputs) / max(1, len(inputs))
+
+
+def _corpus_loss(model: QualityModel, corpus: DataFrame) -> np.ndarray:
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, rows = np.zeros(1 + _WEIGHTS), np.zeros(1 + _WEIGHTS)
+        for batch in batches:
+            inputs = model.inputs(_matrix(batch["statistics"]))
+            total += len(inputs) * _loss_as_bad(inputs, model.weights)
+            rows += len(inputs)
+        yield pa.record_batch({"place": np.arange(len(total)), "total": total, "rows": rows})
+
+    sums = corpus.mapInArrow(of_partition, "place long, total double, rows double")
+    means = sums.groupBy("place").agg(F.sum("total") / F.sum("rows")).collect()
+    return np.array([mean for _, mean in sorted(means)])
 
 
 def _tell_apart(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
