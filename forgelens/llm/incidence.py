@@ -101,7 +101,7 @@ def shared_rows(
 
     A row has ``doc_id``, its full ``size``, and its shared ``shingles``, the rarest first. It is
     left out if those are under ``percent`` of its size. Any partner has one of its first ``prefix``
-    shingles; its ``anchor`` is the least document that has the most frequent of these.
+    shingles; its ``anchor`` is the least document that has any of these.
 
     The rows are cut into panels. Each panel asks the column blocks for the sums of its shingles.
     """
@@ -156,12 +156,14 @@ def _rarest_first(panel: pa.Table, sums: pa.Table, percent: int) -> pa.Table:
     kept = (columns >= 0) & linkable[rows]
     entries = np.sort(rows[kept] << 32 | np.argsort(by_rarity)[columns[kept]])
     columns, offsets = by_rarity[entries & 0xFFFFFFFF], arrays.offsets_of(shared[linkable])
+    prefixes = prefixes[linkable]
+    holders = firsts[places][columns[arrays.ranges(offsets[:-1], prefixes)]]
     return pa.table(
         {
             "doc_id": panel["doc_id"].to_numpy()[linkable],
             "size": sizes[linkable],
-            "prefix": prefixes[linkable],
-            "anchor": firsts[places][columns[offsets[:-1] + prefixes[linkable] - 1]],
+            "prefix": prefixes,
+            "anchor": np.minimum.reduceat(holders, arrays.offsets_of(prefixes)[:-1]),
             "shingles": arrays.lists(known[columns], offsets),
         }
     )

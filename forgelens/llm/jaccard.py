@@ -7,6 +7,7 @@ every pair. Bounds that follow from the sizes of the sets keep most of that prod
 2. Rows that are likely to overlap are put in the same block of bounded size.
 3. Two blocks make a tile only if they share a shingle so early in rarest-first order that enough
    can follow it for rows of their sizes.
+4. In a crowd of near copies, those close to its centre are known to link, and are not multiplied.
 
 A tile gives back no pairs, only each row's number of links and one row that it is connected to.
 """
@@ -20,15 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.graph.components import label_components
-from forgelens.llm import arrays, incidence
+from forgelens.llm import arrays, blocking, incidence
 from forgelens.llm.columns import utf8
 from forgelens.llm.steps import broadcast_if_few, copy_groups, saved_steps
 from forgelens.llm.tile_product import SparseBlock, least_connected, overlap_counts
 from forgelens.operators.joins import lookup_join
 from forgelens.scratch import Scratch, materialize
 
-_BLOCK_ENTRIES = 1 << 19
-
 
 def jaccard_components(
     docs: DataFrame, width: int = 5, percent: int = 75, block_rows: int = 256
@@ -39,7 +38,8 @@ def jaccard_components(
     distinct runs of ``width`` words, or all its words as one if they are fewer; runs are told apart
     by 64-bit hashes. Two documents link if their intersection is at least ``percent`` of their
     union. ``component_id`` is the least id that links lead to, and ``n_links`` counts all linked
-    documents, copies too. A group of n different near copies takes (n / ``block_rows``)² tiles.
+    documents, copies too. The work is linear in copies and in close near copies. Looser ones of one
+    text meet in tiles of blocks, each of ``block_rows`` rows or up to four times as many.
 
     A text that is null or has no words has an empty set and no links. Rows without an id take no
     part. Of rows that share an id, the text with the least hash counts. Other columns are ignored.
@@ -86,14 +86,8 @@ def _components(
     )
     chosen = chosen.select("doc_id", "text").dropDuplicates(["doc_id"])
     rows = scratch.save(incidence.shared_rows(chosen, width, _entries(linkable), percent, scratch))
-    weights = broadcast_if_few(linkable.select("doc_id", "copies"))
-    rows = _in_blocks(rows, block_rows, scratch)
-    tiles = _tiles(rows.join(weights, "doc_id"), _block_pairs(rows, percent))
-    links = scratch.save(
-        tiles.mapInArrow(
-            lambda batches: _multiply(batches, percent), "first_id long, leader long, links long"
-        )
-    )
+    copies = broadcast_if_few(linkable.select("doc_id", "copies"))
+    links = _find_links(rows, copies, percent, block_rows, scratch)
     return lookup_join(sets, _linked_sets(links, scratch), ["first_id"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -132,43 +126,20 @@ def _entries(sets: DataFrame) -> int:
     return sets.agg(F.sum("size")).first()[0] or 0
 
 
-def _in_blocks(rows: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
-    """The rows of an anchor are one block, or are dealt into as many as their number needs."""
-    parts = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / _BLOCK_ENTRIES))
-    crowded = rows.groupBy("anchor").agg(parts.alias("parts")).where(F.col("parts") > 1)
-    sized = lookup_join(rows, broadcast_if_few(scratch.save(crowded)), ["anchor"], "left")
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
-    return sized.withColumn("block", F.xxhash64("anchor", part)).drop("anchor", "parts")
-
-
-def _block_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """The blocks ``left`` <= ``right`` whose tile may hold a link.
-
-    If a shingle is the first that two rows share, they overlap by no more than what either has from
-    there on. That limits the size of a partner, to the row's ``reach`` at that shingle.
-    """
-    prefix = F.posexplode(F.slice("shingles", 1, F.col("prefix").cast("int")))
-    shared = F.size("shingles").cast("long").alias("shared")
-    entries = rows.select("*", shared).select("*", prefix.alias("at", "shingle"))
-    reach = F.floor((F.col("shared") - F.col("at")) * (100 + percent) / percent) - F.col("size")
-    bounds = entries.groupBy("shingle", "block").agg(F.min("size"), F.max(reach))
-    left = bounds.toDF("shingle", "left", "left_size", "left_reach")
-    right = bounds.toDF("shingle", "right", "right_size", "right_reach")
-    meeting = lookup_join(left, right, ["shingle"]).where(
-        (F.col("left") < F.col("right"))
-        & (F.col("left_size") <= F.col("right_reach"))
-        & (F.col("right_size") <= F.col("left_reach"))
+def _find_links(
+    rows: DataFrame, copies: DataFrame, percent: int, block_rows: int, scratch: Scratch
+) -> DataFrame:
+    """From each tile and clique, a row's ``links`` there and a ``leader`` that they lead to."""
+    cliques = blocking.find_cliques(rows, percent, block_rows, scratch)
+    rows = blocking.in_blocks(rows, cliques, block_rows, scratch)
+    tiles = blocking.tiles(rows.join(copies, "doc_id"), blocking.block_pairs(rows, percent))
+    multiplied = tiles.mapInArrow(
+        lambda batches: _multiply(batches, percent), "first_id long, leader long, links long"
     )
-    return meeting.select("left", "right").union(rows.select("block", "block")).distinct()
-
-
-def _tiles(rows: DataFrame, block_pairs: DataFrame) -> DataFrame:
-    """For each pair of blocks, their rows as ``members``, each marked with its side or sides."""
-    sides = block_pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    marks = [(F.col("block") == F.col(side)).alias(side) for side in ("left", "right")]
-    member = F.struct("doc_id", "size", "copies", *marks, "shingles")
-    placed = lookup_join(rows, sides, ["block"])
-    return placed.groupBy("left", "right").agg(F.collect_list(member).alias("members"))
+    members = cliques.join(copies, "doc_id")
+    totals = members.groupBy("anchor").agg(F.min("doc_id"), F.sum("copies"))
+    sure = lookup_join(members, totals.toDF("anchor", "leader", "total"), ["anchor"])
+    return scratch.save(multiplied.union(sure.selectExpr("doc_id", "leader", "total - copies")))
 
 
 def _multiply(tiles: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:

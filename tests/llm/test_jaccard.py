@@ -6,7 +6,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from forgelens.llm import jaccard, queries, recipe
+from forgelens.llm import blocking, queries, recipe
 from forgelens.llm.jaccard import drop_near_duplicates, jaccard_components
 from forgelens.llm.tile_product import SparseBlock, overlap_counts
 from tests.llm.support import ODD_TEXTS, documents, invented_words, spaced_words, table
@@ -32,6 +32,17 @@ def brute_force(texts, width=5, percent=75):
     return bag((n, len(sets[n]), min(groups[n]), links[n]) for n in sets)
 
 
+def with_tile_count(docs):
+    counts, make_tiles = [], blocking.tiles
+
+    def counted(rows, pairs):
+        counts.append(pairs.count())
+        return make_tiles(rows, pairs)
+
+    with mock.patch.object(blocking, "tiles", counted):
+        return bag(jaccard_components(docs, block_rows=4)), counts[0]
+
+
 def edited(rng, words, edits):
     words = list(words)
     for _ in range(edits):
@@ -71,16 +82,17 @@ def test_a_passage_that_all_share_makes_no_tiles_between_unlike_documents(spark)
     passage = invented_words(rng, 80)
     halves = [passage + invented_words(rng, 20) for _ in range(200)]
     texts = [" ".join([*words, last]) for words in halves for last in ("one", "other")]
-    tile_counts, make_tiles = [], jaccard._tiles
+    found, tiles = with_tile_count(documents(spark, texts))
+    assert found == bag((n, 97, n - n % 2, 1) for n in range(400)) and tiles <= 400
 
-    def counted(rows, block_pairs):
-        tile_counts.append(block_pairs.count())
-        return make_tiles(rows, block_pairs)
 
-    with mock.patch.object(jaccard, "_tiles", counted):
-        found = jaccard_components(documents(spark, texts), block_rows=4)
-    assert bag(found) == bag((n, 97, n - n % 2, 1) for n in range(400))
-    assert tile_counts[0] <= 400
+def test_a_crowd_of_close_copies_is_only_multiplied_with_the_stragglers(spark):
+    words = invented_words(random.Random(7), 100)
+    texts = [" ".join([*words[: n % 99], f"own{n}", *words[n % 99 + 1 :]]) for n in range(3_000)]
+    texts += [texts[0], " ".join(words[:88])]
+    found, tiles = with_tile_count(documents(spark, texts))
+    assert found == bag((n, 84 if n == 3_001 else 96, 0, 3_001) for n in range(3_002))
+    assert tiles < 200
 
 
 def test_the_tile_product_equals_the_dense_one():
