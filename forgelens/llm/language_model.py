@@ -165,10 +165,16 @@ def _endings(words: Words) -> np.ndarray:
 
 def _choose_alphabet(word_counts: DataFrame, ends: int, size: int) -> tuple[Alphabet, int, int]:
     """The alphabet, and the numbers of all and of distinct training tokens."""
-    totals = np.zeros((2, _ENDINGS), np.int64)
-    for ending, *sums in word_counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        totals[:, ending] = sums
-    top = word_counts.orderBy(F.desc("n"), "word").limit(size).toArrow().sort_by("word")
+    magnitude = F.length(F.bin("n")) - 1
+    cells = word_counts.groupBy("ending", magnitude).agg(F.sum("n"), F.count("*")).collect()
+    totals, by_magnitude = np.zeros((2, _ENDINGS), np.int64), np.zeros(63, np.int64)
+    for ending, power, tokens, words in cells:
+        totals[:, ending] += tokens, words
+        by_magnitude[power] += words
+    # With a floor on the count, not every partition sends a full list to the task that picks.
+    floor = 2 ** int(np.count_nonzero(np.cumsum(by_magnitude[:0:-1]) >= size))
+    top = word_counts.where(F.col("n") >= floor).orderBy(F.desc("n"), "word").limit(size)
+    top = top.toArrow().sort_by("word")
     hashes, endings, counts = (top[name].to_numpy() for name in ("word", "ending", "n"))
 
     ending_mass = totals.sum(axis=0) + 1 - np.bincount(endings, counts + 1, _ENDINGS)
