@@ -37,25 +37,26 @@ _CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
 _STRING = rf'("{_CHARACTER}{{0,{MAX_KEY_LENGTH}}}+)(?:{_CHARACTER}*+("\s*+:)|({_CHARACTER}*+"?))'
 
 
-def parse_declared(text: Column, schema: StructType) -> Column:
+def parse_shallow(text: Column, schema: StructType) -> Column:
+    """The first try of ``parse_declared``, which no deeply nested text fits."""
+    return _parse(text, _with_seal(schema), _COPIED_DEPTH)
+
+
+def parse_declared(text: Column, schema: StructType, first_try: Column | None = None) -> Column:
     """Parse only the declared fields of text, for ``declared_object`` and ``fits_declaration``.
 
     Deep text is parsed at a second try, once its JSON values, read as strings, have proved shallow.
+    To have the first try made only once, put ``parse_shallow`` in a column and pass that.
     """
-
-    def parse(fields: StructType, depth: int = _NO_LIMIT) -> Column:
-        return _parse(text, record(*fields, **{_SEAL: TEXT}), depth)
-
-    def or_second_try(first_try: Column) -> Column:
-        # If the values cannot even be read as strings, the misfit adds all the text's brackets.
-        values = parse(as_strings).cast("string")
-        are_shallow = F.regexp_count(values, F.lit(r"[\[{]")) < _COPIED_DEPTH
-        fits = first_try["misfit"].isNull()
-        return F.when(fits, first_try).when(are_shallow, parse(schema)).otherwise(first_try)
-
-    if as_strings := _json_values_as_strings(schema):
-        return F.transform(F.array(parse(schema, _COPIED_DEPTH)), or_second_try)[0]
-    return parse(schema)
+    in_full = _parse(text, _with_seal(schema), _NO_LIMIT)
+    if not (as_strings := _json_values_as_strings(schema)):
+        return in_full
+    first_try = parse_shallow(text, schema) if first_try is None else first_try
+    # If the values cannot even be read as strings, the misfit adds all the text's brackets.
+    values = _parse(text, _with_seal(as_strings), _NO_LIMIT).cast("string")
+    are_shallow = F.regexp_count(values, F.lit(r"[\[{]")) < _COPIED_DEPTH
+    fits = first_try["misfit"].isNull()
+    return F.when(fits, first_try).when(are_shallow, in_full).otherwise(first_try)
 
 
 def declared_object(parsed: Column) -> Column:
@@ -107,6 +108,10 @@ def _parse(text: Column, value: DataType, depth: int) -> Column:
     return F.from_json(_sealed(text), record(values=ArrayType(value), misfit=TEXT), options)
 
 
+def _with_seal(schema: StructType) -> StructType:
+    return record(*schema, **{_SEAL: TEXT})
+
+
 def _json_values_as_strings(schema: StructType) -> StructType:
     fields = {}
     for field in schema:

@@ -143,11 +143,10 @@ def _group_days(spark: SparkSession) -> int:
 def _recorded(
     table: EventTable, days: Collection[date], load: Callable[[], list[DayReport]]
 ) -> list[DayReport]:
-    record = ImportRuns(table)
-    runs = record.begin(days)
+    runs, outcome = ImportRuns(table), {True: RunState.SUCCESS, False: RunState.FAILED}
+    number = runs.begin(days)
     reports = load()
-    for report in reports:
-        record.end(runs[report.day], RunState.SUCCESS if report.went_well else RunState.FAILED)
+    runs.end(number, {report.day: outcome[report.went_well] for report in reports})
     return reports
 
 

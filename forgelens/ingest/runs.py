@@ -1,7 +1,8 @@
 """The lasting record of how each import of a day ended, and the publishing that waits for it."""
 
+import json
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date
 from enum import StrEnum
 
@@ -24,31 +25,33 @@ class RunState(StrEnum):
 
 
 class ImportRuns:
-    """An empty file for each run, ``<day>/<day>.<number>.<state>``, in the event table's folder."""
+    """Numbered files in the event table's folder. Each gives the states of a group of days.
+
+    A group has one file from when it began, and a second, which supersedes it, once it has ended.
+    """
 
     def __init__(self, table: EventTable):
         self._folder = Folder(table.spark, table.control_path("runs"))
 
-    def begin(self, days: Iterable[date]) -> dict[date, str]:
-        """Note that the days are being imported, and give each one's run for ``end``."""
-        runs = {}
-        for day in days:
-            latest = self._folder.last_name(f"{day}/{day}.*")
-            runs[day] = f"{day}/{day}.{int(latest.split('.')[1]) + 1 if latest else 1:06d}"
-            self._folder.touch(f"{runs[day]}.{RunState.UNFINISHED}")
-        return runs
+    def begin(self, days: Iterable[date]) -> int:
+        """Note that the days are being imported, and give the number for ``end``."""
+        number = int((self._folder.last_name("[0-9]*") or "0").partition(".")[0]) + 1
+        self._write(f"{number:09d}.begun", dict.fromkeys(days, RunState.UNFINISHED))
+        return number
 
-    def end(self, run: str, state: RunState) -> None:
-        """Note a run's outcome."""
-        self._folder.rename(f"{run}.{RunState.UNFINISHED}", f"{run}.{state}")
+    def end(self, number: int, outcomes: Mapping[date, RunState]) -> None:
+        """Note how the days' runs ended."""
+        self._write(f"{number:09d}.ended", outcomes)
 
-    def states(self, day: date | None = None) -> dict[date, list[RunState]]:
-        """The states of all runs, oldest first, of one day or of every day."""
-        states = defaultdict(list)
-        for name in sorted(self._folder.sizes(f"{day or '*'}/[0-9]*")):
-            run_day, _, state = name.split(".")
-            states[date.fromisoformat(run_day)].append(RunState(state))
-        return dict(states)
+    def newest_first(self) -> Iterator[tuple[date, RunState]]:
+        """The day and the state of every run. Files are read only as far as needed."""
+        final = {name.partition(".")[0]: name for name in sorted(self._folder.sizes("[0-9]*"))}
+        for name in reversed(final.values()):
+            for day, state in json.loads(self._folder.read_text(name)).items():
+                yield date.fromisoformat(day), RunState(state)
+
+    def _write(self, name: str, states: Mapping[date, RunState]) -> None:
+        self._folder.write_text(name, json.dumps({str(day): states[day] for day in states}))
 
 
 def publish_after_import(warehouse: Warehouse, day: date, rows_suffice: bool = False) -> None:
@@ -60,9 +63,10 @@ def publish_after_import(warehouse: Warehouse, day: date, rows_suffice: bool = F
     table = EventTable(warehouse)
     if any(partition["load_date"] == str(day) for partition in table.unsettled()):
         raise DayNotLoaded(f"A write to {day} is not finished; nothing was published.")
+    states = (state for run_day, state in ImportRuns(table).newest_first() if run_day == day)
     if rows_suffice:
         publish_metric_views(warehouse, day)
-    elif (state := ImportRuns(table).states(day).get(day, [RunState.NONE])[-1]) is RunState.SUCCESS:
+    elif (state := next(states, RunState.NONE)) is RunState.SUCCESS:
         publish_views(warehouse)
     else:
         raise DayNotLoaded(f"The latest import of {day} is: {state}; nothing was published.")
@@ -70,11 +74,13 @@ def publish_after_import(warehouse: Warehouse, day: date, rows_suffice: bool = F
 
 def import_status(warehouse: Warehouse) -> DataFrame:
     """For each day with a run or with rows: its runs, its rows, and if it ``may_publish``."""
-    table = EventTable(warehouse)
+    table, by_day = EventTable(warehouse), defaultdict(list)
+    for day, state in ImportRuns(table).newest_first():
+        by_day[day].append(state)
     runs = warehouse.spark.createDataFrame(
         [
-            (day, len(states), states.count(RunState.FAILED), states[-1].value)
-            for day, states in ImportRuns(table).states().items()
+            (day, len(states), states.count(RunState.FAILED), states[0].value)
+            for day, states in by_day.items()
         ],
         "load_date date, run_count long, failed_runs long, run_state string",
     )

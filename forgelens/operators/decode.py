@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from forgelens.functions.json_values import (
     declared_object,
     fits_declaration,
-    json_kind,
     parse_declared,
+    parse_shallow,
 )
 from forgelens.operators.normalize import Reason, evaluate_once, flatten
 from forgelens.schema import ARCHIVED_EVENT, FLAT_COLUMNS, JSON_VALUE
@@ -26,7 +26,8 @@ _LONG_INTEGER = r"(?<=:)\s*-?[1-9]\d{18,}(?=\s*[,}])"
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """The checked frame (see ``operators.normalize``) of rows that hold JSON text in ``line``."""
-    parsed = lines.withColumn("parsed", parse_declared(F.col("line"), ARCHIVED_EVENT))
+    first_try, final = _parses()
+    parsed = lines.withColumn("first_try", first_try).withColumn("parsed", final)
     event = declared_object(F.col("parsed"))
     nested = parsed.select(
         *(event[name].alias(name) for name in ARCHIVED_EVENT.names),
@@ -39,12 +40,18 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return evaluate_once(checked.drop("text_reason"), [*FLAT_COLUMNS, "reason"])
 
 
+@cache
+def _parses() -> tuple[Column, Column]:
+    line, first_try = F.col("line"), F.col("first_try")
+    return parse_shallow(line, ARCHIVED_EVENT), parse_declared(line, ARCHIVED_EVENT, first_try)
+
+
 @cache
 def _text_reason() -> Column:
     """What is wrong with a line that its flat columns no longer show."""
     line, parsed = F.col("line"), F.col("parsed")
     not_text = [
-        ~json_kind(value).isin("string", "null")
+        ~F.schema_of_variant(value).isin("STRING", "VOID")
         for value in _text_fields(declared_object(parsed), ARCHIVED_EVENT)
     ]
     fits = fits_declaration(line, parsed)
