@@ -7,18 +7,20 @@ conversation, or all answers to one message, in one task.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.llm import quotations
 from forgelens.llm.steps import saved_steps
 from forgelens.operators.joins import lookup_join
-from forgelens.operators.ranking import rank_all
 from forgelens.scratch import Scratch, materialize
 
 # Stands for the parent of the messages that answer nothing.
 _ROOT = -1
 
+# Messages whose numbers differ only in so many last bits are a block, which a window may hold.
+_BLOCK_BITS = 16
+
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """Put ``conv_id, turn, role, text`` in reply order, and take the quotations out of the texts.
@@ -40,12 +42,11 @@ def link_replies(messages: DataFrame) -> DataFrame:
         nodes = parsed.select("conversation", "message").join(_parents(parsed), "message", "left")
         nodes = scratch.save(nodes.fillna({"parent": _ROOT, "n_quoted": 0, "n_linked": 0}))
         placed = nodes.join(walk_trees(nodes, scratch), "message").drop("conversation")
+        own_text = quotations.own_text(F.col("lines")).alias("text")
+        unquoted = parsed.select("message", "conversation.conv_id", "turn", "role", own_text)
         return materialize(
-            parsed.join(placed, "message").select(
-                "conversation.conv_id",
-                "turn",
-                "role",
-                quotations.own_text(F.col("lines")).alias("text"),
+            unquoted.join(placed, "message").select(
+                *("conv_id", "turn", "role", "text"),
                 *("reply_to", "depth", "position", "n_quoted", "n_linked"),
             )
         )
@@ -77,26 +78,19 @@ def walk_trees(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``message``'s ``position`` and ``depth`` in a depth-first walk of its conversation.
 
     The walk is a linked list of steps, each of which knows only the one before it. Every pass adds
-    what that one has summed and takes over its pointer, so n messages need log n passes.
+    what that one has summed and takes over its pointer. A conversation of n messages takes part in
+    log n passes, however long the others are.
     """
-    steps, unfinished = scratch.save_and_count(_walk_steps(nodes, scratch), "before")
-    finished = [steps.where(F.isnull("before"))]
-    while unfinished:
-        waiting = steps.where(F.isnotnull("before"))
-        earlier = reduce(DataFrame.union, finished, waiting).toDF(
-            "conversation", "before", "further", "entered_earlier", "depth_earlier"
-        )
-        advanced = waiting.join(earlier, ["conversation", "before"]).select(
-            "conversation",
-            "step",
-            F.col("further").alias("before"),
-            (F.col("entered") + F.col("entered_earlier")).alias("entered"),
-            (F.col("depth") + F.col("depth_earlier")).alias("depth"),
-        )
-        steps, unfinished = scratch.save_and_count(advanced, "before")
-        finished.append(steps.where(F.isnull("before")))
-    entries = reduce(DataFrame.union, finished).where(F.col("step.answers") == 0)
-    return entries.selectExpr("step.message", "entered - 1 AS position", "depth - 1 AS depth")
+    steps, (longest,) = scratch.save_and_measure(_walk_steps(nodes), F.max("length"))
+    finished, summed = [], 1
+    while summed < (longest or 0):
+        finished.append(steps.where(F.col("length") <= summed))
+        steps = scratch.save(_jump(steps.where(F.col("length") > summed)))
+        summed *= 2
+    entries = reduce(DataFrame.union, finished, steps).where(F.col("step") % 2 == 0)
+    return entries.selectExpr(
+        "step DIV 2 AS message", "entered - 1 AS position", "depth - 1 AS depth"
+    )
 
 
 def _numbered_lines(messages: DataFrame) -> DataFrame:
@@ -145,26 +139,50 @@ def _parents(parsed: DataFrame) -> DataFrame:
     return chosen.select("message", "best.parent", "best.reply_to", "n_quoted", "n_linked")
 
 
-def _walk_steps(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """A step is the walk's being at a message with so many of its ``answers`` done.
+def _walk_steps(nodes: DataFrame) -> DataFrame:
+    """Message m brings two steps: 2m goes down into it, and 2m + 1 back up to its parent.
 
-    Each message brings two: the step down into it, and the step back up to its parent.
+    ``length`` counts the steps of its conversation but for the last, which enters nothing.
     """
 
-    def at(message: str, answers: Column) -> Column:
-        return F.struct(F.col(message).alias("message"), answers.cast("long").alias("answers"))
-
-    def step(to: Column, before: Column, entered: int, depth: int) -> Column:
+    def step(number: Column, before: Column, entered: int, depth: int) -> Column:
         sums = {"entered": entered, "depth": depth}
         sums = [F.lit(value).cast("long").alias(name) for name, value in sums.items()]
-        return F.struct(to.alias("step"), before.alias("before"), *sums)
-
-    tree = nodes.select("conversation", "parent", "message")
-    siblings = rank_all(tree, ["conversation", "parent"], ["message"], scratch)
-    answers = tree.groupBy(F.col("parent").alias("message")).count()
-    place = F.col("place")
-    is_first = (F.col("parent") == _ROOT) & (place == 1)
-    down = step(at("message", F.lit(0)), F.when(~is_first, at("parent", place - 1)), 1, 1)
-    up = step(at("parent", place), at("message", F.coalesce("count", F.lit(0))), 0, -1)
-    counted = siblings.join(answers, "message", "left")
-    return counted.select("conversation", F.inline(F.array(down, up)))
+        return F.struct(number.alias("step"), before.alias("before"), *sums)
+
+    lengths = nodes.groupBy("conversation").agg((2 * F.count("*") - 1).alias("length"))
+    last_answers = nodes.groupBy("parent").agg(F.max("message")).toDF("message", "last_answer")
+    tree = lookup_join(_with_previous_sibling(nodes), lengths, ["conversation"])
+    tree = tree.join(last_answers, "message", "left")
+
+    into = 2 * F.col("message")
+    into_parent = F.when(F.col("parent") != _ROOT, 2 * F.col("parent"))
+    down = step(into, F.coalesce(2 * F.col("previous") + 1, into_parent), 1, 1)
+    up = step(into + 1, F.coalesce(2 * F.col("last_answer") + 1, into), 0, -1)
+    return tree.select(F.inline(F.array(down, up)), "length")
+
+
+def _with_previous_sibling(nodes: DataFrame) -> DataFrame:
+    """The ``previous`` answer to the same parent: in the message's block, or ending one before."""
+    siblings = ["conversation", "parent"]
+    tree = nodes.select(*siblings, "message", F.shiftright("message", _BLOCK_BITS).alias("block"))
+    inside = F.lag("message").over(Window.partitionBy(*siblings, "block").orderBy("message"))
+    outside = F.lag(F.max("message")).over(Window.partitionBy(*siblings).orderBy("block"))
+    borders = tree.groupBy(*siblings, "block").agg(outside.alias("outside"))
+    bordered = tree.withColumn("inside", inside).join(
+        borders.where(F.isnotnull("outside")), [*siblings, "block"], "left"
+    )
+    return bordered.select(*siblings, "message", F.coalesce("inside", "outside").alias("previous"))
+
+
+def _jump(steps: DataFrame) -> DataFrame:
+    """Double what each step has summed. No two point to the same one, so the join is balanced."""
+    earlier = steps.drop("length").toDF("before", "further", "entered_earlier", "depth_earlier")
+    advanced = steps.join(earlier, "before").select(
+        "step",
+        F.col("further").alias("before"),
+        (F.col("entered") + F.col("entered_earlier")).alias("entered"),
+        (F.col("depth") + F.col("depth_earlier")).alias("depth"),
+        "length",
+    )
+    return advanced.unionByName(steps.where(F.isnull("before")))

@@ -7,7 +7,7 @@ from unittest import mock
 from pyspark.sql import functions as F
 
 from forgelens.llm import quotations
-from forgelens.llm.chat import format_conversations, link_replies
+from forgelens.llm.chat import format_conversations, link_replies, walk_trees
 from forgelens.scratch import Scratch
 from tests.llm.support import by_id, table
 from tests.support import bag
@@ -88,6 +88,19 @@ def test_deep_wide_and_random_trees_are_walked_depth_first_without_python(spark)
     assert transcript == "".join(f"user:{row[2]} " for row in expected)
 
 
+def test_a_long_conversation_spans_blocks_and_keeps_no_short_one_in_its_passes(spark):
+    answers = [20_000 * n for n in range(1, 16)]
+    long = [(0, 0, -1), *((0, message, 0) for message in answers)]
+    short = [(n, 1_000_000 + n, -1) for n in range(1, 200)]
+    nodes = table(spark, long + short, "conversation long, message long, parent long")
+    with Scratch(spark) as scratch:
+        with mock.patch.object(scratch, "save", wraps=scratch.save) as save:
+            walked = walk_trees(nodes, scratch).collect()
+        assert {call.args[0].count() for call in save.mock_calls[1:]} == {2 * len(long)}
+    expected = [(0, 0, 0), *((message, place, 1) for place, message in enumerate(answers, 1))]
+    assert bag(walked) == bag(expected + [(message, 0, 0) for _, message, _ in short])
+
+
 def test_nulls_ties_repeated_rows_long_texts_and_clashing_columns(spark):
     long = "\n".join(f"Line {n}." for n in range(20_000))
     rows = [(None, None, None, "> Line 19999.\nLast."), (None, 5, "user", long)]
