@@ -1,10 +1,10 @@
 """Reading and writing Zstandard-compressed web archives (``.warc.zst``).
 
 Spark's own sources move the bytes, so any file system that it can reach will do, and a task that
-is run twice leaves one file.
+is run twice leaves one file. Only large files are read in ranges, through PyArrow.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from forgelens.llm import warc_records
+from forgelens.llm import warc_records, warc_segments
 from forgelens.llm.columns import text_chunks, utf8
 from forgelens.llm.steps import broadcast_if_few, copy_groups, saved_steps
 from forgelens.sources.files import Folder
 
+Batches = Iterator[pa.RecordBatch]
+
 _SUFFIX = ".warc.zst"
 _PAGE_URN = "urn:forgelens:page:"
 
@@ -43,7 +45,11 @@ _RECORD = pa.struct(
 
 
 def read_warc(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 256 << 20
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = 256 << 20,
+    segment_bytes: int = 64 << 20,
 ) -> DataFrame:
     """A row for each record of the ``.warc.zst`` files at a path.
 
@@ -52,21 +58,37 @@ def read_warc(
     fields, length, digests and frame checksum are verified. A bad or oversized record fails the
     read if ``strict``; otherwise its row has an ``error`` and no content, and reading goes on.
 
-    An empty file or folder has no rows. Tasks take whole files, so a file must fit in a task's
-    memory while still compressed; its records are unpacked a few megabytes at a time.
+    A file of over ``segment_bytes`` is cut between frames and read by many tasks, if it is local or
+    on HDFS, S3 or GCS; an unusable dictionary then gives an error for each segment. Elsewhere, a
+    task takes a whole file. Records are unpacked a few megabytes at a time. An empty file or folder
+    has no rows.
     """
 
-    def records(files: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, warc_records.Record]]:
-        for batch in files:
+    def whole(batches: Batches) -> Iterator[tuple[str, warc_records.Record]]:
+        for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
                 for record in warc_records.read_records(content.as_py(), max_record_bytes):
-                    if strict and record.error:
-                        raise ValueError(f"{name}, byte {record.offset}: {record.error}")
                     yield name, record
 
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_SUFFIX}")
-    files = reader.load(path).select("path", "content")
-    return files.mapInArrow(lambda batches: _batched(records(batches)), from_arrow_type(_RECORD))
+    def in_segments(batches: Batches) -> Iterator[tuple[str, warc_records.Record]]:
+        limits = {"segment_bytes": segment_bytes, "max_record_bytes": max_record_bytes}
+        for segment in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for record in warc_segments.read_segment(**segment, **limits):
+                yield segment["path"], record
+
+    def read(parts: DataFrame, records: Callable[[Batches], Iterator]) -> DataFrame:
+        schema = from_arrow_type(_RECORD)
+        return parts.mapInArrow(lambda batches: _batched(records(batches), strict), schema)
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_SUFFIX}").load(path)
+    can_cut = warc_segments.allows_ranges(Folder(spark, path).path)
+    is_cut = F.lit(can_cut) & (F.col("length") > segment_bytes)
+    records = read(files.where(~is_cut).select("path", "content"), whole)
+    count, size = files.where(is_cut).agg(F.count("*"), F.sum("length")).first()
+    if not count:
+        return records
+    segments = _segments(files.where(is_cut).select("path").repartition(count), segment_bytes)
+    return records.union(read(segments.repartition(size // segment_bytes), in_segments))
 
 
 def write_warc(
@@ -90,7 +112,7 @@ def write_warc(
     url, payload = utf8("url").alias("url"), utf8("html").alias("payload")
     pages = pages.select(F.col("page_id").cast("long"), url, payload)
 
-    def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def archives(batches: Batches) -> Batches:
         chunks = (batch[chunk] for batch in batches for chunk in text_chunks(batch["payload"]))
         records = (_page_record(date, **page) for chunk in chunks for page in chunk.to_pylist())
         for archive in _packed(records, archive_bytes):
@@ -182,9 +204,20 @@ def _write_files(archives: DataFrame, folder: str) -> None:
         written.rename(name, name.removesuffix(".txt") + _SUFFIX)
 
 
-def _batched(records: Iterable[tuple[str, warc_records.Record]]) -> Iterator[pa.RecordBatch]:
+def _segments(files: DataFrame, segment_bytes: int) -> DataFrame:
+    def cut(batches: Batches) -> Batches:
+        for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+            for start, end in warc_segments.find_segments(path, segment_bytes):
+                yield pa.record_batch({"path": [path], "start": [start], "end": [end]})
+
+    return files.mapInArrow(cut, "path string, start long, end long")
+
+
+def _batched(records: Iterable[tuple[str, warc_records.Record]], strict: bool) -> Batches:
     rows, size = [], 0
     for path, record in records:
+        if strict and record.error:
+            raise ValueError(f"{path}, byte {record.offset}: {record.error}")
         rows.append((path, *record))
         size += len(record.payload or b"") + 2_048
         if size >= _BATCH_BYTES:

@@ -10,7 +10,7 @@ import zstandard
 
 # Magic numbers. Skippable frames have sixteen, of which WARC reserves one for the dictionary.
 _SKIPPABLE, _DICTIONARY_FRAME = 0x184D2A50, 0x184D2A5D
-_FRAME_MAGIC, _DICTIONARY_MAGIC = b"\x28\xb5\x2f\xfd", b"\x37\xa4\x30\xec"
+FRAME_MAGIC, _DICTIONARY_MAGIC = b"\x28\xb5\x2f\xfd", b"\x37\xa4\x30\xec"
 
 # A skippable frame begins with its magic number and the length of its content.
 _HEADER_FORMAT, _HEADER_BYTES = "<II", 8
@@ -57,6 +57,19 @@ def dictionary_frame(dictionary: zstandard.ZstdCompressionDict) -> bytes:
     return struct.pack(_HEADER_FORMAT, _DICTIONARY_FRAME, len(packed)) + packed
 
 
+def skippable_length(head: bytes) -> int:
+    """The length of the frame that begins with these bytes if it is a skippable one, and else 0."""
+    if len(head) < _HEADER_BYTES:
+        return 0
+    magic, size = struct.unpack_from(_HEADER_FORMAT, head)
+    return _HEADER_BYTES + size if magic & ~0xF == _SKIPPABLE else 0
+
+
+def dictionary_length(head: bytes) -> int:
+    """The length of the dictionary frame of an archive that begins with these bytes, or 0."""
+    return skippable_length(head) if head.startswith(_DICTIONARY_FRAME.to_bytes(4, "little")) else 0
+
+
 def read_records(archive: bytes, max_record_bytes: int) -> Iterator[Record]:
     """Every record of an archive. After a frame that cannot be unpacked, the next one is sought."""
     try:
@@ -73,7 +86,7 @@ def read_records(archive: bytes, max_record_bytes: int) -> Iterator[Record]:
                 yield Record(offset, end - offset, *parse_record(content))
         except (BadRecord, zstandard.ZstdError) as error:
             if end is None:
-                following = archive.find(_FRAME_MAGIC, offset + 1)
+                following = archive.find(FRAME_MAGIC, offset + 1)
                 end = following if following >= 0 else len(archive)
             yield Record(offset, end - offset, error=str(error))
         offset = end
@@ -128,11 +141,11 @@ def _check_digest(headers: Mapping[str, str], field: str, content: bytes) -> Non
 
 def _open(archive: bytes, limit: int) -> tuple[zstandard.ZstdDecompressor, int]:
     """A decompressor with the archive's dictionary, if it has one, and where the records begin."""
-    if not archive.startswith(_DICTIONARY_FRAME.to_bytes(4, "little")):
+    if not dictionary_length(archive):
         return zstandard.ZstdDecompressor(), 0
     end = _skippable_end(archive, 0)
     dictionary = archive[_HEADER_BYTES : end]
-    if dictionary.startswith(_FRAME_MAGIC):
+    if dictionary.startswith(FRAME_MAGIC):
         dictionary, _ = _unpack(zstandard.ZstdDecompressor(), dictionary, 0, limit)
     if not dictionary.startswith(_DICTIONARY_MAGIC):
         raise BadRecord("it is not in Zstandard's format")
@@ -141,14 +154,10 @@ def _open(archive: bytes, limit: int) -> tuple[zstandard.ZstdDecompressor, int]:
 
 def _skippable_end(archive: bytes, offset: int) -> int | None:
     """Where the frame at the offset ends, if it is a skippable one."""
-    if len(archive) - offset < _HEADER_BYTES:
-        raise BadRecord("the file ends inside a frame")
-    magic, size = struct.unpack_from(_HEADER_FORMAT, archive, offset)
-    if magic & ~0xF != _SKIPPABLE:
-        return None
-    if (end := offset + _HEADER_BYTES + size) > len(archive):
+    length = skippable_length(archive[offset : offset + _HEADER_BYTES])
+    if offset + max(length, _HEADER_BYTES) > len(archive):
         raise BadRecord("the file ends inside a frame")
-    return end
+    return offset + length if length else None
 
 
 def _unpack(

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import struct
+from operator import itemgetter
 
 import pytest
 import zstandard
@@ -11,7 +12,8 @@ from pyspark.errors import AnalysisException, PythonException
 
 from forgelens.llm import queries
 from forgelens.llm.warc import archived_pages, read_warc, write_warc
-from forgelens.llm.warc_records import read_records
+from forgelens.llm.warc_records import format_record, read_records
+from forgelens.llm.warc_segments import find_segments, read_segment
 from forgelens.statements import sql_text
 from tests.llm.support import prose, table
 from tests.support import assert_matches_sql, bag
@@ -37,6 +39,12 @@ def outcomes(archive):
     return [record.error or record.payload for record in read_records(archive, 1 << 20)]
 
 
+def in_segments(file, segment_bytes):
+    path = f"file:{file}"
+    segments = find_segments(path, segment_bytes)
+    return [list(read_segment(path, *segment, segment_bytes, 1 << 20)) for segment in segments]
+
+
 def described(page_id, html, refers_to=None):
     payload = (html or "").encode()
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -75,9 +83,40 @@ def test_a_plain_or_compressed_dictionary_is_loaded_and_other_frames_are_skipped
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
-def test_a_bad_record_is_reported_and_its_neighbours_are_read(damaged, complaint):
-    before, error, after = outcomes(frame(RECORD) + damaged + frame(RECORD))
+def test_a_bad_record_is_reported_and_its_neighbours_are_read(tmp_path, damaged, complaint):
+    archive = frame(RECORD) + damaged + frame(RECORD)
+    before, error, after = outcomes(archive)
     assert before == after == b"hello" and complaint in error
+    (tmp_path / "bad").write_bytes(archive)
+    assert sum(in_segments(tmp_path / "bad", 1), []) == list(read_records(archive, 1 << 20))
+
+
+@pytest.mark.parametrize("segment_bytes", [1, 300, 200_000])
+def test_segments_hold_the_records_of_the_whole_file(tmp_path, segment_bytes):
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:2>", "WARC-Date": "2024"}
+    rng, sound = random.Random(1), frame(RECORD)
+    nested = frame(format_record(fields, rng.randbytes(200_000) + sound + rng.randbytes(99_000)))
+    repetitive = frame(format_record(fields, bytes(500_000)))
+    oversized = frame(rng.randbytes(8 << 20))
+    parts = [nested, repetitive, skippable(0x184D2A51, sound), oversized, sound[:40], bytes(70_000)]
+    archive = sound.join([*parts, sound[:-2]])
+    (tmp_path / "a b%20.warc.zst").write_bytes(archive)
+    segments = in_segments(tmp_path / "a b%20.warc.zst", segment_bytes)
+    assert sound in nested and len(segments) > 2
+    assert sum(segments, []) == list(read_records(archive, 1 << 20))
+    assert outcomes(archive).count(b"hello") == len(parts)
+
+
+def test_a_large_archive_is_read_by_many_tasks(spark, tmp_path):
+    rng, folder = random.Random(1), str(tmp_path / "out")
+    pages = table(spark, [(n, "u", prose(rng, 100)) for n in range(300)], COLUMNS)
+    write_warc(pages.coalesce(1), folder)
+    (tmp_path / "out" / "small.warc.zst").write_bytes(frame(RECORD))
+    cut = read_warc(spark, folder, segment_bytes=20_000)
+    place = itemgetter("path", "offset")
+    assert sorted(cut.collect(), key=place) == sorted(read_warc(spark, folder).collect(), key=place)
+    per_task = bag(cut.selectExpr("spark_partition_id()"))
+    assert per_task.total() == 301 and max(per_task.values()) < 150
 
 
 def test_a_cut_off_file_fails_a_strict_read_only(spark, tmp_path):
