@@ -8,7 +8,6 @@ is missed, and since the words themselves are compared, no hash collision is eve
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.llm import arrays
-from forgelens.llm.columns import from_texts, utf8, with_fields
-from forgelens.llm.words import NOT_ALPHANUMERIC, Words, run_hashes
+from forgelens.llm.columns import from_texts, text_chunks, utf8, with_fields
+from forgelens.llm.steps import broadcast_if_few, saved_steps
+from forgelens.llm.winnowing import shards_met, winnow
+from forgelens.llm.words import NOT_ALPHANUMERIC, Words
+from forgelens.operators.joins import lookup_join
 from forgelens.scratch import Scratch, materialize
 
 _SPANS = "array<struct<start: long, end: long>>"
@@ -41,8 +43,9 @@ def find_contamination(
     The new columns are ``n_words``, the ``spans`` of words (``start`` up to ``end``) that windows
     cover, their total length ``n_hit``, and the sorted ``item_ids`` of those windows.
 
-    The benchmark is measured, and sent to the tasks in shards of about ``shard_bytes``. One shard
-    needs no shuffle. With more, each costs a scan, and the findings are joined to the documents.
+    The benchmark is measured. Up to ``shard_bytes`` it is sent to every task, and nothing is
+    shuffled. A larger one stays on the executors in shards of that size: a join of fingerprints
+    tells which texts meet which shard, so the corpus is read three times however many there are.
 
     A null or empty text, on either side, has no words and matches nothing. Items that share an id
     are listed once, and an item without an id gives spans but is not listed. Every document row is
@@ -57,7 +60,7 @@ def find_contamination(
     if shards == 1:
         found = with_fields(docs, _search(items, window, gram))
     else:
-        found = _search_in_shards(docs, items, shards, window, gram)
+        found = _search_in_shards(docs, items, shards, shard_bytes, window, gram)
     lengths = F.transform("spans", lambda span: span["end"] - span["start"])
     hit = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
     return found.withColumn("n_hit", hit)
@@ -69,50 +72,33 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     return find_contamination(rows, benchmark, **options).where(F.col("n_hit") == 0).select("row.*")
 
 
-def winnow(
-    tokens: np.ndarray, texts: np.ndarray, window: int, gram: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The places and hashes of the fingerprints: the leftmost least k-gram of every window.
-
-    ``texts`` tells which text each token is in; windows do not run from one into the next.
-    """
-    hashes = run_hashes(tokens, gram)
-    count = max(0, len(tokens) - window + 1)
-    least, shifts = hashes[:count].copy(), np.zeros(count, np.int64)
-    for shift in range(1, window - gram + 1):
-        candidates = hashes[shift : shift + count]
-        np.maximum(shifts, (candidates < least) * shift, out=shifts)
-        np.minimum(least, candidates, out=least)
-    windows = np.flatnonzero(texts[:count] == texts[window - 1 :])
-    chosen = np.zeros(len(hashes), bool)
-    chosen[windows + shifts[windows]] = True
-    return np.flatnonzero(chosen), hashes[chosen]
+def _search(items: DataFrame, window: int, gram: int) -> Column:
+    index = _Benchmark(items.toArrow(), window, gram)
+    return from_texts(index.search, "text", _findings_type(items))
 
 
-def _search(items: DataFrame, window: int, gram: int) -> Column:
+def _findings_type(items: DataFrame) -> str:
     id_type = items.schema["item_id"].dataType.simpleString()
-    index = _Benchmark(items.toArrow(), window, gram)
-    result_type = f"n_words long, spans {_SPANS}, item_ids array<{id_type}>"
-    return from_texts(index.search, "text", result_type)
+    return f"n_words long, spans {_SPANS}, item_ids array<{id_type}>"
 
 
 def _search_in_shards(
-    docs: DataFrame, items: DataFrame, shards: int, window: int, gram: int
+    docs: DataFrame, items: DataFrame, shards: int, shard_bytes: int, window: int, gram: int
 ) -> DataFrame:
     """Findings are keyed by the text's digest, since ids may be missing or repeated."""
     digest = F.sha2(utf8("text"), 256)
+    texts = docs.select(utf8("text").alias("text")).withColumn("key", F.xxhash64("text"))
     shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
-    with Scratch(docs.sparkSession) as scratch:
-        parts = []
-        for number in range(shards):
-            found = _search(items.where(shard == number), window, gram)
-            # Unlike a filter, this is not pushed below the search, which would then run twice.
-            hit = F.inline(F.filter(F.array(found), lambda one: F.size(one["spans"]) > 0))
-            parts.append(scratch.save(docs.select(digest.alias("digest"), hit).distinct()))
+    with saved_steps(docs.sparkSession) as scratch:
+        sharded = scratch.save(items.withColumn("shard", shard))
+        routes = scratch.save(shards_met(texts, sharded, window, gram, scratch))
+        suspects = lookup_join(texts, broadcast_if_few(routes), ["key"]).distinct()
+        suspects = scratch.save(suspects.withColumn("digest", digest))
+        found = _search_suspects(suspects, sharded, 4 * shard_bytes, window, gram, scratch)
         spans = _fused(F.array_sort(F.flatten(F.collect_list("spans"))))
         item_ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
-        united = reduce(DataFrame.union, parts).groupBy("digest")
-        hits = materialize(united.agg(spans.alias("spans"), item_ids.alias("item_ids")))
+        united = found.groupBy("digest").agg(spans.alias("spans"), item_ids.alias("item_ids"))
+        hits = materialize(united)
 
     clean = with_fields(docs, _search(items.limit(0), window, gram))
     findings = [F.coalesce(hits[name], clean[name]).alias(name) for name in ("spans", "item_ids")]
@@ -120,6 +106,27 @@ def _search_in_shards(
     return joined.drop(clean["spans"], clean["item_ids"])
 
 
+def _search_suspects(
+    suspects: DataFrame, items: DataFrame, part_bytes: int, window: int, gram: int, scratch: Scratch
+) -> DataFrame:
+    """Search each text for its shard's items. A shard that many texts meet is copied to parts."""
+
+    def search(texts: pa.Table, shard: pa.Table) -> pa.Table:
+        if not texts.num_rows:
+            return pa.table({})
+        index, column = _Benchmark(shard, window, gram), texts["text"].combine_chunks()
+        found = pa.chunked_array([index.search(column[chunk]) for chunk in text_chunks(column)])
+        return pa.Table.from_struct_array(found).append_column("digest", texts["digest"])
+
+    needed = F.ceil(F.sum(F.length("text") + 16) / part_bytes).alias("parts")
+    parts = broadcast_if_few(scratch.save(suspects.groupBy("shard").agg(needed)))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = suspects.join(parts, "shard").withColumn("part", F.pmod("key", "parts")).drop("parts")
+    copied = items.join(parts, "shard").withColumn("part", every_part).drop("parts")
+    meeting = dealt.groupBy("shard", "part").cogroup(copied.groupBy("shard", "part"))
+    return meeting.applyInArrow(search, f"{_findings_type(items)}, digest string")
+
+
 def _fused(sorted_spans: Column) -> Column:
     """Join the spans that overlap or touch."""
 

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from forgelens.llm import queries
-from forgelens.llm.decontamination import drop_contaminated, find_contamination, winnow
+from forgelens.llm.decontamination import drop_contaminated, find_contamination
+from forgelens.llm.winnowing import shards_met, winnow
+from forgelens.scratch import Scratch
 from forgelens.statements import sql_text
 from tests.llm.support import ODD_TEXTS, by_id, documents, invented_words, plain_words, table
 from tests.support import assert_matches_sql, bag
@@ -58,6 +60,16 @@ def test_winnowing_keeps_a_third_of_the_grams_and_one_in_every_window():
     assert len(places) == pytest.approx(10_000, rel=0.03)
 
 
+def test_a_text_meets_only_the_shards_with_which_it_shares_a_whole_window(spark):
+    rng = random.Random(5)
+    items = [invented_words(rng, 30) for _ in range(200)]
+    texts = [(n, " ".join([*items[n][3:13], "pad", *items[n + 1][:9]])) for n in range(199)]
+    sharded = table(spark, enumerate(map(" ".join, items)), "shard long, text string")
+    with Scratch(spark) as scratch:
+        met = shards_met(table(spark, texts, "key long, text string"), sharded, 10, 6, scratch)
+        assert bag(met) == bag((n, n) for n in range(199))
+
+
 @pytest.mark.parametrize("shard_bytes", [20, 1_000])
 def test_repeated_rows_and_clashing_columns(spark, shard_bytes):
     rows = [(None, "a b", "old", "x", 1)] * 2 + [(1, "c", "old", "y", 2), (1, "a b", "old", "z", 3)]
@@ -73,6 +85,9 @@ def test_empty_tables(spark):
     docs, benchmark = documents(spark, ["a b"]), table(spark, [(1, "a b")], ITEMS)
     assert findings(find_contamination(docs, benchmark.limit(0)).first()) == (2, 0, [], [])
     assert find_contamination(docs.limit(0), benchmark).collect() == []
+    assert find_contamination(docs.limit(0), benchmark, shard_bytes=9).collect() == []
+    wordless = table(spark, [(1, None), (2, "...")], ITEMS)
+    assert findings(find_contamination(docs, wordless, shard_bytes=9).first()) == (2, 0, [], [])
 
 
 def test_the_query_matches_its_statement(spark, data_dir):
