@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelens.graph import queries as graph_queries
 from forgelens.ingest import days, incremental, merges
 from forgelens.ingest import queries as ingest_queries
+from forgelens.ingest.backfill import FIELD_TYPES, Field, backfill_columns
 from forgelens.ingest.quarantine import QUARANTINE, Quarantine
 from forgelens.ingest.refresh import refresh_dashboard
 from forgelens.ingest.runs import publish_after_import
@@ -26,7 +27,7 @@ from forgelens.plans import queries as plan_queries
 from forgelens.quality import queries as quality_queries
 from forgelens.quality.archive import hours_without_files, raw_key_census, tally_days
 from forgelens.quality.refetch import archive_store_reconciliation, metric_changes_after_reload
-from forgelens.schema import FETCHED_EVENT, FLAT_EVENT
+from forgelens.schema import FETCHED_EVENT, FLAT_EVENT, STORED_EVENT
 from forgelens.scratch import Scratch
 from forgelens.session import build_session
 from forgelens.sources.archive import list_files, read_days, read_files, stream_lines
@@ -159,6 +160,12 @@ def _upsert(warehouse: Warehouse, options: argparse.Namespace) -> None:
     merges.upsert_events(warehouse, read_days(warehouse.spark, options.archive, options.days))
 
 
+def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Add fields to the event table, and fill them in from the days' files."""
+    lines = read_days(warehouse.spark, options.archive, options.days)
+    print(backfill_columns(warehouse, lines, options.field))
+
+
 def _validate(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Tell if days would load, and quarantine their bad lines."""
     lines = read_days(warehouse.spark, options.archive, options.days)
@@ -173,7 +180,8 @@ def _inspect(warehouse: Warehouse, options: argparse.Namespace) -> None:
     spark, wanted = warehouse.spark, days_from(options.day, options.last_day or options.day)
     files = list_files(spark, options.archive, wanted)
     if check := _ARCHIVE_CHECKS.get(options.check):
-        _deliver(check(EventTable(warehouse).rows(), read_files(spark, files)), options)
+        events = EventTable(warehouse).read().select(*STORED_EVENT.names)
+        _deliver(check(events, read_files(spark, files)), options)
     else:
         _deliver(hours_without_files(spark, files, wanted[0], wanted[-1]), options)
 
@@ -261,6 +269,15 @@ def _named_value(text: str) -> tuple[str, object]:
     raise argparse.ArgumentTypeError(f"{text!r} is not NAME[:TYPE]=VALUE")
 
 
+def _field(text: str) -> Field:
+    declared, _, path = text.partition("=")
+    name, _, kind = declared.partition(":")
+    try:
+        return Field(name, path, kind or "string")
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "help": "YYYY-MM-DD"}
     arguments = {
@@ -281,6 +298,12 @@ def _parser() -> argparse.ArgumentParser:
             "type": _named_value,
             "help": f"NAME[:TYPE]=VALUE, with a type of {', '.join(_PARAMETER_TYPES)}",
         },
+        "--field": {
+            "action": "append",
+            "required": True,
+            "type": _field,
+            "help": f"NAME[:TYPE]=JSON.PATH, with a type of {', '.join(FIELD_TYPES)}",
+        },
         "--rows-suffice": {"action": "store_true", "help": "for days that import-new has filled"},
         "--target-mb": {"type": int, "default": TARGET_BYTES >> 20, "help": "default: %(default)s"},
         "--files-per-batch": {"type": int, "help": "by default, all that are new"},
@@ -297,6 +320,7 @@ def _parser() -> argparse.ArgumentParser:
         "append": (_append, ["sources"]),
         "merge": (_merge, ["archive", "days"]),
         "upsert": (_upsert, ["archive", "days"]),
+        "backfill": (_backfill, ["archive", "days", "--field"]),
         "validate": (_validate, ["archive", "days"]),
         "inspect": (_inspect, ["check", "archive", "day", "last_day", *result]),
         "deduplicate": (_deduplicate, []),

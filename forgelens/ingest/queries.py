@@ -1,10 +1,13 @@
 """Flattening and importing, run on a data folder. Writes go to a temporary warehouse."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import parse_event_time
 from forgelens.ingest import days, merges
+from forgelens.ingest.backfill import Field, backfill_columns
 from forgelens.ingest.quarantine import Quarantine, flatten_or_set_aside
 from forgelens.operators.normalize import Reason, flatten
 from forgelens.sources.tables import archive_lines, fetched_events, refetched_lines
@@ -12,6 +15,8 @@ from forgelens.warehouse.catalog import Warehouse
 from forgelens.warehouse.events import EventTable
 from forgelens.warehouse.queries import warehouse_from
 
+log = logging.getLogger(__name__)
+
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid fetched events, flattened. The bad ones are set aside, and the log tells where."""
@@ -88,3 +93,17 @@ def upsert_refetched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_from(spark, data_dir)
     merges.upsert_events(warehouse, refetched_lines(spark, data_dir))
     return EventTable(warehouse).listing()
+
+
+def backfill_event_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table with each event's action, organisation and push size, where refetched."""
+    warehouse = warehouse_from(spark, data_dir)
+    fields = [
+        Field("action", "payload.action", "string"),
+        Field("org_id", "org.id", "bigint"),
+        Field("push_size", "payload.size", "bigint"),
+    ]
+    report = backfill_columns(warehouse, refetched_lines(spark, data_dir), fields)
+    if report.bad_lines:
+        log.warning("%s in %s", report, Quarantine(warehouse).location)
+    return EventTable(warehouse).listing()

@@ -48,10 +48,17 @@ def join_events(
 
     Copies of one event compress to almost nothing, so adaptive execution, which goes by bytes,
     would not see them pile up. Instead the lookup side is counted, and broadcast if it is small.
-    If not, a sketch finds the most frequent keys, and their events are salted by where they lie.
+    If not, the join is salted.
     """
     if lookup.count() <= _BROADCAST_ROWS:
         return events.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(events, lookup, keys, how)
+
+
+def salted_join(
+    events: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A sketch finds the most frequent keys, and their events are salted by where they lie."""
     key = F.xxhash64(*keys)
     (frequent,) = events.agg(F.call_function("approx_top_k", key, F.lit(_HOT_KEYS))).first()
     is_hot = key.isin([item for item, count in frequent if count >= _SALTS])

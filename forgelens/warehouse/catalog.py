@@ -28,7 +28,7 @@ class Warehouse:
     database: str = "activity"
 
     def __post_init__(self) -> None:
-        _check_identifier(self.database)
+        check_identifier(self.database)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -45,7 +45,7 @@ class Warehouse:
 
     def full_name(self, name: str) -> str:
         """The name of a table or view as SQL needs it from outside the database."""
-        _check_identifier(name)
+        check_identifier(name)
         return f"{self.database}.{name}"
 
     def path_of(self, name: str) -> str:
@@ -89,6 +89,7 @@ def _as_bound(value: Any) -> Any:
     return F.expr(f"TIMESTAMP_NTZ '{in_utc.isoformat()}'")
 
 
-def _check_identifier(name: str) -> None:
+def check_identifier(name: str) -> None:
+    """Refuse a name that could not stand in a statement as it is."""
     if not re.fullmatch(r"[a-z_][a-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a name of lower-case letters, digits and underscores.")

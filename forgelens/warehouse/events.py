@@ -46,8 +46,8 @@ class EventTable(Table):
         return super().conform(rows).withColumn("id", F.when(fits, F.col("id")).otherwise(refusal))
 
     def listing(self) -> DataFrame:
-        """Every row with its place: the flat columns, ``load_date`` and ``event_month``."""
-        return self.read().select(*STORED_EVENT.names, "event_month")
+        """Every row: the flat columns, ``load_date``, ``event_month`` and any added columns."""
+        return self.read().select(*STORED_EVENT.names, "event_month", *self.layout.added)
 
     def scan(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The flat events that happened on a range of days, whenever they were loaded.

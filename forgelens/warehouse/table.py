@@ -8,7 +8,7 @@ import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from forgelens.scratch import Scratch
 from forgelens.sources.files import Folder
-from forgelens.warehouse.catalog import Warehouse
+from forgelens.warehouse.catalog import Warehouse, check_identifier
 from forgelens.warehouse.journal import Journal, Repair, TableBusy
 from forgelens.warehouse.partitions import NO_PARTITIONS, Partitions
 
@@ -32,12 +32,15 @@ _WRITE_ID = r"part-\d+-([0-9a-f-]{36})"
 # always 0. With a number of its own, it cannot take along what a killed append left behind.
 _ATTEMPT = "mapreduce.job.application.attempt.id"
 
+_ADDED_COLUMNS = "added_columns"
+
 
 @dataclass(frozen=True, kw_only=True)
 class Layout:
     """A table's name, columns and arrangement.
 
     ``columns`` ends with the partition columns. Those in ``derived`` are computed on writing.
+    Those in ``added`` came after the table was made, and are null where rows come without them.
     """
 
     name: str
@@ -45,9 +48,23 @@ class Layout:
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    added: tuple[str, ...] = ()
+
+    def widened(self, columns: StructType) -> Self:
+        """The layout with more columns. One that was added before must keep its type."""
+        new = [column for column in columns if column.name not in self.added]
+        for column in columns:
+            check_identifier(column.name)
+            if column.name in self.columns.names and (column in new or column not in self.columns):
+                raise ValueError(f"Table {self.name} has another column named {column.name}.")
+        fields, split = self.columns.fields, len(self.columns) - len(self.partition_by)
+        widened = StructType([*fields[:split], *new, *fields[split:]])
+        return replace(self, columns=widened, added=(*self.added, *StructType(new).names))
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Pick the table's columns from the rows by name. Nothing is cast or filled in."""
+        """Pick the table's columns from the rows by name. Nothing is cast."""
+        for name in set(self.added) - set(rows.columns):
+            rows = rows.withColumn(name, F.lit(None).cast(self.columns[name].dataType))
         given = {column.name: column.dataType for column in rows.schema}
         unfit = [
             f"{column.name} {column.dataType.simpleString()}"
@@ -78,13 +95,16 @@ class Table:
         else:
             warehouse.create_database()
             self._declare()
+        self._take_up_added_columns()
 
     def for_writing(self) -> Self:
         """Put right what a stopped writer left half done. A job calls this before it reads.
 
         From then on its writes are refused if another job's has come between.
         """
-        if not (repair := self._journal.take_over()):
+        repair = self._journal.take_over()
+        self._take_up_added_columns()
+        if not repair:
             return self
         log.warning("Repairing %d partitions of %s", len(repair.scope), self.name)
         self.spark.catalog.recoverPartitions(self.name)
@@ -117,6 +137,14 @@ class Table:
         """Store such notes without changing a row."""
         self._journal.finish(self._journal.begin(Repair(NO_PARTITIONS), progress))
 
+    def add_columns(self, columns: StructType) -> None:
+        """Add columns for this and all later sessions. They are null, and no file is rewritten."""
+        layout = self.layout.widened(columns)
+        if layout.added != self.layout.added:
+            added = StructType([layout.columns[name] for name in layout.added])
+            self.note({_ADDED_COLUMNS: added.jsonValue()})
+            self._take_up_added_columns()
+
     def files(self) -> DataFrame:
         """The ``path``, ``length`` and partition columns of each data file. None is opened."""
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -256,6 +284,14 @@ class Table:
         if has_files:
             self.spark.catalog.recoverPartitions(self.name)
 
+    def _take_up_added_columns(self) -> None:
+        if not (noted := self.progress().get(_ADDED_COLUMNS)):
+            return
+        added, declared = StructType.fromJson(noted), self.read().columns
+        self.layout = self.layout.widened(added)
+        if missing := [column for column in added if column.name not in declared]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(missing).toDDL()})")
+
     def _check_location(self) -> None:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         location = next((row.data_type for row in described if row.col_name == "Location"), None)
