@@ -1,8 +1,8 @@
 """Chat formatting by quotation linking, in built-in DataFrame functions only.
 
 What a message quotes tells which message it answers. Those links make a tree, and walking the tree
-puts every answer after its question, so the quotations themselves can go. No step gathers a whole
-conversation, or all answers to one message, in one task.
+puts every answer after its question, so the quotations themselves can go. No step gathers a long
+conversation, or all the answers in it to one message, in one task.
 """
 
 from functools import reduce
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forgelens.llm import quotations
 from forgelens.llm.steps import saved_steps
-from forgelens.operators.joins import lookup_join
+from forgelens.operators.joins import join_counted, lookup_join
 from forgelens.scratch import Scratch, materialize
 
 # Stands for the parent of the messages that answer nothing.
@@ -74,16 +74,50 @@ def format_conversations(
     )
 
 
-def walk_trees(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+def walk_trees(nodes: DataFrame, scratch: Scratch, row_messages: int = 128) -> DataFrame:
     """Each ``message``'s ``position`` and ``depth`` in a depth-first walk of its conversation.
 
-    The walk is a linked list of steps, each of which knows only the one before it. Every pass adds
-    what that one has summed and takes over its pointer. A conversation of n messages takes part in
-    log n passes, however long the others are.
+    Conversations are counted first. One of up to ``row_messages`` is walked within a row, after a
+    single shuffle of its numbers. Longer ones are walked across the cluster, with the same result.
+    """
+    sizes = nodes.groupBy("conversation").agg(F.count("*").alias("messages"))
+    long, count = scratch.save_and_count(sizes.where(F.col("messages") > row_messages))
+    walked = _walk_in_rows(join_counted(nodes, long, count, ["conversation"], "left_anti"))
+    if not count:
+        return walked
+    return walked.union(_walk_by_jumps(join_counted(nodes, long, count, ["conversation"]), scratch))
+
+
+def _walk_in_rows(nodes: DataFrame) -> DataFrame:
+    """A message's path is its parent's and then itself. Sorted paths are in depth-first order."""
+
+    def add_path(paths: Column, node: Column) -> Column:
+        of_parent = F.get(paths, F.array_position("messages", node["parent"]).cast("int") - 1)
+        path = F.concat(F.coalesce(of_parent, F.array()), F.array(node["message"]))
+        return F.concat(paths, F.array(path))
+
+    in_order = F.sort_array(F.collect_list(F.struct("message", "parent"))).alias("nodes")
+    trees = nodes.groupBy("conversation").agg(in_order)
+    paths = F.aggregate("nodes", F.array().cast("array<array<long>>"), add_path)
+    walked = trees.withColumn("messages", F.col("nodes.message")).select(
+        F.posexplode(F.sort_array(paths)).alias("position", "path")
+    )
+    return walked.select(
+        F.element_at("path", -1).alias("message"),
+        F.col("position").cast("long"),
+        (F.size("path") - 1).cast("long").alias("depth"),
+    )
+
+
+def _walk_by_jumps(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The walk as a linked list of steps, each of which knows only the one before it.
+
+    Every pass adds what that one has summed and takes over its pointer. A conversation of n
+    ``messages`` takes part in log n passes, however long the others are.
     """
     steps, (longest,) = scratch.save_and_measure(_walk_steps(nodes), F.max("length"))
     finished, summed = [], 1
-    while summed < (longest or 0):
+    while summed < longest:
         finished.append(steps.where(F.col("length") <= summed))
         steps = scratch.save(_jump(steps.where(F.col("length") > summed)))
         summed *= 2
@@ -150,29 +184,27 @@ def _walk_steps(nodes: DataFrame) -> DataFrame:
         sums = [F.lit(value).cast("long").alias(name) for name, value in sums.items()]
         return F.struct(number.alias("step"), before.alias("before"), *sums)
 
-    lengths = nodes.groupBy("conversation").agg((2 * F.count("*") - 1).alias("length"))
     last_answers = nodes.groupBy("parent").agg(F.max("message")).toDF("message", "last_answer")
-    tree = lookup_join(_with_previous_sibling(nodes), lengths, ["conversation"])
-    tree = tree.join(last_answers, "message", "left")
+    tree = _with_previous_sibling(nodes).join(last_answers, "message", "left")
 
     into = 2 * F.col("message")
     into_parent = F.when(F.col("parent") != _ROOT, 2 * F.col("parent"))
     down = step(into, F.coalesce(2 * F.col("previous") + 1, into_parent), 1, 1)
     up = step(into + 1, F.coalesce(2 * F.col("last_answer") + 1, into), 0, -1)
-    return tree.select(F.inline(F.array(down, up)), "length")
+    return tree.select(F.inline(F.array(down, up)), (2 * F.col("messages") - 1).alias("length"))
 
 
 def _with_previous_sibling(nodes: DataFrame) -> DataFrame:
     """The ``previous`` answer to the same parent: in the message's block, or ending one before."""
     siblings = ["conversation", "parent"]
-    tree = nodes.select(*siblings, "message", F.shiftright("message", _BLOCK_BITS).alias("block"))
+    tree = nodes.withColumn("block", F.shiftright("message", _BLOCK_BITS))
     inside = F.lag("message").over(Window.partitionBy(*siblings, "block").orderBy("message"))
     outside = F.lag(F.max("message")).over(Window.partitionBy(*siblings).orderBy("block"))
     borders = tree.groupBy(*siblings, "block").agg(outside.alias("outside"))
     bordered = tree.withColumn("inside", inside).join(
         borders.where(F.isnotnull("outside")), [*siblings, "block"], "left"
     )
-    return bordered.select(*siblings, "message", F.coalesce("inside", "outside").alias("previous"))
+    return bordered.select(*nodes.columns, F.coalesce("inside", "outside").alias("previous"))
 
 
 def _jump(steps: DataFrame) -> DataFrame:

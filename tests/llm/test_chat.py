@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 from unittest import mock
 
 from pyspark.sql import functions as F
@@ -64,13 +65,13 @@ def test_deep_wide_and_random_trees_are_walked_depth_first_without_python(spark)
     rows, expected = [], []
     for conv_id, parent_of in enumerate(shapes):
         answers = defaultdict(list)
-        for turn in range(120):
+        for turn in range(140):
             parent = parent_of(turn) if turn else -1
             answers[parent].append(turn)
             quote = f"> point {parent}\n" if parent >= 0 else ""
             rows.append((conv_id, turn, "user", f"{quote}Point {turn}."))
         waiting = [(turn, 0) for turn in answers[-1]]
-        for position in range(120):
+        for position in range(140):
             turn, depth = waiting.pop(0)
             waiting[:0] = [(answer, depth + 1) for answer in answers[turn]]
             expected.append((conv_id, turn, f"Point {turn}.", depth, position))
@@ -83,7 +84,7 @@ def test_deep_wide_and_random_trees_are_walked_depth_first_without_python(spark)
     assert not any(word in plan for plan in plans for word in ("Python", "Pandas", "Arrow"))
 
     parts = format_conversations(linked, "%s:%s ", part_messages=50).orderBy("conv_id", "part")
-    assert [len(part.messages) for part in parts.collect()] == [50, 50, 20] * 3
+    assert [len(part.messages) for part in parts.collect()] == [50, 50, 40] * 3
     transcript = "".join(part.text for part in parts.collect())
     assert transcript == "".join(f"user:{row[2]} " for row in expected)
 
@@ -95,12 +96,34 @@ def test_a_long_conversation_spans_blocks_and_keeps_no_short_one_in_its_passes(s
     nodes = table(spark, long + short, "conversation long, message long, parent long")
     with Scratch(spark) as scratch:
         with mock.patch.object(scratch, "save", wraps=scratch.save) as save:
-            walked = walk_trees(nodes, scratch).collect()
-        assert {call.args[0].count() for call in save.mock_calls[1:]} == {2 * len(long)}
+            walked = walk_trees(nodes, scratch, row_messages=0).collect()
+        assert {call.args[0].count() for call in save.mock_calls[2:]} == {2 * len(long)}
     expected = [(0, 0, 0), *((message, place, 1) for place, message in enumerate(answers, 1))]
     assert bag(walked) == bag(expected + [(message, 0, 0) for _, message, _ in short])
 
 
+def test_walks_within_a_row_and_across_the_cluster_equal_a_recursive_one(spark):
+    def descend(parent, depth):
+        for message in answers[parent]:
+            yield message, depth
+            yield from descend(message, depth + 1)
+
+    rng, nodes, expected = random.Random(2), [], []
+    for conversation, (size, choose) in enumerate(product((1, 8, 9, 30), (max, min, rng.choice))):
+        answers, earlier = defaultdict(list), [-1]
+        for message in range(100 * conversation, 100 * conversation + size):
+            nodes.append((conversation, message, parent := choose(earlier)))
+            answers[parent].append(message)
+            earlier.append(message)
+        expected += [(message, at, depth) for at, (message, depth) in enumerate(descend(-1, 0))]
+    nodes = table(spark, nodes, "conversation long, message long, parent long")
+    with Scratch(spark) as scratch, mock.patch.object(scratch, "save", wraps=scratch.save) as save:
+        assert bag(walk_trees(nodes, scratch, row_messages=8)) == bag(expected)
+        assert save.mock_calls[1].args[0].count() == 2 * 3 * (9 + 30)
+        plans = [call.args[0]._jdf.queryExecution().optimizedPlan() for call in save.mock_calls]
+    assert not any(word in str(plan) for plan in plans for word in ("Python", "Pandas", "Arrow"))
+
+
 def test_nulls_ties_repeated_rows_long_texts_and_clashing_columns(spark):
     long = "\n".join(f"Line {n}." for n in range(20_000))
     rows = [(None, None, None, "> Line 19999.\nLast."), (None, 5, "user", long)]
