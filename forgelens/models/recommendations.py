@@ -63,11 +63,13 @@ def most_popular(homes: DataFrame, repos: DataFrame) -> DataFrame:
     """Give each home the repositories whose ``place`` is within its ``depth``.
 
     Nearly every home needs the first pages, so those are broadcast. The few homes that read further
-    are joined by page.
+    are joined by page. Homes are dealt over all cores first: they take so few bytes that adaptive
+    execution, which does not see them multiply, would leave them all to one task.
     """
+    cores = homes.sparkSession.sparkContext.defaultParallelism
     wanted, paged = _with_pages_to_depth(homes), repos.withColumn("page", _page("place"))
     is_common = F.col("page") < _COMMON_PAGES
-    common = wanted.join(F.broadcast(paged.where(is_common)), "page")
+    common = wanted.repartition(cores).join(F.broadcast(paged.where(is_common)), "page")
     deeper = lookup_join(wanted.where(~is_common), paged.where(~is_common), ["page"])
     return common.unionByName(deeper).where(F.col("place") <= F.col("depth"))
 
@@ -100,21 +102,19 @@ def _scores(known: DataFrame, actors: DataFrame, repos: DataFrame) -> DataFrame:
     """Each home's score for every repository that can rank within its developers' depth.
 
     One that none of them is active in scores by popularity alone, so it can get there only if it
-    is within that depth of the most popular.
+    is within that depth of the most popular. Those pairs are the bulk and are distinct already, so
+    they are joined to the counts of peers; an aggregation would hold them all in memory.
     """
     homes = actors.groupBy("home").agg(
         F.count("*").alias("developers"), F.max("depth").alias("depth")
     )
-    columns = ["home", "developers", REPO, "audience", "popularity"]
-    of_peers = lookup_join(known.where(F.col("audience") > 1).drop("depth"), homes, ["home"])
-    popular = most_popular(homes, repos)
-    smoothed = F.sum("peers") * _openness() + _PRIOR_DEVELOPERS * F.col("popularity")
-    return (
-        of_peers.select(*columns, F.lit(1).alias("peers"))
-        .unionByName(popular.select(*columns, F.lit(0).alias("peers")))
-        .groupBy(*columns)
-        .agg((smoothed / (F.col("developers") + _PRIOR_DEVELOPERS)).alias("score"))
-        .select("home", REPO, "score")
+    pair = ["home", REPO, "audience", "popularity"]
+    peers = known.where(F.col("audience") > 1).groupBy(*pair).agg(F.count("*").alias("peers"))
+    of_peers = lookup_join(peers, homes, ["home"]).drop("depth")
+    popular = most_popular(homes, repos).select(*pair, "developers")
+    smoothed = F.zeroifnull("peers") * _openness() + _PRIOR_DEVELOPERS * F.col("popularity")
+    return popular.join(of_peers, popular.columns, "full").select(
+        "home", REPO, (smoothed / (F.col("developers") + _PRIOR_DEVELOPERS)).alias("score")
     )
 
 

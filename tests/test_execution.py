@@ -99,6 +99,14 @@ def test_popular_repositories_are_handed_out_by_many_tasks(spark):
     assert sum(by_task) == 9_000 + 7_999 * 12 and max(by_task) < sum(by_task) / 4
 
 
+def test_homes_that_fit_in_one_partition_are_multiplied_on_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    homes = spark.range(0, 100 * cores, numPartitions=1).selectExpr("id AS home", "12 AS depth")
+    handed = most_popular(homes, spark.range(1, 100).toDF("place"))
+    by_task = [count for _, count in handed.groupBy(F.spark_partition_id()).count().collect()]
+    assert by_task == [100 * 12] * cores
+
+
 def test_a_lookup_join_splits_a_hot_key_where_a_plain_join_cannot(spark, final_plan):
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     totals = rows.groupBy("key").agg(F.sum("id").alias("total"))
