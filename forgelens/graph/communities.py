@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.graph.links import ACTOR, OTHER_SIDE, REPO, degrees, links_with_days
-from forgelens.operators.joins import lookup_join
+from forgelens.operators.joins import shuffled_join
 from forgelens.plans.metrics import pushes
 from forgelens.scratch import Scratch, materialize
 
@@ -38,7 +38,7 @@ def developer_communities(events: DataFrame, resolution: float = 1.0) -> DataFra
             if not gainful:
                 break
             repos = scratch.save(
-                lookup_join(repos, _moves(wishes), ["label"], "left").select(
+                shuffled_join(repos, _moves(wishes), ["label"], "left").select(
                     REPO, F.coalesce("partner", "label").alias("label"), "repo_strength"
                 )
             )
@@ -60,9 +60,9 @@ def _weighted_shared_links(links: DataFrame) -> DataFrame:
         .where(F.col("members") > 1)
         .drop("members")
     )
-    shared = lookup_join(weighted, repos, [REPO])
+    shared = shuffled_join(weighted, repos, [REPO])
     actors = shared.groupBy(ACTOR).agg(F.sum("weight").alias("actor_strength"))
-    return lookup_join(shared, actors, [ACTOR])
+    return shuffled_join(shared, actors, [ACTOR])
 
 
 def _best_labels(links: DataFrame, side: str, others: DataFrame, chance: float) -> DataFrame:
@@ -73,13 +73,13 @@ def _best_labels(links: DataFrame, side: str, others: DataFrame, chance: float)
     other, strength = OTHER_SIDE[side], _STRENGTH[side]
     sizes = others.groupBy("label").agg(F.sum(_STRENGTH[other]).alias("size"))
     ties = (
-        lookup_join(links, others.select(other, "label"), [other])
+        shuffled_join(links, others.select(other, "label"), [other])
         .groupBy(side, strength, "label")
         .agg(F.sum("weight").alias("inside"))
     )
     gain = F.col("inside") - chance * F.col(strength) * F.col("size")
     return (
-        lookup_join(ties, sizes, ["label"])
+        shuffled_join(ties, sizes, ["label"])
         .groupBy(side, strength)
         .agg(F.max(F.struct(gain, "label", "inside")).alias("best"))
         .select(side, "best.label", strength, "best.inside")
@@ -90,8 +90,8 @@ def _best_partners(
     links: DataFrame, actors: DataFrame, repos: DataFrame, chance: float
 ) -> DataFrame:
     """The communities that gain most by merging with a larger one, and that ``partner``."""
-    ends = lookup_join(links, actors.select(ACTOR, F.col("label").alias("one")), [ACTOR])
-    ends = lookup_join(ends, repos.select(REPO, F.col("label").alias("other")), [REPO])
+    ends = shuffled_join(links, actors.select(ACTOR, F.col("label").alias("one")), [ACTOR])
+    ends = shuffled_join(ends, repos.select(REPO, F.col("label").alias("other")), [REPO])
     directions = [
         F.struct(F.col(start).alias("label"), F.col(end).alias("partner"))
         for start, end in (("one", "other"), ("other", "one"))
@@ -108,8 +108,8 @@ def _best_partners(
         .agg(F.sum("actor_strength").alias("actors"), F.sum("repo_strength").alias("repos"))
         .fillna(0)
     )
-    sized = lookup_join(between, sizes, ["label"])
-    sized = lookup_join(sized, sizes.toDF("partner", "its_actors", "its_repos"), ["partner"])
+    sized = shuffled_join(between, sizes, ["label"])
+    sized = shuffled_join(sized, sizes.toDF("partner", "its_actors", "its_repos"), ["partner"])
 
     by_chance = chance * F.col("actors") * F.col("its_repos")
     by_chance += chance * F.col("its_actors") * F.col("repos")
@@ -128,7 +128,7 @@ def _best_partners(
 def _moves(wishes: DataFrame) -> DataFrame:
     """Only the merges into a community that itself stays, so that no chain of them forms."""
     leaving = wishes.select(F.col("label").alias("partner"))
-    return lookup_join(wishes, leaving, ["partner"], "left_anti")
+    return shuffled_join(wishes, leaving, ["partner"], "left_anti")
 
 
 def _described(all_links: DataFrame, actors: DataFrame, repos: DataFrame) -> DataFrame:
@@ -141,10 +141,10 @@ def _described(all_links: DataFrame, actors: DataFrame, repos: DataFrame) -> Dat
             F.count(REPO).alias("community_repos"),
         )
     )
-    placed = lookup_join(actors, communities, ["label"])
+    placed = shuffled_join(actors, communities, ["label"])
     return (
         degrees(all_links, ACTOR, "repo_count")
-        .join(placed, ACTOR, "left")
+        .join(placed.hint("shuffle_hash"), ACTOR, "left")
         .select(
             ACTOR,
             F.coalesce("community_id", ACTOR).alias("community_id"),

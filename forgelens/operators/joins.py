@@ -32,6 +32,17 @@ def lookup_join(
     return routed.join(lookup.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
+def shuffled_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup_join`` that never broadcasts, for loops whose lookup side grows with the input.
+
+    Tables of ids compress so well that Spark broadcasts them up to millions of rows, which gathers
+    each whole in one process, anew in every pass. Here a task hashes only its own partition.
+    """
+    return lookup_join(rows, lookup.hint("shuffle_hash"), keys, how)
+
+
 def join_counted(
     rows: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

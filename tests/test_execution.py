@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.cli import named_queries
+from forgelens.graph.communities import developer_communities
 from forgelens.ingest.quarantine import Quarantine
 from forgelens.models.recommendations import most_popular
 from forgelens.operators.decode import check_lines
@@ -107,6 +108,21 @@ def test_homes_that_fit_in_one_partition_are_multiplied_on_all_cores(spark):
     assert by_task == [100 * 12] * cores
 
 
+def test_communities_are_found_without_broadcasting_the_network(spark, final_plan, monkeypatch):
+    plans, save = [], Scratch.save
+
+    def explain_and_save(scratch, rows):
+        plans.append(final_plan(rows))
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", explain_and_save)
+    ring = [event(actor=at, repo=(at + side) % 4 + 1) for at in range(1, 5) for side in (0, 1)]
+    communities = developer_communities(frame(spark, ring), resolution=1e-3)
+    assert bag(communities.select("community_id", "community_devs")) == {(1, 4): 4}
+    assert any("Join" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_a_lookup_join_splits_a_hot_key_where_a_plain_join_cannot(spark, final_plan):
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     totals = rows.groupBy("key").agg(F.sum("id").alias("total"))
